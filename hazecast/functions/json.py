@@ -1,0 +1,36 @@
+"""Strict JSON reading: a text is either a whole, well-formed object or nothing."""
+
+import re
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+
+def json_object(text: Column, schema: str) -> Column:
+    """Read ``text`` as the struct type ``schema``; null unless it is a well-formed JSON object.
+
+    ``from_json`` alone keeps the fields that it read before a cut and overlooks text after the
+    object. So the text is read inside an envelope whose last field shows that the parser got
+    through it.
+
+    A value of the wrong type is null and spares its neighbours. Only the rare texts that fail the
+    typed read are read a second time to tell such values from broken syntax.
+    """
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    as_text = re.sub(r"\b(double|int)\b", "string", schema)
+    salvaged = F.from_json(text, as_text, _STRICT).try_cast(schema)
+    well_formed = _if_complete(envelope, "struct<>").isNotNull()
+    return F.coalesce(_if_complete(envelope, schema), F.when(well_formed, salvaged))
+
+
+def _if_complete(envelope: Column, schema: str) -> Column:
+    parsed = F.from_json(envelope, f"value {schema}, complete boolean, corrupt string", _STRICT)
+    # Filtering a one-element array tests the parsed value without parsing it once per field.
+    intact = F.filter(F.array(parsed), lambda read: read["complete"] & read["corrupt"].isNull())
+    return F.get(intact, 0)["value"]
