@@ -124,4 +124,4 @@ def category_level(aqi: Column, close_gaps: bool = False) -> Column:
 
 def category(aqi: Column, close_gaps: bool = False) -> Column:
     """The name of the value's health category; see ``category_level``."""
-    return F.element_at(F.lit(list(CATEGORIES)), category_level(aqi, close_gaps))
+    return F.elt(category_level(aqi, close_gaps), *map(F.lit, CATEGORIES))

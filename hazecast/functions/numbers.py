@@ -1,7 +1,5 @@
 """Missing values and rounding. Inside the library a missing number is always null, never NaN."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +17,3 @@ def is_finite(value: Column) -> Column:
 def round_to_tenth(value: Column) -> Column:
     """Round half up to one decimal, in double arithmetic."""
     return F.floor(value * 10 + 0.5) / 10
-
-
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles, handed to Spark in one piece however long it is."""
-    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")

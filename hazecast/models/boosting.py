@@ -1,6 +1,6 @@
 """Gradient boosting over all locations' samples, as a sequence of Spark aggregations.
 
-The training origins are binned once and cached, at about 750 bytes each for all their samples.
+The training origins are binned once and written out, at about 750 bytes each for all their samples.
 Each tree level is one job for all bands together: tasks build histograms of their partitions,
 Spark adds them up, and the sums, whose size does not depend on the data, choose the splits.
 """
@@ -34,30 +34,41 @@ _ARRAYS = "band string, arrays binary"
 def boost(train: DataFrame, forecaster: Forecaster, settings: Boosting) -> Trees:
     """Fit trees on the ``train`` origins for each band for which ``forecaster`` has a scaler."""
     trees: dict[str, list[Tree]] = {band: [] for band in forecaster.models}
+    if not trees:
+        return trees
+    residuals = _binned(train, forecaster)
     with ExitStack() as held:
-        blocks = held.enter_context(cached(_binned(train, forecaster)))
-        for first in range(0, settings.trees if trees else 0, TREES_PER_REWRITE):
-            if first:
-                newest = {band: grown[-TREES_PER_REWRITE:] for band, grown in trees.items()}
-                with held.pop_all():
-                    rewritten = temporary_table(_subtracted(blocks, newest), "residuals")
-                    blocks = held.enter_context(cached(held.enter_context(rewritten)))
-            tasks = blocks.rdd.getNumPartitions()
-            for number in range(first, min(first + TREES_PER_REWRITE, settings.trees)):
-                pending = {band: grown[first:] for band, grown in trees.items()}
-                growers = {
-                    band: TreeGrower(number, len(model.scaler.names), settings)
-                    for band, model in forecaster.models.items()
-                }
-                while any(grower.wanted for grower in growers.values()):
-                    partials = _partial_histograms(blocks, pending, growers)
-                    for band, histograms in _total(partials, tasks).items():
-                        growers[band].advance(histograms)
-                for band, grower in growers.items():
-                    trees[band].append(grower.tree)
+        for first in range(0, settings.trees, TREES_PER_REWRITE):
+            # The previous table is given up once the new one has been written from it.
+            with held.pop_all():
+                blocks = held.enter_context(temporary_table(residuals, "residuals"))
+            held.enter_context(cached(blocks))
+            numbers = range(first, min(first + TREES_PER_REWRITE, settings.trees))
+            grown = _grow(blocks, forecaster, numbers, settings)
+            residuals = _subtracted(blocks, grown)
+            for band in trees:
+                trees[band] += grown[band]
     return trees
 
 
+def _grow(blocks: DataFrame, forecaster: Forecaster, numbers: range, settings: Boosting) -> Trees:
+    """Grow the trees with these ``numbers`` on the residuals that the earlier ones left."""
+    grown: dict[str, list[Tree]] = {band: [] for band in forecaster.models}
+    tasks = blocks.rdd.getNumPartitions()
+    for number in numbers:
+        growers = {
+            band: TreeGrower(number, len(model.scaler.names), settings)
+            for band, model in forecaster.models.items()
+        }
+        while any(grower.wanted for grower in growers.values()):
+            partials = _partial_histograms(blocks, grown, growers)
+            for band, histograms in _total(partials, tasks).items():
+                growers[band].advance(histograms)
+        for band, grower in growers.items():
+            grown[band].append(grower.tree)
+    return grown
+
+
 def _binned(train: DataFrame, forecaster: Forecaster) -> DataFrame:
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for origins in batches:
@@ -101,7 +112,7 @@ def _total(partials: DataFrame, tasks: int) -> dict[str, np.ndarray]:
     while tasks > FAN_IN:
         tasks = -(-tasks // FAN_IN)
         partials = partials.repartition(tasks).mapInArrow(add, _ARRAYS)
-    return _add_up((band, pickle.loads(arrays)) for band, arrays in partials.collect())
+    return _add_up(_rows(partials.toArrow().to_batches()))
 
 
 def _add_up(partials: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:

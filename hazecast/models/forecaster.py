@@ -9,9 +9,10 @@ import numpy as np
 import pyarrow as pa
 
 from hazecast.functions.horizons import BANDS, MAX_HORIZON, Band
+from hazecast.functions.matrices import to_matrix
 from hazecast.models.samples import CONTEXT, OriginCounts
 from hazecast.models.trees import Tree
-from hazecast.operators.series_sweep import lists_to_matrix
+from hazecast.operators.quantiles import QUARTILES, interpolate
 from hazecast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -89,7 +90,7 @@ class Forecaster:
         return replace(self, models=models)
 
     def inputs(self, origins: pa.RecordBatch, missing: float = 0.0) -> np.ndarray:
-        """``[input, origin]``: the scaled features, a null read as ``missing``, then the context."""
+        """``[input, origin]``: the scaled features, null read as ``missing``, and the context."""
         inputs = raw_inputs(origins, len(self.scaler.names))
         features = inputs[: -len(CONTEXT)]
         features[:] = self.scaler.apply(np.where(np.isnan(features), missing, features))
@@ -152,14 +153,14 @@ def input_names(feature_names: Sequence[str]) -> tuple[str, ...]:
 def raw_inputs(origins: pa.RecordBatch, feature_count: int) -> np.ndarray:
     """``[input, origin]``: the unscaled features, then the context."""
     inputs = np.empty((feature_count + len(CONTEXT), origins.num_rows))
-    inputs[:feature_count] = lists_to_matrix(origins["features"], feature_count).T
+    inputs[:feature_count] = to_matrix(origins["features"], feature_count).T
     inputs[feature_count:] = [origins[name].to_numpy(zero_copy_only=False) for name in CONTEXT]
     return inputs
 
 
 def band_labels(origins: pa.RecordBatch, band: Band) -> np.ndarray:
     """``[origin, trained horizon]``, NaN where the origin has no such sample."""
-    return lists_to_matrix(origins["labels"], MAX_HORIZON)[:, np.array(band.trained) - 1]
+    return to_matrix(origins["labels"], MAX_HORIZON)[:, np.array(band.trained) - 1]
 
 
 def _entry(band: str, scaler: RobustScaler | None, trees: Sequence[Tree]) -> dict[str, Any]:
@@ -204,13 +205,11 @@ def weighted_quartiles(
     counts, quartiles = [], []
     for weights in weightings:
         reached = np.where(np.isnan(ordered), 0, weights[order]).cumsum(axis=1)
-        positions = np.array([0.25, 0.5, 0.75]) * np.maximum(reached[:, -1:] - 1, 0)
+        positions = np.array(QUARTILES) * np.maximum(reached[:, -1:] - 1, 0)
         below, above = (
             np.take_along_axis(ordered, (reached[:, None] > ranks[..., None]).argmax(2), axis=1)
             for ranks in (np.floor(positions), np.ceil(positions))
         )
-        with np.errstate(invalid="ignore"):
-            between = below * (1 - positions % 1) + above * (positions % 1)
         counts.append(reached[:, -1])
-        quartiles.append(np.where(below == above, below, between))
+        quartiles.append(interpolate(below, above, positions))
     return np.array(counts), np.array(quartiles)

@@ -12,10 +12,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from hazecast.functions.matrices import to_lists
 from hazecast.models.forecaster import BandModel, Forecaster, band_labels
 from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import Boosting, Tree
-from hazecast.operators.series_sweep import matrix_to_lists
 from hazecast.runtime import scratch_folder, shared_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -51,7 +51,7 @@ def sample_vectors(origins: DataFrame, forecaster: Forecaster, model: BandModel)
             for horizon, labels in zip(horizons, band_labels(batch, model.band).T):
                 known = np.isfinite(labels)
                 rows = np.column_stack([inputs.T[known], np.full(known.sum(), horizon)])
-                features = matrix_to_lists(np.nan_to_num(rows))
+                features = to_lists(np.nan_to_num(rows))
                 yield pa.record_batch({"label": labels[known], "features": features})
 
     samples = origins.select("features", *CONTEXT, "labels").mapInArrow(

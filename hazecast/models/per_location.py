@@ -5,6 +5,7 @@ bounds, so its task fits it in memory with the same tree code that pooled traini
 """
 
 from collections import Counter
+from collections.abc import Sequence
 from datetime import datetime
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hazecast.functions.horizons import BANDS
+from hazecast.functions.matrices import to_lists
 from hazecast.models.forecaster import (
     BandModel,
     Forecaster,
@@ -28,7 +30,6 @@ from hazecast.models.scoring import forecast_rows
 from hazecast.models.store import ENTRY_SCHEMA
 from hazecast.models.training import TrainingRows
 from hazecast.models.trees import Boosting, Residuals, Tree, TreeGrower
-from hazecast.operators.series_sweep import matrix_to_lists
 from hazecast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -98,7 +99,9 @@ def _accuracy(origins: pa.RecordBatch, forecaster: Forecaster) -> dict[str, dict
     return measured
 
 
-def forecast_per_location(origins: DataFrame, entries: DataFrame) -> DataFrame:
+def forecast_per_location(
+    origins: DataFrame, names: Sequence[str], entries: DataFrame
+) -> DataFrame:
     """Forecast each location from its ``origin`` with its own entries; without any it has none.
 
     The models grow with the number of locations, so they meet their origins in a shuffle.
@@ -110,9 +113,11 @@ def forecast_per_location(origins: DataFrame, entries: DataFrame) -> DataFrame:
         if not starts.num_rows or not published.num_rows:
             return arrow_schema.empty_table()
         (batch,) = starts.combine_chunks().to_batches()
-        predictions = Forecaster.from_entries(published.to_pylist()).predict(batch)
-        columns = [batch["location"], batch["origin"], matrix_to_lists(predictions)]
-        return pa.table(columns, names=arrow_schema.names)
+        forecaster = Forecaster.from_entries(published.to_pylist())
+        if forecaster.scaler.names != tuple(names):
+            raise ValueError(f"The models of {batch['location'][0]} expect other features.")
+        columns = [batch["location"], batch["origin"], to_lists(forecaster.predict(batch))]
+        return pa.table(columns, names=arrow_schema.names).cast(arrow_schema)
 
     starts = origins.select("location", "origin", "features", *CONTEXT).groupBy("location")
     models = entries.select("location", "band", "feature_cols", "scaler", "trees")

@@ -1,82 +1,66 @@
 """Fitting robust scalers on whole tables, and applying them to feature arrays."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from hazecast.functions.horizons import BANDS
-from hazecast.functions.numbers import double_array
+from hazecast.functions.matrices import to_lists, to_matrix
 from hazecast.models.forecaster import Forecaster, RobustScaler, scalers_from_quartiles
 from hazecast.models.samples import CONTEXT, OriginCounts, sample_count
-from hazecast.operators.quantiles import approximate_quartiles, exact_quantiles
+from hazecast.operators.quantiles import column_quantiles
 from hazecast.runtime import small_table
 
 SCALER_SCHEMA = "scope string, position int, feature string, n bigint, center double, scale double"
-
-# Spark keeps sketches for 128 groups per task in memory and sorts the input for any further ones.
-_SKETCH_GROUPS = 64
+_ESTIMATE_SCHEMA = "feature string, n bigint, q1 double, center double, q3 double, scale double"
 
 
 def fit_main_scaler(train: DataFrame, names: Sequence[str]) -> RobustScaler:
-    """The exact scaler of the ``features`` array, over rows that are cheap to scan repeatedly."""
-    found = exact_quantiles(train, F.col("features"), len(names), [F.lit(1)])
+    """The exact scaler of the ``features`` vector, over rows that are cheap to scan repeatedly."""
+    found = column_quantiles(train, {"features": len(names)}, [F.lit(1)])
     return RobustScaler.from_quartiles(names, found.counts[0], found.values[0])
 
 
 def fit_scalers(origins: DataFrame, names: Sequence[str], counts: OriginCounts) -> Forecaster:
     """The main scaler and every band's, all from the same few scans of the training origins."""
-    found = exact_quantiles(
-        origins.where("split = 'train'"),
-        F.concat("features", F.array(*CONTEXT)),
-        len(names) + len(CONTEXT),
+    found = column_quantiles(
+        origins.where("split = 'train'").withColumn("context", F.array(*CONTEXT)),
+        {"features": len(names), "context": len(CONTEXT)},
         [F.lit(1), *(sample_count(band.trained) for band in BANDS)],
     )
     return scalers_from_quartiles(names, found.counts, found.values, counts)
 
 
-def sketch_main_scaler(
+def estimate_main_scaler(
     train: DataFrame, names: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
-    """The main scaler's statistics from a single scan, with quartiles within ``rank_error``."""
-    width = -(-len(names) // _SKETCH_GROUPS)
-    slots = range(width)
-    grouped = train.selectExpr(
-        "features", f"explode(sequence(0, {len(names) - 1}, {width})) AS first"
-    ).selectExpr("first", *(f"get(features, first + {slot}) AS value_{slot}" for slot in slots))
-    sketches = [
-        F.struct(
-            (F.col("first") + slot).alias("position"),
-            F.count(f"value_{slot}").alias("n"),
-            approximate_quartiles(f"value_{slot}", rank_error).alias("quartiles"),
-        )
-        for slot in slots
+    """The main scaler with its quartiles, each within ``rank_error``, from fewer scans."""
+    found = column_quantiles(train, {"features": len(names)}, [F.lit(1)], rank_error=rank_error)
+    scaler = RobustScaler.from_quartiles(names, found.counts[0], found.values[0])
+    quartiles = np.where(scaler.n[:, None] > 0, found.values[0], 0)
+    records = [
+        {"feature": name, "n": n, "q1": q1, "center": center, "q3": q3, "scale": scale}
+        for name, n, (q1, center, q3), scale in zip(names, scaler.n, quartiles, scaler.scale)
     ]
-    per_feature = grouped.groupBy("first").agg(F.array(*sketches).alias("sketches"))
-    quartiles = (
-        per_feature.select(F.inline("sketches"))
-        .where(F.col("position") < len(names))
-        .select(
-            F.split(F.lit(",".join(names)), ",")[F.col("position")].alias("feature"),
-            "n",
-            *(
-                F.coalesce(F.col("quartiles")[number], F.lit(0.0)).alias(name)
-                for number, name in enumerate(("q1", "center", "q3"))
-            ),
-        )
-    )
-    return quartiles.selectExpr("*", "if(nanvl(q3 - q1, 0D) < 1e-9, 1D, q3 - q1) AS scale")
+    return small_table(train.sparkSession, records, _ESTIMATE_SCHEMA)
 
 
-def scaled(features: Column, scaler: RobustScaler, missing: float | None = None) -> Column:
-    """The array of features scaled. A null stays null, or is read as ``missing`` beforehand."""
-    center, scale = double_array(scaler.center), double_array(scaler.scale)
+def scale_features(rows: DataFrame, scaler: RobustScaler, missing: float = np.nan) -> DataFrame:
+    """Turn ``features`` into an array of scaled values. A null is read as ``missing`` first."""
+    others = rows.drop("features").schema
 
-    def scale_one(value: Column, position: Column) -> Column:
-        known = value if missing is None else F.coalesce(value, F.lit(missing))
-        return (known - center[position]) / scale[position]
+    def scale(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = to_matrix(batch["features"], len(scaler.names))
+            scaled = scaler.apply(np.where(np.isnan(values), missing, values).T).T
+            yield batch.drop_columns("features").append_column("features", to_lists(scaled))
 
-    return F.transform(features, scale_one)
+    scaled_field = StructField("features", ArrayType(DoubleType()))
+    return rows.mapInArrow(scale, StructType([*others, scaled_field]))
 
 
 def scaler_table(spark: SparkSession, scalers: dict[str, RobustScaler]) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.horizons import MAX_HORIZON, SHORT, Band
+from hazecast.functions.matrices import to_lists
 from hazecast.models.forecaster import Forecaster, input_names
 from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import LEAF, Tree
-from hazecast.operators.series_sweep import matrix_to_lists
 from hazecast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -84,8 +84,8 @@ def explain(origins: DataFrame, forecaster: Forecaster, band: Band = SHORT) -> D
             {
                 "location": part["location"].take(np.arange(part.num_rows).repeat(len(horizons))),
                 "horizon": np.tile(horizons, part.num_rows),
-                "values": matrix_to_lists(values.T),
-                "contributions": matrix_to_lists(contributions.T),
+                "values": to_lists(values.T),
+                "contributions": to_lists(contributions.T),
                 "base_value": np.full(samples.shape[1], base_value),
                 "prediction": model.predict(inputs, horizons).ravel(),
             }
@@ -97,7 +97,8 @@ def explain(origins: DataFrame, forecaster: Forecaster, band: Band = SHORT) -> D
         " base_value double, prediction double",
     )
     names = F.split(F.lit(",".join(input_names(forecaster.scaler.names))), ",")
-    return explained.selectExpr("*", "posexplode(contributions) AS (position, contribution)").select(
+    per_input = explained.selectExpr("*", "posexplode(contributions) AS (position, contribution)")
+    return per_input.select(
         "location",
         "horizon",
         names[F.col("position")].alias("feature"),

@@ -20,7 +20,8 @@ LEAF = -1
 # interquartile range apart at the median, and a tenth of the distance apart out to 64 ranges.
 SPLIT_POINTS = np.sinh(np.arange(-63, 64) / 63 * np.arcsinh(256)) / 4
 _BINS = len(SPLIT_POINTS) + 1
-_MIN_GAIN = 1e-9
+_MIN_GAIN = 1e-12
+_CACHED_CELLS = 8192
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,8 @@ class Tree:
                 pending += [(left, origins, start, cut), (left + 1, origins, cut, stop)]
             else:
                 low = inputs[self.input[node]][origins] <= threshold
-                pending += [(left, origins[low], start, stop), (left + 1, origins[~low], start, stop)]
+                pending.append((left, origins[low], start, stop))
+                pending.append((left + 1, origins[~low], start, stop))
 
     def add_to(self, predictions: np.ndarray, inputs: np.ndarray, horizons: np.ndarray) -> None:
         """Add the tree's output to ``predictions[origin, horizon]``."""
@@ -90,6 +92,16 @@ def _to_bins(values: np.ndarray | Sequence[float]) -> np.ndarray:
     return np.searchsorted(SPLIT_POINTS, values).astype(np.uint8)
 
 
+def _scatter(sums: np.ndarray, bins: np.ndarray, terms: np.ndarray) -> None:
+    """Add ``terms[row]`` to ``sums[column, bins[column, row]]``, a cache's worth at a time."""
+    step = min(len(bins), max(1, _CACHED_CELLS // len(terms)))
+    repeated, offsets = np.tile(terms, step), np.arange(step)[:, None] * _BINS
+    for first in range(0, len(bins), step):
+        some = bins[first : first + step]
+        cells = (some + offsets[: len(some)]).ravel()
+        np.add.at(sums[first:].reshape(-1), cells, repeated[: len(cells)])
+
+
 @dataclass
 class Residuals:
     """A block of training samples: inputs as one byte each, and what is left to explain of the
@@ -109,22 +121,22 @@ class Residuals:
             self.values[origins, span] -= tree.value[leaf]
 
     def histograms(self, tree: Tree, leaves: Sequence[int], columns: np.ndarray) -> np.ndarray:
-        """``[leaf, 0 for the sample count or 1 for the residual sum, column, bin]``."""
-        result = np.zeros((len(leaves), 2, len(columns), _BINS))
+        """``[leaf, column, bin]``: the sample count as real, the residual sum as imaginary part.
+
+        As one complex number, both are added up in a single step.
+        """
+        sums = np.zeros((len(leaves), len(columns), _BINS), dtype=complex)
         of_origin = columns[columns < len(self.inputs)]
-        offsets = np.arange(len(of_origin))[:, None] * _BINS
+        inputs = self.inputs[of_origin]
         for leaf, origins, span in self._route(tree):
-            if leaf not in leaves:
-                continue
-            values = self.values[origins, span]
-            cells = (self.inputs.take(origins, axis=1)[of_origin] + offsets).ravel()
-            terms = (~np.isnan(values)).astype(float), np.nan_to_num(values)
-            for sums, term in zip(result[leaves.index(leaf)], terms):
-                weights = np.tile(term.sum(axis=1), len(of_origin))
-                sums[:] = np.bincount(cells, weights, sums.size).reshape(sums.shape)
+            if leaf in leaves:
+                values = self.values[origins, span]
+                terms = np.where(np.isnan(values), 0, 1 + 1j * values)
+                own = sums[leaves.index(leaf)]
+                _scatter(own, inputs.take(origins, axis=1), terms.sum(axis=1))
                 if len(of_origin) < len(columns):
-                    sums[-1] = np.bincount(self.horizons[span], term.sum(axis=0), _BINS)
-        return result
+                    np.add.at(own[-1], self.horizons[span], terms.sum(axis=0))
+        return sums
 
     def _route(self, tree: Tree) -> Iterator[tuple[int, np.ndarray, slice]]:
         return tree.leaves(self.inputs, self.horizons, _to_bins(tree.threshold))
@@ -152,37 +164,35 @@ class TreeGrower:
         # Only the smaller child of a split is measured. The other has what is left of the parent.
         level |= {other: parent - level[leaf] for leaf, (other, parent) in self._siblings.items()}
         if self._depth == 0:
-            count, total = level[0][:, 0].sum(axis=1)
             self.tree = Tree()
-            self._add_leaf(count, total)
+            self._add_leaf(level[0][0].sum())
         self._depth += 1
         self._siblings = {}
         for node in sorted(level):
             self._split(node, level[node])
         self.wanted = list(self._siblings) if self._depth < self._settings.depth else []
 
-    def _add_leaf(self, count: float, total: float) -> int:
-        return self.tree.add_leaf(self._rate * total / max(count, 1), count)
+    def _add_leaf(self, sums: complex) -> int:
+        return self.tree.add_leaf(self._rate * sums.imag / max(sums.real, 1), sums.real)
 
     def _split(self, node: int, histogram: np.ndarray) -> None:
-        least = max(1, self._settings.min_leaf_samples)
-        if self.tree.samples[node] < 2 * least:
+        least, count = max(1, self._settings.min_leaf_samples), self.tree.samples[node]
+        if count < 2 * least:
             return
-        left_count, left_total = histogram.cumsum(axis=2)
-        count, total = left_count[0, -1], left_total[0, -1]
-        balance = left_count * (count - left_count)
-        excess = np.square(left_total - left_count * (total / count)) * count
-        gain = excess / np.where(balance >= least * (count - least), balance, np.inf)
+        below = histogram.cumsum(axis=1)
+        whole = below[0, -1]
+        balance = below.real * (count - below.real)
+        balance[balance < least * (count - least)] = np.inf
+        gain = np.square(below.imag - below.real * (whole.imag / count)) / balance
         # In single precision equal gains tie, whatever order the partial sums were added in.
-        column, cut = np.unravel_index(gain.astype(np.float32).argmax(), gain.shape)
+        column, cut = divmod(gain.astype(np.float32).argmax(), _BINS)
         if not gain[column, cut] > _MIN_GAIN:
             return
-        below, below_total = left_count[column, cut], left_total[column, cut]
-        equivalent = np.flatnonzero(left_count[column] == below)
-        left = self._add_leaf(below, below_total)
-        right = self._add_leaf(count - below, total - below_total)
+        left = self._add_leaf(below[column, cut])
+        right = self._add_leaf(whole - below[column, cut])
+        equivalent = np.flatnonzero(below[column].real == self.tree.samples[left])
         self.tree.input[node] = int(self.columns[column])
         self.tree.threshold[node] = float(SPLIT_POINTS[equivalent[len(equivalent) // 2]])
         self.tree.left[node] = left
-        smaller, larger = (left, right) if 2 * below <= count else (right, left)
+        smaller, larger = sorted((left, right), key=self.tree.samples.__getitem__)
         self._siblings[smaller] = (larger, histogram)

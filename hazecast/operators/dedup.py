@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.schema import HOUR_KEY
+from hazecast.schema import HOUR_KEY, SERIES_KEY
 
 
 def normalize_nulls(frame: DataFrame) -> DataFrame:
@@ -41,3 +41,10 @@ def first_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
     needed = deliveries.selectExpr(*dict.fromkeys([*HOUR_KEY, *columns, "arrival_id"]))
     first = normalize_nulls(first_rows(needed, HOUR_KEY, ["arrival_id"]))
     return first if "arrival_id" in columns else first.drop("arrival_id")
+
+
+def latest_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The last of each location's ``first_deliveries``, found without shuffling the others."""
+    newest_first = ["-unix_micros(datetime)", "arrival_id"]
+    needed = deliveries.select(*HOUR_KEY, *columns, "arrival_id")
+    return normalize_nulls(first_rows(needed, SERIES_KEY, newest_first)).drop("arrival_id")

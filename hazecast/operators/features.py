@@ -113,7 +113,7 @@ def derive_features(
     """Set the AQI target and add every feature whose input columns are there.
 
     Windows see the values before ``fill``. Calendar features follow ``zone``, by default UTC.
-    The features named in ``pack`` come as one array, ``features``, in that order.
+    The features named in ``pack`` come as the bytes of one vector, ``features``, in that order.
     """
     available = hours.columns
     of_the_hour = (

@@ -1,26 +1,38 @@
-"""Quantiles of many columns over a whole table, exact or sketched, without a global sort.
+"""Quantiles of many columns over a whole table, without a global sort.
 
 Spark's exact ``percentile`` gathers every distinct value of a column in one task. Here each pass
-is a grouped count instead: it cuts the ranges that hold a wanted rank into equal buckets and keeps
-the buckets that hold one. Shuffles carry counts, and only one row per wanted rank is collected.
+is a grouped count instead. Tasks count their values in buckets of equal leading bits, the counts
+are shuffled by column and added up, and the next pass looks only inside the buckets that hold a
+wanted rank. That takes two passes for a million rows and never more than six. Shuffles carry
+bounded histograms, and only the state of each column's search is collected.
 """
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.runtime import small_table
+from hazecast.functions.matrices import to_matrix
+from hazecast.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# A span is a range of one column's values that is still being cut. A target is one of the two
-# ranks around a quantile, counted from the start of the span that holds it.
-_SPANS = "parent bigint, child int, low double, high double, by_value boolean"
-_TARGETS = "weighting int, column int, probability int, side int, span int, rank bigint"
+# The first pass ignores a double's last 45 bits, which leaves 128 buckets per power of two.
+_FIRST_SHIFT = 45
+_BITS_PER_PASS = 10
+
+# A histogram is a matrix with a column per bucket, in ascending order, and these rows.
+_LOW, _HIGH, _CELLS, _WEIGHTS = 0, 1, 2, slice(3, None)
+
+_PER_COLUMN = "column bigint, arrays binary"
 
 
 @dataclass(frozen=True)
@@ -34,128 +46,161 @@ class Quantiles:
     values: np.ndarray
 
 
-def exact_quantiles(
+def column_quantiles(
     rows: DataFrame,
-    values: Column,
-    width: int,
+    widths: Mapping[str, int],
     weights: Sequence[Column],
     probabilities: Sequence[float] = QUARTILES,
-    buckets: int = 256,
+    rank_error: float = 0.0,
     sortable: int = 100_000,
 ) -> Quantiles:
-    """The interpolated quantiles of each of the ``width`` positions of the array ``values``.
+    """The interpolated quantiles of every position of the vector columns named in ``widths``.
 
     Each of ``weights`` is a weighting of its own: a whole number of times that a row counts.
-    Nulls take no part. A range with at most ``sortable`` values is finished by counting each
-    value. ``rows`` is scanned once per pass, three times for millions of rows and about six for
-    a trillion, so it should be a written table.
+    Nulls take no part. The result is exact, unless a ``rank_error`` lets the search stop at a
+    value that is at most that share of all ranks away, which saves passes over a large table.
+
+    A bucket of at most ``sortable`` values is finished by counting each value. ``rows`` is scanned
+    once per pass, so it should be cached or written.
     """
-    names = [f"weight_{number}" for number in range(len(weights))]
-    cells = rows.select(
-        *(weight.cast("bigint").alias(name) for weight, name in zip(weights, names)),
-        values.alias("values"),
-    )
-    cells = cells.select(*names, F.posexplode("values").alias("span", "value"))
-    cells = cells.where("value IS NOT NULL AND NOT isnan(value)")
-
-    # The first pass sets the infinities apart, so that every range cut later is finite.
-    bucket = "if(abs(value) = double('inf'), bigint(sign(value)), 0L) + 1 AS bucket"
-    cells = cells.selectExpr("*", bucket, "false AS finished")
-    counts = np.zeros((len(weights), width), dtype=np.int64)
-    bounds = np.full((len(weights), width, len(probabilities), 2), np.nan)
-    found = _first_targets(_cumulative(cells, names), probabilities)
-    while True:
-        open_spans: dict[tuple[int, int], dict] = {}
-        open_targets = []
-        for target in found.toArrow().to_pylist():
-            place = {key: target[key] for key in ("weighting", "column", "probability", "side")}
-            if "total" in target:
-                counts[target["weighting"], target["column"]] = target["total"]
-            if target["low"] == target["high"]:
-                bounds[tuple(place.values())] = target["low"]
-                continue
-            key = (target["span"], int(target["bucket"]))
-            span = open_spans.setdefault(
-                key,
-                {
-                    "parent": key[0] * (buckets + 1) + key[1],
-                    "child": len(open_spans),
-                    "low": target["low"],
-                    "high": target["high"],
-                    "by_value": target["cells"] <= sortable,
-                },
-            )
-            open_targets.append(place | {"span": span["child"], "rank": target["rank"]})
-        if not open_targets:
-            return Quantiles(counts, _interpolate(bounds, counts, probabilities))
-        # Both tables have at most one row per wanted rank, whatever the size of the data.
-        spans = F.broadcast(small_table(rows.sparkSession, open_spans.values(), _SPANS))
-        targets = F.broadcast(small_table(rows.sparkSession, open_targets, _TARGETS))
-        cells = _cut(cells, spans, names, buckets)
-        found = _holding_rank(_cumulative(cells, names).join(targets, ["span", "weighting"]))
-
-
-def _cut(cells: DataFrame, spans: DataFrame, weights: Sequence[str], buckets: int) -> DataFrame:
-    """Keep the cells whose bucket is one of ``spans``, and give them a bucket within it."""
-    matches = F.expr(f"span * {buckets + 1}L + try_cast(bucket AS bigint) = parent")
-    inside = cells.where("NOT finished").join(spans, matches)
-    # A range wider than the largest double is measured in halves.
-    share = (
-        "if(high - low = double('inf'), (value / 2 - low / 2) / (high / 2 - low / 2),"
-        " (value - low) / (high - low))"
-    )
-    bucket = f"if(by_value, value, floor({share} * {buckets})) AS bucket"
-    return inside.selectExpr(*weights, "child AS span", "value", bucket, "by_value AS finished")
-
-
-def _cumulative(cells: DataFrame, weights: Sequence[str]) -> DataFrame:
-    """Per span, bucket and weighting: the bucket's ``weight`` and the weight ``before`` it."""
-    histogram = cells.groupBy("span", "bucket").agg(
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.count("*").alias("cells"),
-        *(F.sum(name).alias(name) for name in weights),
-    )
-    so_far = "OVER (PARTITION BY span ORDER BY bucket ROWS UNBOUNDED PRECEDING)"
-    shares = ", ".join(
-        f"struct({number} AS weighting, {name} AS weight, sum({name}) {so_far} - {name} AS before)"
-        for number, name in enumerate(weights)
-    )
-    described = ("span", "bucket", "low", "high", "cells")
-    return histogram.selectExpr(*described, f"array({shares}) AS shares").selectExpr(
-        *described, "inline(shares)"
-    )
-
-
-def _first_targets(histogram: DataFrame, probabilities: Sequence[float]) -> DataFrame:
-    """The buckets that hold the ranks on either side of each quantile of each whole column."""
-    ranks = ", ".join(
-        f"struct({number} AS probability, {side} AS side, {edge}({p!r}D * (total - 1)) AS rank)"
-        for number, p in enumerate(probabilities)
-        for side, edge in enumerate(("floor", "ceil"))
-    )
-    totalled = histogram.withColumn(
-        "total", F.sum("weight").over(Window.partitionBy("span", "weighting"))
-    )
-    return _holding_rank(totalled.selectExpr("*", "span AS column", f"inline(array({ranks}))"))
-
-
-def _holding_rank(candidates: DataFrame) -> DataFrame:
-    """Keep each target's bucket, and count its rank from the start of that bucket."""
-    holding = candidates.where("before <= rank AND rank < before + weight")
-    return holding.withColumn("rank", F.expr("rank - before"))
-
-
-def _interpolate(
-    bounds: np.ndarray, counts: np.ndarray, probabilities: Sequence[float]
-) -> np.ndarray:
-    below, above = bounds[..., 0], bounds[..., 1]
-    fraction = (np.asarray(probabilities) * (counts[..., None] - 1)) % 1
+    rows = rows.select(*widths, F.array(*weights).cast("array<double>").alias("weights"))
+    start = _Search.over_everything(len(weights), probabilities)
+    searches = dict.fromkeys(range(sum(widths.values())), start)
+    unfinished = searches
+    while unfinished:
+        partials = _count(rows, widths, len(weights), unfinished)
+        narrowed = _narrow(partials, unfinished, rank_error, sortable)
+        searches = searches | narrowed
+        unfinished = {column: search for column, search in narrowed.items() if len(search.lows)}
+    counts = np.stack([search.counts for search in searches.values()], axis=1)
+    found = np.stack([search.found for search in searches.values()], axis=1)
+    positions = np.asarray(probabilities) * (counts[..., None] - 1)
+    return Quantiles(counts, interpolate(found[..., 0], found[..., 1], positions))
+
+
+def interpolate(below: np.ndarray, above: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at fractional ranks, from those at the whole ranks on either side."""
+    fraction = positions % 1
     with np.errstate(invalid="ignore"):
         return np.where(below == above, below, below * (1 - fraction) + above * fraction)
 
 
-def approximate_quartiles(value: Column | str, rank_error: float = 0.001) -> Column:
-    """An aggregate: the three quartiles, each within ``rank_error`` × n ranks of the true one."""
-    # Half the allowed error leaves room for the rounding of ranks as sketches merge.
-    return F.percentile_approx(value, list(QUARTILES), math.ceil(2 / rank_error))
+@dataclass(frozen=True)
+class _Search:
+    """The search for one column's values at ``ranks[weighting, probability, side]``.
+
+    Those not ``found`` yet lie in the ranges from ``lows`` to ``highs``, and their ranks count
+    only the values in these ranges. Each range is next cut by all bits but its last ``shifts``.
+    """
+
+    probabilities: Sequence[float]
+    counts: np.ndarray
+    found: np.ndarray
+    ranks: np.ndarray | None
+    lows: np.ndarray
+    highs: np.ndarray
+    shifts: np.ndarray
+
+    @classmethod
+    def over_everything(cls, weightings: int, probabilities: Sequence[float]) -> "_Search":
+        counts = np.zeros(weightings, dtype=np.int64)
+        found = np.full((weightings, len(probabilities), 2), np.nan)
+        whole_line = np.array([-np.inf]), np.array([np.inf]), np.array([_FIRST_SHIFT])
+        return cls(probabilities, counts, found, None, *whole_line)
+
+    def histogram(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        inside = np.zeros(len(values), dtype=bool)
+        for low, high in zip(self.lows, self.highs):
+            inside |= (values >= low) & (values <= high)
+        rows = np.flatnonzero(inside)
+        rows = rows[np.argsort(values[rows])]
+        # Adding zero turns -0.0, whose bits differ, into 0.0.
+        ordered = values[rows] + 0.0
+        return self._pool(ordered, ordered, [np.ones(len(rows)), *(w[rows] for w in weights)])
+
+    def merge(self, histograms: Sequence[np.ndarray]) -> np.ndarray:
+        parts = np.hstack(histograms)
+        lows, highs, *amounts = parts.take(np.argsort(parts[_LOW]), axis=1)
+        return self._pool(lows, highs, amounts)
+
+    def _pool(self, lows: np.ndarray, highs: np.ndarray, amounts: list[np.ndarray]) -> np.ndarray:
+        """The histogram of ascending parts, none of which straddles a bucket."""
+        shifts = np.repeat(self.shifts, np.diff(lows.searchsorted(self.lows), append=len(lows)))
+        buckets = lows.view(np.int64) >> shifts << shifts
+        starts = np.flatnonzero(np.append(len(lows) > 0, buckets[1:] != buckets[:-1]))
+        totals = [np.add.reduceat(amount, starts) for amount in amounts]
+        return np.array([lows[starts], np.maximum.reduceat(highs, starts), *totals])
+
+    def narrow(self, histogram: np.ndarray, rank_error: float, sortable: int) -> "_Search":
+        """The search that is left once the whole table's ``histogram`` is known."""
+        weights, counts, ranks = histogram[_WEIGHTS], self.counts, self.ranks
+        if ranks is None:
+            counts = weights.sum(axis=1).astype(np.int64)
+            positions = np.outer(counts - 1, self.probabilities)
+            ranks = np.stack([np.floor(positions), np.ceil(positions)], axis=-1)
+        wanted = np.isnan(self.found) & (counts > 0)[:, None, None]
+        reached = weights.cumsum(axis=1)
+        holding = wanted * np.array([a.searchsorted(r, "right") for a, r in zip(reached, ranks)])
+        weighting = np.arange(len(weights))[:, None, None]
+        close_enough = weights[weighting, holding] <= rank_error * counts[weighting]
+        settled = wanted & (close_enough | (histogram[_LOW, holding] == histogram[_HIGH, holding]))
+
+        is_open = np.isin(np.arange(histogram.shape[1]), holding[wanted & ~settled])
+        left_out = np.where(is_open, 0, weights).cumsum(axis=1)
+        lows, highs, cells = histogram[: _CELLS + 1, is_open].copy()
+        differing = (lows.view(np.int64) ^ highs.view(np.int64)).tolist()
+        shifts = np.array([bits.bit_length() - _BITS_PER_PASS for bits in differing], dtype=int)
+        return replace(
+            self,
+            counts=counts,
+            found=np.where(settled, histogram[_LOW, holding], self.found),
+            ranks=ranks - left_out[weighting, holding],
+            lows=lows,
+            highs=highs,
+            shifts=np.where(cells <= sortable, 0, shifts.clip(0)),
+        )
+
+
+def _count(
+    rows: DataFrame, widths: Mapping[str, int], weightings: int, searches: Mapping[int, _Search]
+) -> DataFrame:
+    """A histogram per batch of rows and unfinished column."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [
+                column
+                for name, width in widths.items()
+                for column in to_matrix(batch[name], width).T.copy()
+            ]
+            weights = to_matrix(batch["weights"], weightings).T.copy()
+            yield _rows({n: searches[n].histogram(columns[n], weights) for n in searches})
+
+    return rows.mapInArrow(count, _PER_COLUMN)
+
+
+def _narrow(
+    partials: DataFrame, searches: Mapping[int, _Search], rank_error: float, sortable: int
+) -> dict[int, _Search]:
+    """Add up each column's histograms as they stream by, and take its search a step further."""
+
+    def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for column, own in groupby(rows, itemgetter(0)):
+            search, pending, unmerged = searches[column], [], 0
+            for _, arrays in own:
+                pending.append(pickle.loads(arrays))
+                unmerged += pending[-1].shape[1]
+                if unmerged > max(sortable, pending[0].shape[1]):
+                    pending, unmerged = [search.merge(pending)], 0
+            if (total := search.merge(pending)).size:
+                yield _rows({column: vars(search.narrow(total, rank_error, sortable))})
+
+    by_column = partials.repartition("column").sortWithinPartitions("column")
+    narrowed = by_column.mapInArrow(narrow, _PER_COLUMN).collect()
+    return {column: _Search(**pickle.loads(arrays)) for column, arrays in narrowed}
+
+
+def _rows(by_column: Mapping[int, object]) -> pa.RecordBatch:
+    arrays = [pickle.dumps(value) for value in by_column.values()]
+    return pa.record_batch({"column": list(by_column), "arrays": arrays})

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
+from hazecast.functions.matrices import nan_as_null, to_bytes
 from hazecast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -55,12 +56,12 @@ def sweep_series(
 ) -> DataFrame:
     """Add ``features``, then fill the nulls of all double columns within each series of ``keys``.
 
-    The double columns named in ``pack`` are returned as one array, ``features``.
+    The double columns named in ``pack`` are returned as the bytes of one vector, ``features``.
     """
     fields = [*hours.schema, *(StructField(feature.name, DoubleType()) for feature in features)]
     numeric = [field.name for field in hours.schema if field.dataType == DoubleType()]
     flat = [StructField(field.name, field.dataType) for field in fields if field.name not in pack]
-    packed = [StructField("features", ArrayType(DoubleType()))] if pack else []
+    packed = [StructField("features", BinaryType())] if pack else []
     flat_names = [field.name for field in flat]
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,38 +73,17 @@ def sweep_series(
             if fill != "none":
                 values = {name: series.fill(v, fill == "both") for name, v in values.items()}
             columns = {
-                name: _nan_as_null(values[name]) if name in values else batch[name]
+                name: nan_as_null(values[name]) if name in values else batch[name]
                 for name in flat_names
             }
             if pack:
-                columns["features"] = matrix_to_lists(np.array([values[name] for name in pack]).T)
+                columns["features"] = to_bytes(np.array([values[name] for name in pack]).T)
             yield pa.record_batch(columns)
 
     ordered = hours.repartition(*keys).sortWithinPartitions(*keys, "datetime")
     return ordered.mapInArrow(sweep, StructType(flat + packed))
 
 
-def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
-    """One list per row of the matrix, with NaN as null."""
-    rows, width = matrix.shape
-    offsets = np.arange(rows + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, _nan_as_null(matrix.ravel()))
-
-
-def lists_to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:
-    """One row per list, with NaN for its nulls and beyond its end."""
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    if len(values) == len(lists) * width:
-        return values.reshape(len(lists), width)
-    matrix = np.full((len(lists), width), np.nan)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = values
-    return matrix
-
-
-def _nan_as_null(values: np.ndarray) -> pa.Array:
-    return pa.array(values, from_pandas=True)
-
-
 def series_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The rows of a sorted batch at which a series begins."""
     begins = np.zeros(batch.num_rows, dtype=bool)

@@ -3,16 +3,19 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazecast.functions.aqi import category, category_level
 from hazecast.jobs.dashboard import PANEL_MEASURES, refresh_dashboard
 from hazecast.operators import analytics, history
 from hazecast.operators.aqi import with_target
-from hazecast.operators.history import SHOWN_POLLUTANTS
+from hazecast.operators.dedup import latest_deliveries
+from hazecast.operators.history import SHOWN_POLLUTANTS, SHOWN_WEATHER
 from hazecast.operators.windows import last_rows
 from hazecast.plans import AS_OF
 from hazecast.runtime import scratch_folder
 from hazecast.schema import AQI, HOUR_KEY, POLLUTANTS, SUBINDICES
-from hazecast.sources.tables import read_hours
+from hazecast.sources.tables import read_hours, read_table
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +92,29 @@ def latest_rows(spark: SparkSession, data_dir: str, count: int = 120) -> DataFra
 
 def latest_subindices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's latest hour broken down into its six sub-indices and their categories."""
-    return history.subindex_breakdown(read_hours(spark, data_dir, SUBINDICES))
+    latest = latest_deliveries(read_table(spark, data_dir, "observations"), SUBINDICES)
+    return history.subindex_breakdown(latest)
+
+
+def latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather in each location's latest hour, however old; its nulls stay."""
+    return latest_deliveries(read_table(spark, data_dir, "observations"), SHOWN_WEATHER)
+
+
+def current_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's last known AQI, however old, with its time and category."""
+    return history.latest_aqi(read_hours(spark, data_dir, [AQI]))
+
+
+def aqi_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour's AQI, supplied or computed, with its health category as a name and a level."""
+    aqi = F.col(AQI)
+    return with_target(read_hours(spark, data_dir, (AQI, *POLLUTANTS))).select(
+        *HOUR_KEY,
+        AQI,
+        category(aqi, close_gaps=True).alias("category"),
+        category_level(aqi, close_gaps=True).alias("level"),
+    )
 
 
 def dashboard_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -3,7 +3,7 @@
 from hazecast.functions.aqi import SUBINDEX_LABELS
 from hazecast.operators.analytics import CORRELATED
 from hazecast.operators.history import SHOWN_POLLUTANTS, SHOWN_WEATHER
-from hazecast.plans.shared_sql import HOURS, NOW, category, each, largest_label
+from hazecast.plans.shared_sql import HOURS, NOW, category, each, largest_label, with_target
 
 _READINGS = f"us_aqi, {', '.join(SHOWN_POLLUTANTS)}"
 _NEWEST_FIRST = "OVER (PARTITION BY location ORDER BY datetime DESC)"
@@ -96,6 +96,23 @@ WITH {HOURS}, parts AS (
     FROM (SELECT * FROM hours QUALIFY row_number() {_NEWEST_FIRST} = 1))
 SELECT *, {category("subindex")} AS category FROM parts"""
 
+LATEST_WEATHER = f"""
+WITH {HOURS}
+SELECT location, datetime, {", ".join(SHOWN_WEATHER)}
+FROM hours QUALIFY row_number() {_NEWEST_FIRST} = 1"""
+
+CURRENT_AQI = f"""
+WITH {HOURS}
+SELECT location, datetime, us_aqi AS current_aqi, {category("us_aqi")} AS category
+FROM hours WHERE us_aqi IS NOT NULL QUALIFY row_number() {_NEWEST_FIRST} = 1"""
+
+AQI_CATEGORY = f"""
+WITH {HOURS}
+SELECT location, datetime, us_aqi,
+       CASE WHEN us_aqi IS NOT NULL THEN {category("greatest(ceil(us_aqi), 0)")} END AS category,
+       1 + {" + ".join(f"CAST(us_aqi > {top} AS INT)" for top in (50, 100, 150, 200, 300))} AS level
+FROM {with_target("hours")}"""
+
 DASHBOARD_JOB = f"""
 WITH {HOURS}, shown AS (SELECT * FROM hours WHERE datetime >= {NOW} - INTERVAL 5 DAY)
 SELECT location, known.us_aqi AS current_aqi, known.datetime AS aqi_datetime,

@@ -74,7 +74,8 @@ GROUP BY ALL HAVING bool_or(usable) IS NOT TRUE"""
 
 RAW_EXPORT_JOB = f"WITH {_ARCHIVE} SELECT * FROM archive"
 
-BACKFILL_JOB = f"WITH {_BATCH} SELECT {PACKED} FROM batch ANTI JOIN hours USING (location, datetime)"
+BACKFILL_JOB = f"""
+WITH {_BATCH} SELECT {PACKED} FROM batch ANTI JOIN hours USING (location, datetime)"""
 
 RELOAD_JOB = f"""
 WITH {_BATCH},
@@ -83,9 +84,12 @@ cleared AS (
 kept AS (SELECT * FROM hours ANTI JOIN cleared USING (location)),
 fates AS (
     SELECT location, us_aqi, 'kept' AS fate FROM kept
-    UNION ALL SELECT location, NULL, 'removed' FROM hours SEMI JOIN cleared USING (location)
-    UNION ALL SELECT location, us_aqi, 'inserted' FROM batch ANTI JOIN kept USING (location, datetime)
-    UNION ALL SELECT location, NULL, 'skipped' FROM batch SEMI JOIN kept USING (location, datetime))
+    UNION ALL
+    SELECT location, NULL, 'removed' FROM hours SEMI JOIN cleared USING (location)
+    UNION ALL
+    SELECT location, us_aqi, 'inserted' FROM batch ANTI JOIN kept USING (location, datetime)
+    UNION ALL
+    SELECT location, NULL, 'skipped' FROM batch SEMI JOIN kept USING (location, datetime))
 SELECT location, count(*) FILTER (fate = 'removed') AS removed,
        count(*) FILTER (fate = 'inserted') AS inserted,
        count(*) FILTER (fate = 'skipped') AS skipped,

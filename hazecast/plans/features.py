@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from hazecast.functions.weather import calendar_features, interaction_features, wind_features
 from hazecast.jobs.load import build_feature_table
 from hazecast.operators.analytics import category_exposure
-from hazecast.operators.aqi import INDEX_COLUMNS, with_computed_aqi, with_subindices, with_target
+from hazecast.operators.aqi import (
+    CONVERTED_COLUMNS,
+    INDEX_COLUMNS,
+    with_computed_aqi,
+    with_concentrations,
+    with_subindices,
+    with_target,
+)
 from hazecast.operators.coverage import fallback_errors, target_sources
 from hazecast.operators.dedup import normalize_nulls
 from hazecast.operators.features import (
@@ -30,6 +37,12 @@ from hazecast.sources.tables import read_hours, read_table
 _DELIVERY_KEY = ("arrival_id", *HOUR_KEY)
 
 
+def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's pollutant readings in the units of the AQI scale: µg/m³, ppb or ppm."""
+    converted = with_concentrations(read_table(spark, data_dir, "observations"))
+    return converted.select(*_DELIVERY_KEY, *CONVERTED_COLUMNS)
+
+
 def pollutant_subindices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's six pollutant readings mapped onto the AQI scale."""
     indexed = with_subindices(read_table(spark, data_dir, "observations"))

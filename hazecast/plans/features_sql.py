@@ -30,6 +30,17 @@ from hazecast.schema import VARIABLES
 _PER_DELIVERY = f"WITH {DELIVERIES} SELECT arrival_id, location, datetime"
 _PER_HOUR = f"WITH {HOURS} SELECT location, datetime"
 
+CONVERT_UNITS = f"""
+{_PER_DELIVERY},
+       CASE WHEN pm2_5 >= 0 THEN pm2_5 END AS pm2_5_converted,
+       CASE WHEN pm10 >= 0 THEN pm10 END AS pm10_converted,
+       CASE WHEN ozone >= 0 THEN ozone / 2 END AS ozone_converted,
+       CASE WHEN nitrogen_dioxide >= 0
+            THEN nitrogen_dioxide / 1.88 END AS nitrogen_dioxide_converted,
+       CASE WHEN sulphur_dioxide >= 0 THEN sulphur_dioxide / 2.62 END AS sulphur_dioxide_converted,
+       CASE WHEN carbon_monoxide >= 0 THEN carbon_monoxide / 1145 END AS carbon_monoxide_converted
+FROM deliveries"""
+
 POLLUTANT_SUBINDICES = f"""
 {_PER_DELIVERY}, {", ".join(INDEX_COLUMNS)} FROM {with_computed("deliveries")}"""
 

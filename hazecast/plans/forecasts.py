@@ -73,7 +73,8 @@ def model_publish(spark: SparkSession, data_dir: str, batches: int = 2) -> DataF
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's current model: its horizons, accuracy, sample counts and time of training."""
-    return band_report(apply_writes(read_table(spark, data_dir, "model_writes"), ["band"], "write_id"))
+    writes = read_table(spark, data_dir, "model_writes")
+    return band_report(apply_writes(writes, ["band"], "write_id"))
 
 
 def _newest(spark: SparkSession, data_dir: str) -> DataFrame:

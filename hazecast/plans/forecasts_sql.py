@@ -8,7 +8,8 @@ _ISSUED = f"""issued AS (
 
 _NEWEST = f"""{_ISSUED}, newest AS (
     SELECT * FROM issued i
-    WHERE forecast_id = (SELECT max(forecast_id) FROM issued_forecasts WHERE location = i.location))"""
+    WHERE forecast_id = (SELECT max(forecast_id) FROM issued_forecasts
+                         WHERE location = i.location))"""
 
 _SCORED = f"""{HOURS}, {_ISSUED}, scored AS (
     SELECT issued.*, predicted_aqi AS prediction, us_aqi AS label

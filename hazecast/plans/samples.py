@@ -18,11 +18,11 @@ from hazecast.models.samples import (
     with_split,
 )
 from hazecast.models.scaling import (
+    estimate_main_scaler,
     fit_main_scaler,
     fit_scalers,
-    scaled,
+    scale_features,
     scaler_table,
-    sketch_main_scaler,
 )
 from hazecast.models.training import TrainingRows
 from hazecast.operators.aqi import with_target
@@ -56,8 +56,9 @@ def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main scaler from a single scan, with quartiles within a thousandth of the ranks."""
-    return sketch_main_scaler(_training_part(_split_features(spark, data_dir)), MODEL_FEATURES)
+    """The main scaler with quartiles that may be a thousandth of the ranks off."""
+    with cached(_training_part(_split_features(spark, data_dir))) as train:
+        return estimate_main_scaler(train, MODEL_FEATURES)
 
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _split_features(spark, data_dir)
     with cached(_training_part(features)) as train:
         scaler = fit_main_scaler(train, MODEL_FEATURES)
-    return features.withColumn("features", scaled(F.col("features"), scaler))
+    return scale_features(features, scaler)
 
 
 def supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,7 @@ def scoring_inputs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     with cached(_split_features(spark, data_dir)) as features:
         scaler = fit_main_scaler(_training_part(features), MODEL_FEATURES)
         origins = live_origins(recent(features, now))
-        inputs = scaled(F.col("features"), scaler, missing=0.0)
-        origins = materialize(origins.withColumn("features", inputs), "origins")
+        origins = materialize(scale_features(origins, scaler, missing=0.0), "origins")
     return with_horizons(origins, ALL_HORIZONS).select(
         "location", "horizon", "origin", "band", *CONTEXT, "horizon_ratio", "features"
     )

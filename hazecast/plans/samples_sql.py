@@ -22,7 +22,8 @@ _STATISTICS = """count(x) AS n, coalesce(median(x), 0) AS center,
          THEN quantile_cont(x, 0.75) - quantile_cont(x, 0.25) ELSE 1 END AS scale"""
 
 _SCALER = f"""{_PARTS},
-packed AS (SELECT location, datetime, split, us_aqi, [{", ".join(MODEL_FEATURES)}] AS raw FROM parts),
+packed AS (
+    SELECT location, datetime, split, us_aqi, [{", ".join(MODEL_FEATURES)}] AS raw FROM parts),
 scaler AS (
     SELECT feature, {_STATISTICS}
     FROM (SELECT unnest([{_NAMES}]) AS feature, unnest(raw) AS x FROM packed WHERE split = 'train'
@@ -44,7 +45,8 @@ def _samples(horizons: str) -> str:
         FROM parts WINDOW series AS (PARTITION BY location, split ORDER BY datetime)),
     samples AS (
         SELECT origin.*, {BAND} AS band, horizon / 72 AS horizon_ratio, target.us_aqi AS label
-        FROM (SELECT *, CAST(unnest({horizons}) AS INT) AS horizon FROM numbered WHERE t >= 24) origin
+        FROM (SELECT *, CAST(unnest({horizons}) AS INT) AS horizon
+              FROM numbered WHERE t >= 24) origin
         JOIN numbered target ON target.location = origin.location AND target.split = origin.split
                             AND target.t = origin.t + horizon)"""
 
@@ -80,7 +82,8 @@ WITH {_SCALER}, latest AS (
     WINDOW series AS (PARTITION BY location ORDER BY datetime)
     QUALIFY lead(datetime) OVER series IS NULL),
 origins AS (
-    SELECT *, [(coalesce(z[1], 0) - z[2]) / z[3] FOR z IN list_zip(raw, centers, scales)] AS features
+    SELECT *,
+           [(coalesce(z[1], 0) - z[2]) / z[3] FOR z IN list_zip(raw, centers, scales)] AS features
     FROM latest, scaler_lists)
 SELECT location, horizon, origin, {BAND} AS band, {", ".join(_CONTEXT_NAMES)},
        horizon / 72 AS horizon_ratio, features

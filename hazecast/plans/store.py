@@ -11,7 +11,7 @@ from hazecast.jobs.ingest import (
     account_for_polls,
     run_hourly_ingest,
 )
-from hazecast.jobs.load import load_deliveries, seed_history
+from hazecast.jobs.load import import_documents, load_deliveries, seed_history
 from hazecast.operators.coverage import freshness, gaps
 from hazecast.operators.features import pack_features
 from hazecast.operators.history import recent
@@ -32,6 +32,16 @@ def recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return picked_hours(read_table(spark, data_dir, "hourly_polls")).drop("polled_at").distinct()
 
 
+def existing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that polls offer although they are stored, each with the first such poll."""
+    return _offered_hours(spark, data_dir, "left_semi")
+
+
+def new_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that polls offer and the store lacks, each with the poll that would insert it."""
+    return _offered_hours(spark, data_dir, "left_anti")
+
+
 def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every poll, the hours checked, already stored and inserted, and the total afterwards."""
     polls = read_table(spark, data_dir, "hourly_polls")
@@ -65,7 +75,13 @@ def store_insert_new(
 
 def store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported documents, whose fields drifted over time, as one typed table in UTC."""
-    return document_hours(read_table(spark, data_dir, "store_documents"))
+    return document_hours(read_table(spark, data_dir, "store_documents")).drop("doc_id")
+
+
+def document_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the exported documents to a store that holds the observations, and account for them."""
+    documents = read_table(spark, data_dir, "store_documents")
+    return import_documents(documents, seeded_store(spark, data_dir))
 
 
 def store_scan_recent(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
@@ -93,3 +109,9 @@ def seeded_store(spark: SparkSession, data_dir: str) -> HourlyStore:
     store = HourlyStore(spark, scratch_folder(spark, "store"), FEATURE_STORE_SCHEMA)
     seed_history(read_table(spark, data_dir, "observations"), store)
     return store
+
+
+def _offered_hours(spark: SparkSession, data_dir: str, against_stored: str) -> DataFrame:
+    picked = picked_hours(read_table(spark, data_dir, "hourly_polls"), (), ())
+    offered = picked.groupBy(*HOUR_KEY).agg(F.min("poll_id").alias("poll_id"))
+    return offered.join(read_hours(spark, data_dir, ()), list(HOUR_KEY), against_stored)

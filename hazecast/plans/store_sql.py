@@ -42,6 +42,13 @@ NEW_POLLED_HOURS = f"""{HOURS}, {POLLED_HOURS}, fresh AS (
 
 RECENT_HOURS = f"WITH {POLLED_HOURS} SELECT * EXCLUDE (polled_at, poll_hour) FROM picked"
 
+EXISTING_HOURS = f"""
+WITH {NEW_POLLED_HOURS}
+SELECT location, datetime, min(poll_id) AS poll_id
+FROM picked SEMI JOIN hours USING (location, datetime) GROUP BY ALL"""
+
+NEW_HOURS = f"WITH {NEW_POLLED_HOURS} SELECT location, datetime, poll_id FROM fresh"
+
 INGEST_REPORT = f"""
 WITH {NEW_POLLED_HOURS}, counted AS (
     SELECT poll_id, location,
@@ -93,6 +100,13 @@ WITH {_DOCUMENTS}
 SELECT location, datetime, {each("TRY_CAST(fields ->> '@' AS DOUBLE) AS @", MEASURES)}
 FROM parsed WHERE datetime IS NOT NULL"""
 
+DOCUMENT_IMPORT_JOB = f"""
+WITH {HOURS}, {_DOCUMENTS}
+SELECT location, count(*) AS documents,
+       count(DISTINCT datetime) FILTER (arrival_id IS NULL) AS inserted,
+       count(*) - inserted AS left_out
+FROM parsed LEFT JOIN hours USING (location, datetime) GROUP BY location"""
+
 STORE_INFO = f"""
 WITH {_DOCUMENTS}
 SELECT location, count(*) AS documents,

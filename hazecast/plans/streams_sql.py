@@ -1,8 +1,9 @@
 """DuckDB SQL for the final results of the queries in ``streams``."""
 
 from hazecast.operators.features import AQI_WINDOWS
+from hazecast.plans.analytics_sql import CURRENT_AQI
 from hazecast.plans.archive_sql import PAIRED_HOURS
-from hazecast.plans.shared_sql import HOURS, PACKED, category, windows, with_features
+from hazecast.plans.shared_sql import HOURS, PACKED, windows, with_features
 from hazecast.plans.store_sql import NEW_POLLED_HOURS
 
 STREAM_DEDUP = f"WITH {HOURS} SELECT * FROM hours"
@@ -16,11 +17,7 @@ WITH {HOURS}, seen AS (
 SELECT location, datetime, arrival_id, us_aqi, {windows(AQI_WINDOWS, "viewer")}
 FROM seen QUALIFY arrival_id = viewer"""
 
-STREAM_CURRENT_AQI = f"""
-WITH {HOURS}
-SELECT location, datetime, us_aqi AS current_aqi, {category("us_aqi")} AS category
-FROM hours WHERE us_aqi IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY location ORDER BY datetime DESC) = 1"""
+STREAM_CURRENT_AQI = CURRENT_AQI
 
 STREAM_FEED_JOIN = f"WITH {PAIRED_HOURS} SELECT * FROM paired"
 

@@ -10,7 +10,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +68,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that soon gives up dictionaries, which cost most of the time on measured values."""
+    return frame.write.format("parquet").option("parquet.dictionary.page.size", 8192)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once into the shared space and read it from there."""
     return _write_and_read(frame, scratch_folder(frame.sparkSession, label))
@@ -85,7 +90,7 @@ def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(f"{folder}/rows")
+    parquet_writer(frame).save(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 

@@ -6,6 +6,7 @@ that start from the same commit only one succeeds. Published files are never cha
 Like streaming checkpoints, this needs a file system whose folder rename is atomic.
 """
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +30,25 @@ class Commits:
     def folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
 
-    def numbers(self) -> range:
-        """The published commits, oldest first. They count from 1 without gaps."""
-        file_system, root = hadoop_path(self.spark, self.path)
-        if not file_system.exists(root):
-            return range(1, 1)
-        published = self.spark._jvm.org.apache.hadoop.fs.GlobFilter("commit=*")
-        return range(1, len(file_system.listStatus(root, published)) + 1)
+    def numbers(self) -> list[int]:
+        """The published commits, oldest first."""
+        return self._matching("")
 
     def latest(self) -> int:
         """The number of the newest commit, or 0 before the first."""
-        return len(self.numbers())
+        return max(self.numbers(), default=0)
 
     def holding(self, name: str) -> list[int]:
         """The commits that hold a file or folder of this name."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/commit=*/{name}")
-        folders = [match.getPath().getParent() for match in file_system.globStatus(pattern) or []]
-        return sorted(int(folder.getName().removeprefix("commit=")) for folder in folders)
+        return self._matching(f"/{name}")
+
+    def _matching(self, suffix: str) -> list[int]:
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/commit=*{suffix}")
+        java = self.spark._jvm.org.apache
+        paths = java.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+        # As one text, the listing takes a single call however many commits there are.
+        listing = java.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(map(int, re.findall(rf"/commit=(\d+){suffix}[,}}]", listing)))
 
     def draft(self) -> "Draft":
         """Begin the next commit. Do this before reading the state that it builds on."""

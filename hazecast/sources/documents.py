@@ -16,7 +16,7 @@ def _read_documents(documents: DataFrame, measures: Sequence[str]) -> DataFrame:
     numbers = "".join(f", {name}: double" for name in measures)
     fields = json_object(F.col("body"), f"struct<datetime: string{numbers}>")
     # Behind a generator the parse is out of reach of filters, which would each repeat it.
-    parsed = documents.select("location", "body", F.explode(F.array(fields)).alias("fields"))
+    parsed = documents.withColumn("fields", F.explode(F.array(fields)))
     return parsed.withColumn("datetime", parse_instant(F.col("fields.datetime")))
 
 
@@ -24,7 +24,7 @@ def document_hours(documents: DataFrame) -> DataFrame:
     """The documents with a readable time as typed rows. A field that one lacks is null."""
     readable = _read_documents(documents, MEASURES).where("datetime IS NOT NULL")
     values = [f"fields.{name}" for name in MEASURES]
-    return normalize_nulls(readable.selectExpr("location", "datetime", *values))
+    return normalize_nulls(readable.selectExpr("doc_id", "location", "datetime", *values))
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import from_micros, utc_date
-from hazecast.runtime import session_setting
+from hazecast.runtime import parquet_writer, session_setting
 from hazecast.schema import HOUR_KEY
 from hazecast.sources.commits import Commits, Draft, no_rows
 
@@ -52,7 +52,7 @@ class HourlyStore:
         The bounds prune month folders and row groups. Later writes do not affect the frame.
         """
         restart = max(self.commits.holding(_RESTART), default=1)
-        live = self.commits.numbers()[restart - 1 :]
+        live = [number for number in self.commits.numbers() if number >= restart]
         rows = self._scan(live)
         if since is not None:
             month = since.astimezone(UTC).date().replace(day=1)
@@ -119,7 +119,7 @@ class HourlyStore:
         # Spark's default timestamp encoding has no statistics, so time filters could not skip.
         encoding = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         with session_setting(hours.sparkSession, *encoding):
-            ordered.write.mode("append").partitionBy("month").parquet(draft.folder)
+            parquet_writer(ordered).mode("append").partitionBy("month").save(draft.folder)
         count = self.spark.read.schema("location string").parquet(draft.folder).count()
         if count or even_if_empty:
             draft.publish()
@@ -136,7 +136,7 @@ class HourlyStore:
         reader = self.spark.read.schema("location string, cleared_in int")
         return reader.parquet(*(f"{folder}/{_CLEARED}/locations" for folder in folders))
 
-    def _without_cleared(self, rows: DataFrame, live: range) -> DataFrame:
+    def _without_cleared(self, rows: DataFrame, live: Sequence[int]) -> DataFrame:
         folders = [self.commits.folder(n) for n in self.commits.holding(_CLEARED) if n in live]
         if not folders:
             return rows

@@ -12,10 +12,10 @@ from hazecast.schema import AIR, HOUR_KEY, WEATHER
 
 
 def parse_body(body: Column, variables: Sequence[str]) -> Column:
-    """A feed's answer as a struct of parallel arrays: ``datetime`` in UTC, then each variable.
+    """A feed's answer as a struct: the array ``datetime`` in UTC, and the parallel ``hourly`` ones.
 
     It is null for a body that is no well-formed JSON object. An array that the body lacks is
-    empty, and a time that cannot be read is a null entry.
+    null, and so is a time that cannot be read.
     """
     arrays = "".join(f", {name}: array<double>" for name in variables)
     schema = f"struct<utc_offset_seconds: double, hourly: struct<time: array<string>{arrays}>>"
@@ -23,11 +23,9 @@ def parse_body(body: Column, variables: Sequence[str]) -> Column:
     def in_utc(answer: Column) -> Column:
         hourly = answer["hourly"]
         offset = F.coalesce(answer["utc_offset_seconds"].try_cast("int"), F.lit(0))
-        columns = {"datetime": F.transform(hourly["time"], lambda t: parse_instant(t, offset))}
-        columns |= {name: hourly[name] for name in variables}
-        empty = F.array()
-        fields = [F.coalesce(values, empty).alias(name) for name, values in columns.items()]
-        return F.when(answer.isNotNull(), F.struct(*fields))
+        instants = F.transform(hourly["time"], lambda text: parse_instant(text, offset))
+        fields = F.struct(instants.alias("datetime"), hourly.alias("hourly"))
+        return F.when(answer.isNotNull(), fields)
 
     # Mapping over a one-element array lets all fields share one parse of the body.
     return F.transform(F.array(json_object(body, schema)), in_utc)[0]
@@ -36,19 +34,18 @@ def parse_body(body: Column, variables: Sequence[str]) -> Column:
 def unpack_payloads(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
     """One row per successful payload and readable time, with its ``position`` in the arrays."""
     answers = payloads.where("http_status = 200").select(
-        "payload_id", "location", parse_body(F.col("body"), variables).alias("hourly")
+        "payload_id", "location", parse_body(F.col("body"), variables).alias("answer")
     )
-    arrays = ", ".join(f"hourly.{name}" for name in ("datetime", *variables))
+    arrays = "".join(f", coalesce(answer.hourly.{name}, array())" for name in variables)
     # The outer form keeps Spark from inferring a filter that would parse each body again.
-    entries = answers.selectExpr(
-        "payload_id", "location", f"posexplode_outer(arrays_zip({arrays})) AS (position, entry)"
-    )
+    zipped = f"posexplode_outer(arrays_zip(answer.datetime{arrays})) AS (position, entry)"
+    entries = answers.selectExpr("payload_id", "location", zipped)
     return entries.where("entry.datetime IS NOT NULL").selectExpr(
         "payload_id",
         "position",
         "location",
         "entry.datetime",
-        *(f"nanvl(entry.{name}, NULL) AS {name}" for name in variables),
+        *(f"nanvl(entry.`{n}`, NULL) AS {name}" for n, name in enumerate(variables, start=1)),
     )
 
 
@@ -74,13 +71,13 @@ def both_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:
 
 def rejection_reason() -> Column:
     """Why a payload yields no hours, or null if it yields some. Only its times are parsed."""
-    times = parse_body(F.col("body"), ())["datetime"]
-    readable = F.size(F.array_compact(F.coalesce(times, F.array()))) > 0
+    answer = parse_body(F.col("body"), ())
+    readable = F.array_max(answer["datetime"]).isNotNull()
     return (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") != 200, "http_error")
         .when(readable, None)
-        .when(times.isNull(), "bad_json")
+        .when(answer.isNull(), "bad_json")
         .otherwise("no_hours")
     )
 

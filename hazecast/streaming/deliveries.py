@@ -57,7 +57,8 @@ class AqiFeatures(StreamJob):
             history = self.features.read(span[0] - timedelta(hours=HISTORY_HOURS), span[1])
             first = first_deliveries(batch, ["arrival_id", AQI])
             new = first.join(history, list(HOUR_KEY), "left_anti")
-            self.features.append(features_on_arrival(new, history, AQI_WINDOWS, HISTORY_HOURS), draft)
+            derived = features_on_arrival(new, history, AQI_WINDOWS, HISTORY_HOURS)
+            self.features.append(derived, draft)
 
     def result(self) -> DataFrame:
         return self.features.read()
