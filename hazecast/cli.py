@@ -22,10 +22,10 @@ from hazecast.jobs.load import build_feature_table, import_documents, seed_histo
 from hazecast.jobs.retrain import retrain, retrain_per_location, train_and_explain
 from hazecast.models.boosting import boost
 from hazecast.models.mllib import boost_with_mllib
+from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import LOCATION_ENTRY_SCHEMA
 from hazecast.models.shapley import rank_inputs
 from hazecast.models.store import ModelStore
-from hazecast.models.training import TrainingRows
 from hazecast.models.trees import Boosting
 from hazecast.operators.chunks import default_range, unfetched_chunks
 from hazecast.operators.history import LIVE_SPAN
@@ -160,7 +160,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 )
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish the band models, and write their log, forecast and metrics."""
-    data, models = _training_rows(spark, args), ModelStore(spark, args.models)
+    data, models = _training_set(spark, args), ModelStore(spark, args.models)
     report = retrain(data, models, args.now, _settings(args), LEARNERS[args.learner])
     publish_tables(vars(report), args.output)
 
@@ -168,7 +168,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 @command("explain", "store", "models", "output", "now", "trees", "depth", "stored-features")
 def _explain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish the band models, and explain each location's short forecast."""
-    data, models = _training_rows(spark, args), ModelStore(spark, args.models)
+    data, models = _training_set(spark, args), ModelStore(spark, args.models)
     explained = train_and_explain(data, models, args.now, _settings(args))
     publish_tables({"contributions": explained, "importance": rank_inputs(explained)}, args.output)
 
@@ -186,7 +186,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
 def _retrain_locations(spark: SparkSession, args: Namespace) -> None:
     """Fit and publish models for each location alone, and write their accuracy."""
     models = SnapshotTable(spark, args.models, LOCATION_ENTRY_SCHEMA)
-    accuracy = retrain_per_location(_training_rows(spark, args), models, args.now, _settings(args))
+    accuracy = retrain_per_location(_training_set(spark, args), models, args.now, _settings(args))
     publish_tables({"accuracy": accuracy}, args.output)
 
 
@@ -223,11 +223,11 @@ def _live_rows(spark: SparkSession, args: Namespace) -> DataFrame:
     return _store(spark, args).read(since=args.now - LIVE_SPAN)
 
 
-def _training_rows(spark: SparkSession, args: Namespace) -> TrainingRows:
+def _training_set(spark: SparkSession, args: Namespace) -> TrainingSet:
     stored = _store(spark, args).read()
     if args.stored_features:
-        return TrainingRows.from_stored_features(stored)
-    return TrainingRows.from_observations(stored.select(*HOUR_KEY, *VARIABLES))
+        return TrainingSet.from_stored_features(stored)
+    return TrainingSet.from_observations(stored.select(*HOUR_KEY, *VARIABLES))
 
 
 def _settings(args: Namespace) -> Boosting:

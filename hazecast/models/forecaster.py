@@ -10,7 +10,8 @@ import pyarrow as pa
 
 from hazecast.functions.horizons import BANDS, MAX_HORIZON, Band
 from hazecast.functions.matrices import to_matrix
-from hazecast.models.samples import CONTEXT, OriginCounts
+from hazecast.models.origins import OriginCounts
+from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import Tree
 from hazecast.operators.quantiles import QUARTILES, interpolate
 from hazecast.runtime import ship_with_tasks

@@ -25,10 +25,10 @@ from hazecast.models.forecaster import (
     scalers_from_quartiles,
     weighted_quartiles,
 )
-from hazecast.models.samples import CONTEXT, OriginCounts, training_origins
+from hazecast.models.origins import OriginCounts, TrainingSet
+from hazecast.models.samples import CONTEXT
 from hazecast.models.scoring import forecast_rows
 from hazecast.models.store import ENTRY_SCHEMA
-from hazecast.models.training import TrainingRows
 from hazecast.models.trees import Boosting, Residuals, Tree, TreeGrower
 from hazecast.runtime import ship_with_tasks
 
@@ -38,7 +38,7 @@ LOCATION_ENTRY_SCHEMA = f"location string, {ENTRY_SCHEMA}, train_rmse double"
 
 
 def fit_per_location(
-    data: TrainingRows, trained_at: datetime, settings: Boosting = Boosting()
+    data: TrainingSet, trained_at: datetime, settings: Boosting = Boosting()
 ) -> DataFrame:
     """The model-store entries of every location: its main scaler and one per band."""
     schema = StructType.fromDDL(LOCATION_ENTRY_SCHEMA)
@@ -67,7 +67,7 @@ def fit_per_location(
             entry["train_rmse"] = on_train.get(entry["band"], {}).get("rmse")
         return pa.Table.from_pylist(entries, arrow_schema)
 
-    return training_origins(data.rows).groupBy("location").applyInArrow(fit, schema)
+    return data.origins.groupBy("location").applyInArrow(fit, schema)
 
 
 def _boost(

@@ -1,26 +1,22 @@
-"""From feature rows to forecast origins and their labels.
+"""The rules that turn a series into samples, as operators that write the samples out.
 
-A *sample* is an origin, the hour that a forecast starts from, paired with a horizon. Its inputs
-differ between horizons only in ``horizon_ratio``, so an origin is kept as a single row that holds
-its labels in an array. Writing the samples out would repeat 191 inputs up to 72 times.
+A *sample* is an *origin*, the hour that a forecast starts from, paired with a horizon. Its label
+is the AQI that many rows later.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.horizons import MAX_HORIZON, TRAINED_HORIZONS, band_of, horizon_ratio
 from hazecast.operators.windows import in_time_order, last_rows, with_position
-from hazecast.runtime import ship_with_tasks
 from hazecast.schema import AQI, HOUR_KEY, SERIES_KEY
 
-ship_with_tasks(__name__)
-
 TRAIN_PERCENT = 80
 WARM_UP_ROWS = 24
 CONTEXT_ROWS = 25
+CONTEXT_LAGS = (6, 12)
 CONTEXT = ("ar_now", "ar_lag_6", "ar_lag_12", "ar_mean_25", "ar_std_25")
 
 
@@ -42,32 +38,24 @@ def with_context(hours: DataFrame, keys: Sequence[str] = SERIES_KEY) -> DataFram
     latest = series.rowsBetween(1 - CONTEXT_ROWS, 0)
     values = (
         aqi,
-        F.coalesce(F.lag(aqi, 6).over(series), aqi),
-        F.coalesce(F.lag(aqi, 12).over(series), aqi),
+        *(F.coalesce(F.lag(aqi, rows).over(series), aqi) for rows in CONTEXT_LAGS),
         F.avg(aqi).over(latest),
         F.stddev_pop(aqi).over(latest),
     )
     return hours.withColumns(dict(zip(CONTEXT, values)))
 
 
-def training_origins(features: DataFrame) -> DataFrame:
+def with_labels(hours: DataFrame) -> DataFrame:
     """Add each row's split, context and ``labels``: the AQI of up to 72 rows after it.
 
     Context and labels start afresh in each split, so nothing crosses from test into training.
-    The first 24 rows of a split only warm the context up and have no labels. ``is_last`` marks
-    the row that ends a location's series.
+    The first 24 rows of a split only warm the context up and have no labels.
     """
     parts = (*SERIES_KEY, "split")
     part = in_time_order(parts)
     following = F.collect_list(AQI).over(part.rowsBetween(1, MAX_HORIZON))
-    warmed_up = F.row_number().over(part) > WARM_UP_ROWS
-    return (
-        with_context(with_split(features).drop("position"), parts)
-        .withColumns({"labels": following, "warmed_up": warmed_up})
-        .withColumn("is_last", F.expr("split = 'test' AND size(labels) = 0"))
-        .withColumn("labels", F.expr("if(warmed_up, labels, array())"))
-        .drop("warmed_up")
-    )
+    labels = F.when(F.row_number().over(part) > WARM_UP_ROWS, following).otherwise(F.array())
+    return with_context(with_split(hours).drop("position"), parts).withColumn("labels", labels)
 
 
 def live_origins(rows: DataFrame, carried: Sequence[str] = ("features",)) -> DataFrame:
@@ -94,31 +82,3 @@ def labelled_samples(origins: DataFrame, horizons: Sequence[int] = TRAINED_HORIZ
     paired = with_horizons(origins.where("size(labels) > 0"), horizons)
     reachable = paired.where("horizon <= size(labels)")
     return reachable.withColumn("label", F.expr("get(labels, horizon - 1)")).drop("labels")
-
-
-def sample_count(horizons: Sequence[int]) -> Column:
-    """How many samples an origin gives at ``horizons``."""
-    return F.expr(" + ".join(f"int(size(labels) >= {horizon})" for horizon in horizons))
-
-
-@dataclass(frozen=True)
-class OriginCounts:
-    """The number of origins by split and number of labels, from which all other counts follow."""
-
-    origins: dict[tuple[str, int], int]
-
-    @classmethod
-    def of(cls, origins: DataFrame) -> "OriginCounts":
-        counted = origins.groupBy("split", F.size("labels")).count().collect()
-        return cls({(split, labels): count for split, labels, count in counted})
-
-    def rows(self, split: str) -> int:
-        return self.samples(split, [0])
-
-    def samples(self, split: str, horizons: Sequence[int]) -> int:
-        return sum(
-            count
-            for (part, labels), count in self.origins.items()
-            for horizon in horizons
-            if part == split and labels >= horizon
-        )

@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from hazecast.functions.horizons import BANDS
 from hazecast.functions.matrices import to_lists, to_matrix
 from hazecast.models.forecaster import Forecaster, RobustScaler, scalers_from_quartiles
-from hazecast.models.samples import CONTEXT, OriginCounts, sample_count
+from hazecast.models.origins import OriginCounts, sample_count
+from hazecast.models.samples import CONTEXT
 from hazecast.operators.quantiles import column_quantiles
 from hazecast.runtime import small_table
 

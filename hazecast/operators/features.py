@@ -109,11 +109,13 @@ def derive_features(
     fill: Fill = "none",
     zone: Column | None = None,
     pack: Sequence[str] = (),
+    keep: Column | None = None,
 ) -> DataFrame:
     """Set the AQI target and add every feature whose input columns are there.
 
     Windows see the values before ``fill``. Calendar features follow ``zone``, by default UTC.
     The features named in ``pack`` come as the bytes of one vector, ``features``, in that order.
+    With ``keep``, only the rows that pass it are returned, though all rows feed the windows.
     """
     available = hours.columns
     of_the_hour = (
@@ -126,12 +128,14 @@ def derive_features(
     _require(pack, sources.union(feature.name for feature in windows))
     # Widening the rows after the shuffle keeps the added columns out of it.
     widened = with_target(hours.repartition(*keys)).withColumns(of_the_hour)
-    return sweep_series(widened, windows, keys, fill, pack)
+    return sweep_series(widened, windows, keys, fill, pack, keep)
 
 
-def feature_table(hours: DataFrame, backward: bool = True, pack: Sequence[str] = ()) -> DataFrame:
+def feature_table(
+    hours: DataFrame, backward: bool = True, pack: Sequence[str] = (), keep: Column | None = None
+) -> DataFrame:
     """All features of whole series with their gaps filled, less the rows still without an AQI."""
-    derived = derive_features(hours, fill="both" if backward else "forward", pack=pack)
+    derived = derive_features(hours, fill="both" if backward else "forward", pack=pack, keep=keep)
     return derived.where(F.col(AQI).isNotNull())
 
 

@@ -12,12 +12,13 @@ def accuracy(scored: DataFrame, *by: str | Column) -> DataFrame:
     """Per group: ``n``, ``rmse``, ``mae`` and ``r2``, which is null if all labels are equal."""
     error = F.col("prediction") - F.col("label")
     mse = F.avg(error * error)
+    r2 = 1 - F.try_divide(mse, F.var_pop("label"))
     labels_vary = F.min("label") < F.max("label")
     return scored.groupBy(*by).agg(
         F.count("*").alias("n"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(error)).alias("mae"),
-        F.when(labels_vary, 1 - F.try_divide(mse, F.var_pop("label"))).alias("r2"),
+        F.when(labels_vary & ~F.isnan(r2), r2).alias("r2"),
     )
 
 

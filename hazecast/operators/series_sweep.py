@@ -13,7 +13,8 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from hazecast.functions.matrices import nan_as_null, to_bytes
@@ -53,10 +54,12 @@ def sweep_series(
     keys: Sequence[str],
     fill: Fill = "none",
     pack: Sequence[str] = (),
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add ``features``, then fill the nulls of all double columns within each series of ``keys``.
 
     The double columns named in ``pack`` are returned as the bytes of one vector, ``features``.
+    Rows that fail ``keep`` serve their neighbours' frames and fills but are not returned.
     """
     fields = [*hours.schema, *(StructField(feature.name, DoubleType()) for feature in features)]
     numeric = [field.name for field in hours.schema if field.dataType == DoubleType()]
@@ -66,12 +69,14 @@ def sweep_series(
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_series(batches, keys):
-            series = _Series(series_starts(batch, keys), batch.num_rows)
+            series = SeriesColumns(series_starts(batch, keys), batch.num_rows)
             values = {name: batch[name].to_numpy(zero_copy_only=False) for name in numeric}
             with np.errstate(all="ignore"):
                 values |= {f.name: series.evaluate(f, values[f.source]) for f in features}
             if fill != "none":
                 values = {name: series.fill(v, fill == "both") for name, v in values.items()}
+            if not (kept := batch["kept"].to_numpy(zero_copy_only=False)).all():
+                batch, values = batch.filter(kept), {name: v[kept] for name, v in values.items()}
             columns = {
                 name: nan_as_null(values[name]) if name in values else batch[name]
                 for name in flat_names
@@ -81,7 +86,8 @@ def sweep_series(
             yield pa.record_batch(columns)
 
     ordered = hours.repartition(*keys).sortWithinPartitions(*keys, "datetime")
-    return ordered.mapInArrow(sweep, StructType(flat + packed))
+    flagged = ordered.withColumn("kept", F.lit(True) if keep is None else keep.eqNullSafe(True))
+    return flagged.mapInArrow(sweep, StructType(flat + packed))
 
 
 def series_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
@@ -108,24 +114,29 @@ def whole_series(
         yield pa.concat_batches(unfinished)
 
 
-class _Series:
+class SeriesColumns:
     """Arithmetic on columns that hold several series end to end, with NaN for null."""
 
     def __init__(self, starts: np.ndarray, size: int) -> None:
-        self.number = np.repeat(np.arange(len(starts)), np.diff(starts, append=size))
+        self.lengths = np.diff(starts, append=size)
+        self.number = np.repeat(np.arange(len(starts)), self.lengths)
         self.earlier_rows = np.arange(size) - starts[self.number]
+        self.later_rows = self.lengths[self.number] - self.earlier_rows - 1
 
     def evaluate(self, feature: WindowFeature, values: np.ndarray) -> np.ndarray:
         if feature.kind == "lag":
-            return self._lag(values, feature.rows)
+            return self.lag(values, feature.rows)
         if feature.kind == "delta":
-            return (values - self._lag(values, feature.rows)) / feature.rows
-        return self._rolling(values, feature.rows, deviation=feature.kind == "rolling_std")
+            return (values - self.lag(values, feature.rows)) / feature.rows
+        return self.rolling(values, feature.rows, 1 if feature.kind == "rolling_std" else None)
 
-    def _lag(self, values: np.ndarray, rows: int) -> np.ndarray:
-        return np.where(self.earlier_rows >= rows, np.roll(values, rows), np.nan)
+    def lag(
+        self, values: np.ndarray, rows: int, default: np.ndarray | float = np.nan
+    ) -> np.ndarray:
+        return np.where(self.earlier_rows >= rows, np.roll(values, rows), default)
 
-    def _rolling(self, values: np.ndarray, rows: int, deviation: bool) -> np.ndarray:
+    def rolling(self, values: np.ndarray, rows: int, ddof: int | None = None) -> np.ndarray:
+        """The mean of the last ``rows`` values or, given ``ddof``, their standard deviation."""
         # With a frame's worth of empty slots before each series, no frame reaches into another.
         frame_start = np.arange(len(values)) + self.number * (rows - 1)
         frames = frame_start[-1] + 1
@@ -138,10 +149,10 @@ class _Series:
 
         count = sum(known[slot] for slot in slots)
         mean = sum(padded[slot] for slot in slots) / count
-        if not deviation:
+        if ddof is None:
             return mean[frame_start]
         squares = sum(np.square((padded[slot] - mean) * known[slot]) for slot in slots)
-        return np.where(count > 1, np.sqrt(squares / (count - 1)), np.nan)[frame_start]
+        return np.where(count > ddof, np.sqrt(squares / (count - ddof)), np.nan)[frame_start]
 
     def fill(self, values: np.ndarray, backward: bool) -> np.ndarray:
         missing = np.isnan(values)

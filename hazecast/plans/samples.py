@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.horizons import ALL_HORIZONS
 from hazecast.models.forecaster import MAIN_SCALER
+from hazecast.models.origins import OriginCounts, TrainingSet
 from hazecast.models.samples import (
     CONTEXT,
-    OriginCounts,
     labelled_samples,
     live_origins,
-    training_origins,
     with_context,
     with_horizons,
+    with_labels,
     with_split,
 )
 from hazecast.models.scaling import (
@@ -24,7 +24,6 @@ from hazecast.models.scaling import (
     scale_features,
     scaler_table,
 )
-from hazecast.models.training import TrainingRows
 from hazecast.operators.aqi import with_target
 from hazecast.operators.features import MODEL_FEATURES, feature_table
 from hazecast.operators.history import recent
@@ -71,14 +70,14 @@ def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled sample per starting hour and trained horizon; no label crosses the split."""
-    samples = labelled_samples(training_origins(_filled_targets(spark, data_dir)))
+    samples = labelled_samples(with_labels(_filled_targets(spark, data_dir)))
     return samples.select(*HOUR_KEY, "horizon", "split", "band", *CONTEXT, "horizon_ratio", "label")
 
 
 def band_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's own scaler over the 192 inputs of its training samples."""
-    data = TrainingRows.from_observations(read_hours(spark, data_dir, VARIABLES))
-    with cached(training_origins(data.rows).where("split = 'train'")) as origins:
+    data = TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES))
+    with cached(data.origins.where("split = 'train'")) as origins:
         models = fit_scalers(origins, data.names, OriginCounts.of(origins)).models
     table = scaler_table(spark, {band: model.scaler for band, model in models.items()})
     return table.drop("position").withColumnRenamed("scope", "band")
@@ -97,7 +96,7 @@ def scoring_inputs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
 
 def persistence_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test accuracy of forecasting that nothing changes, which models are judged against."""
-    origins = training_origins(_filled_targets(spark, data_dir)).where("split = 'test'")
+    origins = with_labels(_filled_targets(spark, data_dir)).where("split = 'test'")
     samples = labelled_samples(origins, ALL_HORIZONS)
     return accuracy_by_horizon(samples.withColumn("prediction", F.col("ar_now")))
 

@@ -15,12 +15,19 @@ from hazecast.jobs.retrain import retrain, retrain_per_location
 from hazecast.models import boosting
 from hazecast.models.forecaster import MAIN_SCALER, Forecaster, MissingScalerError
 from hazecast.models.mllib import boost_with_mllib, import_trees, sample_vectors
+from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import LOCATION_ENTRY_SCHEMA
-from hazecast.models.samples import CONTEXT, labelled_samples, live_origins, with_context
+from hazecast.models.samples import (
+    CONTEXT,
+    labelled_samples,
+    live_origins,
+    with_context,
+    with_labels,
+)
 from hazecast.models.scoring import error_by_iteration, predict, score_samples
 from hazecast.models.shapley import explain, rank_inputs
 from hazecast.models.store import ModelStore, band_report
-from hazecast.models.training import TrainingRows, trained
+from hazecast.models.training import trained
 from hazecast.models.trees import LEAF, Boosting
 from hazecast.operators.features import feature_table
 from hazecast.operators.metrics import accuracy_by_band
@@ -28,7 +35,7 @@ from hazecast.plans import models as queries
 from hazecast.plans.samples_sql import SCORING_INPUTS, SUPERVISED_SAMPLES
 from hazecast.sources.snapshots import SnapshotTable
 from tests.builders import column, hour, records, series
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 HOURS = 720
 NOW = hour(HOURS)
@@ -44,8 +51,8 @@ def daily_cycle(spark, location: str, level: float, hours: int = HOURS) -> DataF
     return series(spark, location, **columns)
 
 
-def rows_of(*locations: DataFrame) -> TrainingRows:
-    return TrainingRows.from_observations(reduce(DataFrame.union, locations), FEATURES)
+def training_set(*locations: DataFrame) -> TrainingSet:
+    return TrainingSet.from_observations(reduce(DataFrame.union, locations), FEATURES)
 
 
 def short_only(forecaster: Forecaster) -> Forecaster:
@@ -68,7 +75,7 @@ def hours(spark):
 
 @pytest.fixture(scope="module")
 def training(hours):
-    with trained(rows_of(hours), SETTINGS) as fitted:
+    with trained(training_set(hours), SETTINGS) as fitted:
         yield fitted
 
 
@@ -106,6 +113,15 @@ def test_sample_counts_respect_warm_up_and_split(training):
     assert fitted_on == [4380, 3213, 4535]
 
 
+def test_training_origins_follow_the_rules_of_written_out_samples(spark):
+    lengths = (1, 2, 5, 31, 32, 126, 800)
+    data = training_set(*(daily_cycle(spark, f"{n} hours", 100, hours=n) for n in lengths))
+    columns = ("location", "datetime", "split", *CONTEXT, "labels")
+    expected = with_labels(data.source).select(*columns)
+    assert_same_rows(data.origins.select(*columns).toArrow(), expected.toArrow())
+    assert column(data.origins.where("is_last"), "datetime") == [hour(n - 1) for n in lengths]
+
+
 def test_models_beat_persistence_on_held_out_hours(training):
     scored = training.held_out()
     unchanged = scored.withColumn("prediction", F.col("ar_now"))
@@ -118,7 +134,7 @@ def test_nothing_is_fitted_on_test_rows(hours, training):
     spoiled = hours.withColumns(
         {name: F.when(in_test, 9999.0).otherwise(F.col(name)) for name in hours.columns[2:]}
     )
-    with trained(rows_of(spoiled), SETTINGS) as other:
+    with trained(training_set(spoiled), SETTINGS) as other:
         assert_same_trees(other.forecaster, training.forecaster)
 
 
@@ -178,7 +194,7 @@ def test_forecast_takes_inputs_by_name_and_skips_stale_locations(spark, hours, e
 def test_a_band_without_samples_retires_its_earlier_model(spark, entries, store, caplog):
     store.publish(entries)
     with caplog.at_level(logging.WARNING):
-        brief = rows_of(daily_cycle(spark, "a", 100, hours=40))
+        brief = training_set(daily_cycle(spark, "a", 100, hours=40))
         report = retrain(brief, store, NOW, Boosting(trees=1, depth=1))
     assert "1 locations have no data" in caplog.text
     log = records(report.training_log, "band")
@@ -217,7 +233,7 @@ def test_a_locations_own_models_equal_pooled_training_on_it_alone(
 ):
     table = SnapshotTable(spark, f"{tmp_path}/own", LOCATION_ENTRY_SCHEMA)
     others = [daily_cycle(spark, name, 50, hours=size) for name, size in (("b", 45), ("c", 1))]
-    data = rows_of(hours, *others)
+    data = training_set(hours, *others)
     report = records(retrain_per_location(data, table, NOW, SETTINGS), "location")
     own = Forecaster.from_entries(records(table.read().where("location = 'a'")))
     assert_same_trees(own, training.forecaster)
