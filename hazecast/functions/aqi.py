@@ -92,15 +92,29 @@ def subindex(pollutant: Pollutant, converted: str, close_gaps: bool = False) ->
     A concentration between two segments or above the last has no sub-index, unless
     ``close_gaps`` gives it the top of the segment below.
     """
-    inside, above = [], []
+    return F.expr(_interpolation(pollutant, converted, close_gaps))
+
+
+def lazy_subindex(pollutant: Pollutant) -> Column:
+    """The sub-index straight from the pollutant's reading, for wide rows of which few need it.
+
+    As a lambda it stays out of whole-stage code generation. There, six sub-indices next to dozens
+    of columns would make the generated method too large for the JVM to compile.
+    """
+    converted = f"array({pollutant.column} / {pollutant.divisor}D)"
+    return F.expr(f"transform({converted}, c -> {_interpolation(pollutant, 'c', False)})[0]")
+
+
+def _interpolation(pollutant: Pollutant, converted: str, close_gaps: bool) -> str:
+    branches, below = [], "NULL"
     for (low, high), (index_low, index_high) in zip(pollutant.segments, INDEX_SEGMENTS):
         slope = (index_high - index_low) / (high - low)
-        inside.append(
-            f"WHEN {converted} >= {low}D AND {converted} <= {high}D "
-            f"THEN {slope!r}D * ({converted} - {low}D) + {index_low}D"
-        )
-        above.insert(0, f"WHEN {converted} > {high}D THEN {index_high}D")
-    return F.expr(f"CASE {' '.join(inside + above if close_gaps else inside)} END")
+        branches += [
+            f"WHEN {converted} < {low}D THEN {below}",
+            f"WHEN {converted} <= {high}D THEN {slope!r}D * ({converted} - {low}D) + {index_low}D",
+        ]
+        below = f"{index_high}D" if close_gaps else "NULL"
+    return f"CASE {' '.join(branches)} WHEN {converted} IS NOT NULL THEN {below} END"
 
 
 def dominant(labels: Mapping[str, str]) -> Column:

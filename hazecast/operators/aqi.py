@@ -1,6 +1,6 @@
 """From pollutant readings to the AQI that is reported and forecast."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import (
@@ -8,6 +8,7 @@ from hazecast.functions.aqi import (
     SUBINDEX_LABELS,
     concentration,
     dominant,
+    lazy_subindex,
     subindex,
 )
 from hazecast.functions.numbers import nan_to_null, round_to_tenth
@@ -34,7 +35,11 @@ def with_subindices(readings: DataFrame, close_gaps: bool = False) -> DataFrame:
         name: subindex(scale, converted, close_gaps)
         for name, converted, scale in zip(INDEX_COLUMNS, CONVERTED_COLUMNS, POLLUTANT_SCALES)
     }
-    return with_concentrations(readings).withColumns(indices).drop(*CONVERTED_COLUMNS)
+    # Off the scale rather than null, a missing reading needs no null check in every segment. With
+    # those checks the generated method outgrows what the JVM compiles to machine code.
+    never_null = {name: F.expr(f"coalesce({name}, -1D)") for name in CONVERTED_COLUMNS}
+    converted = with_concentrations(readings).withColumns(never_null)
+    return converted.withColumns(indices).drop(*CONVERTED_COLUMNS)
 
 
 def with_computed_aqi(readings: DataFrame, close_gaps: bool = False) -> DataFrame:
@@ -58,15 +63,15 @@ def with_target(hours: DataFrame) -> DataFrame:
     supplier's index or all of its sub-indices gets the computed one.
     """
     available = hours.columns
-    target: Column = F.col("computed_aqi")
-    pollutant: Column = F.col("computed_dominant")
+    indices = [lazy_subindex(scale) for scale in POLLUTANT_SCALES if scale.column in available]
+    target = round_to_tenth(F.array_max(F.array(*indices).cast("array<double>")))
+    supplied = {name: label for name, label in SUBINDEX_LABELS.items() if name in available}
     if AQI in available:
         target = F.coalesce(nan_to_null(AQI), target)
-        supplied = {name: label for name, label in SUBINDEX_LABELS.items() if name in available}
         if supplied:
-            pollutant = dominant(supplied)
+            return hours.withColumns({AQI: target, "dominant_pollutant": dominant(supplied)})
     return (
         with_computed_aqi(hours)
-        .withColumns({AQI: target, "dominant_pollutant": pollutant})
+        .withColumns({AQI: target, "dominant_pollutant": F.col("computed_dominant")})
         .drop("computed_aqi", "computed_dominant")
     )

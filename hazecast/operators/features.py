@@ -185,9 +185,11 @@ def family_profile(features: DataFrame) -> DataFrame:
             F.lit(family).alias("family"),
             F.lit(len(names)).cast("bigint").alias("features"),
             (F.count("*") * len(names)).alias("cells"),
-            F.expr(f"sum({' + '.join(f'int(`{n}` IS NULL)' for n in names)})").alias("null_cells"),
+            F.expr(" + ".join(f"count(`{name}`)" for name in names)).alias("known_cells"),
         )
         for family, names in members.items()
     ]
     per_location = features.groupBy("location").agg(F.array(*profiles).alias("profiles"))
-    return per_location.select("location", F.inline("profiles"))
+    return per_location.select("location", F.inline("profiles")).selectExpr(
+        "location", "family", "features", "cells", "cells - known_cells AS null_cells"
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
-from hazecast.functions.matrices import nan_as_null, to_bytes
+from hazecast.functions.matrices import nan_as_null, to_bytes, to_matrix
 from hazecast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -70,7 +70,7 @@ def sweep_series(
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_series(batches, keys):
             series = SeriesColumns(series_starts(batch, keys), batch.num_rows)
-            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in numeric}
+            values = dict(zip(numeric, to_matrix(batch["numbers"], len(numeric)).T.copy()))
             with np.errstate(all="ignore"):
                 values |= {f.name: series.evaluate(f, values[f.source]) for f in features}
             if fill != "none":
@@ -85,9 +85,12 @@ def sweep_series(
                 columns["features"] = to_bytes(np.array([values[name] for name in pack]).T)
             yield pa.record_batch(columns)
 
-    ordered = hours.repartition(*keys).sortWithinPartitions(*keys, "datetime")
-    flagged = ordered.withColumn("kept", F.lit(True) if keep is None else keep.eqNullSafe(True))
-    return flagged.mapInArrow(sweep, StructType(flat + packed))
+    # Spark measures an Arrow batch after every row, column by column, so one array is cheaper.
+    numbers = F.expr(f"array({', '.join(f'`{name}`' for name in numeric)}) AS numbers")
+    kept = (F.lit(True) if keep is None else keep.eqNullSafe(True)).alias("kept")
+    others = [name for name in hours.columns if name not in numeric]
+    rows = hours.repartition(*keys).select(*others, numbers, kept)
+    return rows.sortWithinPartitions(*keys, "datetime").mapInArrow(sweep, StructType(flat + packed))
 
 
 def series_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

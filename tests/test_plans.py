@@ -5,14 +5,14 @@ import re
 import pytest
 
 from hazecast.operators.features import feature_table
-from hazecast.plans import analytics, archive, features, forecasts, samples, store
+from hazecast.plans import analytics, archive, features, forecasts, models, samples, store
 from hazecast.runtime import session_setting
 from hazecast.sources.tables import read_hours
 
 
-def plan_of(frame) -> str:
+def plan_of(frame, mode: str = "formatted") -> str:
     execution = frame._jdf.queryExecution()
-    return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, mode)
 
 
 def shuffle_keys(frame) -> list[list[str]]:
@@ -35,7 +35,7 @@ def test_the_feature_table_thins_hot_locations_before_it_groups_them(spark, tiny
         features.aqi_autoregressive,
         analytics.aqi_histogram,
         analytics.latest_rows,
-        analytics.correlation_matrix,
+        analytics.summary_stats,
         samples.supervised_samples,
     ],
 )
@@ -45,6 +45,34 @@ def test_series_queries_share_one_partitioning_and_stay_in_the_jvm(spark, tiny_d
     assert not re.search("Python|InArrow|SinglePartition", plan_of(result))
 
 
+def test_correlations_shuffle_partial_moments_rather_than_rows(spark, tiny_data):
+    matrix = analytics.correlation_matrix(spark, tiny_data)
+    assert shuffle_keys(matrix) == [["location", "datetime"], ["location", "a"], ["location"]]
+    assert "partial_covar_pop" in plan_of(matrix)
+    assert not re.search("Python|InArrow|SinglePartition", plan_of(matrix))
+
+
+def test_training_never_shuffles_feature_rows(spark, tiny_data):
+    origins = models.training_set(spark, tiny_data).origins
+    assert shuffle_keys(origins) == [["location", "datetime"], ["location"]]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        lambda spark, data_dir: feature_table(read_hours(spark, data_dir)),
+        features.computed_aqi,
+        features.aqi_target,
+        analytics.correlation_matrix,
+        store.recent_hours,
+    ],
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, tiny_data, query):
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(query(spark, tiny_data), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_time_filters_and_projections_reach_the_scan_through_deduplication(spark, tiny_data):
     pushed = re.search(r"PushedFilters: (.*)", plan_of(store.store_scan_recent(spark, tiny_data)))
     assert "GreaterThanOrEqual(datetime" in pushed[1]
