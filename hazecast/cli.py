@@ -57,6 +57,7 @@ OPTIONS = {
     "start": {"type": date.fromisoformat, "help": "first UTC date"},
     "end": {"type": date.fromisoformat, "help": "last UTC date"},
     "now": {"type": instant, "help": "the current time; by default the clock's"},
+    "since": {"type": instant, "help": "leave out the polls before this time"},
     "every": {"help": "trigger interval, such as '5 minutes'; without it, catch up and stop"},
     "clear-first": {"action": "store_true", "help": "replace the loaded locations' history"},
     "stored-features": {"action": "store_true", "help": "do not derive the features afresh"},
@@ -134,10 +135,12 @@ def _features(spark: SparkSession, args: Namespace) -> None:
     build_feature_table(spark.read.parquet(f"{args.data}/observations.parquet"), args.output)
 
 
-@command("ingest", "data", "store")
+@command("ingest", "data", "store", "since")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Add the landed polls' new hours to the feature store, in one run."""
     polls = read_table(spark, args.data, "hourly_polls")
+    if args.since:
+        polls = polls.where(F.col("polled_at") >= args.since)
     run_hourly_ingest(polls, read_table(spark, args.data, "locations"), _store(spark, args))
 
 

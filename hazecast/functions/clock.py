@@ -10,9 +10,6 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?(Z|[+-]\d\d:\d\d)?\z"
-_TO_MINUTES = len("2024-01-01T00:00")
-_TO_SECONDS = len("2024-01-01T00:00:00")
 
 
 def from_micros(micros: int) -> datetime:
@@ -55,24 +52,6 @@ def hours_between(earlier: Column, later: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_HOUR
 
 
-def parse_instant(text: Column, utc_offset_seconds: Column | int = 0) -> Column:
-    """Read ``yyyy-MM-ddTHH:mm[:ss][Z|±HH:MM]``; anything else, or no real time, is null.
-
-    Text without an offset of its own is local time at ``utc_offset_seconds``.
-    """
-    is_local = F.length(text).isin(_TO_MINUTES, _TO_SECONDS)
-    tail = F.substr(text, F.lit(_TO_MINUTES + 1))
-    complete = F.concat(
-        F.substring(text, 1, _TO_MINUTES),
-        F.when(tail.startswith(":"), "").otherwise(":00"),
-        tail,
-        F.when(is_local, "Z").otherwise(""),
-    )
-    shift = F.when(is_local, utc_offset_seconds).otherwise(0).cast("bigint") * 1_000_000
-    instant = F.timestamp_micros(F.unix_micros(complete.try_cast("timestamp")) - shift)
-    return F.when(text.rlike(_ISO_TIME), instant)
-
-
 def known_zones(spark: SparkSession) -> set[str]:
     """The IANA zone names that the session can convert to."""
     java = spark._jvm.java

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from hazecast.models.forecaster import Forecaster, band_labels
 from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import Boosting, Residuals, Tree, TreeGrower
-from hazecast.runtime import cached, ship_with_tasks, temporary_table
+from hazecast.runtime import cached, in_few_tasks, ship_with_tasks, temporary_table
 
 ship_with_tasks(__name__)
 
@@ -25,7 +25,7 @@ Trees = Mapping[str, Sequence[Tree]]
 # Tasks re-apply the newest trees in every job. After this many, the residuals are written anew,
 # which also bounds what a lost executor has to compute again.
 TREES_PER_REWRITE = 10
-# The most partial histograms of a band that one task, or the application, adds up.
+# About how many partial histograms of a band one task, or the application, adds up.
 FAN_IN = 16
 
 _ARRAYS = "band string, arrays binary"
@@ -44,7 +44,7 @@ def boost(train: DataFrame, forecaster: Forecaster, settings: Boosting) -> Trees
                 blocks = held.enter_context(temporary_table(residuals, "residuals"))
             held.enter_context(cached(blocks))
             numbers = range(first, min(first + TREES_PER_REWRITE, settings.trees))
-            grown = _grow(blocks, forecaster, numbers, settings)
+            grown = _grow(in_few_tasks(blocks), forecaster, numbers, settings)
             residuals = _subtracted(blocks, grown)
             for band in trees:
                 trees[band] += grown[band]

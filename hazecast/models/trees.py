@@ -35,6 +35,15 @@ class Boosting:
     min_leaf_samples: int = 20
     seed: int = 42
 
+    def rate(self, number: int) -> float:
+        """The share of its fit that tree ``number`` contributes.
+
+        The first tree makes up for what the others are too few to reach at the learning rate. So
+        a model of a few trees is usable, and one of hundreds is shrunk evenly throughout.
+        """
+        out_of_reach = (1 - self.learning_rate) ** (self.trees - 1) if number == 0 else 0
+        return max(self.learning_rate, out_of_reach)
+
 
 @dataclass
 class Tree:
@@ -142,11 +151,15 @@ class Residuals:
         return tree.leaves(self.inputs, self.horizons, _to_bins(tree.threshold))
 
 
+def _mean(sums: complex) -> float:
+    return sums.imag / max(sums.real, 1)
+
+
 class TreeGrower:
     """Grows tree ``number`` of a model level by level, from histograms over all its samples.
 
-    While ``wanted`` lists leaves, pass their histograms over ``columns`` to ``advance``. The
-    first tree is taken in full, as in MLlib, so that even a few trees make a usable model.
+    While ``wanted`` lists leaves, pass their histograms over ``columns`` to ``advance``.
+    Boosting starts from the mean label, which the first tree's values include.
     """
 
     def __init__(self, number: int, inputs: int, settings: Boosting) -> None:
@@ -155,7 +168,8 @@ class TreeGrower:
         self.tree = Tree()
         self.wanted = [self.tree.add_leaf(0, 0)]
         self._settings = settings
-        self._rate = settings.learning_rate if number else 1.0
+        self._number = number
+        self._start = 0.0
         self._depth = 0
         self._siblings: dict[int, tuple[int, np.ndarray]] = {}
 
@@ -164,8 +178,10 @@ class TreeGrower:
         # Only the smaller child of a split is measured. The other has what is left of the parent.
         level |= {other: parent - level[leaf] for leaf, (other, parent) in self._siblings.items()}
         if self._depth == 0:
+            whole = level[0][0].sum()
+            self._start = _mean(whole) if self._number == 0 else 0.0
             self.tree = Tree()
-            self._add_leaf(level[0][0].sum())
+            self._add_leaf(whole)
         self._depth += 1
         self._siblings = {}
         for node in sorted(level):
@@ -173,7 +189,8 @@ class TreeGrower:
         self.wanted = list(self._siblings) if self._depth < self._settings.depth else []
 
     def _add_leaf(self, sums: complex) -> int:
-        return self.tree.add_leaf(self._rate * sums.imag / max(sums.real, 1), sums.real)
+        step = self._settings.rate(self._number) * (_mean(sums) - self._start)
+        return self.tree.add_leaf(self._start + step, sums.real)
 
     def _split(self, node: int, histogram: np.ndarray) -> None:
         least, count = max(1, self._settings.min_leaf_samples), self.tree.samples[node]

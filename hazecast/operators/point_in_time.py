@@ -42,13 +42,12 @@ def features_on_arrival(
 
 
 def _over_frame(feature: WindowFeature) -> Column:
-    value, rows_back = F.col("earlier")[feature.source], F.col("rows_back")
-    lagged = F.max(F.when(rows_back == feature.rows, value))
-    in_frame = F.when(rows_back < feature.rows, value)
+    lagged = f"max(if(rows_back = {feature.rows}, earlier.{feature.source}, NULL))"
+    in_frame = f"if(rows_back < {feature.rows}, earlier.{feature.source}, NULL)"
     result = {
         "lag": lagged,
-        "delta": (F.col(feature.source) - lagged) / feature.rows,
-        "rolling_mean": F.avg(in_frame),
-        "rolling_std": F.stddev_samp(in_frame),
+        "delta": f"({feature.source} - {lagged}) / {feature.rows}",
+        "rolling_mean": f"avg({in_frame})",
+        "rolling_std": f"stddev_samp({in_frame})",
     }[feature.kind]
-    return F.nanvl(result, F.lit(None))
+    return F.expr(f"nanvl({result}, NULL)")

@@ -3,14 +3,14 @@
 Spark's exact ``percentile`` gathers every distinct value of a column in one task. Here each pass
 is a grouped count instead. Tasks count their values in buckets of equal leading bits, the counts
 are shuffled by column and added up, and the next pass looks only inside the buckets that hold a
-wanted rank. That takes two passes for a million rows and never more than six. Shuffles carry
-bounded histograms, and only the state of each column's search is collected.
+wanted rank. That takes two or three passes for a million rows and never more than six. Shuffles
+carry bounded histograms, and only the state of each column's search is collected.
 """
 
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.matrices import to_matrix
-from hazecast.runtime import ship_with_tasks
+from hazecast.runtime import in_few_tasks, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -28,6 +28,7 @@ QUARTILES = (0.25, 0.5, 0.75)
 # The first pass ignores a double's last 45 bits, which leaves 128 buckets per power of two.
 _FIRST_SHIFT = 45
 _BITS_PER_PASS = 10
+_LEAST_MERGE = 4096
 
 # A histogram is a matrix with a column per bucket, in ascending order, and these rows.
 _LOW, _HIGH, _CELLS, _WEIGHTS = 0, 1, 2, slice(3, None)
@@ -68,7 +69,7 @@ def column_quantiles(
     searches = dict.fromkeys(range(sum(widths.values())), start)
     unfinished = searches
     while unfinished:
-        partials = _count(rows, widths, len(weights), unfinished)
+        partials = _count(in_few_tasks(rows), widths, len(weights), unfinished)
         narrowed = _narrow(partials, unfinished, rank_error, sortable)
         searches = searches | narrowed
         unfinished = {column: search for column, search in narrowed.items() if len(search.lows)}
@@ -161,20 +162,40 @@ class _Search:
         )
 
 
+class _Total:
+    """The sum of a stream of one column's histograms, merged whenever it has doubled in size."""
+
+    def __init__(self, search: _Search) -> None:
+        self.search = search
+        self._parts: list[np.ndarray] = []
+        self._unmerged = 0
+
+    def add(self, histogram: np.ndarray) -> None:
+        self._parts.append(histogram)
+        self._unmerged += histogram.shape[1]
+        if self._unmerged > max(_LEAST_MERGE, self._parts[0].shape[1]):
+            self._parts, self._unmerged = [self.histogram()], 0
+
+    def histogram(self) -> np.ndarray:
+        return self.search.merge(self._parts)
+
+
 def _count(
     rows: DataFrame, widths: Mapping[str, int], weightings: int, searches: Mapping[int, _Search]
 ) -> DataFrame:
-    """A histogram per batch of rows and unfinished column."""
+    """A histogram per task and unfinished column."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, _Total] = {}
         for batch in batches:
-            columns = [
-                column
-                for name, width in widths.items()
-                for column in to_matrix(batch[name], width).T.copy()
-            ]
+            matrices = [to_matrix(batch[name], width).T.copy() for name, width in widths.items()]
+            columns = list(chain(*matrices))
             weights = to_matrix(batch["weights"], weightings).T.copy()
-            yield _rows({n: searches[n].histogram(columns[n], weights) for n in searches})
+            for column, search in searches.items():
+                histogram = search.histogram(columns[column], weights)
+                totals.setdefault(column, _Total(search)).add(histogram)
+        if totals:
+            yield _rows({column: total.histogram() for column, total in totals.items()})
 
     return rows.mapInArrow(count, _PER_COLUMN)
 
@@ -187,14 +208,11 @@ def _narrow(
     def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for column, own in groupby(rows, itemgetter(0)):
-            search, pending, unmerged = searches[column], [], 0
+            total = _Total(searches[column])
             for _, arrays in own:
-                pending.append(pickle.loads(arrays))
-                unmerged += pending[-1].shape[1]
-                if unmerged > max(sortable, pending[0].shape[1]):
-                    pending, unmerged = [search.merge(pending)], 0
-            if (total := search.merge(pending)).size:
-                yield _rows({column: vars(search.narrow(total, rank_error, sortable))})
+                total.add(pickle.loads(arrays))
+            if (histogram := total.histogram()).size:
+                yield _rows({column: vars(total.search.narrow(histogram, rank_error, sortable))})
 
     by_column = partials.repartition("column").sortWithinPartitions("column")
     narrowed = by_column.mapInArrow(narrow, _PER_COLUMN).collect()

@@ -23,6 +23,7 @@ def build_session(app_name: str = "hazecast") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
@@ -107,6 +108,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Scan in a few tasks per core, so that per-task summaries do not grow with the data."""
+    return frame.coalesce(4 * frame.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a SQL setting for the block and put the caller's value back afterwards."""

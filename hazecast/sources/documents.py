@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import parse_instant
-from hazecast.functions.json import json_object
+from hazecast.functions.parsing import instant_sql, json_object_sql
 from hazecast.operators.dedup import normalize_nulls
 from hazecast.schema import MEASURES
 
@@ -14,10 +13,10 @@ from hazecast.schema import MEASURES
 def _read_documents(documents: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add the parsed ``fields``, null for a broken body, and the UTC ``datetime`` among them."""
     numbers = "".join(f", {name}: double" for name in measures)
-    fields = json_object(F.col("body"), f"struct<datetime: string{numbers}>")
+    fields = F.expr(json_object_sql("body", f"struct<datetime: string{numbers}>"))
     # Behind a generator the parse is out of reach of filters, which would each repeat it.
     parsed = documents.withColumn("fields", F.explode(F.array(fields)))
-    return parsed.withColumn("datetime", parse_instant(F.col("fields.datetime")))
+    return parsed.withColumn("datetime", F.expr(instant_sql("fields.datetime")))
 
 
 def document_hours(documents: DataFrame) -> DataFrame:

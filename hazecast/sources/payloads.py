@@ -5,36 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import parse_instant
-from hazecast.functions.json import json_object
+from hazecast.functions.parsing import instant_sql, json_object_sql
 from hazecast.operators.dedup import first_rows
 from hazecast.schema import AIR, HOUR_KEY, WEATHER
 
 
-def parse_body(body: Column, variables: Sequence[str]) -> Column:
-    """A feed's answer as a struct: the array ``datetime`` in UTC, and the parallel ``hourly`` ones.
+def parse_body(body: str, variables: Sequence[str]) -> Column:
+    """The answer in the column ``body``: the array ``datetime`` in UTC, and the ``hourly`` arrays.
 
     It is null for a body that is no well-formed JSON object. An array that the body lacks is
     null, and so is a time that cannot be read.
     """
     arrays = "".join(f", {name}: array<double>" for name in variables)
     schema = f"struct<utc_offset_seconds: double, hourly: struct<time: array<string>{arrays}>>"
-
-    def in_utc(answer: Column) -> Column:
-        hourly = answer["hourly"]
-        offset = F.coalesce(answer["utc_offset_seconds"].try_cast("int"), F.lit(0))
-        instants = F.transform(hourly["time"], lambda text: parse_instant(text, offset))
-        fields = F.struct(instants.alias("datetime"), hourly.alias("hourly"))
-        return F.when(answer.isNotNull(), fields)
-
+    instant = instant_sql("text", "coalesce(try_cast(answer.utc_offset_seconds AS int), 0)")
+    in_utc = f"struct(transform(answer.hourly.time, text -> {instant}) AS datetime, answer.hourly)"
     # Mapping over a one-element array lets all fields share one parse of the body.
-    return F.transform(F.array(json_object(body, schema)), in_utc)[0]
+    parsed = f"array({json_object_sql(body, schema)})"
+    return F.expr(f"transform({parsed}, answer -> if(answer IS NULL, NULL, {in_utc}))[0]")
 
 
 def unpack_payloads(payloads: DataFrame, variables: Sequence[str]) -> DataFrame:
     """One row per successful payload and readable time, with its ``position`` in the arrays."""
     answers = payloads.where("http_status = 200").select(
-        "payload_id", "location", parse_body(F.col("body"), variables).alias("answer")
+        "payload_id", "location", parse_body("body", variables).alias("answer")
     )
     arrays = "".join(f", coalesce(answer.hourly.{name}, array())" for name in variables)
     # The outer form keeps Spark from inferring a filter that would parse each body again.
@@ -71,7 +65,7 @@ def both_feeds(weather: DataFrame, air: DataFrame) -> DataFrame:
 
 def rejection_reason() -> Column:
     """Why a payload yields no hours, or null if it yields some. Only its times are parsed."""
-    answer = parse_body(F.col("body"), ())
+    answer = parse_body("body", ())
     readable = F.array_max(answer["datetime"]).isNotNull()
     return (
         F.when(F.col("http_status").isNull(), "no_response")

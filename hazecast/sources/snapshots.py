@@ -3,10 +3,10 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazecast.runtime import cached, concurrently
+from hazecast.runtime import concurrently, parquet_writer
 from hazecast.sources.commits import Commits, no_rows
 
 
@@ -55,14 +55,20 @@ class SnapshotTable:
     def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Publish ``change(current rows)`` as the next version."""
         with self.commits.draft() as draft:
-            change(self.read(draft.number - 1)).write.parquet(draft.folder)
+            parquet_writer(change(self.read(draft.number - 1))).save(draft.folder)
             draft.publish()
 
     def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of all stored rows that share their ``keys``."""
-        with cached(rows):
-            replaced = rows.select(*keys).distinct()
-            self.update(lambda old: rows.unionByName(old.join(replaced, list(keys), "left_anti")))
+        newest = F.rank().over(Window.partitionBy(*keys).orderBy("age"))
+
+        def merged(old: DataFrame) -> DataFrame:
+            if not old.inputFiles():
+                return rows
+            both = rows.withColumn("age", F.lit(0)).unionByName(old.withColumn("age", F.lit(1)))
+            return both.withColumn("rank", newest).where("rank = 1").drop("age", "rank")
+
+        self.update(merged)
 
     def upsert(self, writes: DataFrame, keys: Sequence[str], order: str) -> None:
         """Apply ``writes`` field by field; a null leaves the stored field as it was.

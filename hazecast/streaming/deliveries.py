@@ -16,6 +16,7 @@ from hazecast.sources.snapshots import SnapshotTable
 from hazecast.streaming.base import StreamJob
 
 _AQI_DELIVERY_SCHEMA = f"location string, datetime timestamp, arrival_id bigint, {AQI} double"
+_CURRENT_SCHEMA = "location string, datetime timestamp, current_aqi double, category string"
 
 
 class FirstArrivals(StreamJob):
@@ -65,10 +66,10 @@ class AqiFeatures(StreamJob):
 
 
 class CurrentAqi(StreamJob):
-    """Keeps each location's latest known AQI and its category.
+    """Keeps a table with one row per location: its latest known AQI and the category of that.
 
-    The state is that one row, plus any newer hours whose first delivery had no AQI: a revision of
-    one of those must not count. Older hours can never matter again and are forgotten.
+    The state is that one hour, plus any newer hours whose first delivery had no AQI: a revision
+    of one of those must not count. Older hours can never matter again and are forgotten.
     """
 
     schema = _AQI_DELIVERY_SCHEMA
@@ -76,7 +77,8 @@ class CurrentAqi(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.state = SnapshotTable(spark, f"{folder}/current", self.schema)
+        self.state = SnapshotTable(spark, f"{folder}/state", self.schema)
+        self.current = SnapshotTable(spark, f"{folder}/current", _CURRENT_SCHEMA)
 
     def process(self, batch: DataFrame) -> None:
         known_at = F.when(F.col(AQI).isNotNull(), F.col("datetime"))
@@ -87,6 +89,7 @@ class CurrentAqi(StreamJob):
             .where("current IS NULL OR datetime >= current")
             .drop("current")
         )
+        self.current.update(lambda _: latest_aqi(self.state.read()))
 
     def result(self) -> DataFrame:
-        return latest_aqi(self.state.read())
+        return self.current.read()

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # An odd zone and small Arrow batches expose code that relies on UTC or on whole series.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "700")

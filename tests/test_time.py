@@ -5,7 +5,8 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import floor_to_hour, parse_instant, utc_date, utc_hour
+from hazecast.functions.clock import floor_to_hour, utc_date, utc_hour
+from hazecast.functions.parsing import instant_sql
 from hazecast.functions.weather import calendar_features
 from hazecast.operators.chunks import plan_chunks
 from hazecast.operators.coverage import gaps
@@ -33,7 +34,7 @@ def test_only_whole_valid_iso_times_are_read(spark):
         "": None,
     }
     texts = small_table(spark, [{"text": text} for text in expected], "text string")
-    parsed = records(texts.withColumn("instant", parse_instant(F.col("text"), 3600)))
+    parsed = records(texts.withColumn("instant", F.expr(instant_sql("text", "3600"))))
     assert {row["text"]: row["instant"] for row in parsed} == expected
 
 

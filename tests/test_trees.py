@@ -1,6 +1,7 @@
 """Tree growth and Shapley values against brute force on written-out samples."""
 
 import math
+from dataclasses import replace
 from functools import partial
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from hazecast.models.forecaster import RobustScaler, weighted_quartiles
 from hazecast.models.shapley import add_contributions
 from hazecast.models.trees import LEAF, SPLIT_POINTS, Boosting, Residuals, Tree, TreeGrower
 
-SETTINGS = Boosting(depth=4, column_share=1, min_leaf_samples=5)
+SETTINGS = Boosting(trees=1, depth=4, column_share=1, min_leaf_samples=5)
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +67,13 @@ def test_later_trees_are_shrunk_and_see_only_their_columns(problem):
         assert set(grow(residuals, number, narrow).input) <= {LEAF, *allowed}
 
 
+@pytest.mark.parametrize(("trees", "share"), [(5, 0.97**4), (600, 0.03)])
+def test_the_first_tree_starts_at_the_mean_and_makes_up_for_a_short_model(problem, trees, share):
+    residuals, mean = Residuals.of(*problem[:3]), np.nanmean(problem[2])
+    first = grow(residuals, settings=replace(SETTINGS, trees=trees))
+    np.testing.assert_allclose(first.value, mean + share * (grow(residuals).value - mean))
+
+
 def test_constant_and_unusable_labels_give_a_single_leaf():
     inputs, horizons = np.random.default_rng(4).normal(size=(2, 50)), np.zeros(1)
     constant = grow(Residuals.of(inputs, horizons, np.full((50, 1), 0.1)))
