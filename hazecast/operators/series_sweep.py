@@ -24,6 +24,8 @@ ship_with_tasks(__name__)
 
 Fill = Literal["none", "forward", "both"]
 
+_BATCH_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class WindowFeature:
@@ -61,6 +63,9 @@ def sweep_series(
     The double columns named in ``pack`` are returned as the bytes of one vector, ``features``.
     Rows that fail ``keep`` serve their neighbours' frames and fills but are not returned.
     """
+    kinds = dict(hours.dtypes)
+    if narrower := {f.source for f in features if kinds[f.source] != "double"}:
+        hours = hours.withColumns({name: F.col(name).cast("double") for name in narrower})
     fields = [*hours.schema, *(StructField(feature.name, DoubleType()) for feature in features)]
     numeric = [field.name for field in hours.schema if field.dataType == DoubleType()]
     flat = [StructField(field.name, field.dataType) for field in fields if field.name not in pack]
@@ -74,16 +79,20 @@ def sweep_series(
             with np.errstate(all="ignore"):
                 values |= {f.name: series.evaluate(f, values[f.source]) for f in features}
             if fill != "none":
-                values = {name: series.fill(v, fill == "both") for name, v in values.items()}
-            if not (kept := batch["kept"].to_numpy(zero_copy_only=False)).all():
-                batch, values = batch.filter(kept), {name: v[kept] for name, v in values.items()}
-            columns = {
-                name: nan_as_null(values[name]) if name in values else batch[name]
-                for name in flat_names
-            }
-            if pack:
-                columns["features"] = to_bytes(np.array([values[name] for name in pack]).T)
-            yield pa.record_batch(columns)
+                for name in values:
+                    values[name] = series.fill(values[name], backward=fill == "both")
+            kept = np.flatnonzero(batch["kept"].to_numpy(zero_copy_only=False))
+            for first in range(0, len(kept), _BATCH_ROWS):
+                yield output(batch, values, kept[first : first + _BATCH_ROWS])
+
+    def output(batch: pa.RecordBatch, values: dict, rows: np.ndarray) -> pa.RecordBatch:
+        columns = {
+            name: nan_as_null(values[name][rows]) if name in values else batch[name].take(rows)
+            for name in flat_names
+        }
+        if pack:
+            columns["features"] = to_bytes(np.array([values[name][rows] for name in pack]).T)
+        return pa.record_batch(columns)
 
     # Spark measures an Arrow batch after every row, column by column, so one array is cheaper.
     numbers = F.expr(f"array({', '.join(f'`{name}`' for name in numeric)}) AS numbers")

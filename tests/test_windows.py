@@ -81,6 +81,20 @@ def test_filling_stays_within_a_location(spark, others):
     assert column(fill_nulls(hours, backward=False), "x") == [None, 2, 2, 4, 4, *[None] * 5]
 
 
+def test_a_series_longer_than_any_batch_is_swept_as_one(spark):
+    hours = spark.range(50_000).selectExpr(
+        "if(id < 45000, 'long', 'unwanted') AS location",
+        "timestamp_seconds(id * 3600) AS datetime",
+        "int(id) AS whole",
+        "if(id = 44999, 7D, NULL) AS late",
+    )
+    features, keep = window_features(["whole"], lag=[24]), hours.location == "long"
+    swept = sweep_series(hours, features, SERIES_KEY, "both", keep=keep)
+    rows = swept.toArrow().sort_by("datetime").to_pydict()
+    assert rows["whole_lag_24h"] == [0] * 24 + list(range(45_000 - 24))
+    assert set(rows["late"]) == {7}
+
+
 def test_feature_table_has_the_whole_catalogue(spark, tiny_data):
     features = feature_table(read_hours(spark, tiny_data))
     assert len(features.columns) == 198
