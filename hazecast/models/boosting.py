@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from hazecast.models.forecaster import Forecaster, band_labels
 from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import Boosting, Residuals, Tree, TreeGrower
-from hazecast.runtime import cached, in_few_tasks, ship_with_tasks, temporary_table
+from hazecast.runtime import cached, in_few_tasks, session_setting, ship_with_tasks, temporary_table
 
 ship_with_tasks(__name__)
 
@@ -29,6 +29,8 @@ TREES_PER_REWRITE = 10
 FAN_IN = 16
 
 _ARRAYS = "band string, arrays binary"
+# With small batches, a task sends the next blocks while its worker counts the previous ones.
+_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
 
 
 def boost(train: DataFrame, forecaster: Forecaster, settings: Boosting) -> Trees:
@@ -37,7 +39,7 @@ def boost(train: DataFrame, forecaster: Forecaster, settings: Boosting) -> Trees
     if not trees:
         return trees
     residuals = _binned(train, forecaster)
-    with ExitStack() as held:
+    with session_setting(train.sparkSession, *_SMALL_BATCHES), ExitStack() as held:
         for first in range(0, settings.trees, TREES_PER_REWRITE):
             # The previous table is given up once the new one has been written from it.
             with held.pop_all():

@@ -35,6 +35,12 @@ class Boosting:
     min_leaf_samples: int = 20
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if min(self.trees, self.depth, self.min_leaf_samples) < 1:
+            raise ValueError("trees, depth and min_leaf_samples must be at least 1.")
+        if not (0 < self.learning_rate <= 1 and 0 < self.column_share <= 1):
+            raise ValueError("learning_rate and column_share must be above 0 and at most 1.")
+
     def rate(self, number: int) -> float:
         """The share of its fit that tree ``number`` contributes.
 
@@ -193,7 +199,7 @@ class TreeGrower:
         return self.tree.add_leaf(self._start + step, sums.real)
 
     def _split(self, node: int, histogram: np.ndarray) -> None:
-        least, count = max(1, self._settings.min_leaf_samples), self.tree.samples[node]
+        least, count = self._settings.min_leaf_samples, self.tree.samples[node]
         if count < 2 * least:
             return
         below = histogram.cumsum(axis=1)

@@ -88,6 +88,7 @@ def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     finally:
         file_system, path = hadoop_path(frame.sparkSession, folder)
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
 
 
 def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 from hazecast.operators.dedup import first_deliveries
 from hazecast.schema import MEASURES, TABLE_SCHEMAS
 
-# The tables that hold JSON text, with the id of a row. Parsing costs far more than scanning.
-_JSON_TABLES = {
-    "weather_payloads": "payload_id",
-    "air_payloads": "payload_id",
-    "hourly_polls": "poll_id",
-    "store_documents": "doc_id",
-}
+# The tables that hold JSON text, which costs far more to parse than to scan.
+_JSON_TABLES = ("weather_payloads", "air_payloads", "hourly_polls", "store_documents")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +21,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
     if name in _JSON_TABLES and table.rdd.getNumPartitions() < cores:
-        return table.repartition(cores, _JSON_TABLES[name])
+        return table.repartition(cores)
     return table
 
 

@@ -1,6 +1,7 @@
 """The Spark session and the folders of test tables."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -24,7 +25,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
     )
-    session = builder.getOrCreate()
+    # Started elsewhere, the workers cannot import the package, just as on a cluster without it.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session

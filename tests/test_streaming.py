@@ -2,13 +2,17 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hazecast.functions.horizons import SHORT
 from hazecast.jobs.forecast import forecast_latest
 from hazecast.jobs.ingest import FEATURE_STORE_SCHEMA
+from hazecast.models.forecaster import BandModel, Forecaster, RobustScaler, input_names
+from hazecast.models.origins import OriginCounts
 from hazecast.models.store import ModelStore
-from hazecast.models.trees import Boosting
+from hazecast.models.trees import LEAF, Boosting, Tree
 from hazecast.runtime import small_table
 from hazecast.schema import LOCATION_SCHEMA, PAYLOAD_SCHEMA, POLL_SCHEMA
 from hazecast.sources.hourly_store import HourlyStore
@@ -16,7 +20,7 @@ from hazecast.streaming.base import replay
 from hazecast.streaming.deliveries import AqiFeatures, CurrentAqi, FirstArrivals
 from hazecast.streaming.feeds import FeedJoin
 from hazecast.streaming.polls import ContinuousIngest, LateHours
-from hazecast.streaming.serving import RetrainingService
+from hazecast.streaming.serving import LiveForecasts, RetrainingService
 from tests.builders import body, column, deliveries, hour, payload, poll, records, series
 
 
@@ -142,6 +146,38 @@ def test_each_poll_sees_only_what_earlier_polls_stored(spark, store, locations,
     assert {row["latitude"] for row in rows} == {1}
 
 
+def test_live_forecasts_reach_back_to_the_last_known_aqi(spark, store, locations, tmp_path):
+    def unscaled(names: tuple[str, ...]) -> RobustScaler:
+        ones = np.ones(len(names), dtype=int)
+        return RobustScaler(names, n=ones, center=ones * 0.0, scale=ones * 1.0)
+
+    inputs = input_names(["hour_sin"])
+    by_mean = Tree(
+        input=[inputs.index("ar_mean_25"), LEAF, LEAF],
+        threshold=[100, 0, 0],
+        left=[1, LEAF, LEAF],
+        value=[0, -5, 150.26],
+        samples=[2, 1, 1],
+    )
+    short = BandModel(SHORT, unscaled(inputs), [by_mean])
+    forecaster = Forecaster(unscaled(("hour_sin",)), {"short": short})
+    models = ModelStore(spark, f"{tmp_path}/models")
+    models.publish(forecaster.to_entries(OriginCounts({}), {}, hour(0)))
+
+    dormant = series(spark, "dormant", us_aqi=[300])
+    store.insert_new(dormant.union(series(spark, "ahead", at=[2001], us_aqi=[300])))
+    offered = {"dormant": None, "ahead": 50, "clean": 50, "unmeasured": None}
+    polls = [poll(n, 2000.2, [2000], *offer) for n, offer in enumerate(offered.items())]
+    job = LiveForecasts(spark, f"{tmp_path}/job", store, locations, models)
+    job.process(small_table(spark, polls, POLL_SCHEMA))
+    rows = records(job.result(), "location", "horizon")
+    assert [(row["location"], row["datetime"], row["predicted_aqi"]) for row in rows] == [
+        (location, hour(2000 + horizon), aqi)
+        for location, aqi in (("clean", 0), ("dormant", 150.3))
+        for horizon in SHORT.served
+    ]
+
+
 def test_the_service_picks_up_retrained_models_and_survives_a_stop(
     spark, store, locations, tmp_path, monkeypatch
 ):
