@@ -78,9 +78,10 @@ def rejection_reason() -> Column:
 
 def rejected_payloads(weather_payloads: DataFrame, air_payloads: DataFrame) -> DataFrame:
     """The payloads of both feeds that yield no hours, once each, with ``feed`` and ``reason``."""
+    # Behind a generator the parse is out of reach of the filter, which would repeat it.
     return (
         both_feeds(weather_payloads, air_payloads)
-        .withColumn("reason", rejection_reason())
+        .withColumn("reason", F.explode(F.array(rejection_reason())))
         .where("reason IS NOT NULL")
         .dropDuplicates(["feed", "payload_id"])
     )
