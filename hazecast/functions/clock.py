@@ -9,12 +9,23 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+# Feeds send placeholders such as year 1, on which Python's date arithmetic overflows.
+DISTANT_PAST = datetime(1600, 1, 1, tzinfo=UTC)
+DISTANT_FUTURE = datetime(9000, 1, 1, tzinfo=UTC)
 
 
 def from_micros(micros: int) -> datetime:
-    """The instant that lies ``micros`` after the epoch."""
-    return _EPOCH + timedelta(microseconds=micros)
+    """The instant ``micros`` after the epoch, but no further than the distant past or future."""
+    elapsed = timedelta(microseconds=micros)
+    return EPOCH + min(max(elapsed, DISTANT_PAST - EPOCH), DISTANT_FUTURE - EPOCH)
+
+
+def in_span(instant: Column, since: datetime, until: datetime) -> Column:
+    """Whether the instant lies between the two, both included. A distant end leaves it open."""
+    begun = F.lit(True) if since <= DISTANT_PAST else instant >= since
+    return begun if until >= DISTANT_FUTURE else begun & (instant <= until)
 
 
 def start_of_day(day: date) -> datetime:

@@ -18,8 +18,15 @@ from pyspark.sql import functions as F
 from hazecast.functions.horizons import MAX_HORIZON
 from hazecast.functions.matrices import nan_as_null
 from hazecast.models.samples import CONTEXT, CONTEXT_LAGS, CONTEXT_ROWS, TRAIN_PERCENT, WARM_UP_ROWS
-from hazecast.operators.features import MODEL_FEATURES, feature_table
-from hazecast.operators.series_sweep import SeriesColumns, series_starts, sweep_series, whole_series
+from hazecast.operators.features import MODEL_FEATURES, derive_features
+from hazecast.operators.series_sweep import (
+    BATCH_ROWS,
+    NextStep,
+    SeriesColumns,
+    series_starts,
+    sweep_series,
+    whole_series,
+)
 from hazecast.runtime import ship_with_tasks
 from hazecast.schema import AQI, HOUR_KEY, SERIES_KEY, doubles
 
@@ -48,7 +55,7 @@ class TrainingSet:
         cls, hours: DataFrame, names: Sequence[str] = MODEL_FEATURES
     ) -> "TrainingSet":
         """Derive the features afresh from one row of observations per location and hour."""
-        return cls(_as_origins(feature_table(hours, pack=names)), names, hours)
+        return cls(derive_features(hours, fill="both", pack=names, then=_TO_ORIGINS), names, hours)
 
     @classmethod
     def from_stored_features(
@@ -56,17 +63,17 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Take features as they were stored: drop the rows without an AQI, then fill the rest."""
         labelled = features.selectExpr(*HOUR_KEY, AQI, *names).dropna(subset=[AQI])
-        filled = sweep_series(labelled, (), SERIES_KEY, fill="both", pack=names)
-        return cls(_as_origins(filled), names, features)
+        origins = sweep_series(labelled, (), SERIES_KEY, "both", pack=names, then=_TO_ORIGINS)
+        return cls(origins, names, features)
 
 
-def _as_origins(swept: DataFrame) -> DataFrame:
-    """``swept`` comes straight from a sweep, so its partitions hold whole series in time order."""
+def _to_origins(swept: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_series(swept, SERIES_KEY):
+        if (labelled := batch.filter(batch[AQI].is_valid())).num_rows:
+            yield from pa.table(_describe(labelled)).to_batches(BATCH_ROWS)
 
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_describe, whole_series(batches, SERIES_KEY))
 
-    return swept.select(*HOUR_KEY, "features", AQI).mapInArrow(describe, _ORIGIN_SCHEMA)
+_TO_ORIGINS = NextStep(_to_origins, _ORIGIN_SCHEMA)
 
 
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:

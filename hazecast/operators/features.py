@@ -16,7 +16,7 @@ from hazecast.functions.weather import (
     wind_features,
 )
 from hazecast.operators.aqi import with_target
-from hazecast.operators.series_sweep import Fill, sweep_series
+from hazecast.operators.series_sweep import Fill, NextStep, sweep_series
 from hazecast.operators.windows import window_features
 from hazecast.schema import (
     AQI,
@@ -110,12 +110,12 @@ def derive_features(
     zone: Column | None = None,
     pack: Sequence[str] = (),
     keep: Column | None = None,
+    then: NextStep | None = None,
 ) -> DataFrame:
     """Set the AQI target and add every feature whose input columns are there.
 
     Windows see the values before ``fill``. Calendar features follow ``zone``, by default UTC.
-    The features named in ``pack`` come as the bytes of one vector, ``features``, in that order.
-    With ``keep``, only the rows that pass it are returned, though all rows feed the windows.
+    ``pack``, ``keep`` and ``then`` shape the result as they do in ``sweep_series``.
     """
     available = hours.columns
     of_the_hour = (
@@ -128,7 +128,7 @@ def derive_features(
     _require(pack, sources.union(feature.name for feature in windows))
     # Widening the rows after the shuffle keeps the added columns out of it.
     widened = with_target(hours.repartition(*keys)).withColumns(of_the_hour)
-    return sweep_series(widened, windows, keys, fill, pack, keep)
+    return sweep_series(widened, windows, keys, fill, pack, keep, then)
 
 
 def feature_table(

@@ -6,7 +6,7 @@ Spark still shuffles and sorts, and the arithmetic runs on whole Arrow columns.
 batch plus at most one series, which the calendar bounds.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -24,7 +24,7 @@ ship_with_tasks(__name__)
 
 Fill = Literal["none", "forward", "both"]
 
-_BATCH_ROWS = 20_000
+BATCH_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,14 @@ class WindowFeature:
         return f"{self.source}_{self.statistic}"
 
 
+@dataclass(frozen=True)
+class NextStep:
+    """More work on the swept batches, still in their order and in the same worker."""
+
+    run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: str
+
+
 def sweep_series(
     hours: DataFrame,
     features: Sequence[WindowFeature],
@@ -57,6 +65,7 @@ def sweep_series(
     fill: Fill = "none",
     pack: Sequence[str] = (),
     keep: Column | None = None,
+    then: NextStep | None = None,
 ) -> DataFrame:
     """Add ``features``, then fill the nulls of all double columns within each series of ``keys``.
 
@@ -82,8 +91,8 @@ def sweep_series(
                 for name in values:
                     values[name] = series.fill(values[name], backward=fill == "both")
             kept = np.flatnonzero(batch["kept"].to_numpy(zero_copy_only=False))
-            for first in range(0, len(kept), _BATCH_ROWS):
-                yield output(batch, values, kept[first : first + _BATCH_ROWS])
+            for first in range(0, len(kept), BATCH_ROWS):
+                yield output(batch, values, kept[first : first + BATCH_ROWS])
 
     def output(batch: pa.RecordBatch, values: dict, rows: np.ndarray) -> pa.RecordBatch:
         columns = {
@@ -99,7 +108,10 @@ def sweep_series(
     kept = (F.lit(True) if keep is None else keep.eqNullSafe(True)).alias("kept")
     others = [name for name in hours.columns if name not in numeric]
     rows = hours.repartition(*keys).select(*others, numbers, kept)
-    return rows.sortWithinPartitions(*keys, "datetime").mapInArrow(sweep, StructType(flat + packed))
+    ordered = rows.sortWithinPartitions(*keys, "datetime")
+    if then:
+        return ordered.mapInArrow(lambda batches: then.run(sweep(batches)), then.schema)
+    return ordered.mapInArrow(sweep, StructType(flat + packed))
 
 
 def series_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:

@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import from_micros, utc_date
+from hazecast.functions.clock import DISTANT_FUTURE, DISTANT_PAST, from_micros, in_span, utc_date
 from hazecast.runtime import parquet_writer, session_setting
 from hazecast.schema import HOUR_KEY
 from hazecast.sources.commits import Commits, Draft, no_rows
@@ -46,20 +46,18 @@ class HourlyStore:
         self.schema = schema
         self.commits = Commits(spark, path)
 
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    def read(self, since: datetime = DISTANT_PAST, until: datetime = DISTANT_FUTURE) -> DataFrame:
         """The rows stored now, between two instants if given, both included.
 
         The bounds prune month folders and row groups. Later writes do not affect the frame.
         """
         restart = max(self.commits.holding(_RESTART), default=1)
         live = [number for number in self.commits.numbers() if number >= restart]
-        rows = self._scan(live)
-        if since is not None:
-            month = since.astimezone(UTC).date().replace(day=1)
-            rows = rows.where((F.col("month") >= month) & (F.col("datetime") >= since))
-        if until is not None:
-            month = until.astimezone(UTC).date()
-            rows = rows.where((F.col("month") <= month) & (F.col("datetime") <= until))
+        rows = self._scan(live).where(in_span(F.col("datetime"), since, until))
+        if since > DISTANT_PAST:
+            rows = rows.where(F.col("month") >= since.astimezone(UTC).date().replace(day=1))
+        if until < DISTANT_FUTURE:
+            rows = rows.where(F.col("month") <= until.astimezone(UTC).date())
         return self._without_cleared(rows, live).drop("commit", "month")
 
     def around(self, hours: DataFrame) -> DataFrame:

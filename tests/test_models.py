@@ -29,6 +29,7 @@ from hazecast.models.shapley import explain, rank_inputs
 from hazecast.models.store import ModelStore, band_report
 from hazecast.models.training import trained
 from hazecast.models.trees import LEAF, Boosting
+from hazecast.operators import quantiles
 from hazecast.operators.features import feature_table
 from hazecast.operators.metrics import accuracy_by_band
 from hazecast.plans import models as queries
@@ -146,6 +147,24 @@ def test_trees_do_not_depend_on_partitions_rewrites_or_fan_in(training, monkeypa
     assert_same_trees(training.forecaster.with_trees(trees), training.forecaster)
 
 
+def test_training_survives_losing_all_that_an_executor_holds(spark, hours, training, monkeypatch):
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def after_a_loss(step):
+        def run(*arguments):
+            for cached_id in spark._jsc.getPersistentRDDs():
+                env.blockManager().master().removeRdd(cached_id, True)
+            env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+            return step(*arguments)
+
+        return run
+
+    monkeypatch.setattr(quantiles, "_narrow", after_a_loss(quantiles._narrow))
+    monkeypatch.setattr(boosting, "_total", after_a_loss(boosting._total))
+    with trained(training_set(hours), SETTINGS) as other:
+        assert_same_trees(other.forecaster, training.forecaster)
+
+
 def test_training_error_falls_tree_by_tree_down_to_the_full_model(training, entries):
     curve = records(error_by_iteration(training.origins, training.forecaster), "iteration")
     for entry in entries[1:]:
