@@ -61,26 +61,25 @@ def pack_pieces(
 ) -> DataFrame:
     """Add, or replace, each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Pieces are hashed into pools of about ``pool_pieces``, which are packed apart. A pool is a fair
-    sample of all lengths, so that costs about one sequence each. The result follows from the
-    pieces alone, whatever their partitioning, and so a task that is run again repeats it. Other
-    columns are carried along; drop ``ids`` first if only the plan is wanted.
+    Pieces are hashed into pools of about ``pool_pieces``, which are packed apart, longest first.
+    A pool is a fair sample of all lengths, so that costs about one sequence each. The result
+    follows from the pieces alone, whatever their partitioning, and so a task that is run again
+    repeats it. Other columns are carried along; drop ``ids`` first if only the plan is wanted.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(1, math.ceil(pieces.count() / pool_pieces))
-    # Longest first; ties are broken by all other flat columns.
-    flat = [name for name, kind in pieces.dtypes if "<" not in kind]
-    order = [("length", "descending"), *((name, "ascending") for name in flat)]
 
     def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by(order)
+        pool = pool.sort_by([("length", "descending"), ("scatter", "ascending")])
         sequences, offsets = sum_of_squares(pool["length"].to_pylist(), capacity)
-        pool = pool.append_column("sequence_id", pa.array(sequences * pools + key[0].as_py()))
-        return pool.append_column("offset", pa.array(offsets))
-
-    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    pool_number = F.pmod(F.xxhash64(id_col, "piece", "length"), F.lit(pools))
-    return pieces.groupBy(pool_number).applyInArrow(pack_pool, schema)
+        numbers = sequences * pools + key[0].as_py()
+        return pa.table({"piece": pool["piece"], "sequence_id": numbers, "offset": offsets})
+
+    scatter = F.xxhash64(id_col, "piece", "length").alias("scatter")
+    wrapped = pieces.select("length", scatter, F.struct("*").alias("piece"))
+    schema = StructType([wrapped.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    packed = wrapped.groupBy(F.pmod("scatter", F.lit(pools))).applyInArrow(pack_pool, schema)
+    return packed.select("piece.*", "sequence_id", "offset")
 
 
 def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
