@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.frames import Scratch
+from hazecast.llm.frames import Scratch, join_totals
 from hazecast.runtime import materialize
 
 
@@ -25,7 +25,7 @@ def collapse_copies(items: DataFrame) -> DataFrame:
     groups = unique.groupBy("digest").agg(
         F.min("id").alias("representative"), F.count("*").alias("copies")
     )
-    return unique.join(groups, "digest", "left").withColumns(
+    return join_totals(unique, groups, "digest", "left").withColumns(
         {
             "representative": F.coalesce("representative", "id"),
             "copies": F.coalesce("copies", F.lit(1)),
@@ -46,7 +46,7 @@ def with_components(members: DataFrame, links: DataFrame, scratch: Scratch) -> D
         .groupBy(F.col("id").alias("representative"))
         .agg(F.sum("links").alias("links"), F.min("component_id").alias("component_id"))
     )
-    return members.join(found, "representative", "left").withColumns(
+    return join_totals(members, found, "representative", "left").withColumns(
         {
             "component_id": F.coalesce("component_id", "representative"),
             "n_links": F.coalesce("links", F.lit(0)) + F.col("copies") - 1,
@@ -73,12 +73,12 @@ def _lowest_parents(edges: DataFrame, name: str) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    raised = edges.join(_lowest_parents(edges, "parent"), "parent", "left")
+    raised = join_totals(edges, _lowest_parents(edges, "parent"), "parent", "left")
     return raised.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    paired = edges.join(_lowest_parents(edges, "node"), "node")
+    paired = join_totals(edges, _lowest_parents(edges, "node"), "node")
     moved = paired.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
     return moved.distinct()
 

@@ -33,6 +33,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with an aggregate by ``key`` in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. Passing the
+    key through a generator gives the small side a shuffle of its own.
+    """
+    return rows.join(totals.withColumn(key, F.explode(F.array(key))), key, how)
+
+
 def private_name(label: str) -> str:
     """A name for a working column that cannot clash with the caller's columns."""
     return f"{label}_{uuid.uuid4().hex}"

@@ -9,7 +9,7 @@ looking only around the fingerprints that occur more than once. Lines are compar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.frames import Scratch, private_name
+from hazecast.llm.frames import Scratch, join_totals, private_name
 from hazecast.runtime import materialize
 
 # Rows with the same id and the same hash of the text are one document.
@@ -62,12 +62,12 @@ def repeated_lines(
         lines = _hashed_lines(documents, min_words, id_col, text_col)
         fingerprints = scratch.table(_winnow(lines, min_lines, min_words), "fingerprints")
         recurring = fingerprints.groupBy("hash").count().where("count > 1")
-        matches = fingerprints.join(recurring, "hash", "left_semi")
+        matches = join_totals(fingerprints, recurring, "hash", "left_semi")
         runs = scratch.table(_extend(matches, min_lines, min_words), "runs")
         # Each occurrence is joined with the earliest alone, so a hot run makes no pairs.
         position = F.struct(*_DOCUMENT, "first")
-        earliest = runs.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("n"))
-        later = runs.join(earliest.where("n > 1"), "run").where(position > F.col("earliest"))
+        totals = runs.groupBy("run").agg(F.min(position).alias("earliest"), F.count("*").alias("n"))
+        later = join_totals(runs, totals.where("n > 1"), "run").where(position > F.col("earliest"))
         doomed = later.select(*_DOCUMENT, F.explode(F.sequence("first", "last")).alias("line"))
         gathered = F.array_sort(F.collect_set("line")).alias("lines")
         return materialize(doomed.groupBy(*_DOCUMENT).agg(gathered), "repeated-lines")
