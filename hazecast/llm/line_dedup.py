@@ -58,6 +58,9 @@ def repeated_lines(
     """
     if min(min_lines, min_words) < 1:
         raise ValueError("A run needs at least one line and one word.")
+    if min_lines == 1:
+        # The same runs count, and pairs of lines take the blank lines between them along.
+        min_lines, min_words = 2, 1
     with Scratch() as scratch:
         lines = _hashed_lines(documents, min_words, id_col, text_col)
         fingerprints = scratch.table(_winnow(lines, min_lines, min_words), "fingerprints")

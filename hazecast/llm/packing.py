@@ -5,7 +5,6 @@ binary columns of little-endian unsigned 32-bit numbers, which a data loader rea
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -112,7 +112,8 @@ class Lattice:
             ended = np.flatnonzero(pieces >= 0)
             found.append((sources[ended], pieces[ended], cursors[ended]))
             unspelt[sources[ended[vocabulary.is_character.take(pieces[ended])]]] = False
-            going = np.flatnonzero((0 < states) & (states < vocabulary.inner_states) & (cursors > 0))
+            continued = (states > 0) & (states < vocabulary.inner_states)
+            going = np.flatnonzero(continued & (cursors > 0))
             sources, cursors, states = sources[going], cursors[going], states[going]
         sources = np.flatnonzero(unspelt)
         found.append((sources, vocabulary.byte_ids[heads[sources]], tails[sources]))

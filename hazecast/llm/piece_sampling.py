@@ -58,7 +58,9 @@ def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.when(ids.isNotNull(), F.make_valid_utf8(spelt.cast("string")))
 
 
-def sample_batch(texts: pa.Array, seeds: pa.Array, vocabulary: Vocabulary, samples: int) -> pa.Array:
+def sample_batch(
+    texts: pa.Array, seeds: pa.Array, vocabulary: Vocabulary, samples: int
+) -> pa.Array:
     """``sample_segmentations`` for a batch, whose searches descend the lattice together."""
     if samples < 1:
         raise ValueError("At least one sample is needed.")

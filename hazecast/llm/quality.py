@@ -106,7 +106,7 @@ def hashed_features(texts: pa.Array, hash_bits: int, ngram_words: int) -> tuple[
     codes, vocabulary = split_words(texts)
     words = hash_strings(pc.utf8_lower(vocabulary))[codes.values]
     repeats = ~run_heads(words)
-    repeats[codes.starts[:-1][codes.sizes > 0]] = False
+    repeats[codes.firsts] = False
     shapes = mix(hash_strings(_shapes(vocabulary)))[codes.values] + repeats
 
     reserved, families = 32, []
@@ -134,7 +134,7 @@ def _shapes(vocabulary: pa.Array) -> pa.Array:
     data = Ragged.from_binary(vocabulary)
     shapes = classes[data.values]
     heads = run_heads(shapes)
-    heads[data.starts[:-1]] = True
+    heads[data.firsts] = True
     positions = np.arange(len(shapes))
     in_run = positions - np.maximum.accumulate(positions * heads)
     return data.with_values(shapes).where(in_run < 4).to_binary()

@@ -62,7 +62,8 @@ runs AS (
     GROUP BY head.doc_id, head.place, n
     HAVING count(*) = n AND (n = 3 OR len(regexp_extract_all(run, '[^\x20\x09-\x0D]+')) >= 50)),
 later AS (SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, top) > 1),
-doomed AS (SELECT DISTINCT doc_id, unnest(range(top, bottom + 1)) AS place, true AS gone FROM later),
+doomed AS (
+    SELECT DISTINCT doc_id, unnest(range(top, bottom + 1)) AS place, true AS gone FROM later),
 rebuilt AS (
     SELECT doc_id, count(gone)::INT AS removed,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone IS NULL), '') AS text

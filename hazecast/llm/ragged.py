@@ -72,6 +72,11 @@ class Ragged:
     def sizes(self) -> np.ndarray:
         return np.diff(self.starts)
 
+    @property
+    def firsts(self) -> np.ndarray:
+        """The place of the first value of each row that has any."""
+        return self.starts[:-1][self.sizes > 0]
+
     @property
     def owners(self) -> np.ndarray:
         """The row of each value."""
@@ -107,7 +112,7 @@ class Ragged:
         """Each row's distinct values in ascending order, and how often each occurs in its row."""
         ordered = self.sorted()
         heads = run_heads(ordered.values)
-        heads[self.starts[:-1][self.sizes > 0]] = True
+        heads[self.firsts] = True
         return ordered.where(heads), np.diff(np.flatnonzero(heads), append=len(heads))
 
     def overlaps(self) -> np.ndarray:

@@ -206,7 +206,7 @@ def _written_like(original: str, kind: str, canonical: str) -> str:
 
 
 def _alphabet(symbol: str, known: Sequence[str]) -> str:
-    """A known alphabet that holds ``symbol``, or else its neighbours of the same script and kind."""
+    """A known alphabet that holds ``symbol``, or else its neighbours of like script and kind."""
 
     def kind_of(other: str) -> tuple[str, str]:
         return unicodedata.category(other), unicodedata.name(other, "").partition(" ")[0]

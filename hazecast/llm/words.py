@@ -55,5 +55,5 @@ def ngrams(hashes: Ragged, length: int) -> Ragged:
         grams = mix(grams)
         grams[:-step] += hashes.values[step:] * (remaining[:-step] > step)
     whole = remaining >= length
-    whole[hashes.starts[:-1][hashes.sizes > 0]] = True
+    whole[hashes.firsts] = True
     return hashes.with_values(grams).where(whole)

@@ -32,7 +32,8 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 def words(seed: int, count: int) -> list[str]:
     drawn = random.Random(seed)
-    return ["".join(drawn.choices("bdfgklmnprstaeiou", k=drawn.randint(3, 7))) for _ in range(count)]
+    letters = (drawn.choices("bdfgklmnprstaeiou", k=drawn.randint(3, 7)) for _ in range(count))
+    return list(map("".join, letters))
 
 
 def prose(seed: int, count: int) -> str:

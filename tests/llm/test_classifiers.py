@@ -36,11 +36,12 @@ def toxicity_model():
 
 def test_gradients_match_finite_differences():
     drawn = np.random.default_rng(0)
-    parameters = {k: drawn.normal(0, 0.5, p.shape) for k, p in initial_parameters(3, 2, drawn).items()}
+    shapes = {name: values.shape for name, values in initial_parameters(3, 2, drawn).items()}
+    parameters = {name: drawn.normal(0, 0.5, shape) for name, shape in shapes.items()}
     inputs, mask = drawn.normal(size=(5, 3, 3)), np.arange(5)[:, None] < [5, 2, 1]
     weights = drawn.normal(size=3)
     gradients, d_inputs = Pass(parameters, inputs, mask, training=True).gradients(weights)
-    for values, gradient in [(inputs, d_inputs), *((parameters[k], gradients[k]) for k in parameters)]:
+    for values, gradient in [(inputs, d_inputs), *((parameters[k], gradients[k]) for k in shapes)]:
         for index in np.ndindex(values.shape):
             losses = []
             for step in (1e-6, -2e-6, 1e-6):
@@ -145,7 +146,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(
     labels = pd.read_parquet(f"{small_data}/labels.parquet")
     hidden = labels.doc_id.map(lambda key: zlib.crc32(str(key).encode()) % folds == held)
     scored = labels.merge(query(spark, small_data).toPandas())
-    assert scored.held_out.equals(hidden) and (scored.predicted == (scored.score >= threshold)).all()
+    assert scored.held_out.equals(hidden)
+    assert (scored.predicted == (scored.score >= threshold)).all()
     by_label = scored[hidden].groupby(label).predicted.mean()
     assert by_label[0] <= 0.03 and by_label[1] >= 0.8
 

@@ -25,7 +25,8 @@ def without_repeats(texts: list[str], min_lines: int, min_words: int) -> list[st
         for first in range(len(filled)):
             for last in range(first, len(filled)):
                 run = tuple(line for _, line in filled[first : last + 1])
-                if run in seen and (len(run) >= min_lines or len(" ".join(run).split()) >= min_words):
+                counts = len(run) >= min_lines or len(" ".join(run).split()) >= min_words
+                if counts and run in seen:
                     doomed.update(range(filled[first][0], filled[last][0] + 1))
                 seen.add(run)
         results.append("\n".join(line for number, line in enumerate(lines) if number not in doomed))

@@ -88,7 +88,7 @@ def test_sequences_give_back_every_document(spark, tokenizer, library_ids):
 def test_repeated_rows_null_ids_and_no_rows(spark, tokenizer):
     rows = [(1, "same"), (1, "same"), (None, "same")]
     packed = pack_pieces(with_clashing_columns(cut_pieces(documents(spark, rows), tokenizer, 2)))
-    assert sorted((row.sequence_id, row.offset) for row in packed.collect()) == [(0, 0), (0, 2), (0, 4)]
+    assert sorted(packed.select("sequence_id", "offset").collect()) == [(0, 0), (0, 2), (0, 4)]
     assert pack_pieces(cut_pieces(documents(spark, []), tokenizer, 2)).collect() == []
 
 

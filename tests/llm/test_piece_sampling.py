@@ -35,7 +35,8 @@ def sampled(vocabulary: Vocabulary, texts: list, samples: int, first_seed: int =
 def all_segmentations(model, vocabulary: Vocabulary, text: str) -> dict[tuple, float]:
     def spellings(rest: str) -> list[tuple]:
         pieces = [(model.piece_to_id(rest[:end]), end) for end in range(1, len(rest) + 1)]
-        found = [(p, *tail) for p, end in pieces if p != model.unk_id() for tail in spellings(rest[end:])]
+        known = [(piece, end) for piece, end in pieces if piece != model.unk_id()]
+        found = [(piece, *tail) for piece, end in known for tail in spellings(rest[end:])]
         return found if rest else [()]
 
     listed = spellings(f" {text}".replace(" ", "▁"))
@@ -62,7 +63,8 @@ def test_samples_are_drawn_without_replacement_and_weigh_up_to_one(model, vocabu
             assert abs(orders[first, second] - expected) <= 4.5 * math.sqrt(expected)
     estimates = Counter()
     for row in (row for rows in found for row in rows):
-        estimates[tuple(row["ids"])] += math.exp(row["log_probability"] - row["log_inclusion"]) / draws
+        weight = math.exp(row["log_probability"] - row["log_inclusion"])
+        estimates[tuple(row["ids"])] += weight / draws
     assert estimates == pytest.approx(chances, rel=0.08)
 
 
@@ -81,7 +83,8 @@ def test_odd_rows_decode_here_and_in_sentencepiece(spark, model, vocabulary):
     rows = [(0, None), (1, ""), (2, "  two\n😀𓀀"), (3, prose(0, 200_000)), (4, "а" * 50_000)]
     rows += [(5, same), (5, same), (6, same), (None, same)]
     samples = sample_segmentations(F.col("text"), F.col("doc_id"), vocabulary, samples=2)
-    encoded = with_clashing_columns(documents(spark, rows)).select("doc_id", "text", F.inline(samples))
+    corpus = with_clashing_columns(documents(spark, rows))
+    encoded = corpus.select("doc_id", "text", F.inline(samples))
     found = encoded.withColumn("decoded", decode_pieces(F.col("ids"), vocabulary)).collect()
     assert len(found) == 2 * len(rows) - 2
     assert all(row.decoded == model.decode(row.ids) == (row.text or "") for row in found if row.ids)
@@ -91,7 +94,8 @@ def test_odd_rows_decode_here_and_in_sentencepiece(spark, model, vocabulary):
 
 def test_ids_that_spell_no_text(spark, model, vocabulary):
     word, half_character = model.piece_to_id("▁world"), model.piece_to_id("<0xC3>")
-    rows = table(spark, "ids array<int>", [[None], [[]], [[1, word, None, -4, 10**6, half_character]]])
+    mixed = [1, word, None, -4, 10**6, half_character]
+    rows = table(spark, "ids array<int>", [[None], [[]], [mixed]])
     found = rows.select(decode_pieces(F.col("ids"), vocabulary)).collect()
     assert [text for (text,) in found] == [None, "", "world\ufffd"]
 

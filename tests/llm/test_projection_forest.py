@@ -41,7 +41,8 @@ def test_recall_at_the_threshold_holds_in_deep_trees(depth):
     first, across = unit(random.normal(size=(2000, 64))), random.normal(size=(2000, 64))
     across = unit(across - first * (across * first).sum(axis=1, keepdims=True))
     second = 0.98 * first + np.sqrt(1 - 0.98**2) * across
-    near, other = (Forest().leaves(Ragged.from_rows(list(v), float), depth) for v in (first, second))
+    sides = (Ragged.from_rows(list(side), float) for side in (first, second))
+    near, other = (Forest().leaves(side, depth) for side in sides)
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(near, other, strict=True)]) >= 0.999
     assert near.sizes.mean() == pytest.approx(8 * 1.08**depth, rel=0.1)
 

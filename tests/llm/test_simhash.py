@@ -38,7 +38,7 @@ def voted(text: str | None) -> int:
 
 
 def test_fingerprints_are_the_weighted_vote_of_the_terms(spark):
-    texts = [None, "", " ", "word", "A b c", "a B\nc", "ab " * 9 + "cd", prose(1, 300), "é " * 10**6]
+    texts = [None, "", " ", "word", "A b c", "a B\nc", "ab " * 9 + "c", prose(1, 300), "é " * 10**6]
     found = documents(spark, enumerate(texts)).select("doc_id", simhash(F.col("text"))).collect()
     assert dict(found) == {number: voted(text) for number, text in enumerate(texts)}
     assert dict(found)[0] == 0 and dict(found)[4] == dict(found)[5]
@@ -66,7 +66,8 @@ def test_every_pair_within_the_radius_is_found_once(spark, monkeypatch, radius,
         ^ sum(1 << bit for bit in drawn.sample(range(64), drawn.randint(0, radius + 1)))
         for number in range(500)
     }
-    pairs = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    distances = {(a, b): (prints[a] ^ prints[b]).bit_count() for a, b in combinations(prints, 2)}
+    pairs = [pair for pair, distance in distances.items() if distance <= radius]
     rows = [(number, signed(bits)) for number, bits in prints.items()]
     rows += [rows[0], (None, rows[0][1]), (500, None), (501, None)]
     found = hamming_groups(with_clashing_columns(table(spark, SCHEMA, rows)), radius, blocks)
