@@ -22,6 +22,10 @@ from hazecast.llm.words import mix, ngrams
 
 _SCORING_BATCH = 384
 _TRAINING_BATCH = 48
+# The chance that a text is marked toxic for a reason that its worst window does not show. Allowing
+# for it, and letting the common words' embeddings decay, keeps such texts from being memorised.
+_UNEXPLAINED = 0.05
+_CONTEXT_DECAY = 2.0
 
 
 class _Windows(NamedTuple):
@@ -107,6 +111,7 @@ class Network:
                 gradients = _gradients(parameters, places, *batch, labels[windows.text[chosen]])
                 gradients["embeddings"] *= halves
                 optimizer.step(gradients, rate)
+                parameters["embeddings"][lifts == 0] *= 1 - rate * _CONTEXT_DECAY
         return {**parameters, "keys": keys, "windows": np.array([self.window_words, self.stride])}
 
 
@@ -169,7 +174,8 @@ def _gradients(
     used = places.take(words.ravel())
     inputs = _embed(parameters["embeddings"], used).reshape(*words.shape, -1)
     run = Pass(parameters, inputs, mask, training=True)
-    errors = (sigmoid(run.logits) - labels) / len(labels)
+    shown = sigmoid(run.logits)
+    errors = (shown - labels * shown / (_UNEXPLAINED + (1 - _UNEXPLAINED) * shown)) / len(labels)
     gradients, d_inputs = run.gradients(errors.astype(inputs.dtype))
     gradients["embeddings"] = np.zeros_like(parameters["embeddings"])
     np.add.at(gradients["embeddings"], used.values, d_inputs.reshape(words.size, -1)[used.owners])
