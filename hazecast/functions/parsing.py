@@ -1,6 +1,8 @@
 """Strict reading of JSON objects and ISO times, as SQL text that can be nested in lambdas."""
 
-import re
+import uuid
+
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -9,29 +11,46 @@ _STRICT = (
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?(Z|[+-]\d\d:\d\d)?\z"
 _TO_MINUTES = len("2024-01-01T00:00")
 _TO_SECONDS = len("2024-01-01T00:00:00")
+# A field name that no text can foresee, and so none can forge the envelope around it.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def json_object_sql(text: str, schema: str) -> str:
-    """Read ``text`` as the struct type ``schema``; null unless it is a well-formed JSON object.
+    """Read the fields of the struct type ``schema``; null unless ``text`` is one JSON object.
 
     ``from_json`` alone keeps the fields that it read before a cut and overlooks text after the
-    object. So the text is read inside an envelope whose last field shows that the parser got
-    through it.
+    object. So the text is read as the first element of an array whose second must be a seal.
 
-    A value of the wrong type is null and spares its neighbours. Only the rare texts that fail the
-    typed read are read a second time to tell such values from broken syntax.
+    A value of the wrong type is null and spares its neighbours; a quoted number is such a value.
+    Only the rare texts that fail the typed read are read again to tell that from broken syntax.
     """
-    as_text = re.sub(r"\bdouble\b", "string", schema)
-    salvaged = f"try_cast(from_json({text}, '{as_text}', {_STRICT}) AS {schema})"
-    well_formed = f"{_if_complete(text, 'struct<>')} IS NOT NULL"
-    return f"coalesce({_if_complete(text, schema)}, if({well_formed}, {salvaged}, NULL))"
+    typed = StructType.fromDDL(schema).add(_SEAL, "boolean")
+    untyped = typed.simpleString().replace(":double", ":variant").replace("<double>", "<variant>")
+    reread = f"array(from_json({text}, '{untyped}', {_STRICT}))"
+    salvaged = f"transform({reread}, loose -> {_numbers_only('loose', typed)})[0]"
+    well_formed = f"{_if_sealed(text, f'struct<{_SEAL}: boolean>')} IS NOT NULL"
+    first_read = _if_sealed(text, typed.simpleString())
+    return f"coalesce({first_read}, if({well_formed}, {salvaged}, NULL))"
 
 
-def _if_complete(text: str, schema: str) -> str:
-    envelope = f"""concat('{{"value":', {text}, ',"complete":true}}')"""
-    parsed = f"from_json({envelope}, 'value {schema}, complete boolean, corrupt string', {_STRICT})"
+def _if_sealed(text: str, schema: str) -> str:
+    envelope = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":true}}]}}')"""
+    parsed = f"from_json({envelope}, '{_SEAL} array<{schema}>, corrupt string', {_STRICT})"
+    intact = f"get(read.{_SEAL}, 1).{_SEAL} AND read.corrupt IS NULL"
     # Filtering a one-element array tests the parsed value without parsing it once per field.
-    return f"get(filter(array({parsed}), read -> read.complete AND read.corrupt IS NULL), 0).value"
+    return f"get(filter(array({parsed}), read -> {intact}), 0).{_SEAL}[0]"
+
+
+def _numbers_only(value: str, kind: DataType) -> str:
+    """``value``, which has variants for the doubles of ``kind``, with those that are numbers."""
+    if isinstance(kind, DoubleType):
+        return f"try_cast(to_json({value}) AS double)"
+    if isinstance(kind, ArrayType):
+        return f"transform({value}, entry -> {_numbers_only('entry', kind.elementType)})"
+    if isinstance(kind, StructType):
+        fields = (f"{_numbers_only(f'{value}.{f.name}', f.dataType)} AS {f.name}" for f in kind)
+        return f"struct({', '.join(fields)})"
+    return value
 
 
 def instant_sql(text: str, utc_offset_seconds: str = "0") -> str:

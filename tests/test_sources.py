@@ -10,12 +10,14 @@ from hazecast.sources.csv import read_csv, write_csv
 from hazecast.sources.documents import describe_documents, document_hours
 from hazecast.sources.payloads import paired_hours, rejected_payloads, unpack_payloads
 from hazecast.sources.polls import picked_hours
-from tests.builders import body, hour, payload, poll, records
+from tests.builders import body, column, hour, payload, poll, records
 
 GOOD = body([0, 1], pm10=[1, 2.5])
 
 # These bodies are made up, and deliberately corrupted, for the test.
+TAILS = [',"x":1', ',"complete":true} junk', ",{}", '],"x":[{}', "]}", "}"]
 FAULTS = [
+    *((GOOD + tail, 200, "bad_json") for tail in TAILS),
     (GOOD, None, "no_response"),
     (GOOD, 429, "http_error"),
     (None, 200, "bad_json"),
@@ -58,6 +60,28 @@ def test_ragged_and_mistyped_arrays_spare_the_other_values(spark):
     ]
 
 
+def test_text_after_the_object_spoils_polls_and_documents(spark):
+    polls = [poll(1, 1.2, [0, 1]) | {"air_body": GOOD + tail} for tail in ("", *TAILS)]
+    assert picked_hours(small_table(spark, polls, POLL_SCHEMA)).count() == 2
+    document = '{"datetime": "2024-01-01T00:00"}'
+    rows = [{"location": tail, "body": document + tail} for tail in ("", *TAILS)]
+    documents = small_table(spark, rows, DOCUMENT_SCHEMA)
+    assert column(document_hours(documents), "location") == [""]
+    fields = column(describe_documents(documents), "field_count", "location")
+    assert fields == [1] + [0] * len(TAILS)
+
+
+def test_only_json_numbers_are_numbers(spark):
+    values = ["12", "Infinity", "NaN", True, [1], {"value": 1}, None, 12, 0.1, -1.5e-30]
+    text = body(range(len(values)), pm10=values).replace('seconds": 0', 'seconds": "3600"')
+    rows = unpack_payloads(small_table(spark, [payload(1, text)], PAYLOAD_SCHEMA), ["pm10"])
+    assert column(rows, "pm10") == [None] * 7 + values[7:]
+    assert column(rows, "datetime")[0] == hour(0)
+    document = {"body": '{"datetime": "2024-01-01T00:00", "dust": "12", "rain": 12}'}
+    (row,) = records(document_hours(small_table(spark, [document], DOCUMENT_SCHEMA)))
+    assert (row["dust"], row["rain"]) == (None, 12)
+
+
 def test_pairing_takes_each_feeds_first_answer_and_loses_lone_hours(spark):
     weather = [
         payload(2, body([0, 1, 2], rain=[20, 21, 22])),
