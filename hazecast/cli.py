@@ -3,11 +3,12 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.clock import DISTANT_FUTURE, DISTANT_PAST, start_of_day
 from hazecast.jobs.backfill import (
     Archive,
     backfill,
@@ -15,7 +16,7 @@ from hazecast.jobs.backfill import (
     quarantine_payloads,
     reload_requested,
 )
-from hazecast.jobs.dashboard import refresh_dashboard
+from hazecast.jobs.dashboard import publish_history, refresh_dashboard
 from hazecast.jobs.forecast import forecast_latest, forecast_latest_per_location
 from hazecast.jobs.ingest import FEATURE_STORE_SCHEMA, run_hourly_ingest
 from hazecast.jobs.load import build_feature_table, import_documents, seed_history
@@ -28,12 +29,12 @@ from hazecast.models.shapley import rank_inputs
 from hazecast.models.store import ModelStore
 from hazecast.models.trees import Boosting
 from hazecast.operators.chunks import default_range, unfetched_chunks
-from hazecast.operators.history import LIVE_SPAN
-from hazecast.runtime import build_session
-from hazecast.schema import HOUR_KEY, VARIABLES
+from hazecast.operators.history import LIVE_SPAN, SHOWN_POLLUTANTS
+from hazecast.runtime import build_session, materialize
 from hazecast.sources.hourly_store import HourlyStore
 from hazecast.sources.snapshots import SnapshotTable, publish_tables
 from hazecast.sources.tables import read_table
+from hazecast.streaming.base import StreamJob
 from hazecast.streaming.polls import ContinuousIngest
 from hazecast.streaming.serving import RetrainingService
 
@@ -59,6 +60,9 @@ OPTIONS = {
     "now": {"type": instant, "help": "the current time; by default the clock's"},
     "since": {"type": instant, "help": "leave out the polls before this time"},
     "every": {"help": "trigger interval, such as '5 minutes'; without it, catch up and stop"},
+    "batch-bytes": {"type": int, "help": "about the most bytes of landed files in a micro-batch"},
+    "pollutants": {"nargs": "+", "choices": SHOWN_POLLUTANTS, "help": "whose trends to report"},
+    "local-calendar": {"action": "store_true", "help": "calendar features by local time, not UTC"},
     "clear-first": {"action": "store_true", "help": "replace the loaded locations' history"},
     "stored-features": {"action": "store_true", "help": "do not derive the features afresh"},
     "trees": {"type": int, "default": Boosting.trees, "help": "trees per model"},
@@ -100,12 +104,14 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     quarantine_payloads(Archive.read(spark, args.data), args.output)
 
 
-@command("backfill", "data", "store", "backup", "start", "end", "clear-first", "now")
+@command(
+    "backfill", "data", "store", "backup", "start", "end", "clear-first", "local-calendar", "now"
+)
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load the archive into the feature store, by default from ten months ago to yesterday."""
     start, end = spark.range(1).select(*default_range(F.lit(args.now))).first()
     archive = Archive.read(spark, args.data, args.start or start, args.end or end)
-    backfill(archive, _store(spark, args), args.backup, args.clear_first)
+    backfill(archive, _store(spark, args), args.backup, args.clear_first, args.local_calendar)
 
 
 @command("reload", "data", "store", "output")
@@ -129,10 +135,12 @@ def _import_documents(spark: SparkSession, args: Namespace) -> None:
     publish_tables({"import": report}, args.output)
 
 
-@command("features", "data", "output")
+@command("features", "data", "output", "local-calendar")
 def _features(spark: SparkSession, args: Namespace) -> None:
     """Write the feature table of the delivered observations to a new folder."""
-    build_feature_table(spark.read.parquet(f"{args.data}/observations.parquet"), args.output)
+    deliveries = spark.read.parquet(f"{args.data}/observations.parquet")
+    register = read_table(spark, args.data, "locations") if args.local_calendar else None
+    build_feature_table(deliveries, args.output, register)
 
 
 @command("ingest", "data", "store", "since")
@@ -141,15 +149,16 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     polls = read_table(spark, args.data, "hourly_polls")
     if args.since:
         polls = polls.where(F.col("polled_at") >= args.since)
-    run_hourly_ingest(polls, read_table(spark, args.data, "locations"), _store(spark, args))
+    store = _store(spark, args)
+    run_hourly_ingest(polls, read_table(spark, args.data, "locations"), store)
+    store.merge_recent()
 
 
-@command("stream-ingest", "data", "store", "landing", "state", "every")
+@command("stream-ingest", "data", "store", "landing", "state", "every", "batch-bytes")
 def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Add new hours to the feature store as polls land."""
     locations = read_table(spark, args.data, "locations")
-    job = ContinuousIngest(spark, args.state, _store(spark, args), locations)
-    job.start(args.landing, every=args.every).awaitTermination()
+    _stream(ContinuousIngest(spark, args.state, _store(spark, args), locations), args)
 
 
 @command("compact", "store")
@@ -172,14 +181,14 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 def _explain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish the band models, and explain each location's short forecast."""
     data, models = _training_set(spark, args), ModelStore(spark, args.models)
-    explained = train_and_explain(data, models, args.now, _settings(args))
+    explained = materialize(train_and_explain(data, models, args.now, _settings(args)), "shapley")
     publish_tables({"contributions": explained, "importance": rank_inputs(explained)}, args.output)
 
 
 @command("forecast", "store", "models", "output", "now")
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every location 72 hours ahead with the published models."""
-    forecast = forecast_latest(_live_rows(spark, args), ModelStore(spark, args.models), args.now)
+    forecast = forecast_latest(_store(spark, args).read(), ModelStore(spark, args.models), args.now)
     publish_tables({"forecast": forecast}, args.output)
 
 
@@ -197,40 +206,48 @@ def _retrain_locations(spark: SparkSession, args: Namespace) -> None:
 def _forecast_locations(spark: SparkSession, args: Namespace) -> None:
     """Forecast every location 72 hours ahead with its own published models."""
     models = SnapshotTable(spark, args.models, LOCATION_ENTRY_SCHEMA)
-    forecast = forecast_latest_per_location(_live_rows(spark, args), models, args.now)
+    forecast = forecast_latest_per_location(_store(spark, args).read(), models, args.now)
     publish_tables({"forecast": forecast}, args.output)
 
 
 @command("dashboard", "store", "output", "now")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish the dashboard's panels for the last five days."""
-    refresh_dashboard(_live_rows(spark, args), args.now, args.output)
+    refresh_dashboard(_store(spark, args).read(args.now - LIVE_SPAN), args.now, args.output)
 
 
-@command("serve", "data", "store", "models", "landing", "state", "every", "trees", "depth")
+@command("history", "store", "output", "start", "end", "pollutants")
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Publish the history report on a range of dates, by default on all that are stored."""
+    since = start_of_day(args.start) if args.start else DISTANT_PAST
+    until = start_of_day(args.end) + timedelta(days=1) if args.end else DISTANT_FUTURE
+    hours = _store(spark, args).read(since, until)
+    publish_history(hours, args.output, args.start, args.end, args.pollutants)
+
+
+@command(
+    "serve", "data", "store", "models", "landing", "state", "every", "batch-bytes", "trees", "depth"
+)
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Ingest polls, keep forecasts current, and retrain every twelve hours."""
     locations, models = read_table(spark, args.data, "locations"), ModelStore(spark, args.models)
     store, settings = _store(spark, args), _settings(args)
-    service = RetrainingService(
-        spark, args.state, store, locations, models, settings, in_step=not args.every
-    )
-    service.start(args.landing, every=args.every).awaitTermination()
+    service = RetrainingService(spark, args.state, store, locations, models, settings)
+    _stream(service, args)
+    service.await_training()
 
 
-def _store(spark: SparkSession, args: Namespace) -> HourlyStore:
-    return HourlyStore(spark, args.store, FEATURE_STORE_SCHEMA)
+def _stream(job: StreamJob, args: Namespace) -> None:
+    job.max_batch_bytes = args.batch_bytes
+    job.start(args.landing, every=args.every).awaitTermination()
 
 
-def _live_rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _store(spark, args).read(since=args.now - LIVE_SPAN)
+def _store(spark: SparkSession, args: Namespace) -> HourlyStore:
+    return HourlyStore(spark, args.store, FEATURE_STORE_SCHEMA)
 
 
 def _training_set(spark: SparkSession, args: Namespace) -> TrainingSet:
-    stored = _store(spark, args).read()
-    if args.stored_features:
-        return TrainingSet.from_stored_features(stored)
-    return TrainingSet.from_observations(stored.select(*HOUR_KEY, *VARIABLES))
+    return TrainingSet.from_store(_store(spark, args).read(), args.stored_features)
 
 
 def _settings(args: Namespace) -> Boosting:

@@ -1,20 +1,24 @@
-"""The tables behind the dashboard, refreshed for all locations together."""
+"""The tables behind the dashboard and the history report, made for all locations together."""
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from hazecast.operators import analytics
 from hazecast.operators.aqi import with_target
 from hazecast.operators.history import (
+    SHOWN_POLLUTANTS,
     SHOWN_WEATHER,
+    between_dates,
     current_conditions,
+    latest_readings,
+    pollutant_series,
     recent,
     subindex_breakdown,
 )
 from hazecast.runtime import cached
-from hazecast.schema import HOUR_KEY, SUBINDICES
+from hazecast.schema import AQI, HOUR_KEY, SUBINDICES
 from hazecast.sources.snapshots import publish_tables
 
 PANELS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -39,3 +43,27 @@ def refresh_dashboard(hours: DataFrame, now: datetime, folder: str) -> dict[str,
     with cached(shown):
         shown.count()
         return publish_tables({name: panel(shown) for name, panel in PANELS.items()}, folder)
+
+
+def publish_history(
+    hours: DataFrame,
+    folder: str,
+    start: date | None = None,
+    end: date | None = None,
+    pollutants: Sequence[str] | None = None,
+) -> dict[str, DataFrame]:
+    """Publish the report on the UTC dates from ``start`` to ``end``, by default on all of them.
+
+    It holds each location's ``summary`` with its daily profile, the ``aqi_series``, the
+    ``pollutant_trends`` and the ``latest_rows``. A range without rows gives empty tables.
+    """
+    shown = between_dates(hours, start, end).select(*HOUR_KEY, AQI, *SHOWN_POLLUTANTS)
+    with cached(shown.repartition("location")) as shown:
+        shown.count()
+        report = {
+            "summary": analytics.history_summary(shown),
+            "aqi_series": shown.select(*HOUR_KEY, AQI),
+            "pollutant_trends": pollutant_series(shown, pollutants),
+            "latest_rows": latest_readings(shown),
+        }
+        return publish_tables(report, folder)

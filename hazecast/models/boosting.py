@@ -1,6 +1,6 @@
 """Gradient boosting over all locations' samples, as a sequence of Spark aggregations.
 
-The training origins are binned once and written out, at about 750 bytes each for all their samples.
+The training origins are binned and written once, at 375 bytes each for all bands and samples.
 Each tree level is one job for all bands together: tasks build histograms of their partitions,
 Spark adds them up, and the sums, whose size does not depend on the data, choose the splits.
 """
@@ -12,18 +12,19 @@ from contextlib import ExitStack
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazecast.models.forecaster import Forecaster, band_labels
 from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import Boosting, Residuals, Tree, TreeGrower
-from hazecast.runtime import cached, in_few_tasks, session_setting, ship_with_tasks, temporary_table
+from hazecast.runtime import cached, session_setting, ship_with_tasks, temporary_table
 
 ship_with_tasks(__name__)
 
 Trees = Mapping[str, Sequence[Tree]]
 
-# Tasks re-apply the newest trees in every job. After this many, the residuals are written anew,
-# which also bounds what a lost executor has to compute again.
+# Tasks re-apply the newest trees in every job. After this many, the residuals alone are written
+# anew, which also bounds what a lost executor has to compute again.
 TREES_PER_REWRITE = 10
 # About how many partial histograms of a band one task, or the application, adds up.
 FAN_IN = 16
@@ -38,25 +39,34 @@ def boost(train: DataFrame, forecaster: Forecaster, settings: Boosting) -> Trees
     trees: dict[str, list[Tree]] = {band: [] for band in forecaster.models}
     if not trees:
         return trees
-    residuals = _binned(train, forecaster)
-    with session_setting(train.sparkSession, *_SMALL_BATCHES), ExitStack() as held:
+    with (
+        session_setting(train.sparkSession, *_SMALL_BATCHES),
+        temporary_table(_binned(train, forecaster), "binned") as blocks,
+        # Held by block, the inputs stay where they are when new residuals are joined to them.
+        cached(blocks.drop("residuals").repartition(_tasks(blocks), "block")) as inputs,
+        ExitStack() as held,
+    ):
         for first in range(0, settings.trees, TREES_PER_REWRITE):
-            # The previous table is given up once the new one has been written from it.
-            with held.pop_all():
-                blocks = held.enter_context(temporary_table(residuals, "residuals"))
-            held.enter_context(cached(blocks))
             numbers = range(first, min(first + TREES_PER_REWRITE, settings.trees))
-            grown = _grow(in_few_tasks(blocks), forecaster, numbers, settings)
-            residuals = _subtracted(blocks, grown)
+            grown = _grow(held.enter_context(cached(blocks)), forecaster, numbers, settings)
             for band in trees:
-                trees[band] += grown[band]
+                trees[band] += forecaster.from_bins(band, grown[band])
+            if numbers.stop < settings.trees:
+                # The previous residuals are given up once the new ones have been written.
+                with held.pop_all():
+                    rest = temporary_table(_subtracted(blocks, grown), "residuals")
+                    blocks = inputs.join(held.enter_context(rest).hint("shuffle_hash"), "block")
     return trees
 
 
+def _tasks(blocks: DataFrame) -> int:
+    return max(blocks.select("*").rdd.getNumPartitions(), 1)
+
+
 def _grow(blocks: DataFrame, forecaster: Forecaster, numbers: range, settings: Boosting) -> Trees:
     """Grow the trees with these ``numbers`` on the residuals that the earlier ones left."""
     grown: dict[str, list[Tree]] = {band: [] for band in forecaster.models}
-    tasks = blocks.rdd.getNumPartitions()
+    tasks = _tasks(blocks)
     for number in numbers:
         growers = {
             band: TreeGrower(number, len(model.scaler.names), settings)
@@ -74,20 +84,25 @@ def _grow(blocks: DataFrame, forecaster: Forecaster, numbers: range, settings: B
 def _binned(train: DataFrame, forecaster: Forecaster) -> DataFrame:
     def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for origins in batches:
-            inputs = forecaster.inputs(origins)
-            for band, model in forecaster.models.items():
-                scaled = model.tree_inputs(inputs, model.band.trained)
-                yield _row(band, vars(Residuals.of(*scaled, band_labels(origins, model.band))))
+            bins = forecaster.bins(origins)
+            residuals = {
+                band: Residuals.of(bins, band_labels(origins, model.band)).values
+                for band, model in forecaster.models.items()
+            }
+            yield pa.record_batch({"inputs": [_packed(bins)], "residuals": [_packed(residuals)]})
 
     labelled = train.where("size(labels) > 0").select("features", *CONTEXT, "labels")
-    return labelled.mapInArrow(to_blocks, _ARRAYS)
+    blocks = labelled.mapInArrow(to_blocks, "inputs binary, residuals binary")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 def _subtracted(blocks: DataFrame, trees: Trees) -> DataFrame:
     def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_row(band, vars(block)) for band, block in _residuals(batches, trees))
+        for block, bands in _residuals(batches, trees):
+            values = {band: residuals.values for band, residuals in bands.items()}
+            yield pa.record_batch({"block": [block], "residuals": [_packed(values)]})
 
-    return blocks.mapInArrow(subtract, _ARRAYS)
+    return blocks.mapInArrow(subtract, "block bigint, residuals binary")
 
 
 def _partial_histograms(
@@ -98,7 +113,9 @@ def _partial_histograms(
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partials = (
-            (band, block.histograms(*asked[band])) for band, block in _residuals(batches, pending)
+            (band, residuals.histograms(*asked[band]))
+            for _, bands in _residuals(batches, pending)
+            for band, residuals in bands.items()
         )
         return (_row(*total) for total in _add_up(partials).items())
 
@@ -124,18 +141,26 @@ def _add_up(partials: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]
     return totals
 
 
-def _residuals(batches: Iterable[pa.RecordBatch], trees: Trees) -> Iterator[tuple[str, Residuals]]:
-    """The blocks of the bands in ``trees``, less what those trees explain."""
-    for band, arrays in _rows(batches):
-        if band in trees:
-            block = Residuals(**arrays)
-            for tree in trees[band]:
-                block.subtract(tree)
-            yield band, block
+def _residuals(
+    batches: Iterable[pa.RecordBatch], trees: Trees
+) -> Iterator[tuple[int, dict[str, Residuals]]]:
+    """Each block's number, and for the bands in ``trees`` what those trees leave unexplained."""
+    for batch in batches:
+        for block, *packed in zip(batch["block"], batch["inputs"], batch["residuals"]):
+            bins, values = (pickle.loads(arrays.as_buffer()) for arrays in packed)
+            bands = {band: Residuals(bins, values[band]) for band in trees}
+            for band, residuals in bands.items():
+                for tree in trees[band]:
+                    residuals.subtract(tree)
+            yield block.as_py(), bands
+
+
+def _packed(arrays: object) -> bytes:
+    return pickle.dumps(arrays, protocol=5)
 
 
 def _row(band: str, arrays: object) -> pa.RecordBatch:
-    return pa.record_batch({"band": [band], "arrays": [pickle.dumps(arrays, protocol=5)]})
+    return pa.record_batch({"band": [band], "arrays": [_packed(arrays)]})
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

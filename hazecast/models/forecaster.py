@@ -12,7 +12,7 @@ from hazecast.functions.horizons import BANDS, MAX_HORIZON, Band
 from hazecast.functions.matrices import to_matrix
 from hazecast.models.origins import OriginCounts
 from hazecast.models.samples import CONTEXT
-from hazecast.models.trees import Tree
+from hazecast.models.trees import Tree, to_bins
 from hazecast.operators.quantiles import QUARTILES, interpolate
 from hazecast.runtime import ship_with_tasks
 
@@ -47,7 +47,7 @@ class RobustScaler:
 
     def apply(self, values: np.ndarray, columns: slice = slice(None)) -> np.ndarray:
         """Scale ``values[column, row]``, which holds the scaler's ``columns``."""
-        with np.errstate(invalid="ignore"):
+        with np.errstate(invalid="ignore", over="ignore"):
             return (values - self.center[columns, None]) / self.scale[columns, None]
 
 
@@ -81,15 +81,36 @@ class BandModel:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """The main scaler over the features, and a model for each band that had training samples."""
+    """The main scaler over the features, and a model for each band that had training samples.
+
+    ``stored_features`` says that they learned from features as a store held them, and not from
+    features derived afresh. The ``split_points`` of the unscaled inputs serve training only.
+    """
 
     scaler: RobustScaler
     models: Mapping[str, BandModel]
+    stored_features: bool = False
+    split_points: np.ndarray | None = field(default=None, repr=False)
 
     def with_trees(self, trees: Mapping[str, Sequence[Tree]]) -> "Forecaster":
         models = {name: replace(model, trees=trees[name]) for name, model in self.models.items()}
         return replace(self, models=models)
 
+    def bins(self, origins: pa.RecordBatch) -> np.ndarray:
+        """``[input, origin]`` as bins. Scaling keeps the order, so they serve every band."""
+        inputs = raw_inputs(origins, len(self.scaler.names))
+        features = inputs[: -len(CONTEXT)]
+        features[np.isnan(features)] = 0
+        return to_bins(inputs, self.split_points)
+
+    def from_bins(self, band: str, trees: Sequence[Tree]) -> list[Tree]:
+        """Trees that were grown on ``bins``, as they apply to the band's scaled inputs."""
+        model, points = self.models[band], self.split_points.copy()
+        points[: -len(CONTEXT)] = self.scaler.apply(points[: -len(CONTEXT)])
+        of_inputs, horizons = model.tree_inputs(points, model.band.trained)
+        scaled = [*of_inputs, (horizons[:-1] + horizons[1:]) / 2]
+        return [tree.in_units_of(scaled) for tree in trees]
+
     def inputs(self, origins: pa.RecordBatch, missing: float = 0.0) -> np.ndarray:
         """``[input, origin]``: the scaled features, null read as ``missing``, and the context."""
         inputs = raw_inputs(origins, len(self.scaler.names))
@@ -128,7 +149,11 @@ class Forecaster:
             entry = _entry(band.name, *((model.scaler, model.trees) if model else (None, ())))
             test_samples = counts.samples("test", band.trained)
             entries.append(entry | {"training_log": log, "test_samples": test_samples})
-        shared = {"feature_cols": list(self.scaler.names), "created_at": trained_at}
+        shared = {
+            "feature_cols": list(self.scaler.names),
+            "stored_features": self.stored_features,
+            "created_at": trained_at,
+        }
         return [entry | shared for entry in entries]
 
     @classmethod
@@ -143,7 +168,8 @@ class Forecaster:
             if (entry := by_band.get(band.name)) and entry["trees"]:
                 scaler = _scaler(input_names(entry["feature_cols"]), entry["scaler"])
                 models[band.name] = BandModel(band, scaler, [Tree(**t) for t in entry["trees"]])
-        return cls(_scaler(main["feature_cols"], main["scaler"]), models)
+        scaler = _scaler(main["feature_cols"], main["scaler"])
+        return cls(scaler, models, bool(main.get("stored_features")))
 
 
 def input_names(feature_names: Sequence[str]) -> tuple[str, ...]:

@@ -6,7 +6,8 @@ shuffled either: the rules of ``samples`` are applied to the series as they leav
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,16 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.horizons import MAX_HORIZON
 from hazecast.functions.matrices import nan_as_null
-from hazecast.models.samples import CONTEXT, CONTEXT_LAGS, CONTEXT_ROWS, TRAIN_PERCENT, WARM_UP_ROWS
-from hazecast.operators.features import MODEL_FEATURES, derive_features
+from hazecast.models.samples import (
+    CONTEXT,
+    CONTEXT_LAGS,
+    CONTEXT_ROWS,
+    TRAIN_PERCENT,
+    WARM_UP_ROWS,
+    live_origins,
+)
+from hazecast.operators.features import MODEL_FEATURES, derive_features, require_features
+from hazecast.operators.history import recent
 from hazecast.operators.series_sweep import (
     BATCH_ROWS,
     NextStep,
@@ -27,8 +36,8 @@ from hazecast.operators.series_sweep import (
     sweep_series,
     whole_series,
 )
-from hazecast.runtime import ship_with_tasks
-from hazecast.schema import AQI, HOUR_KEY, SERIES_KEY, doubles
+from hazecast.runtime import materialize, ship_with_tasks
+from hazecast.schema import AQI, HOUR_KEY, SERIES_KEY, VARIABLES, doubles
 
 ship_with_tasks(__name__)
 
@@ -43,12 +52,25 @@ class TrainingSet:
     """``origins`` whose ``features`` vector holds ``names`` in order.
 
     ``is_last`` marks the origin that ends a location's series. ``source`` is the hourly table
-    that the origins are taken from, rows without an AQI included.
+    that the origins are taken from, rows without an AQI included. ``stored_features`` says that
+    it brought its features along, and ``written`` that the origins are cheap to read again.
     """
 
     origins: DataFrame
     names: Sequence[str]
     source: DataFrame
+    stored_features: bool = False
+    written: bool = False
+
+    @classmethod
+    def from_store(
+        cls, rows: DataFrame, stored_features: bool, names: Sequence[str] = MODEL_FEATURES
+    ) -> "TrainingSet":
+        """A feature store's rows, with their features as stored or else derived afresh."""
+        if stored_features:
+            return cls.from_stored_features(rows, names)
+        readings = [name for name in VARIABLES if name in rows.columns]
+        return cls.from_observations(rows.select(*HOUR_KEY, *readings), names)
 
     @classmethod
     def from_observations(
@@ -62,9 +84,22 @@ class TrainingSet:
         cls, features: DataFrame, names: Sequence[str] = MODEL_FEATURES
     ) -> "TrainingSet":
         """Take features as they were stored: drop the rows without an AQI, then fill the rest."""
+        require_features(names, features.columns)
         labelled = features.selectExpr(*HOUR_KEY, AQI, *names).dropna(subset=[AQI])
         origins = sweep_series(labelled, (), SERIES_KEY, "both", pack=names, then=_TO_ORIGINS)
-        return cls(origins, names, features)
+        return cls(origins, names, features, stored_features=True)
+
+    def write(self) -> "TrainingSet":
+        """The same set, derived once into the shared folder for several steps to read."""
+        return replace(self, origins=materialize(self.origins, "origins"), written=True)
+
+    def live_origins(self, now: datetime) -> DataFrame:
+        """Where live forecasts start: each location's latest row of the five days before ``now``.
+
+        Scoring thus sees exactly the features that training does.
+        """
+        rows = recent(self.origins, now).selectExpr(*HOUR_KEY, f"ar_now AS {AQI}", "features")
+        return live_origins(rows if self.written else materialize(rows, "recent"))
 
 
 def _to_origins(swept: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ bounds, so its task fits it in memory with the same tree code that pooled traini
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -18,7 +19,6 @@ from pyspark.sql.types import StructType
 from hazecast.functions.horizons import BANDS
 from hazecast.functions.matrices import to_lists
 from hazecast.models.forecaster import (
-    BandModel,
     Forecaster,
     band_labels,
     raw_inputs,
@@ -29,7 +29,15 @@ from hazecast.models.origins import OriginCounts, TrainingSet
 from hazecast.models.samples import CONTEXT
 from hazecast.models.scoring import forecast_rows
 from hazecast.models.store import ENTRY_SCHEMA
-from hazecast.models.trees import Boosting, Residuals, Tree, TreeGrower
+from hazecast.models.trees import (
+    SPLIT_PROBABILITIES,
+    Boosting,
+    Residuals,
+    Tree,
+    TreeGrower,
+    split_points,
+)
+from hazecast.operators.quantiles import row_quantiles
 from hazecast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,7 +50,7 @@ def fit_per_location(
 ) -> DataFrame:
     """The model-store entries of every location: its main scaler and one per band."""
     schema = StructType.fromDDL(LOCATION_ENTRY_SCHEMA)
-    arrow_schema, names = to_arrow_schema(schema), data.names
+    arrow_schema, names, stored = to_arrow_schema(schema), data.names, data.stored_features
 
     def fit(series: pa.Table) -> pa.Table:
         (origins,) = series.sort_by("datetime").combine_chunks().to_batches()
@@ -54,11 +62,11 @@ def fit_per_location(
 
         weightings = [np.ones(train.num_rows, dtype=np.int64)]
         weightings += [np.sum(~np.isnan(band_labels(train, band)), axis=1) for band in BANDS]
-        quartiles = weighted_quartiles(raw_inputs(train, len(names)), weightings)
-        scalers = scalers_from_quartiles(names, *quartiles, counts)
-        forecaster = scalers.with_trees(
-            {band: _boost(train, scalers, m, settings) for band, m in scalers.models.items()}
-        )
+        inputs = raw_inputs(train, len(names))
+        scalers = scalers_from_quartiles(names, *weighted_quartiles(inputs, weightings), counts)
+        points = split_points(row_quantiles(inputs, SPLIT_PROBABILITIES))
+        scalers = replace(scalers, stored_features=stored, split_points=points)
+        forecaster = scalers.with_trees(_boost(train, scalers, settings))
 
         entries = forecaster.to_entries(counts, _accuracy(test, forecaster), trained_at)
         on_train = _accuracy(train, forecaster)
@@ -70,18 +78,17 @@ def fit_per_location(
     return data.origins.groupBy("location").applyInArrow(fit, schema)
 
 
-def _boost(
-    train: pa.RecordBatch, scalers: Forecaster, model: BandModel, settings: Boosting
-) -> list[Tree]:
-    scaled = model.tree_inputs(scalers.inputs(train), model.band.trained)
-    residuals = Residuals.of(*scaled, band_labels(train, model.band))
-    trees = []
-    for number in range(settings.trees):
-        grower = TreeGrower(number, len(model.scaler.names), settings)
-        while grower.wanted:
-            grower.advance(residuals.histograms(grower.tree, grower.wanted, grower.columns))
-        residuals.subtract(grower.tree)
-        trees.append(grower.tree)
+def _boost(train: pa.RecordBatch, scalers: Forecaster, settings: Boosting) -> dict[str, list[Tree]]:
+    bins, trees = scalers.bins(train), {}
+    for band, model in scalers.models.items():
+        residuals, grown = Residuals.of(bins, band_labels(train, model.band)), []
+        for number in range(settings.trees):
+            grower = TreeGrower(number, len(model.scaler.names), settings)
+            while grower.wanted:
+                grower.advance(residuals.histograms(grower.tree, grower.wanted, grower.columns))
+            residuals.subtract(grower.tree)
+            grown.append(grower.tree)
+        trees[band] = scalers.from_bins(band, grown)
     return trees
 
 

@@ -62,12 +62,13 @@ def live_origins(rows: DataFrame, carried: Sequence[str] = ("features",)) -> Dat
     """Each location's latest row as a forecast's ``origin``, with its ``carried`` columns.
 
     The context is taken at the latest row that has an AQI. A location without any gets no origin.
+    ``rows`` is read twice, once without the wide columns.
     """
     origin = F.struct(F.col("datetime").alias("origin"), *carried)
-    newest = F.max_by(origin, "datetime").over(Window.partitionBy(*SERIES_KEY))
-    known = rows.select(*HOUR_KEY, AQI, newest.alias("newest")).where(F.col(AQI).isNotNull())
-    latest = with_context(last_rows(known, CONTEXT_ROWS)).where("recency = 1")
-    return latest.select(*SERIES_KEY, "newest.*", *CONTEXT)
+    newest = rows.groupBy(*SERIES_KEY).agg(F.max_by(origin, "datetime").alias("newest"))
+    known = rows.select(*HOUR_KEY, AQI).where(F.col(AQI).isNotNull())
+    context = with_context(last_rows(known, CONTEXT_ROWS)).where("recency = 1")
+    return newest.join(context, list(SERIES_KEY)).select(*SERIES_KEY, "newest.*", *CONTEXT)
 
 
 def with_horizons(origins: DataFrame, horizons: Sequence[int]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fitting robust scalers on whole tables, and applying them to feature arrays."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from hazecast.functions.horizons import BANDS
 from hazecast.functions.matrices import to_lists, to_matrix
 from hazecast.models.forecaster import Forecaster, RobustScaler, scalers_from_quartiles
-from hazecast.models.origins import OriginCounts, sample_count
+from hazecast.models.origins import OriginCounts, TrainingSet, sample_count
 from hazecast.models.samples import CONTEXT
-from hazecast.operators.quantiles import column_quantiles
+from hazecast.models.trees import SPLIT_PROBABILITIES, split_points
+from hazecast.operators.quantiles import QUARTILES, column_quantiles
 from hazecast.runtime import small_table
 
 SCALER_SCHEMA = "scope string, position int, feature string, n bigint, center double, scale double"
@@ -26,14 +28,26 @@ def fit_main_scaler(train: DataFrame, names: Sequence[str]) -> RobustScaler:
     return RobustScaler.from_quartiles(names, found.counts[0], found.values[0])
 
 
-def fit_scalers(origins: DataFrame, names: Sequence[str], counts: OriginCounts) -> Forecaster:
-    """The main scaler and every band's, all from the same few scans of the training origins."""
+def fit_scalers(data: TrainingSet, counts: OriginCounts) -> Forecaster:
+    """All scalers and the trees' split points, from the same few scans of the training origins.
+
+    The scalers' quartiles are exact. A split point may be a quarter of the way to the next one off.
+    """
+    weights = [F.lit(1), *(sample_count(band.trained) for band in BANDS)]
+    probabilities, exact = [*QUARTILES, *SPLIT_PROBABILITIES], len(QUARTILES)
+    rank_error = np.ones((len(weights), len(probabilities)))
+    rank_error[:, :exact] = 0
+    rank_error[0, exact:] = np.gradient(SPLIT_PROBABILITIES) / 4
     found = column_quantiles(
-        origins.where("split = 'train'").withColumn("context", F.array(*CONTEXT)),
-        {"features": len(names), "context": len(CONTEXT)},
-        [F.lit(1), *(sample_count(band.trained) for band in BANDS)],
+        data.origins.where("split = 'train'").withColumn("context", F.array(*CONTEXT)),
+        {"features": len(data.names), "context": len(CONTEXT)},
+        weights,
+        probabilities,
+        rank_error,
     )
-    return scalers_from_quartiles(names, found.counts, found.values, counts)
+    scalers = scalers_from_quartiles(data.names, found.counts, found.values[..., :exact], counts)
+    points = split_points(found.values[0, :, exact:])
+    return replace(scalers, stored_features=data.stored_features, split_points=points)
 
 
 def estimate_main_scaler(

@@ -6,7 +6,7 @@ origin rather than one per sample.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -16,21 +16,27 @@ ship_with_tasks(__name__)
 
 LEAF = -1
 
-# Inputs arrive robust-scaled, so one set of split points suits them all: a fortieth of the
-# interquartile range apart at the median, and a tenth of the distance apart out to 64 ranges.
-SPLIT_POINTS = np.sinh(np.arange(-63, 64) / 63 * np.arcsinh(256)) / 4
-_BINS = len(SPLIT_POINTS) + 1
+# An input is split between its training values at these probabilities. They crowd towards both
+# ends, where few samples hold much of the squared error.
+_BINS = 128
+SPLIT_PROBABILITIES = np.sin(np.linspace(0, np.pi / 2, _BINS - 1)) ** 2
 _MIN_GAIN = 1e-12
 _CACHED_CELLS = 8192
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of squared-error gradient boosting. Depth 6 allows 64 leaves."""
+    """The settings of squared-error gradient boosting. Depth 6 allows 64 leaves.
+
+    Boosting starts from the mean label. The first tree contributes ``first_rate`` of its fit, by
+    default all of it as in MLlib, and every later one ``learning_rate``. Nothing depends on the
+    number of ``trees``, so a short model is the beginning of a long one.
+    """
 
     trees: int = 600
     depth: int = 6
     learning_rate: float = 0.03
+    first_rate: float = 1.0
     column_share: float = 0.8
     min_leaf_samples: int = 20
     seed: int = 42
@@ -38,17 +44,12 @@ class Boosting:
     def __post_init__(self) -> None:
         if min(self.trees, self.depth, self.min_leaf_samples) < 1:
             raise ValueError("trees, depth and min_leaf_samples must be at least 1.")
-        if not (0 < self.learning_rate <= 1 and 0 < self.column_share <= 1):
-            raise ValueError("learning_rate and column_share must be above 0 and at most 1.")
+        if not all(0 < x <= 1 for x in (self.learning_rate, self.first_rate, self.column_share)):
+            raise ValueError("The rates and column_share must be above 0 and at most 1.")
 
     def rate(self, number: int) -> float:
-        """The share of its fit that tree ``number`` contributes.
-
-        The first tree makes up for what the others are too few to reach at the learning rate. So
-        a model of a few trees is usable, and one of hundreds is shrunk evenly throughout.
-        """
-        out_of_reach = (1 - self.learning_rate) ** (self.trees - 1) if number == 0 else 0
-        return max(self.learning_rate, out_of_reach)
+        """The share of its fit that tree ``number``, from 0, contributes."""
+        return self.learning_rate if number else self.first_rate
 
 
 @dataclass
@@ -74,19 +75,18 @@ class Tree:
         return len(self.input) - 1
 
     def leaves(
-        self, inputs: np.ndarray, horizons: np.ndarray, thresholds: Sequence[float] | None = None
+        self, inputs: np.ndarray, horizons: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray, slice]]:
         """Each leaf that is reached, with the origins and the range of horizons that reach it.
 
         ``inputs[input, origin]`` lacks the last input, whose ascending values are ``horizons``.
         """
-        thresholds = self.threshold if thresholds is None else thresholds
         pending = [(0, np.arange(inputs.shape[1]), 0, len(horizons))]
         while pending:
             node, origins, start, stop = pending.pop()
             if not len(origins) or start >= stop:
                 continue
-            left, threshold = self.left[node], thresholds[node]
+            left, threshold = self.left[node], self.threshold[node]
             if left == LEAF:
                 yield node, origins, slice(start, stop)
             elif self.input[node] == len(inputs):
@@ -102,9 +102,26 @@ class Tree:
         for leaf, origins, span in self.leaves(inputs, horizons):
             predictions[origins, span] += self.value[leaf]
 
+    def in_units_of(self, points: Sequence[np.ndarray]) -> "Tree":
+        """A tree that was grown on bins, with each threshold as ``points[input][bin]``."""
+        cuts = zip(self.input, self.threshold)
+        thresholds = [0.0 if n == LEAF else float(points[n][int(cut)]) for n, cut in cuts]
+        return replace(self, threshold=thresholds)
+
+
+def split_points(quantiles: np.ndarray) -> np.ndarray:
+    """``[input, point]``: the midpoints between each input's distinct ``quantiles``.
+
+    Zero counts as one of them, since a missing input is fed as zero. Spare points are infinite.
+    """
+    values = np.sort(np.nan_to_num(np.pad(quantiles, [(0, 0), (0, 1)])), axis=1)
+    lower, upper = values[:, :-1], values[:, 1:]
+    return np.sort(np.where(lower < upper, lower / 2 + upper / 2, np.inf), axis=1)
+
 
-def _to_bins(values: np.ndarray | Sequence[float]) -> np.ndarray:
-    return np.searchsorted(SPLIT_POINTS, values).astype(np.uint8)
+def to_bins(inputs: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """``inputs[input, origin]`` as one byte each: the number of its input's points below it."""
+    return np.array([own.searchsorted(row) for own, row in zip(points, inputs)], np.uint8)
 
 
 def _scatter(sums: np.ndarray, bins: np.ndarray, terms: np.ndarray) -> None:
@@ -123,13 +140,11 @@ class Residuals:
     labels, ``values[origin, horizon]``, which is NaN where there is no sample."""
 
     inputs: np.ndarray
-    horizons: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, inputs: np.ndarray, horizons: np.ndarray, labels: np.ndarray) -> "Residuals":
-        usable = np.where(np.isfinite(labels), labels, np.nan)
-        return cls(_to_bins(inputs), _to_bins(horizons), usable)
+    def of(cls, bins: np.ndarray, labels: np.ndarray) -> "Residuals":
+        return cls(bins, np.where(np.isfinite(labels), labels, np.nan))
 
     def subtract(self, tree: Tree) -> None:
         for leaf, origins, span in self._route(tree):
@@ -150,11 +165,11 @@ class Residuals:
                 own = sums[leaves.index(leaf)]
                 _scatter(own, inputs.take(origins, axis=1), terms.sum(axis=1))
                 if len(of_origin) < len(columns):
-                    np.add.at(own[-1], self.horizons[span], terms.sum(axis=0))
+                    own[-1, span] += terms.sum(axis=0)
         return sums
 
     def _route(self, tree: Tree) -> Iterator[tuple[int, np.ndarray, slice]]:
-        return tree.leaves(self.inputs, self.horizons, _to_bins(tree.threshold))
+        return tree.leaves(self.inputs, np.arange(self.values.shape[1]))
 
 
 def _mean(sums: complex) -> float:
@@ -165,7 +180,7 @@ class TreeGrower:
     """Grows tree ``number`` of a model level by level, from histograms over all its samples.
 
     While ``wanted`` lists leaves, pass their histograms over ``columns`` to ``advance``.
-    Boosting starts from the mean label, which the first tree's values include.
+    The first tree's values include the mean label. Thresholds are bins, each horizon being one.
     """
 
     def __init__(self, number: int, inputs: int, settings: Boosting) -> None:
@@ -215,7 +230,7 @@ class TreeGrower:
         right = self._add_leaf(whole - below[column, cut])
         equivalent = np.flatnonzero(below[column].real == self.tree.samples[left])
         self.tree.input[node] = int(self.columns[column])
-        self.tree.threshold[node] = float(SPLIT_POINTS[equivalent[len(equivalent) // 2]])
+        self.tree.threshold[node] = int(equivalent[len(equivalent) // 2])
         self.tree.left[node] = left
         smaller, larger = sorted((left, right), key=self.tree.samples.__getitem__)
         self._siblings[smaller] = (larger, histogram)

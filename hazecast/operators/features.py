@@ -16,6 +16,7 @@ from hazecast.functions.weather import (
     wind_features,
 )
 from hazecast.operators.aqi import with_target
+from hazecast.operators.locations import with_calendar_zone
 from hazecast.operators.series_sweep import Fill, NextStep, sweep_series
 from hazecast.operators.windows import window_features
 from hazecast.schema import (
@@ -125,23 +126,32 @@ def derive_features(
     )
     sources = {*available, *of_the_hour, AQI}
     windows = [feature for feature in ALL_WINDOWS if feature.source in sources]
-    _require(pack, sources.union(feature.name for feature in windows))
+    require_features(pack, sources.union(feature.name for feature in windows))
     # Widening the rows after the shuffle keeps the added columns out of it.
     widened = with_target(hours.repartition(*keys)).withColumns(of_the_hour)
     return sweep_series(widened, windows, keys, fill, pack, keep, then)
 
 
 def feature_table(
-    hours: DataFrame, backward: bool = True, pack: Sequence[str] = (), keep: Column | None = None
+    hours: DataFrame,
+    backward: bool = True,
+    pack: Sequence[str] = (),
+    local_to: DataFrame | None = None,
 ) -> DataFrame:
-    """All features of whole series with their gaps filled, less the rows still without an AQI."""
-    derived = derive_features(hours, fill="both" if backward else "forward", pack=pack, keep=keep)
-    return derived.where(F.col(AQI).isNotNull())
+    """All features of whole series with their gaps filled, less the rows still without an AQI.
+
+    Calendar features follow UTC or, given the register ``local_to``, each location's own clock.
+    """
+    zone = None
+    if local_to is not None:
+        hours, zone = with_calendar_zone(hours, local_to), F.col("calendar_zone")
+    derived = derive_features(hours, fill="both" if backward else "forward", zone=zone, pack=pack)
+    return derived.where(F.col(AQI).isNotNull()).drop("calendar_zone")
 
 
 def feature_array(features: DataFrame, names: Sequence[str] = MODEL_FEATURES) -> Column:
     """The named columns of a flat feature table as one array. Raises if any is missing."""
-    _require(names, features.columns)
+    require_features(names, features.columns)
     return F.expr(f"array({', '.join(f'`{name}`' for name in names)})").alias("features")
 
 
@@ -150,7 +160,8 @@ def pack_features(features: DataFrame, *leading: str) -> DataFrame:
     return features.select(*leading, *PACKED_COLUMNS, feature_array(features))
 
 
-def _require(names: Sequence[str], available: Collection[str]) -> None:
+def require_features(names: Sequence[str], available: Collection[str]) -> None:
+    """Raise unless all ``names`` are available."""
     if missing := [name for name in names if name not in available]:
         raise ValueError(f"The table lacks these features: {', '.join(missing)}")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import SUBINDEX_LABELS, category
 from hazecast.functions.clock import start_of_day
+from hazecast.operators.windows import last_rows
 from hazecast.schema import AQI, HOUR_KEY
 
 # How far back live views and live forecasts look.
@@ -57,6 +58,11 @@ def pollutant_series(hours: DataFrame, pollutants: Sequence[str] | None = None)
     return hours.unpivot(list(HOUR_KEY), list(pollutants), "pollutant", "concentration")
 
 
+def latest_readings(hours: DataFrame, count: int = 120) -> DataFrame:
+    """Each location's latest ``count`` rows of AQI and pollutants, with ``recency`` from 1."""
+    return last_rows(hours, count).select(*HOUR_KEY, "recency", AQI, *SHOWN_POLLUTANTS)
+
+
 def latest_values(hours: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each location's latest row, whatever it holds."""
     latest = F.max_by(F.struct("datetime", *columns), "datetime").alias("latest")

@@ -4,7 +4,7 @@ The register grows with the data, so it is never forced into a broadcast. Spark
 it is under the size threshold, and beyond that adaptive execution splits a hot location's rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import known_zones, wall_clock
@@ -23,8 +23,7 @@ def with_local_time(rows: DataFrame, locations: DataFrame) -> DataFrame:
 
     The local times are null unless the zone is exactly a known IANA name.
     """
-    names = ", ".join(f"'{zone}'" for zone in sorted(known_zones(rows.sparkSession)))
-    zoned = locations.withColumn("zone", F.expr(f"if(timezone IN ({names}), timezone, NULL)"))
+    zoned = locations.withColumn("zone", _known_zone(rows.sparkSession))
     local = F.col("local_datetime")
     midnight = local.cast("date").cast("timestamp_ntz")
     return (
@@ -33,3 +32,14 @@ def with_local_time(rows: DataFrame, locations: DataFrame) -> DataFrame:
         .withColumn("local_hour", F.timestamp_add("HOUR", F.hour(local), midnight))
         .drop("zone")
     )
+
+
+def with_calendar_zone(rows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add ``calendar_zone``: the registered zone if it is exactly a known IANA name, else UTC."""
+    zoned = locations.withColumn("calendar_zone", _known_zone(rows.sparkSession))
+    return tag_locations(rows, zoned, ("calendar_zone",)).fillna({"calendar_zone": "UTC"})
+
+
+def _known_zone(spark: SparkSession) -> Column:
+    names = ", ".join(f"'{zone}'" for zone in sorted(known_zones(spark)))
+    return F.expr(f"if(timezone IN ({names}), timezone, NULL)")

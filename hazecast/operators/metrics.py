@@ -43,3 +43,10 @@ def mean_accuracy_by_band(by_horizon: DataFrame) -> DataFrame:
     trained = by_horizon.where(F.col("horizon").isin(*TRAINED_HORIZONS))
     means = [F.avg(metric).alias(f"mean_{metric}") for metric in ("rmse", "mae", "r2")]
     return trained.groupBy("band").agg(F.count("*").alias("horizons"), *means)
+
+
+def mean_label_error(samples: DataFrame) -> DataFrame:
+    """Each band's ``baseline_rmse``: the test error of always predicting its mean train label."""
+    train, test = (F.when(F.col("split") == part, F.col("label")) for part in ("train", "test"))
+    error = F.sqrt(F.var_pop(test) + (F.avg(test) - F.avg(train)) ** 2)
+    return samples.groupBy("band").agg(error.alias("baseline_rmse"))

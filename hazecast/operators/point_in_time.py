@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import MICROS_PER_HOUR
+from hazecast.functions.clock import MICROS_PER_HOUR, add_hours, utc_date
 from hazecast.operators.series_sweep import WindowFeature
 from hazecast.schema import HOUR_KEY
 
@@ -21,6 +21,10 @@ def features_on_arrival(
     """
     sources = list(dict.fromkeys(feature.source for feature in features))
     columns = [*HOUR_KEY, "arrival_id", *sources]
+    day = utc_date(F.col("datetime"))
+    days = F.sequence(utc_date(add_hours(F.col("datetime"), -history_hours)), day)
+    needed = new.select("location", F.explode(days).alias("day")).distinct()
+    history = history.withColumn("day", day).join(needed, ["location", "day"], "left_semi")
     rows = new.select(*columns, F.lit(True).alias("is_new")).unionByName(
         history.select(*columns, F.lit(False).alias("is_new"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.matrices import to_matrix
-from hazecast.runtime import in_few_tasks, ship_with_tasks
+from hazecast.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -29,6 +29,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 _FIRST_SHIFT = 45
 _BITS_PER_PASS = 10
 _LEAST_MERGE = 4096
+# About how many partial histograms of a column one task adds up.
+FAN_IN = 256
 
 # A histogram is a matrix with a column per bucket, in ascending order, and these rows.
 _LOW, _HIGH, _CELLS, _WEIGHTS = 0, 1, 2, slice(3, None)
@@ -52,7 +54,7 @@ def column_quantiles(
     widths: Mapping[str, int],
     weights: Sequence[Column],
     probabilities: Sequence[float] = QUARTILES,
-    rank_error: float = 0.0,
+    rank_error: float | np.ndarray = 0.0,
     sortable: int = 100_000,
 ) -> Quantiles:
     """The interpolated quantiles of every position of the vector columns named in ``widths``.
@@ -60,6 +62,7 @@ def column_quantiles(
     Each of ``weights`` is a weighting of its own: a whole number of times that a row counts.
     Nulls take no part. The result is exact, unless a ``rank_error`` lets the search stop at a
     value that is at most that share of all ranks away, which saves passes over a large table.
+    The error may differ by ``[weighting, probability]``.
 
     A bucket of at most ``sortable`` values is finished by counting each value. ``rows`` is scanned
     once per pass, so it should be cached or written.
@@ -67,10 +70,11 @@ def column_quantiles(
     rows = rows.select(*widths, F.array(*weights).cast("array<double>").alias("weights"))
     start = _Search.over_everything(len(weights), probabilities)
     searches = dict.fromkeys(range(sum(widths.values())), start)
-    unfinished = searches
+    unfinished, tasks = searches, rows.rdd.getNumPartitions()
     while unfinished:
-        partials = _count(in_few_tasks(rows), widths, len(weights), unfinished)
-        narrowed = _narrow(partials, unfinished, rank_error, sortable)
+        partials = _count(rows, widths, len(weights), unfinished)
+        partials = _merge_in_stages(partials, unfinished, tasks)
+        narrowed = _narrow(partials, unfinished, np.asarray(rank_error), sortable)
         searches = searches | narrowed
         unfinished = {column: search for column, search in narrowed.items() if len(search.lows)}
     counts = np.stack([search.counts for search in searches.values()], axis=1)
@@ -79,6 +83,17 @@ def column_quantiles(
     return Quantiles(counts, interpolate(found[..., 0], found[..., 1], positions))
 
 
+def row_quantiles(values: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """``[row, probability]``: the exact quantiles of a matrix in memory, without its NaN."""
+    ordered, counts = np.sort(values, axis=1), (~np.isnan(values)).sum(axis=1, keepdims=True)
+    positions = probabilities * np.maximum(counts - 1, 0)
+    below, above = (
+        np.take_along_axis(ordered, ranks.astype(int), axis=1)
+        for ranks in (np.floor(positions), np.ceil(positions))
+    )
+    return interpolate(below, above, positions)
+
+
 def interpolate(below: np.ndarray, above: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """The values at fractional ranks, from those at the whole ranks on either side."""
     fraction = positions % 1
@@ -110,11 +125,10 @@ class _Search:
         return cls(probabilities, counts, found, None, *whole_line)
 
     def histogram(self, values: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        inside = np.zeros(len(values), dtype=bool)
-        for low, high in zip(self.lows, self.highs):
-            inside |= (values >= low) & (values <= high)
-        rows = np.flatnonzero(inside)
+        rows = np.flatnonzero((values >= self.lows[0]) & (values <= self.highs[-1]))
         rows = rows[np.argsort(values[rows])]
+        per_range = np.diff(values[rows].searchsorted(self.lows), append=len(rows))
+        rows = rows[values[rows] <= np.repeat(self.highs, per_range)]
         # Adding zero turns -0.0, whose bits differ, into 0.0.
         ordered = values[rows] + 0.0
         return self._pool(ordered, ordered, [np.ones(len(rows)), *(w[rows] for w in weights)])
@@ -132,7 +146,7 @@ class _Search:
         totals = [np.add.reduceat(amount, starts) for amount in amounts]
         return np.array([lows[starts], np.maximum.reduceat(highs, starts), *totals])
 
-    def narrow(self, histogram: np.ndarray, rank_error: float, sortable: int) -> "_Search":
+    def narrow(self, histogram: np.ndarray, rank_error: np.ndarray, sortable: int) -> "_Search":
         """The search that is left once the whole table's ``histogram`` is known."""
         weights, counts, ranks = histogram[_WEIGHTS], self.counts, self.ranks
         if ranks is None:
@@ -143,14 +157,21 @@ class _Search:
         reached = weights.cumsum(axis=1)
         holding = wanted * np.array([a.searchsorted(r, "right") for a, r in zip(reached, ranks)])
         weighting = np.arange(len(weights))[:, None, None]
-        close_enough = weights[weighting, holding] <= rank_error * counts[weighting]
-        settled = wanted & (close_enough | (histogram[_LOW, holding] == histogram[_HIGH, holding]))
-
-        is_open = np.isin(np.arange(histogram.shape[1]), holding[wanted & ~settled])
+        held, allowed = weights[weighting, holding], rank_error[..., None] * counts[weighting]
+        one_value = histogram[_LOW, holding] == histogram[_HIGH, holding]
+        settled = wanted & ((held <= allowed) | one_value)
+
+        # For estimates, a bucket is first cut into just a few times the parts that they call for.
+        thrifty = (allowed > 0) & (self.ranks is None)
+        needs = np.where(thrifty, 4 * held / np.maximum(allowed, 1), np.inf)
+        parts = np.zeros(histogram.shape[1])
+        np.maximum.at(parts, holding[wanted & ~settled], needs[wanted & ~settled])
+        is_open, parts = parts > 0, parts[parts > 0]
         left_out = np.where(is_open, 0, weights).cumsum(axis=1)
         lows, highs, cells = histogram[: _CELLS + 1, is_open].copy()
         differing = (lows.view(np.int64) ^ highs.view(np.int64)).tolist()
-        shifts = np.array([bits.bit_length() - _BITS_PER_PASS for bits in differing], dtype=int)
+        gained = np.ceil(np.log2(parts)).clip(max=_BITS_PER_PASS).astype(int)
+        shifts = np.array([bits.bit_length() for bits in differing], dtype=int) - gained
         return replace(
             self,
             counts=counts,
@@ -158,7 +179,7 @@ class _Search:
             ranks=ranks - left_out[weighting, holding],
             lows=lows,
             highs=highs,
-            shifts=np.where(cells <= sortable, 0, shifts.clip(0)),
+            shifts=np.where(cells <= parts.clip(max=sortable), 0, shifts.clip(0)),
         )
 
 
@@ -200,19 +221,40 @@ def _count(
     return rows.mapInArrow(count, _PER_COLUMN)
 
 
+def _merge_in_stages(partials: DataFrame, searches: Mapping[int, _Search], tasks: int) -> DataFrame:
+    """Add up the histograms of ``tasks`` tasks until at most ``FAN_IN`` per column are left."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_rows({column: total}) for column, total in _totals(batches, searches))
+
+    while tasks > FAN_IN:
+        tasks = -(-tasks // FAN_IN)
+        merged = partials.repartitionById(tasks, F.spark_partition_id())
+        partials = merged.sortWithinPartitions("column").mapInArrow(merge, _PER_COLUMN)
+    return partials
+
+
+def _totals(
+    batches: Iterable[pa.RecordBatch], searches: Mapping[int, _Search]
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The sum of each column's histograms, which stream by in the order of their columns."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for column, own in groupby(rows, itemgetter(0)):
+        total = _Total(searches[column])
+        for _, arrays in own:
+            total.add(pickle.loads(arrays))
+        yield column, total.histogram()
+
+
 def _narrow(
-    partials: DataFrame, searches: Mapping[int, _Search], rank_error: float, sortable: int
+    partials: DataFrame, searches: Mapping[int, _Search], rank_error: np.ndarray, sortable: int
 ) -> dict[int, _Search]:
-    """Add up each column's histograms as they stream by, and take its search a step further."""
+    """Add up each column's histograms, and take its search a step further."""
 
     def narrow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for column, own in groupby(rows, itemgetter(0)):
-            total = _Total(searches[column])
-            for _, arrays in own:
-                total.add(pickle.loads(arrays))
-            if (histogram := total.histogram()).size:
-                yield _rows({column: vars(total.search.narrow(histogram, rank_error, sortable))})
+        for column, total in _totals(batches, searches):
+            if total.size:
+                yield _rows({column: vars(searches[column].narrow(total, rank_error, sortable))})
 
     by_column = partials.repartition("column").sortWithinPartitions("column")
     narrowed = by_column.mapInArrow(narrow, _PER_COLUMN).collect()

@@ -1,18 +1,22 @@
 """Operators along each series in time order: rolling statistics, lags, filling and numbering.
 
 All expect one row per series and ``datetime``, so that the calendar bounds every partition.
+
+Features and fills have two engines that give the same result. ``"windows"`` uses Spark's window
+functions, and suits one or two columns. ``"sweep"`` is several times faster on wide tables.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazecast.operators.dedup import normalize_nulls
 from hazecast.operators.series_sweep import WindowFeature, sweep_series
 from hazecast.schema import HOUR_KEY, SERIES_KEY
 
-# Up to this many columns Spark's window functions beat the trip to the vectorised sweep.
-_NARROW = 2
+Engine = Literal["windows", "sweep"]
 
 
 def in_time_order(keys: Sequence[str] = SERIES_KEY) -> WindowSpec:
@@ -44,12 +48,17 @@ def window_expression(feature: WindowFeature, series: WindowSpec) -> Column:
 
 
 def with_window_features(
-    hours: DataFrame, features: Sequence[WindowFeature], keys: Sequence[str] = SERIES_KEY
+    hours: DataFrame,
+    features: Sequence[WindowFeature],
+    keys: Sequence[str] = SERIES_KEY,
+    engine: Engine = "windows",
 ) -> DataFrame:
-    """Add those of ``features`` whose source column is there."""
+    """Add those of ``features`` whose source is there. Sources become doubles, and NaN null."""
     available = hours.columns
     features = [feature for feature in features if feature.source in available]
-    if len({feature.source for feature in features}) > _NARROW:
+    sources = {feature.source: F.col(feature.source).cast("double") for feature in features}
+    hours = normalize_nulls(hours.withColumns(sources))
+    if engine == "sweep":
         return sweep_series(hours, features, keys)
     series = in_time_order(keys)
     return hours.withColumns({f.name: window_expression(f, series) for f in features})
@@ -65,15 +74,19 @@ def by_variable(hours: DataFrame, features: Sequence[WindowFeature]) -> DataFram
 
 
 def fill_nulls(
-    hours: DataFrame, keys: Sequence[str] = SERIES_KEY, backward: bool = True
+    hours: DataFrame,
+    keys: Sequence[str] = SERIES_KEY,
+    backward: bool = True,
+    engine: Engine = "windows",
 ) -> DataFrame:
     """Fill every double column from the series' nearest earlier value, however far back.
 
     Leading nulls take the first known value. That copies from the future, so turn ``backward``
-    off where it must not leak.
+    off where it must not leak. NaN counts as null.
     """
+    hours = normalize_nulls(hours)
     columns = [name for name, kind in hours.dtypes if kind == "double"]
-    if len(columns) > _NARROW:
+    if engine == "sweep":
         return sweep_series(hours, (), keys, fill="both" if backward else "forward")
     so_far = in_time_order(keys).rowsBetween(Window.unboundedPreceding, 0)
     whole = in_time_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.aqi import category, category_level
-from hazecast.jobs.dashboard import PANEL_MEASURES, refresh_dashboard
+from hazecast.jobs.dashboard import PANEL_MEASURES, publish_history, refresh_dashboard
 from hazecast.operators import analytics, history
 from hazecast.operators.aqi import with_target
 from hazecast.operators.dedup import latest_deliveries
 from hazecast.operators.history import SHOWN_POLLUTANTS, SHOWN_WEATHER
-from hazecast.operators.windows import last_rows
 from hazecast.plans import AS_OF
 from hazecast.runtime import scratch_folder
 from hazecast.schema import AQI, HOUR_KEY, POLLUTANTS, SUBINDICES
@@ -86,8 +85,7 @@ def temperature_aqi_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rows(spark: SparkSession, data_dir: str, count: int = 120) -> DataFrame:
     """Each location's latest rows of AQI and pollutant readings, for the raw-data view."""
-    latest = last_rows(read_hours(spark, data_dir, (AQI, *SHOWN_POLLUTANTS)), count)
-    return latest.select(*HOUR_KEY, "recency", AQI, *SHOWN_POLLUTANTS)
+    return history.latest_readings(read_hours(spark, data_dir, (AQI, *SHOWN_POLLUTANTS)), count)
 
 
 def latest_subindices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +119,14 @@ def dashboard_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     """Publish all dashboard panels for the last five days, and return the current conditions."""
     hours = read_hours(spark, data_dir, PANEL_MEASURES)
     return refresh_dashboard(hours, now, scratch_folder(spark, "dashboard"))["current_conditions"]
+
+
+def history_report_job(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = date(2024, 2, 29),
+    end: date | None = date(2024, 3, 31),
+) -> DataFrame:
+    """Publish the history report on a range of UTC dates; return its summaries and profiles."""
+    hours = read_hours(spark, data_dir, (AQI, *SHOWN_POLLUTANTS))
+    return publish_history(hours, scratch_folder(spark, "history"), start, end)["summary"]

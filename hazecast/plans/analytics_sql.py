@@ -120,3 +120,9 @@ SELECT location, known.us_aqi AS current_aqi, known.datetime AS aqi_datetime,
        {each("latest.@", SHOWN_WEATHER)}
 FROM (SELECT * FROM shown WHERE us_aqi IS NOT NULL QUALIFY row_number() {_NEWEST_FIRST} = 1) known
 JOIN (SELECT * FROM shown QUALIFY row_number() {_NEWEST_FIRST} = 1) latest USING (location)"""
+
+HISTORY_REPORT_JOB = f"""
+SELECT location, count(*) AS hours, count(us_aqi) AS n, avg(us_aqi) AS aqi_mean,
+       median(us_aqi) AS aqi_median, max(us_aqi) AS aqi_max, min(us_aqi) AS aqi_min,
+       [{each("avg(us_aqi) FILTER (hour(datetime) = @)", range(24))}] AS hourly_means
+FROM ({DATE_RANGE_HISTORY}) GROUP BY location"""

@@ -28,8 +28,9 @@ from hazecast.operators.features import (
     feature_table,
     pack_features,
 )
+from hazecast.operators.locations import with_calendar_zone
 from hazecast.operators.series_sweep import WindowFeature
-from hazecast.operators.windows import by_variable, fill_nulls, with_window_features
+from hazecast.operators.windows import Engine, by_variable, fill_nulls, with_window_features
 from hazecast.runtime import scratch_folder
 from hazecast.schema import AQI, HOUR_KEY, POLLUTANTS, SUBINDICES, VARIABLES, WEATHER
 from hazecast.sources.tables import read_hours, read_table
@@ -95,28 +96,29 @@ def weather_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means, volatility and lags of the weather, with a row per hour and variable."""
     readings = [name for name in WEATHER if name in ROLLED_WEATHER or name.startswith("wind")]
     hours = read_hours(spark, data_dir, readings).withColumns(wind_features(readings))
-    derived = with_window_features(hours.select(*HOUR_KEY, *ROLLED_WEATHER), WEATHER_WINDOWS)
+    rolled = hours.select(*HOUR_KEY, *ROLLED_WEATHER)
+    derived = with_window_features(rolled, WEATHER_WINDOWS, engine="sweep")
     return by_variable(derived, WEATHER_WINDOWS)
 
 
 def atmospheric_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means, volatility and lags of aerosol, dust, UV and carbon dioxide."""
-    return _per_hour(spark, data_dir, ATMOSPHERIC_WINDOWS)
+    return _per_hour(spark, data_dir, ATMOSPHERIC_WINDOWS, "sweep")
 
 
 def subindex_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and rolling means of the six supplied sub-indices."""
-    return _per_hour(spark, data_dir, SUBINDEX_WINDOWS)
+    return _per_hour(spark, data_dir, SUBINDEX_WINDOWS, "sweep")
 
 
 def aqi_autoregressive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied AQI's own lags, rolling statistics and trends."""
-    return _per_hour(spark, data_dir, AQI_WINDOWS)
+    return _per_hour(spark, data_dir, AQI_WINDOWS, "windows")
 
 
 def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """All variables with their nulls filled from the nearest earlier hour, else the first known."""
-    return fill_nulls(read_hours(spark, data_dir, VARIABLES))
+    return fill_nulls(read_hours(spark, data_dir, VARIABLES), engine="sweep")
 
 
 def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,14 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_features(build_feature_table(read_table(spark, data_dir, "observations"), folder))
 
 
+def local_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table with hour, weekday and weekend by each location's own ``calendar_zone``."""
+    folder = f"{scratch_folder(spark, 'features')}/table"
+    deliveries, locations = (read_table(spark, data_dir, t) for t in ("observations", "locations"))
+    written = build_feature_table(deliveries, folder, local_to=locations)
+    return with_calendar_zone(pack_features(written), locations)
+
+
 def feature_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per location and feature family, the cells that stay empty even after filling."""
     return family_profile(feature_table(read_hours(spark, data_dir)))
@@ -135,6 +145,9 @@ def _per_delivery(spark: SparkSession, data_dir: str, features: dict[str, Column
     return normalize_nulls(deliveries.withColumns(features).select(*_DELIVERY_KEY, *features))
 
 
-def _per_hour(spark: SparkSession, data_dir: str, features: Sequence[WindowFeature]) -> DataFrame:
+def _per_hour(
+    spark: SparkSession, data_dir: str, features: Sequence[WindowFeature], engine: Engine
+) -> DataFrame:
     sources = list(dict.fromkeys(feature.source for feature in features))
-    return with_window_features(read_hours(spark, data_dir, sources), features).drop(*sources)
+    hours = read_hours(spark, data_dir, sources)
+    return with_window_features(hours, features, engine=engine).drop(*sources)

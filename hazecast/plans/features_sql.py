@@ -1,5 +1,6 @@
 """DuckDB SQL for the queries in ``features``."""
 
+from hazecast.functions.weather import CALENDAR_FEATURES
 from hazecast.operators.aqi import INDEX_COLUMNS
 from hazecast.operators.features import (
     AQI_WINDOWS,
@@ -101,6 +102,16 @@ FILL_GAPS = f"{_PER_HOUR}, {', '.join(VARIABLES)} FROM {filled('hours', VARIABLE
 
 FEATURE_TABLE_JOB = f"WITH {FEATURE_TABLE} SELECT {PACKED} FROM feature_table"
 
+LOCAL_CALENDAR_JOB = f"""
+WITH {FEATURE_TABLE}, zones AS (
+    SELECT location, name FROM locations JOIN pg_timezone_names() ON name = timezone),
+clocked AS (
+    SELECT * EXCLUDE ({", ".join(CALENDAR_FEATURES)}), coalesce(name, 'UTC') AS calendar_zone,
+           timezone(calendar_zone, timezone('UTC', datetime)) AS clock
+    FROM feature_table LEFT JOIN zones USING (location))
+SELECT {PACKED}, calendar_zone
+FROM (SELECT *, {CALENDAR.replace("datetime", "clock")} FROM clocked)"""
+
 _STRICT = [name for name in MODEL_FEATURES if name not in RESTATED]
 _FAMILIES = " ".join(
     f"WHEN regexp_matches(feature, '{'|'.join(fragments)}') THEN '{family}'"

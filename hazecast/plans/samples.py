@@ -1,5 +1,6 @@
 """Queries that prepare what the models learn from and score: splits, scalers and samples."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ from hazecast.operators.history import recent
 from hazecast.operators.metrics import accuracy_by_horizon
 from hazecast.operators.windows import fill_nulls
 from hazecast.plans import AS_OF
-from hazecast.runtime import cached, materialize
+from hazecast.runtime import materialize, temporary_table
 from hazecast.schema import AQI, HOUR_KEY, POLLUTANTS, VARIABLES
 from hazecast.sources.tables import read_hours
 
@@ -48,7 +49,7 @@ def origin_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and write the main scaler: each feature's exact median and interquartile range."""
-    with cached(_training_part(_split_features(spark, data_dir))) as train:
+    with temporary_table(_training_part(_split_features(spark, data_dir)), "train") as train:
         scaler = fit_main_scaler(train, MODEL_FEATURES)
     written = materialize(scaler_table(spark, {MAIN_SCALER: scaler}).coalesce(1), "scaler")
     return written.drop("scope", "position")
@@ -56,16 +57,14 @@ def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main scaler with quartiles that may be a thousandth of the ranks off."""
-    with cached(_training_part(_split_features(spark, data_dir))) as train:
+    with temporary_table(_training_part(_split_features(spark, data_dir)), "train") as train:
         return estimate_main_scaler(train, MODEL_FEATURES)
 
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix: every row's features, scaled by statistics of the training part."""
-    features = _split_features(spark, data_dir)
-    with cached(_training_part(features)) as train:
-        scaler = fit_main_scaler(train, MODEL_FEATURES)
-    return scale_features(features, scaler)
+    features = materialize(_split_features(spark, data_dir), "features")
+    return scale_features(features, fit_main_scaler(_training_part(features), MODEL_FEATURES))
 
 
 def supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,15 +76,15 @@ def supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's own scaler over the 192 inputs of its training samples."""
     data = TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES))
-    with cached(data.origins.where("split = 'train'")) as origins:
-        models = fit_scalers(origins, data.names, OriginCounts.of(origins)).models
+    with temporary_table(data.origins.where("split = 'train'"), "train") as origins:
+        models = fit_scalers(replace(data, origins=origins), OriginCounts.of(origins)).models
     table = scaler_table(spark, {band: model.scaler for band, model in models.items()})
     return table.drop("position").withColumnRenamed("scope", "band")
 
 
 def scoring_inputs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The inputs of a live forecast: each location's latest row, paired with all 72 horizons."""
-    with cached(_split_features(spark, data_dir)) as features:
+    with temporary_table(_split_features(spark, data_dir), "features") as features:
         scaler = fit_main_scaler(_training_part(features), MODEL_FEATURES)
         origins = live_origins(recent(features, now))
         origins = materialize(scale_features(origins, scaler, missing=0.0), "origins")

@@ -5,19 +5,21 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.jobs.backfill import Archive
 from hazecast.jobs.ingest import (
     FEATURE_STORE_SCHEMA,
     HISTORY_HOURS,
     account_for_polls,
+    ingest_polls,
     run_hourly_ingest,
 )
 from hazecast.jobs.load import import_documents, load_deliveries, seed_history
 from hazecast.operators.coverage import freshness, gaps
-from hazecast.operators.features import pack_features
+from hazecast.operators.features import feature_table, pack_features
 from hazecast.operators.history import recent
 from hazecast.operators.locations import with_local_time
 from hazecast.plans import AS_OF
-from hazecast.runtime import scratch_folder
+from hazecast.runtime import cached, scratch_folder
 from hazecast.schema import HOUR_KEY, OBSERVATION_SCHEMA
 from hazecast.sources.documents import describe_documents, document_hours
 from hazecast.sources.hourly_store import HourlyStore
@@ -111,6 +113,20 @@ def seeded_store(spark: SparkSession, data_dir: str) -> HourlyStore:
     return store
 
 
+def filled_feature_store(spark: SparkSession, data_dir: str) -> HourlyStore:
+    """A new store with the feature rows of the observations, then the archive, then the polls.
+
+    Each source's features are derived as its own job derives them, from that source alone.
+    """
+    store = HourlyStore(spark, scratch_folder(spark, "store"), FEATURE_STORE_SCHEMA)
+    archive, polls = Archive.read(spark, data_dir), read_table(spark, data_dir, "hourly_polls")
+    store.insert_new(feature_table(read_hours(spark, data_dir)))
+    with cached(feature_table(archive.observations())) as backfilled:
+        store.insert_new(backfilled)
+    store.insert_new(ingest_polls(polls, archive.locations, seeded_store(spark, data_dir)).rows)
+    return store
+
+
 def _offered_hours(spark: SparkSession, data_dir: str, against_stored: str) -> DataFrame:
     picked = picked_hours(read_table(spark, data_dir, "hourly_polls"), (), ())
     offered = picked.groupBy(*HOUR_KEY).agg(F.min("poll_id").alias("poll_id"))

@@ -2,6 +2,7 @@
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,10 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# For each session and setting that blocks have changed: the caller's value, then theirs.
+_changed_settings: dict[tuple[str, str], list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(app_name: str = "hazecast") -> SparkSession:
     """The session for a scheduled job. Master, memory and partitions come from the submitter."""
@@ -109,20 +114,26 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def in_few_tasks(frame: DataFrame) -> DataFrame:
-    """Scan in a few tasks per core, so that per-task summaries do not grow with the data."""
-    return frame.coalesce(4 * frame.sparkSession.sparkContext.defaultParallelism)
-
-
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a SQL setting for the block and put the caller's value back afterwards."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change a SQL setting for the block.
+
+    Blocks may overlap in any order, as in several threads: the last to end puts the caller's
+    value back.
+    """
+    setting = spark._jsparkSession.sessionUUID(), key
+    with _settings_lock:
+        values = _changed_settings.setdefault(setting, [spark.conf.get(key)])
+        values.append(value)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        with _settings_lock:
+            del values[values.index(value, 1)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _changed_settings[setting]
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

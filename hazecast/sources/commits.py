@@ -2,7 +2,7 @@
 
 A write goes to a hidden folder and is published by renaming that to ``commit=<n>``. A job that
 stops leaves nothing half visible, readers keep the commits that they listed, and of two writers
-that start from the same commit only one succeeds. Published files are never changed or removed.
+that start from the same commit only one succeeds. Published files are never changed.
 Like streaming checkpoints, this needs a file system whose folder rename is atomic.
 """
 
@@ -26,29 +26,40 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self.published_here: list[int] = []
+        self._marks: dict[int, list[str]] = {}
 
     def folder(self, number: int) -> str:
         return f"{self.path}/commit={number}"
 
     def numbers(self) -> list[int]:
         """The published commits, oldest first."""
-        return self._matching("")
+        return sorted(map(int, self._names(self.path, r"commit=(\d+)")))
 
     def latest(self) -> int:
         """The number of the newest commit, or 0 before the first."""
         return max(self.numbers(), default=0)
 
-    def holding(self, name: str) -> list[int]:
-        """The commits that hold a file or folder of this name."""
-        return self._matching(f"/{name}")
-
-    def _matching(self, suffix: str) -> list[int]:
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/commit=*{suffix}")
+    def marks(self, number: int) -> list[str]:
+        """The names in a commit that begin with an underscore, which readers of data skip."""
+        if number not in self._marks:
+            self._marks[number] = self._names(self.folder(number), r"(_[\w-]+)")
+        return self._marks[number]
+
+    def expire(self, keep: int) -> None:
+        """Remove all but the newest ``keep`` of the commits that this very object published."""
+        while len(self.published_here) > keep:
+            file_system, folder = hadoop_path(self.spark, self.folder(self.published_here.pop(0)))
+            file_system.delete(folder, True)
+
+    def _names(self, folder: str, pattern: str) -> list[str]:
+        file_system, path = hadoop_path(self.spark, folder)
+        if not file_system.exists(path):
+            return []
         java = self.spark._jvm.org.apache
-        paths = java.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+        paths = java.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
         # As one text, the listing takes a single call however many commits there are.
-        listing = java.commons.lang3.ArrayUtils.toString(paths)
-        return sorted(map(int, re.findall(rf"/commit=(\d+){suffix}[,}}]", listing)))
+        return re.findall(rf"/{pattern}[,}}]", java.commons.lang3.ArrayUtils.toString(paths))
 
     def draft(self) -> "Draft":
         """Begin the next commit. Do this before reading the state that it builds on."""
@@ -71,7 +82,7 @@ class Draft:
         file_system.delete(unpublished, True)
 
     def mark(self, name: str) -> None:
-        """Add an empty file, which ``Commits.holding`` finds."""
+        """Add an empty file, which ``Commits.marks`` finds."""
         file_system, marker = hadoop_path(self._commits.spark, f"{self.folder}/{name}")
         file_system.create(marker).close()
 
@@ -84,3 +95,4 @@ class Draft:
         never_overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0)
         context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(source, target, never_overwrite)
+        self._commits.published_here.append(self.number)

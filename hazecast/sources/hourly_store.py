@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.clock import DISTANT_FUTURE, DISTANT_PAST, from_micros, in_span, utc_date
-from hazecast.runtime import parquet_writer, session_setting
+from hazecast.functions.clock import DISTANT_FUTURE, DISTANT_PAST, utc_date
+from hazecast.operators.spans import Span, in_spans, month_in_spans, touched_spans
+from hazecast.runtime import hadoop_path, parquet_writer, session_setting
 from hazecast.schema import HOUR_KEY
 from hazecast.sources.commits import Commits, Draft, no_rows
 
-# Within a commit: the locations whose earlier rows it hides, and the mark that it hides them all.
+# Within a commit: the locations whose earlier rows it hides, and the mark that it takes the place
+# of the earlier commits, all of them or those from a number on that follows after a hyphen.
 _CLEARED = "_cleared"
 _RESTART = "_restart"
 
+# Recent commits are merged once there are this many, and none holds over this share of their bytes.
+MERGE_COMMITS = 8
+_MERGE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Insertion:
@@ -25,18 +31,12 @@ class Insertion:
     rows: DataFrame
 
 
-def time_span(rows: DataFrame, column: str = "datetime") -> tuple[datetime, datetime] | None:
-    """The first and last instant among the rows, or None if there are none."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return None if first is None else (from_micros(first), from_micros(last))
-
-
 def _month(instant: Column) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
 class HourlyStore:
-    """Rows live in ``<path>/commit=<n>/month=<first day>/`` and are never rewritten.
+    """Rows live in ``<path>/commit=<n>/month=<first day>/`` and a commit is never changed.
 
     Commits may hold any subset of the columns of ``schema``; the others read as null.
     """
@@ -45,33 +45,41 @@ class HourlyStore:
         self.spark = spark
         self.schema = schema
         self.commits = Commits(spark, path)
+        self._sizes: dict[int, int] = {}
 
     def read(self, since: datetime = DISTANT_PAST, until: datetime = DISTANT_FUTURE) -> DataFrame:
         """The rows stored now, between two instants if given, both included.
 
         The bounds prune month folders and row groups. Later writes do not affect the frame.
         """
-        restart = max(self.commits.holding(_RESTART), default=1)
-        live = [number for number in self.commits.numbers() if number >= restart]
-        rows = self._scan(live).where(in_span(F.col("datetime"), since, until))
-        if since > DISTANT_PAST:
-            rows = rows.where(F.col("month") >= since.astimezone(UTC).date().replace(day=1))
-        if until < DISTANT_FUTURE:
-            rows = rows.where(F.col("month") <= until.astimezone(UTC).date())
-        return self._without_cleared(rows, live).drop("commit", "month")
-
-    def around(self, hours: DataFrame) -> DataFrame:
-        """The stored rows in the time span of ``hours``, which is evaluated for it."""
-        span = time_span(hours) if self.commits.latest() else None
-        return self.read(*span) if span else no_rows(self.spark, self.schema)
-
-    def existing(self, hours: DataFrame) -> DataFrame:
-        """The rows of ``hours`` whose location and hour are stored already."""
-        return hours.join(self.around(hours), list(HOUR_KEY), "left_semi")
-
-    def absent(self, hours: DataFrame) -> DataFrame:
-        """The rows of ``hours`` whose location and hour are not stored yet."""
-        return hours.join(self.around(hours), list(HOUR_KEY), "left_anti")
+        return self.during([(since, until)])
+
+    def during(self, spans: Sequence[Span]) -> DataFrame:
+        """The rows stored now in any of the spans. No other month is opened."""
+        live = self.live_commits()
+        wanted = in_spans(F.col("datetime"), spans) & month_in_spans(F.col("month"), spans)
+        return self._without_cleared(self._scan(live).where(wanted), live).drop("commit", "month")
+
+    def added_after(self, number: int) -> DataFrame | None:
+        """The rows of the commits after ``number``, with any older rows that those merged.
+
+        None if rows may have been cleared since, so that the store has to be read anew.
+        """
+        later = range(number + 1, self.commits.latest() + 1)
+        if any(_CLEARED in self.commits.marks(commit) for commit in later):
+            return None
+        return self._scan([n for n in self.live_commits() if n > number]).drop("commit", "month")
+
+    def live_commits(self) -> list[int]:
+        """The commits that no later one has taken the place of, oldest first."""
+        live, number = [], self.commits.latest()
+        while number:
+            live.insert(0, number)
+            for mark in self.commits.marks(number):
+                if mark.startswith(_RESTART):
+                    number = int(mark.partition("-")[2] or 1)
+            number -= 1
+        return live
 
     def insert_new(
         self, hours: DataFrame, clear: DataFrame | None = None, spanned_by: DataFrame | None = None
@@ -79,11 +87,12 @@ class HourlyStore:
         """Add those of ``hours``, one row per location and hour, that are not stored yet.
 
         The locations in ``clear`` lose their stored rows first, in the same commit. Only the
-        time span of ``hours`` is read from the store. To find it they are evaluated once more,
+        days of ``hours`` are read from the store. To find those they are evaluated once more,
         unless ``spanned_by`` is a cheaper frame over the same times.
         """
         with self.commits.draft() as draft:
-            kept = self.around(hours if spanned_by is None else spanned_by)
+            timed = hours if spanned_by is None else spanned_by
+            kept = self.during(touched_spans(timed) if draft.number > 1 else [])
             if clear is not None:
                 cleared = clear.select("location", F.lit(draft.number).alias("cleared_in"))
                 cleared.distinct().write.parquet(f"{draft.folder}/{_CLEARED}/locations")
@@ -95,20 +104,42 @@ class HourlyStore:
         """Add ``hours`` that the caller found to be absent after it opened ``draft``."""
         return self._write(hours, draft, even_if_empty=False)
 
-    def replace_all(self, hours: DataFrame) -> int:
-        """Make ``hours`` the store's whole content and return the number of rows that it had."""
+    def compact(self) -> None:
+        """Gather the rows of all commits in one, so that readers list and open less."""
         with self.commits.draft() as draft:
-            removed = self.read().count()
-            draft.mark(_RESTART)
-            self._write(hours, draft, even_if_empty=True)
-        return removed
+            self._gather(self.read(), draft, _RESTART)
 
-    def compact(self) -> None:
-        """Gather the rows of many small commits in one, so that readers list and open less."""
+    def merge_recent(self) -> None:
+        """Gather the newest commits in one if they are many and of like size.
+
+        Called after every write, this keeps both the commits that a reader opens and the times
+        that a row is rewritten logarithmic in the number of writes. Large old commits stay put.
+        """
+        if self.commits.latest() < MERGE_COMMITS:
+            return
         with self.commits.draft() as draft:
-            draft.mark(_RESTART)
-            by_day = self.read().withColumn("day", utc_date(F.col("datetime")))
-            self._write(by_day.hint("rebalance", "day").drop("day"), draft, even_if_empty=True)
+            recent = self.live_commits()
+            # The commits before one that clears locations need it to hide their rows.
+            while len(recent) >= MERGE_COMMITS and (self._clearing(recent) or self._uneven(recent)):
+                del recent[0]
+            if len(recent) >= MERGE_COMMITS:
+                rows = self._scan(recent).drop("commit", "month")
+                self._gather(rows, draft, f"{_RESTART}-{recent[0]}")
+
+    def _clearing(self, numbers: Sequence[int]) -> list[int]:
+        return [number for number in numbers if _CLEARED in self.commits.marks(number)]
+
+    def _uneven(self, numbers: Sequence[int]) -> bool:
+        for number in set(numbers).difference(self._sizes):
+            file_system, folder = hadoop_path(self.spark, self.commits.folder(number))
+            self._sizes[number] = file_system.getContentSummary(folder).getLength()
+        sizes = [self._sizes[number] for number in numbers]
+        return max(sizes) > _MERGE_SHARE * sum(sizes)
+
+    def _gather(self, rows: DataFrame, draft: Draft, mark: str) -> None:
+        draft.mark(mark)
+        by_day = rows.withColumn("day", utc_date(F.col("datetime")))
+        self._write(by_day.hint("rebalance", "day").drop("day"), draft, even_if_empty=True)
 
     def _write(self, hours: DataFrame, draft: Draft, even_if_empty: bool) -> Insertion:
         ordered = hours.withColumn("month", _month(F.col("datetime"))).sortWithinPartitions(
@@ -135,7 +166,7 @@ class HourlyStore:
         return reader.parquet(*(f"{folder}/{_CLEARED}/locations" for folder in folders))
 
     def _without_cleared(self, rows: DataFrame, live: Sequence[int]) -> DataFrame:
-        folders = [self.commits.folder(n) for n in self.commits.holding(_CLEARED) if n in live]
+        folders = list(map(self.commits.folder, self._clearing(live)))
         if not folders:
             return rows
         cleared = self._cleared(folders).withColumnRenamed("location", "cleared_location")

@@ -38,9 +38,15 @@ def publish_tables(tables: Mapping[str, DataFrame], path: str) -> dict[str, Data
 
 
 class SnapshotTable:
-    """A Parquet table whose every change is a new version. Readers see the newest."""
+    """A Parquet table whose every change is a new version. Readers see the newest.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    With ``keep``, the versions that this object wrote expire once it has written that many more.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keep: int | None = None
+    ) -> None:
+        self.keep = keep
         self.spark = spark
         self.schema = schema
         self.commits = Commits(spark, path)
@@ -57,6 +63,8 @@ class SnapshotTable:
         with self.commits.draft() as draft:
             parquet_writer(change(self.read(draft.number - 1))).save(draft.folder)
             draft.publish()
+        if self.keep:
+            self.commits.expire(self.keep)
 
     def replace(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of all stored rows that share their ``keys``."""

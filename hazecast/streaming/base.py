@@ -2,7 +2,7 @@
 
 An hour may turn up any time later, and locations lag each other by days, so no watermark could
 expire state without losing rows. The jobs therefore keep their state in tables, of which a
-micro-batch reads only the time span that it touches. Every write is idempotent by content, so a
+micro-batch reads only the days that it touches. Every write is idempotent by content, so a
 batch that Spark replays after a failure changes nothing twice.
 """
 
@@ -15,16 +15,21 @@ from pyspark.sql.types import StructType
 from hazecast.runtime import scratch_folder
 from hazecast.sources.tables import id_ranges
 
+# How many versions of a table of current state a running job keeps for readers that are under way.
+KEPT_VERSIONS = 10
+
 
 class StreamJob(ABC):
     """A job on Parquet files of ``schema`` that land in the order of the id column ``order``.
 
     Rows may come in any order within a micro-batch. The checkpoint and the job's own tables live
-    under ``folder``; a job that is started on the same folder again resumes.
+    under ``folder``; a job that is started on the same folder again resumes. Set
+    ``max_batch_bytes`` to work a backlog off in several micro-batches, oldest files first.
     """
 
     schema: str
     order: str
+    max_batch_bytes: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -41,7 +46,10 @@ class StreamJob(ABC):
     def source(self, *landings: str) -> DataFrame:
         """The stream of landed rows. Most jobs read a single folder."""
         (landing,) = landings
-        return self.spark.readStream.schema(self.schema).parquet(landing)
+        reader = self.spark.readStream.schema(self.schema)
+        if self.max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
+        return reader.parquet(landing)
 
     def start(self, *landings: str, every: str | None = None) -> StreamingQuery:
         """Process new files at the interval ``every``, or without one those there now, and stop."""

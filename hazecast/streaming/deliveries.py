@@ -1,7 +1,5 @@
 """Streaming jobs on delivered observations, of which only an hour's first counts."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +8,11 @@ from hazecast.operators.dedup import first_deliveries
 from hazecast.operators.features import AQI_WINDOWS
 from hazecast.operators.history import latest_aqi
 from hazecast.operators.point_in_time import features_on_arrival
+from hazecast.operators.spans import touched_spans, with_lead
 from hazecast.schema import AQI, DELIVERY_SCHEMA, HOUR_KEY, MEASURES, doubles
-from hazecast.sources.hourly_store import HourlyStore, time_span
+from hazecast.sources.hourly_store import HourlyStore
 from hazecast.sources.snapshots import SnapshotTable
-from hazecast.streaming.base import StreamJob
+from hazecast.streaming.base import KEPT_VERSIONS, StreamJob
 
 _AQI_DELIVERY_SCHEMA = f"location string, datetime timestamp, arrival_id bigint, {AQI} double"
 _CURRENT_SCHEMA = "location string, datetime timestamp, current_aqi double, category string"
@@ -32,6 +31,7 @@ class FirstArrivals(StreamJob):
     def process(self, batch: DataFrame) -> None:
         first = first_deliveries(batch, ["arrival_id", "arrived_at", *MEASURES])
         self.hours.insert_new(first, spanned_by=batch)
+        self.hours.merge_recent()
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -52,14 +52,15 @@ class AqiFeatures(StreamJob):
         self.features = HourlyStore(spark, f"{folder}/features", f"{self.schema}, {derived}")
 
     def process(self, batch: DataFrame) -> None:
-        if not (span := time_span(batch)):
+        if not (spans := touched_spans(batch)):
             return
         with self.features.commits.draft() as draft:
-            history = self.features.read(span[0] - timedelta(hours=HISTORY_HOURS), span[1])
+            history = self.features.during(with_lead(spans, HISTORY_HOURS))
             first = first_deliveries(batch, ["arrival_id", AQI])
             new = first.join(history, list(HOUR_KEY), "left_anti")
             derived = features_on_arrival(new, history, AQI_WINDOWS, HISTORY_HOURS)
             self.features.append(derived, draft)
+        self.features.merge_recent()
 
     def result(self) -> DataFrame:
         return self.features.read()
@@ -77,8 +78,8 @@ class CurrentAqi(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.state = SnapshotTable(spark, f"{folder}/state", self.schema)
-        self.current = SnapshotTable(spark, f"{folder}/current", _CURRENT_SCHEMA)
+        self.state = SnapshotTable(spark, f"{folder}/state", self.schema, KEPT_VERSIONS)
+        self.current = SnapshotTable(spark, f"{folder}/current", _CURRENT_SCHEMA, KEPT_VERSIONS)
 
     def process(self, batch: DataFrame) -> None:
         known_at = F.when(F.col(AQI).isNotNull(), F.col("datetime"))

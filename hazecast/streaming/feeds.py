@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.operators.spans import touched_spans
 from hazecast.runtime import cached
 from hazecast.schema import AIR, HOUR_KEY, PAYLOAD_SCHEMA, VARIABLES, WEATHER, doubles
-from hazecast.sources.hourly_store import HourlyStore, time_span
+from hazecast.sources.hourly_store import HourlyStore
 from hazecast.sources.payloads import both_feeds, unpack_payloads
 from hazecast.streaming.base import StreamJob
 
@@ -49,21 +50,23 @@ class FeedJoin(StreamJob):
             self.waiting.commits.draft() as queueing,
             cached(halves),
         ):
-            if not (span := time_span(halves)):
+            if not (spans := touched_spans(halves)):
                 return
-            earlier = self.waiting.read(*span).withColumn("is_waiting", F.lit(True))
+            earlier = self.waiting.during(spans).withColumn("is_waiting", F.lit(True))
             # The structs compare by payload and position, so the least is the first answer.
             unpaired = (
                 halves.unionByName(earlier, allowMissingColumns=True)
                 .groupBy(*HOUR_KEY)
                 .agg(*(F.min(name).alias(name) for name in ("weather", "air", "is_waiting")))
-                .join(self.paired.read(*span), list(HOUR_KEY), "left_anti")
+                .join(self.paired.during(spans), list(HOUR_KEY), "left_anti")
             )
             with cached(unpaired):
                 complete = F.expr("weather IS NOT NULL AND air IS NOT NULL")
                 self.paired.append(_flattened(unpaired.where(complete)), pairing)
                 arrived_alone = unpaired.where(~complete & F.col("is_waiting").isNull())
                 self.waiting.append(arrived_alone.drop("is_waiting"), queueing)
+        self.paired.merge_recent()
+        self.waiting.merge_recent()
 
     def result(self) -> DataFrame:
         return self.paired.read()

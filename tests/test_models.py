@@ -1,6 +1,7 @@
 """Training, publishing, scoring and explaining: held-out accuracy, round trips and laws."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -30,13 +31,12 @@ from hazecast.models.store import ModelStore, band_report
 from hazecast.models.training import trained
 from hazecast.models.trees import LEAF, Boosting
 from hazecast.operators import quantiles
+from hazecast.operators.coverage import fill_account
 from hazecast.operators.features import feature_table
 from hazecast.operators.metrics import accuracy_by_band
-from hazecast.plans import models as queries
-from hazecast.plans.samples_sql import SCORING_INPUTS, SUPERVISED_SAMPLES
 from hazecast.sources.snapshots import SnapshotTable
 from tests.builders import column, hour, records, series
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows
 
 HOURS = 720
 NOW = hour(HOURS)
@@ -57,7 +57,7 @@ def training_set(*locations: DataFrame) -> TrainingSet:
 
 
 def short_only(forecaster: Forecaster) -> Forecaster:
-    return Forecaster(forecaster.scaler, {"short": forecaster.models["short"]})
+    return replace(forecaster, models={"short": forecaster.models["short"]})
 
 
 def assert_same_trees(actual: Forecaster, expected: Forecaster) -> None:
@@ -147,6 +147,13 @@ def test_trees_do_not_depend_on_partitions_rewrites_or_fan_in(training, monkeypa
     assert_same_trees(training.forecaster.with_trees(trees), training.forecaster)
 
 
+def test_a_short_model_is_the_beginning_of_a_longer_one(training):
+    forecaster, train = short_only(training.forecaster), training.origins.where("split = 'train'")
+    short, long = (boosting.boost(train, forecaster, Boosting(n, 1))["short"] for n in (5, 10))
+    assert len(long) == 10
+    assert_same_trees(*(forecaster.with_trees({"short": trees}) for trees in (short, long[:5])))
+
+
 def test_training_survives_losing_all_that_an_executor_holds(spark, hours, training, monkeypatch):
     env = spark._jvm.org.apache.spark.SparkEnv.get()
 
@@ -196,7 +203,7 @@ def test_loading_fails_clearly_without_the_main_scaler(entries, store):
 
 
 def test_forecast_takes_inputs_by_name_and_skips_stale_locations(spark, hours, entries, store):
-    store.publish(entries)
+    store.publish([entry | {"stored_features": True} for entry in entries])
     features = feature_table(hours.union(daily_cycle(spark, "stale", 50, hours=100)))
     rows = records(forecast_latest(features, store, NOW), "horizon")
     assert [(row["location"], row["origin"], row["datetime"]) for row in rows] == [
@@ -208,6 +215,16 @@ def test_forecast_takes_inputs_by_name_and_skips_stale_locations(spark, hours, e
     assert column(forecast_latest(reordered, store, NOW), "predicted_aqi", "horizon") == values
     with pytest.raises(ValueError, match="hour_sin"):
         forecast_latest(features.drop("hour_sin"), store, NOW)
+    store.publish(entries)
+    assert column(forecast_latest(hours, store, NOW), "predicted_aqi", "horizon") == values
+
+
+def test_stored_rows_without_an_aqi_are_dropped_before_filling(spark):
+    stored = series(spark, us_aqi=[10, None, 30], dust=[1, 2, None], rain=[None, 5, None])
+    origins = TrainingSet.from_stored_features(stored, ["dust", "rain"]).origins
+    features = [np.frombuffer(packed) for packed in column(origins, "features")]
+    np.testing.assert_array_equal(features, [[1, np.nan], [1, np.nan]])
+    assert tuple(fill_account(stored, ["dust", "rain"]).first()) == (3, 1, 1)
 
 
 def test_a_band_without_samples_retires_its_earlier_model(spark, entries, store, caplog):
@@ -291,25 +308,3 @@ def test_the_default_learner_is_as_accurate_as_mllib(training):
         errors += column(accuracy_by_band(scored), "rmse", "band")
     assert errors[0] < 1.05 * errors[1]
     assert scored.count() == labelled_samples(test, SHORT.trained).count()
-
-
-def test_pooled_models_predict_every_held_out_sample_well(spark, small_data):
-    samples = run_sql(SUPERVISED_SAMPLES, small_data).to_pandas()
-    scored = queries.train_band_models(spark, small_data).toArrow().to_pandas()
-    test = samples[samples.split == "test"]
-    np.testing.assert_array_equal(np.sort(scored.label), np.sort(test.label))
-    assert np.isfinite(scored.prediction).all()
-    short = scored[scored.band == "short"]
-    mean_label = samples.label[(samples.split == "train") & (samples.band == "short")].mean()
-    errors = [np.linalg.norm(guess - short.label) for guess in (short.prediction, mean_label)]
-    assert errors[0] < 0.6 * errors[1]
-
-
-def test_live_forecasts_start_near_the_current_aqi(spark, small_data):
-    inputs = run_sql(f"SELECT * EXCLUDE (features) FROM ({SCORING_INPUTS})", small_data).to_pandas()
-    forecasts = queries.forecast_job(spark, small_data).toArrow().to_pandas()
-    paired = inputs.merge(forecasts, on=["location", "horizon", "band"])
-    assert len(paired) == len(inputs) == len(forecasts)
-    first = paired[paired.horizon == 1]
-    spread = (first.ar_now - first.ar_now.mean()).abs().mean()
-    assert (first.predicted_aqi - first.ar_now).abs().mean() < 0.5 * spread

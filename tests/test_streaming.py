@@ -1,6 +1,7 @@
 """Streams give the same result wherever batches are cut, replayed or restarted."""
 
 import math
+import threading
 
 import numpy as np
 import pytest
@@ -146,7 +147,10 @@ def test_each_poll_sees_only_what_earlier_polls_stored(spark, store, locations,
     assert {row["latitude"] for row in rows} == {1}
 
 
-def test_live_forecasts_reach_back_to_the_last_known_aqi(spark, store, locations, tmp_path):
+@pytest.fixture
+def models(spark, tmp_path):
+    """A short model that gives 150.26 if the last 25 AQI values average over 100, else -5."""
+
     def unscaled(names: tuple[str, ...]) -> RobustScaler:
         ones = np.ones(len(names), dtype=int)
         return RobustScaler(names, n=ones, center=ones * 0.0, scale=ones * 1.0)
@@ -163,7 +167,10 @@ def test_live_forecasts_reach_back_to_the_last_known_aqi(spark, store, locations
     forecaster = Forecaster(unscaled(("hour_sin",)), {"short": short})
     models = ModelStore(spark, f"{tmp_path}/models")
     models.publish(forecaster.to_entries(OriginCounts({}), {}, hour(0)))
+    return models
 
+
+def test_live_forecasts_reach_back_to_the_last_known_aqi(spark, store, locations, models, tmp_path):
     dormant = series(spark, "dormant", us_aqi=[300])
     store.insert_new(dormant.union(series(spark, "ahead", at=[2001], us_aqi=[300])))
     offered = {"dormant": None, "ahead": 50, "clean": 50, "unmeasured": None}
@@ -178,7 +185,55 @@ def test_live_forecasts_reach_back_to_the_last_known_aqi(spark, store, locations
     ]
 
 
-def test_the_service_picks_up_retrained_models_and_survives_a_stop(
+def spoil_month(folder, first_day: str) -> None:
+    """Deliberately corrupt a month's files, so that any read of them fails."""
+    files = list(folder.glob(f"**/month={first_day}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"unreadable")
+
+
+def test_a_late_poll_and_a_place_without_an_aqi_open_no_other_month(
+    spark, store, locations, models, tmp_path
+):
+    store.insert_new(series(spark, "dormant", at=[0, 1000], us_aqi=[300, 300]))
+    job = LiveForecasts(spark, f"{tmp_path}/job", store, locations, models)
+    job.process(small_table(spark, [poll(1, 3000.2, [3000], "clean")], POLL_SCHEMA))
+    store.insert_new(series(spark, "backfilled", at=[1500], us_aqi=[400]))
+    spoil_month(tmp_path, "2024-02-01")
+    offered = [("dormant", 3001), ("backfilled", 3001), ("unmeasured", 3001), ("clean", 5)]
+    polls = [poll(2 + n, 3001.2, [at], place, None) for n, (place, at) in enumerate(offered)]
+    job.process(small_table(spark, polls, POLL_SCHEMA))
+    rows = records(job.result().where("horizon = 1"), "location")
+    assert [(row["location"], row["origin"], row["predicted_aqi"]) for row in rows] == [
+        ("backfilled", hour(3001), 150.3),
+        ("clean", hour(3000), 0),
+        ("dormant", hour(3001), 150.3),
+    ]
+    assert column(store.read(hour(0), hour(5)), "location") == ["dormant", "clean"]
+
+
+@pytest.mark.parametrize("kind", [FirstArrivals, AqiFeatures])
+def test_a_very_late_delivery_is_kept_without_opening_the_months_between(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+    job.process(deliveries(spark, (1, "a", 0, 10), (2, "a", 1000, 20), (3, "a", 3000, 30)))
+    spoil_month(tmp_path, "2024-02-01")
+    job.process(deliveries(spark, (4, "a", 0, 99), (5, "a", 1, 40), (6, "a", 3001, 50)))
+    written = spark.read.parquet(str(next(tmp_path.glob("*/commit=2"))))
+    assert column(written, "us_aqi") == [40, 50]
+
+
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, unruly, tmp_path):
+    job, landing = FirstArrivals(spark, f"{tmp_path}/job"), f"{tmp_path}/landing"
+    for part in ("arrival_id <= 4", "arrival_id > 4"):
+        unruly.where(part).coalesce(1).write.mode("append").parquet(landing)
+    job.max_batch_bytes = 1
+    job.start(landing).awaitTermination()
+    assert job.hours.commits.latest() == 2
+    assert column(job.result(), "arrival_id") == [1, 6, 2, 7, 3, 4]
+
+
+def test_the_service_survives_a_stop_and_serves_while_it_retrains(
     spark, store, locations, tmp_path, monkeypatch
 ):
     store.insert_new(series(spark, us_aqi=[40 + number % 24 for number in range(95)]))
@@ -195,18 +250,25 @@ def test_the_service_picks_up_retrained_models_and_survives_a_stop(
     with pytest.raises(StreamingQueryException, match="stopped"):
         service.start(landing).awaitTermination()
 
+    may_publish, publish = threading.Event(), models.publish
+    monkeypatch.setattr(models, "publish", lambda entries: may_publish.wait() and publish(entries))
     query = service.start(landing, every="1 second")
     try:
         query.processAllAvailable()
         assert column(service.result(), "origin") == [hour(95)] * 72
         assert (models.version(), service.training) == (1, None)
-        land(2, 96)
-        query.processAllAvailable()
-        service.training.result()
-        land(3, 97)
+        for poll_id, at in ((2, 96), (3, 97)):
+            land(poll_id, at)
+            query.processAllAvailable()
+        meanwhile = {(row["origin"], row["model_version"]) for row in records(service.result())}
+        assert meanwhile == {(hour(97), 1)} and not service.training.done()
+        may_publish.set()
+        service.await_training()
+        land(4, 98)
         query.processAllAvailable()
     finally:
+        may_publish.set()
         query.stop()
     served = records(service.result(), "horizon")
     assert {row.pop("model_version") for row in served} == {models.version()} == {2}
-    assert served == records(forecast_latest(store.read(), models, hour(98)), "horizon")
+    assert served == records(forecast_latest(store.read(), models, hour(99)), "horizon")

@@ -10,7 +10,17 @@ import pytest
 
 from hazecast.models.forecaster import RobustScaler, weighted_quartiles
 from hazecast.models.shapley import add_contributions
-from hazecast.models.trees import LEAF, SPLIT_POINTS, Boosting, Residuals, Tree, TreeGrower
+from hazecast.models.trees import (
+    LEAF,
+    SPLIT_PROBABILITIES,
+    Boosting,
+    Residuals,
+    Tree,
+    TreeGrower,
+    split_points,
+    to_bins,
+)
+from hazecast.operators.quantiles import row_quantiles
 
 SETTINGS = Boosting(trees=1, depth=4, column_share=1, min_leaf_samples=5)
 
@@ -27,58 +37,77 @@ def problem():
     return inputs, horizons, labels, samples
 
 
-def grow(residuals: Residuals, number: int = 0, settings: Boosting = SETTINGS) -> Tree:
-    grower = TreeGrower(number, len(residuals.inputs) + 1, settings)
+def points_of(inputs: np.ndarray, horizons: np.ndarray) -> list[np.ndarray]:
+    of_inputs = split_points(row_quantiles(inputs, SPLIT_PROBABILITIES))
+    return [*of_inputs, (horizons[:-1] + horizons[1:]) / 2]
+
+
+def grow(problem: tuple, number: int = 0, settings: Boosting = SETTINGS) -> Tree:
+    inputs, horizons, labels = problem[:3]
+    points = points_of(inputs, horizons)
+    residuals = Residuals.of(to_bins(inputs, points), labels)
+    grower = TreeGrower(number, len(inputs) + 1, settings)
     while grower.wanted:
         grower.advance(residuals.histograms(grower.tree, grower.wanted, grower.columns))
-    return grower.tree
+    return grower.tree.in_units_of(points)
 
 
-def greedy_fit(samples: np.ndarray, labels: np.ndarray, depth: int) -> np.ndarray:
+def greedy_fit(samples: np.ndarray, labels: np.ndarray, points: list, depth: int) -> np.ndarray:
     """The predictions of a tree that tries every split by its squared error."""
-    sides = [values <= point for values in samples for point in SPLIT_POINTS] if depth else []
+    sides = [values <= point for values, own in zip(samples, points) for point in own if depth]
     allowed = [low for low in sides if min(low.sum(), (~low).sum()) >= SETTINGS.min_leaf_samples]
     predictions = np.full(len(labels), labels.mean())
     if allowed:
         best = min(allowed, key=lambda low: sum(labels[s].var() * s.sum() for s in (low, ~low)))
         for side in (best, ~best):
-            predictions[side] = greedy_fit(samples[:, side], labels[side], depth - 1)
+            predictions[side] = greedy_fit(samples[:, side], labels[side], points, depth - 1)
     return predictions
 
 
 def test_a_tree_equals_exhaustive_greedy_search(problem):
     inputs, horizons, labels, samples = problem
-    tree = grow(Residuals.of(inputs, horizons, labels))
+    tree = grow(problem)
     predictions, known = np.zeros(labels.shape), ~np.isnan(labels)
     tree.add_to(predictions, inputs, horizons)
     assert len(inputs) in tree.input
     assert tree.samples[0] == known.sum()
-    expected = greedy_fit(samples, labels[known], SETTINGS.depth)
+    expected = greedy_fit(samples, labels[known], points_of(inputs, horizons), SETTINGS.depth)
     np.testing.assert_allclose(predictions[known], expected)
 
 
 def test_later_trees_are_shrunk_and_see_only_their_columns(problem):
-    residuals = Residuals.of(*problem[:3])
-    np.testing.assert_allclose(grow(residuals, 1).value, np.array(grow(residuals, 0).value) * 0.03)
+    np.testing.assert_allclose(grow(problem, 1).value, np.array(grow(problem, 0).value) * 0.03)
     narrow = Boosting(depth=4, column_share=0.4, min_leaf_samples=5)
     for number in range(5):
         allowed = TreeGrower(number, 5, narrow).columns
         assert len(allowed) == 2
-        assert set(grow(residuals, number, narrow).input) <= {LEAF, *allowed}
+        assert set(grow(problem, number, narrow).input) <= {LEAF, *allowed}
+
+
+@pytest.mark.parametrize("trees", [5, 600])
+@pytest.mark.parametrize("share", [1.0, 0.03])
+def test_the_first_tree_starts_at_the_mean_however_many_follow(problem, trees, share):
+    mean = np.nanmean(problem[2])
+    first = grow(problem, settings=replace(SETTINGS, trees=trees, first_rate=share))
+    np.testing.assert_allclose(first.value, mean + share * (grow(problem).value - mean))
 
 
-@pytest.mark.parametrize(("trees", "share"), [(5, 0.97**4), (600, 0.03)])
-def test_the_first_tree_starts_at_the_mean_and_makes_up_for_a_short_model(problem, trees, share):
-    residuals, mean = Residuals.of(*problem[:3]), np.nanmean(problem[2])
-    first = grow(residuals, settings=replace(SETTINGS, trees=trees))
-    np.testing.assert_allclose(first.value, mean + share * (grow(residuals).value - mean))
+@pytest.mark.parametrize(
+    "values", [(70, 500), (0.001, 0.02), (1000.001, 1000.002), (-np.inf, -1e200), (3, np.inf)]
+)
+def test_two_groups_are_told_apart_wherever_they_lie(values):
+    inputs = np.repeat([values], 30, axis=1).astype(float)
+    labels = np.repeat([[10.0], [300.0]], 30, axis=0)
+    predictions, horizons = np.zeros_like(labels), np.zeros(1)
+    grow((inputs, horizons, labels)).add_to(predictions, inputs, horizons)
+    np.testing.assert_allclose(predictions, labels)
 
 
 def test_constant_and_unusable_labels_give_a_single_leaf():
     inputs, horizons = np.random.default_rng(4).normal(size=(2, 50)), np.zeros(1)
-    constant = grow(Residuals.of(inputs, horizons, np.full((50, 1), 0.1)))
+    constant = grow((inputs, horizons, np.full((50, 1), 0.1)))
     assert (constant.input, constant.value) == ([LEAF], [pytest.approx(0.1)])
-    assert grow(Residuals.of(inputs, horizons, np.full((50, 1), np.inf))).value == [0]
+    assert grow((inputs, horizons, np.full((50, 1), np.inf))).value == [0]
 
 
 def expected_output(tree: Tree, sample: np.ndarray, known: set[int], node: int = 0) -> float:
@@ -95,7 +124,7 @@ def expected_output(tree: Tree, sample: np.ndarray, known: set[int], node: int =
 @pytest.mark.parametrize("depth", [1, 3, 6])
 def test_shapley_values_equal_the_sum_over_all_coalitions(problem, depth):
     settings = Boosting(depth=depth, column_share=1, min_leaf_samples=3)
-    tree, samples = grow(Residuals.of(*problem[:3]), settings=settings), problem[3][:, ::97]
+    tree, samples = grow(problem, settings=settings), problem[3][:, ::97]
     contributions = np.zeros_like(samples)
     base_value = add_contributions(tree, samples, contributions)
     assert base_value == pytest.approx(np.nanmean(problem[2]))

@@ -72,13 +72,37 @@ def test_frames_count_rows_and_skip_nulls(spark):
     assert [row["x_lag_1h"] for row in rows] == [None, 10, None, 30]
 
 
+@pytest.mark.parametrize("engine", ["windows", "sweep"])
 @pytest.mark.parametrize("others", [{}, {"y": [None] * 5, "z": [1] * 5}], ids=["narrow", "wide"])
-def test_filling_stays_within_a_location(spark, others):
-    hours = series(spark, x=[None, 2, None, 4, None], **others).union(
+def test_filling_stays_within_a_location(spark, others, engine):
+    hours = series(spark, x=[None, 2, math.nan, 4, None], **others).union(
         series(spark, "b", at=range(5, 10), x=[None] * 5, **others)
     )
-    assert column(fill_nulls(hours), "x") == [2, 2, 2, 4, 4, *[None] * 5]
-    assert column(fill_nulls(hours, backward=False), "x") == [None, 2, 2, 4, 4, *[None] * 5]
+    forward = fill_nulls(hours, backward=False, engine=engine)
+    assert column(fill_nulls(hours, engine=engine), "x") == [2, 2, 2, 4, 4, *[None] * 5]
+    assert column(forward, "x") == [None, 2, 2, 4, 4, *[None] * 5]
+
+
+@pytest.mark.parametrize("engine", ["windows", "sweep"])
+@pytest.mark.parametrize("others", [(), ("y", "z")], ids=["narrow", "wide"])
+def test_neither_the_engine_nor_other_columns_change_a_feature(spark, others, engine):
+    inf = math.inf
+    hours = series(spark, x=[1, math.nan, 3, inf, inf], **dict.fromkeys(others, [0] * 5))
+    hours = hours.selectExpr("*", "int(unix_seconds(datetime) / 3600 % 24) AS n")
+    kinds = {"rolling_mean": [3], "rolling_std": [3], "lag": [1], "delta": [1]}
+    features = window_features(["x", "n", *others], **kinds)
+    derived = with_window_features(hours, features, engine=engine)
+    expected = {
+        "x": [1, None, 3, inf, inf],
+        "x_rolling_mean_3h": [1, 1, 2, inf, inf],
+        "x_rolling_std_3h": [None, None, math.sqrt(2), None, None],
+        "x_lag_1h": [None, 1, None, 3, inf],
+        "x_delta_1h": [None, None, None, inf, None],
+        "n_rolling_mean_3h": [0, 0.5, 1, 2, 3],
+        "n_lag_1h": [None, 0, 1, 2, 3],
+    }
+    assert derived.toArrow().sort_by("datetime").select(list(expected)).to_pydict() == expected
+    assert {kind for _, kind in derived.dtypes[2:]} == {"double"}
 
 
 def test_a_series_longer_than_any_batch_is_swept_as_one(spark):
