@@ -38,7 +38,10 @@ def remove_repeated_runs(
         text_col: F.when(lines.isNull(), text).otherwise(_without_lines(text, lines)),
         count_col: F.coalesce(F.array_size(lines), F.lit(0)),
     }
-    return documents.join(repeated, same, "left").withColumns(results).drop(*names)
+    # The line lists grow with the corpus and compress so well that their files understate them, so
+    # they are never broadcast. A hash join spares sorting the texts.
+    joined = documents.join(repeated.hint("shuffle_hash"), same, "left")
+    return joined.withColumns(results).drop(*names)
 
 
 def repeated_lines(
