@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from hazecast.schema import HOUR_KEY, SERIES_KEY
 
+# Beyond this many columns, sorting whole rows is faster than updating each column in a hash table.
+# The rows that come out are the same.
+_HASHED_COLUMNS = 16
+
 
 def normalize_nulls(frame: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column. Infinities stay."""
@@ -38,9 +42,13 @@ def first_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame
     """
     if not columns:
         return deliveries.select(*HOUR_KEY).distinct()
-    needed = deliveries.selectExpr(*dict.fromkeys([*HOUR_KEY, *columns, "arrival_id"]))
-    first = normalize_nulls(first_rows(needed, HOUR_KEY, ["arrival_id"]))
-    return first if "arrival_id" in columns else first.drop("arrival_id")
+    if len(columns) > _HASHED_COLUMNS:
+        needed = deliveries.selectExpr(*dict.fromkeys([*HOUR_KEY, *columns, "arrival_id"]))
+        first = first_rows(needed, HOUR_KEY, ["arrival_id"])
+        return normalize_nulls(first if "arrival_id" in columns else first.drop("arrival_id"))
+    # Deliveries with one id are copies, so each column may be picked on its own.
+    firsts = [F.expr(f"min_by({name}, arrival_id) AS {name}") for name in dict.fromkeys(columns)]
+    return normalize_nulls(deliveries.groupBy(*HOUR_KEY).agg(*firsts))
 
 
 def latest_deliveries(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:

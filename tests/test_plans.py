@@ -1,13 +1,18 @@
 """The physical plans are the ones that hold at scale."""
 
+import math
 import re
+from contextlib import ExitStack
 
 import pytest
 
+from hazecast.operators.dedup import first_deliveries
 from hazecast.operators.features import feature_table
 from hazecast.plans import analytics, archive, features, forecasts, models, samples, store
 from hazecast.runtime import session_setting
+from hazecast.schema import AQI, MEASURES, POLLUTANTS, SUBINDICES
 from hazecast.sources.tables import read_hours
+from tests.builders import column, deliveries
 
 
 def plan_of(frame, mode: str = "formatted") -> str:
@@ -45,6 +50,47 @@ def test_series_queries_share_one_partitioning_and_stay_in_the_jvm(spark, tiny_d
     assert not re.search("Python|InArrow|SinglePartition", plan_of(result))
 
 
+@pytest.mark.parametrize(
+    ("columns", "sorts"),
+    [([AQI], False), ((AQI, *POLLUTANTS, *SUBINDICES), False), (MEASURES, True)],
+)
+def test_narrow_deduplication_needs_no_sort_and_gives_the_same_rows(spark, columns, sorts):
+    rows = [(2, "a", 0, 20), (1, "a", 0, None), (3, "a", 1, math.nan), (4, "a", 1, 40)]
+    first = first_deliveries(deliveries(spark, *rows, *[(5, "a", 2, 50)] * 2), columns)
+    assert ("SortAggregate" in plan_of(first)) == sorts
+    assert column(first, AQI) == [None, None, 50]
+
+
+@pytest.mark.parametrize("query", [store.local_time, forecasts.horizon_metrics])
+def test_a_hot_location_is_split_over_several_join_tasks(spark, tmp_path, query):
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "id AS arrival_id",
+        "id AS forecast_id",
+        "if(id % 2 = 0, 'hot', string(id)) AS location",
+        "timestamp_seconds(0) AS origin",
+        "timestamp_seconds(3600) AS datetime",
+        "1 AS horizon",
+        "double(id) AS us_aqi",
+        "sqrt(id) AS predicted_aqi",
+    )
+    for name in ("observations", "issued_forecasts"):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    rows.select("location").distinct().write.parquet(f"{tmp_path}/locations.parquet")
+    # These settings make the small tables look as large ones do.
+    settings = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "16k",
+        "adaptive.coalescePartitions.minPartitionSize": "1k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    }
+    with ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(session_setting(spark, f"spark.sql.{name}", value))
+        result = query(spark, str(tmp_path))
+        assert result.toArrow().num_rows
+        assert "SortMergeJoin(skew=true)" in plan_of(result)
+
+
 def test_correlations_shuffle_partial_moments_rather_than_rows(spark, tiny_data):
     matrix = analytics.correlation_matrix(spark, tiny_data)
     assert shuffle_keys(matrix) == [["location", "datetime"], ["location", "a"], ["location"]]

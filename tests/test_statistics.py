@@ -63,6 +63,15 @@ def test_weighted_quantiles_are_exact(spark, sortable):
             np.testing.assert_array_equal(found.values[weighting, number], expected)
 
 
+def test_exact_and_estimated_ranks_share_scans_that_are_merged_in_stages(spark, monkeypatch):
+    monkeypatch.setattr("hazecast.operators.quantiles.FAN_IN", 2)
+    rows = spark.range(0, 10_001, numPartitions=5).selectExpr("array(1000 + id / 1024) AS vector")
+    errors = np.array([[0, 0.01, 0.0005]])
+    found = column_quantiles(rows, {"vector": 1}, [F.lit(1)], (0.5, 0.3, 0.99), errors)
+    ranks = (found.values[0, 0] - 1000) * 1024
+    assert np.all(np.abs(ranks - [5000, 3000, 9900]) <= errors * 10_001)
+
+
 def test_vectors_survive_both_encodings_and_slicing():
     matrix = np.array([[1, np.nan], [np.inf, 4], [5, 6]])
     for encode in (to_lists, to_bytes):
