@@ -126,6 +126,7 @@ def cosine_groups(
                 for rows in slices(batch.value_lengths(), _SLICE_COMPONENTS):
                     yield forest.leaves(Ragged.from_lists(batch[rows]), depth).to_lists()
 
+        # An id's chosen digest is its smallest. As no join key, it leaves one shuffle to do both.
         distinct = (
             vectors.join(chosen.selectExpr("id", "copies", "digest AS chosen"), "id")
             .where("digest <= chosen")

@@ -49,10 +49,11 @@ def surrogate_key(spark: SparkSession) -> str:
 def document_shards(spark: SparkSession, data_dir: str, map_path: str | None = None) -> DataFrame:
     """Each document's ``shard`` among 40 of nearly equal bytes, and its place there as ``slot``.
 
-    The map is published under ``map_path``. If one is there already, it is rebalanced.
+    A null text has the size and checksum of an empty one. The map is published under ``map_path``;
+    if one is there already, it is rebalanced.
     """
     documents = read_corpus_table(spark, data_dir)
-    checksum = F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     records = sharding.measure(documents).select("doc_id", "size", "text_hash", checksum)
     records = materialize(records, "records")
     store = sharding.ShardMapStore(spark, map_path or scratch_folder(spark, "shard-map"))
