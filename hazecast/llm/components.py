@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.frames import Scratch, join_totals
-from hazecast.runtime import materialize
 
 
-def collapse_copies(items: DataFrame) -> DataFrame:
+def collapse_copies(items: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per ``id``, with the ``representative`` and number of ``copies`` of its ``digest``.
 
     Only representatives need to be compared, so a group of copies costs as much as one item.
@@ -21,16 +20,17 @@ def collapse_copies(items: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("digest", *others)).alias("item"))
         .select("id", "item.*")
     )
-    unique = materialize(unique, "items")
+    unique = scratch.table(unique, "items")
     groups = unique.groupBy("digest").agg(
         F.min("id").alias("representative"), F.count("*").alias("copies")
     )
-    return join_totals(unique, groups, "digest", "left").withColumns(
+    members = join_totals(unique, groups, "digest", "left").withColumns(
         {
             "representative": F.coalesce("representative", "id"),
             "copies": F.coalesce("copies", F.lit(1)),
         }
     )
+    return scratch.table(members, "members")
 
 
 def with_components(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:

@@ -35,7 +35,14 @@ from hazecast.llm.frames import (
     text_slices,
 )
 from hazecast.llm.ragged import Ragged, run_heads
-from hazecast.llm.tiles import block_count, deal_into_tiles, first_met_here, link_tiles, tile_roots
+from hazecast.llm.tiles import (
+    BLOCK_ROWS,
+    block_count,
+    deal_into_tiles,
+    first_met_here,
+    link_tiles,
+    tile_roots,
+)
 from hazecast.llm.words import mix, ngrams, word_hashes
 from hazecast.runtime import materialize
 
@@ -44,8 +51,10 @@ _BUCKET_TOKENS = 2_000_000
 _LEAST_BUCKETS = 256
 # Stands for any screening token that its own task has already seen in other documents.
 _KNOWN_SHARED = 0
-# In a block of a cell, a set of this many shingles takes the room of one row.
+# In a block of a cell, a set of this many shingles takes the room of one row. Even the largest sets
+# come a few to a block, or a cell would have more blocks than documents.
 _ROW_SHINGLES = 1024
+_HEAVIEST_ROW = BLOCK_ROWS / 4
 
 
 @dataclass(frozen=True)
@@ -123,7 +132,7 @@ def jaccard_groups(
         F.col(id_col).cast("long").alias("id"), readable(F.col(text_col)).alias("text")
     )
     with Scratch() as scratch:
-        members = scratch.table(collapse_copies(_profiles(texts, similarity)), "members")
+        members = collapse_copies(_profiles(texts, similarity), scratch)
         screened = scratch.table(_screen(texts, members, similarity), "screened")
         sets = scratch.table(_sets_of(texts, screened, similarity), "sets")
         placed = scratch.table(_with_cells(sets, similarity, scratch), "placed")
@@ -223,9 +232,8 @@ def _sets_of(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> D
 
 def _with_cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """Add the shared tokens of the frequency-order ``prefix``, and their anchors as ``cells``."""
-    postings = sets.select(
-        "id", F.size("shingles").alias("size"), "shingles"
-    ).select("id", "size", F.explode("shingles").alias("token"))
+    sized = sets.withColumn("size", F.size("shingles"))
+    postings = sized.select("id", "size", F.explode("shingles").alias("token"))
     frequencies = postings.groupBy("token").count().where("count > 1")
     # Counted from the frequent end, the prefix is what is left after all but one of the least
     # overlap. Tokens that no other document holds would come last, and need not be ranked.
@@ -251,7 +259,7 @@ def _with_cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
 
 
 def _weight() -> Column:
-    return F.greatest(F.size("shingles") / _ROW_SHINGLES, F.lit(1.0))
+    return F.least(F.greatest(F.size("shingles") / _ROW_SHINGLES, F.lit(1.0)), F.lit(_HEAVIEST_ROW))
 
 
 def _all_links(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

@@ -116,7 +116,7 @@ def cosine_groups(
     """
     vectors = _digested(embeddings, id_col, vector_col, scope_col)
     with Scratch() as scratch:
-        members = scratch.table(collapse_copies(vectors.drop("vector")), "members")
+        members = collapse_copies(vectors.drop("vector"), scratch)
         chosen = members.where("id = representative AND digest IS NOT NULL")
         largest_scope = chosen.groupBy("scope").count().agg(F.max("count")).first()[0]
         depth = forest.depth(largest_scope or 0)

@@ -85,7 +85,7 @@ def hamming_groups(
         for table, mask in enumerate(masks.view(np.int64).tolist())
     ]
     with Scratch() as scratch:
-        members = scratch.table(collapse_copies(items), "members")
+        members = collapse_copies(items, scratch)
         rows = members.where("id = representative AND digest IS NOT NULL").select(
             "id", "copies", "digest", F.posexplode(F.array(*keys)).alias("table", "cell")
         )

@@ -12,7 +12,7 @@ import math
 import string
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import chain, islice, zip_longest
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,6 +39,8 @@ _HEX_ALPHABETS = (string.digits, "abcdef")
 # The numbers that a part of an IPv4 address can be, by its count of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _FEISTEL_ROUNDS = 8
+# Longer values go through one ring per part of this length, which keeps the work linear.
+_RING_SYMBOLS = 256
 # A document that holds this many neighbours in a ring has used up the format.
 _MOST_COLLISIONS = 64
 
@@ -144,8 +146,11 @@ class Surrogates:
                 yield from self._respell(kind, value)
 
     def _respell(self, kind: str, value: str, known: Sequence[str] = _ALPHABETS) -> Iterator[str]:
-        alphabets = [_alphabet(symbol, known) for symbol in value]
-        return map("".join, self._ring(kind, value, alphabets))
+        alphabets = {symbol: _alphabet(symbol, known) for symbol in set(value)}
+        parts = [value[at : at + _RING_SYMBOLS] for at in range(0, len(value), _RING_SYMBOLS)]
+        rings = (self._ring(kind, part, [alphabets[symbol] for symbol in part]) for part in parts)
+        for words in zip_longest(*rings):
+            yield "".join(chain.from_iterable(new or old for new, old in zip(words, parts)))
 
     def _ring(self, kind: str, symbols: Sequence, alphabets: Sequence[Sequence]) -> Iterator[list]:
         """All other words with one symbol from each alphabet, from the one after ``symbols`` on."""

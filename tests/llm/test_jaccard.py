@@ -93,6 +93,21 @@ def test_rows_that_share_an_id_are_one_document(spark):
     assert found in ([1, 1, 2], [1, 1, 3])
 
 
+def test_losing_all_that_executors_hold_between_steps_changes_nothing(spark, monkeypatch):
+    env, write = spark._jvm.org.apache.spark.SparkEnv.get(), frames.Scratch.table
+
+    def write_and_lose(*arguments):
+        table = write(*arguments)
+        for cached_id in spark._jsc.getPersistentRDDs():
+            env.blockManager().master().removeRdd(cached_id, True)
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        return table
+
+    monkeypatch.setattr(frames.Scratch, "table", write_and_lose)
+    found = jaccard_groups(documents(spark, enumerate([prose(1, 30), prose(1, 31), prose(2, 30)])))
+    assert sorted(found.collect()) == [(0, 26, 0), (1, 27, 0), (2, 26, 2)]
+
+
 def test_no_documents(spark):
     assert jaccard_groups(documents(spark, [])).collect() == []
 
