@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm import queries
-from hazecast.llm.frames import private_name
+from hazecast.llm.frames import Scratch, private_name
 from hazecast.llm.jaccard import Similarity, jaccard_groups
 from hazecast.llm.line_dedup import remove_repeated_runs
 from hazecast.llm.packing import pack_pieces
@@ -71,11 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, each result written to the shared folder."""
+    """Apply the stages to the table ``documents``.
+
+    Each result is written to the shared folder, and given up once the next has been written.
+    """
     docs = queries.read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *filters, (last_name, last_stage) = STAGES
+    with Scratch() as scratch:
+        for name, stage in filters:
+            with scratch.pop_all():
+                docs = scratch.table(stage(spark, docs, sf_dir), name)
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
