@@ -29,6 +29,7 @@ from hazecast.llm.components import collapse_copies, with_components
 from hazecast.llm.frames import (
     Scratch,
     broadcast_if_small,
+    join_totals,
     map_groups,
     map_texts,
     readable,
@@ -238,7 +239,7 @@ def _with_cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     # Counted from the frequent end, the prefix is what is left after all but one of the least
     # overlap. Tokens that no other document holds would come last, and need not be ranked.
     document = Window.partitionBy("id")
-    ranked = postings.join(frequencies, "token").withColumn(
+    ranked = join_totals(postings, frequencies, "token").withColumn(
         "rank", F.dense_rank().over(document.orderBy(F.desc("count"), "token"))
     )
     prefixes = (
@@ -251,7 +252,7 @@ def _with_cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
         F.min(F.struct("novelty", "id"))["id"].alias("anchor"), F.count("*").alias("holders")
     )
     placed = (
-        prefixes.join(anchors.where("holders > 1"), "token")
+        join_totals(prefixes, anchors.where("holders > 1"), "token")
         .groupBy("id")
         .agg(F.collect_set("token").alias("prefix"), F.collect_set("anchor").alias("cells"))
     )
@@ -283,7 +284,8 @@ def _spanning_links(rows: DataFrame, similarity: Similarity, scratch: Scratch) -
         return {"cell": cell, "blocks": blocks, "id": ids, "root": roots, "anchored": anchored}
 
     rows = rows.drop("cells")
-    crowded = rows.groupBy("cell").agg(block_count(_weight()).alias("blocks"))
+    # These blocks meet no others, so smaller ones only save comparisons.
+    crowded = rows.groupBy("cell").agg(block_count(F.greatest(_weight(), F.lit(4))).alias("blocks"))
     crowded = broadcast_if_small(scratch.table(crowded.where("blocks > 1"), "crowded"))
     own_blocks = "if(id = cell, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     blocks = rows.join(crowded, "cell", "left").fillna(1, "blocks")
