@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm.ragged import run_heads
@@ -28,6 +28,17 @@ class Scratch(ExitStack):
         return self.enter_context(temporary_table(frame, label))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few slices at a time, unless the caller has chosen a size.
+
+    Spark's own 64 MB are held several times over outside the heap, in each task and its worker.
+    Results are the same with any size.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, 4 * SLICE_BYTES)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a narrow, written table for broadcast if its count allows; else joins shuffle it."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

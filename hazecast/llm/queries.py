@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm import packing, sharding
 from hazecast.llm.byte_bpe import ByteBpe
+from hazecast.llm.frames import prefer_small_batches
 from hazecast.llm.jaccard import Similarity, jaccard_groups
 from hazecast.llm.line_dedup import remove_repeated_runs
 from hazecast.llm.piece_lattice import Vocabulary
@@ -28,7 +29,8 @@ SURROGATE_KEY_SETTING = "spark.hazecast.surrogates.secret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
+    """Read ``<data_dir>/<name>.parquet``, and make the session ready for rows as long as texts."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -84,14 +86,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, from a classifier that never saw the ``held_out`` fifth's labels."""
     documents, held_out = read_corpus_table(spark, data_dir), _fold(5) == 0
     model = fit_quality(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    return _verdicts(documents, held_out, quality_score(F.col("text"), model), QUALITY_THRESHOLD)
+    return _scored(documents, held_out, quality_score(F.col("text"), model), QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, from a network that never saw the ``held_out`` third's labels."""
     documents, held_out = read_corpus_table(spark, data_dir), _fold(3) == 1
     model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~held_out))
-    return _verdicts(documents, held_out, toxicity_score(F.col("text"), model), TOXICITY_THRESHOLD)
+    return _scored(documents, held_out, toxicity_score(F.col("text"), model), TOXICITY_THRESHOLD)
 
 
 def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -139,6 +141,6 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def _verdicts(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
+def _scored(documents: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
