@@ -5,15 +5,15 @@ binary columns of little-endian unsigned 32-bit numbers, which a data loader rea
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hazecast.llm.byte_bpe import ByteBpe
-from hazecast.llm.frames import map_texts
+from hazecast.llm.frames import map_texts, private_name
 from hazecast.llm.ragged import Ragged, starts_of
 from hazecast.runtime import materialize
 
@@ -68,46 +68,51 @@ def pack_pieces(
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     pools = max(1, math.ceil(pieces.count() / pool_pieces))
 
-    def pack_pool(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
-        pool = pool.sort_by([("length", "descending"), ("scatter", "ascending")])
-        sequences, offsets = sum_of_squares(pool["length"].to_pylist(), capacity)
-        numbers = sequences * pools + key[0].as_py()
-        return pa.table({"piece": pool["piece"], "sequence_id": numbers, "offset": offsets})
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        packer = SumOfSquares(capacity)
+        for lengths in batches:
+            places = np.array([packer.place(length) for length in lengths.to_pylist()])
+            yield pa.StructArray.from_arrays(list(places.T), ["bin", "offset"])
 
-    scatter = F.xxhash64(id_col, "piece", "length").alias("scatter")
-    wrapped = pieces.select("length", scatter, F.struct("*").alias("piece"))
-    schema = StructType([wrapped.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    packed = wrapped.groupBy(F.pmod("scatter", F.lit(pools))).applyInArrow(pack_pool, schema)
-    return packed.select("piece.*", "sequence_id", "offset")
+    # A task is a pool, and only its lengths travel to Python.
+    scatter, name = F.xxhash64(id_col, "piece", "length"), private_name("place")
+    pool = F.pmod(scatter, F.lit(pools)).cast("int")
+    pooled = pieces.repartitionById(pools, pool).sortWithinPartitions(F.desc("length"), scatter)
+    in_order = F.arrow_udf(place, "bin long, offset long").asNondeterministic()
+    places = {"sequence_id": F.col(name)["bin"] * pools + pool, "offset": F.col(name)["offset"]}
+    return pooled.withColumn(name, in_order("length")).withColumns(places).drop(name)
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bin and the offset in it of each item, placed in the given order.
+class SumOfSquares:
+    """Places items one by one into bins of ``capacity``.
 
     With ``n[g]`` open bins whose gap is ``g``, an item goes to the open bin that leaves the sum of
     all ``n[g] ** 2`` smallest, and of equally good ones to the tightest. A bin is opened only if
     none has room, since unlike in an endless stream, spare bins would stay partly empty.
     """
-    if not all(0 < length <= capacity for length in lengths):
-        raise ValueError(f"Lengths must be 1 to {capacity}.")
-    counts = np.zeros(capacity, np.int64)
-    open_bins: list[list[int]] = [[] for _ in range(capacity)]
-    bins, offsets = np.empty((2, len(lengths)), np.int64)
-    opened = 0
-    for item, length in enumerate(lengths):
-        rests = np.flatnonzero(counts[length:])
+
+    def __init__(self, capacity: int) -> None:
+        self._capacity, self._opened = capacity, 0
+        self._counts = np.zeros(capacity, np.int64)
+        self._bins_by_gap: list[list[int]] = [[] for _ in range(capacity)]
+
+    def place(self, length: int) -> tuple[int, int]:
+        """The item's bin, numbered from 0, and its offset there."""
+        if not 0 < length <= self._capacity:
+            raise ValueError(f"A length must be 1 to {self._capacity}, not {length}.")
+        counts, rests = self._counts, np.flatnonzero(self._counts[length:])
         if len(rests):
             growth = 2 * (counts[rests] - counts[rests + length]) + (rests > 0)
             gap = int(rests[growth.argmin()]) + length
-            chosen = open_bins[gap].pop()
+            chosen = self._bins_by_gap[gap].pop()
             counts[gap] -= 1
         else:
-            gap, chosen, opened = capacity, opened, opened + 1
+            gap, chosen = self._capacity, self._opened
+            self._opened += 1
         if gap > length:
-            open_bins[gap - length].append(chosen)
+            self._bins_by_gap[gap - length].append(chosen)
             counts[gap - length] += 1
-        bins[item], offsets[item] = chosen, capacity - gap
-    return bins, offsets
+        return chosen, self._capacity - gap
 
 
 def assemble_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from hazecast.llm import queries
 from hazecast.llm.byte_bpe import ByteBpe
-from hazecast.llm.packing import assemble_sequences, cut_pieces, pack_pieces, sum_of_squares
+from hazecast.llm.packing import SumOfSquares, assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　​<>1é語", "'s", "'", "word", "<|endoftext|>", "😀"]
@@ -54,8 +54,9 @@ def test_each_item_goes_where_the_sum_of_squares_is_least(lengths):
         counts = Counter(gap - length * (number == chosen) for number, gap in enumerate(gaps))
         return sum(count**2 for gap, count in counts.items() if gap), gaps[chosen]
 
-    gaps = []
-    for length, chosen, offset in zip(lengths, *sum_of_squares(lengths, 12), strict=True):
+    gaps, packer = [], SumOfSquares(12)
+    for length in lengths:
+        chosen, offset = packer.place(length)
         if fitting := [number for number, gap in enumerate(gaps) if gap >= length]:
             assert after(chosen, length) == min(after(number, length) for number in fitting)
         else:
