@@ -77,7 +77,8 @@ def fit_in_tasks(
         )
         in_task, size = Window.partitionBy("task").orderBy("order"), F.octet_length("text")
         bounded = (
-            examples.withColumn("previous", F.lag("order").over(in_task))
+            examples.repartitionById(tasks, "task")
+            .withColumn("previous", F.lag("order").over(in_task))
             .where("NOT previous <=> `order`")
             .withColumn("before", F.sum(size).over(in_task) - size)
             .where(F.col("before") < sample.task_bytes)
