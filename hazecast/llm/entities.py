@@ -21,7 +21,7 @@ _NUMBER_START, _NUMBER_END = r"(?<![A-Za-z\d]|\d[.,-])", r"(?![A-Za-z\d]|[.-]\d)
 # The written forms of each kind of entity; earlier ones win where they overlap. Only the group
 # ``value`` is replaced, so country codes, top-level domains and the prefixes of keys stay.
 _FORMS = [
-    ("email", r"(?u)(?<![\w.%+-])(?P<value>[\w.%+-]++@(?:[\w-]++\.)+)\p{L}{2,}"),
+    ("email", r"(?<![\w.%+-])(?P<value>[\w.%+-]++@(?:[\w-]++\.)+)\p{L}{2,}"),
     ("secret", rf"\b(?:{_SECRET_PREFIXES})(?P<value>[\w-]{{16,}})"),
     ("secret", rf"""(?i:{_SECRET_WORDS})["']? *[:=] *["'](?P<value>[^\s"']{{6,}})"""),
     ("secret", rf"(?i:{_SECRET_WORDS}) *[:=] *(?=[A-Za-z_+/-]*+\d)(?P<value>[\w+/-]{{8,}})"),
@@ -43,8 +43,9 @@ _FORMS = [
         r"(?P<value>(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11})(?!\d)",
     ),
 ]
+# Only e-mail addresses may be written in any script.
 _PATTERNS = [
-    (kind, regex.compile(form, 0 if form.startswith("(?u)") else regex.ASCII))
+    (kind, regex.compile(form, regex.UNICODE if kind == "email" else regex.ASCII))
     for kind, form in _FORMS
 ]
 # What a text must hold for a kind to occur in it. Arrow tests these far faster than the forms.

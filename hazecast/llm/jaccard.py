@@ -124,7 +124,7 @@ def jaccard_groups(
     words than a shingle is one shingle. A null text or one without words links with nothing, not
     even with its like. A similarity exactly at the threshold links. Rows without an id are left
     out. Rows that share an id are one document, and if their texts differ one is chosen by hash.
-    Other columns are ignored, and no documents give no rows.
+    Texts of any length count in full. Other columns are ignored, and no documents give no rows.
 
     ``count_links`` adds ``n_links``, the number of other documents linked directly. That has to
     compare all near copies with each other, which the components alone do not.

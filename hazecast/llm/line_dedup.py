@@ -28,7 +28,8 @@ def remove_repeated_runs(
 
     All rows and other columns are kept, but an existing ``count_col`` is replaced. A text with
     nothing to delete is unchanged, a null text stays null, and a text that loses every line becomes
-    empty. Repeated rows, equal in id and text, all get the same result. No rows give no rows.
+    empty. Repeated rows, equal in id and text, all get the same result. Texts of any length are
+    searched in full, and no rows give no rows.
     """
     names = [private_name(label) for label in (*_DOCUMENT, "lines")]
     repeated = repeated_lines(documents, min_lines, min_words, id_col, text_col).toDF(*names)

@@ -75,8 +75,9 @@ def fit_quality(
 ) -> Weights:
     """Fit the classifier on a ``sample`` of the documents that have ``labels``.
 
-    The sample's tasks learn side by side and their weights are averaged. Without usable labels all
-    weights are zero, so every text scores a half.
+    The sample's tasks learn side by side and their weights are averaged. Rows with a null id or
+    label are ignored, as are other columns; repeated rows count once, and a null text as an empty
+    one. Without any labelled document all weights are zero, so every text scores a half.
     """
     fits = fit_in_tasks(documents, labels, ftrl.fit, sample, id_col, text_col, label_col)
     coefficients = np.zeros(1 << ftrl.hash_bits, np.float32)
@@ -86,7 +87,10 @@ def fit_quality(
 
 
 def quality_score(text: Column, model: Weights) -> Column:
-    """The probability that a whole text is good. A null text scores as an empty one does."""
+    """The probability that a whole text is good, however long it is.
+
+    It follows from the text alone, so repeated rows agree. A null text scores as an empty one does.
+    """
     coefficients, ngram_words = model["coefficients"], int(model["ngram_words"])
 
     def score(texts: pa.Array) -> pa.Array:

@@ -1,9 +1,9 @@
 """The results of the corpus queries that SQL can state, for DuckDB and by brute force."""
 
 _COMPONENTS = """
-reach(id, other) AS (
-    SELECT id, id FROM items
-    UNION SELECT reach.id, links.other FROM reach JOIN links ON links.id = reach.other),
+reach(other, id) AS (
+    SELECT id, id FROM items WHERE id NOT IN (SELECT id FROM links WHERE other < id)
+    UNION SELECT reach.other, links.other FROM reach JOIN links USING (id)),
 components AS (SELECT id, min(other) AS component_id FROM reach GROUP BY id)
 """
 

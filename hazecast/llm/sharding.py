@@ -101,7 +101,8 @@ def rebalance(
 def assign_shards(records: DataFrame, shard_map: ShardMap, id_col: str = "doc_id") -> DataFrame:
     """Add, or replace, ``virtual_slot`` and ``shard`` without a shuffle.
 
-    Every row is a record of its own, also a repeated one and one whose id or text is null.
+    Every row is a record of its own, also a repeated one and one whose id or text is null. A text
+    larger than a shard stays whole. Other columns are kept, and no rows give no rows.
     """
     slot = _slot(len(shard_map.slot_shards), shard_map.spread_texts, id_col)
     shard = _literal(shard_map.slot_shards, "int")[F.col("virtual_slot")]

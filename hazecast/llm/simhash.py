@@ -23,7 +23,7 @@ BITS = 64
 
 
 def simhash(text: Column, term_words: int = 2) -> Column:
-    """The 64-bit fingerprint of a whole text.
+    """The 64-bit fingerprint of a whole text, however long. Equal texts have equal ones.
 
     Terms are runs of ``term_words`` words in lower case; a shorter text is one term. A term that
     occurs ``n`` times votes on every bit with weight ``1 + floor(log2 n)``, for it where its hash

@@ -127,8 +127,9 @@ def fit_toxicity(
 ) -> Weights:
     """Fit the network in one task, on at most ``rows_per_label`` texts of each of the ``labels``.
 
-    The sample ends with the text that fills ``sample_bytes``. Without usable labels the network
-    stays untrained, and every text with words scores a half.
+    The sample ends with the text that fills ``sample_bytes``. Rows with a null id or label and
+    texts without words are ignored, as are other columns; repeated rows and copies count once.
+    Without any labelled document the network stays untrained, and scores all words a half.
     """
     sample = Sample(rows_per_label, 2 * rows_per_label, sample_bytes)
     fits = fit_in_tasks(documents, labels, network.fit, sample, id_col, text_col, label_col)
@@ -136,7 +137,10 @@ def fit_toxicity(
 
 
 def toxicity_score(text: Column, model: Weights) -> Column:
-    """The probability that the worst window of a whole text is toxic; 0 if null or wordless."""
+    """The probability that the worst window of a whole text is toxic, however long the text is.
+
+    It follows from the text alone, so repeated rows agree. A null or wordless text scores 0.
+    """
     return map_texts(text, lambda texts: pa.array(score_texts(texts, model)), "double")
 
 

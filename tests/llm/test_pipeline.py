@@ -26,10 +26,10 @@ def test_each_stage_acts_on_its_own_cases_alone(spark, tmp_path):
     passage, essay = prose(900, 60), prose(901, 300)
     texts |= {300: f"first\n{passage}", 301: f"{passage}\nsecond", 302: passage}
     texts |= {310: essay, 311: edited(essay, 0, 2), 312: texts[1]}
-    texts |= {320: "write to jo@example.com", 330: None, 331: ""}
+    texts |= {320: "write to jo@example.com", 330: None, 331: "", 332: prose(902, 100_000)}
     docs = documents(spark, [*texts.items(), (2, texts[2]), (None, "no id")])
     docs = with_clashing_columns(docs).withColumn("n_chars", F.length("text").cast("long"))
-    docs = docs.withColumns({"entities": F.lit(1), "removed_lines": F.lit(1)})
+    docs = docs.withColumns({"entities": F.lit(1), "removed_lines": F.lit(None).cast("int")})
 
     changes, current = [], texts | {None: "no id"}
     for name, stage in corpus_pipeline.STAGES[:-1]:
