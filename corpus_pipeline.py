@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given.
+
+Only ``doc_id`` and ``text`` decide anything. Other columns pass through with their nulls, whatever
+their names, except that ``n_chars`` follows the text. Texts of any length are treated in full, ties
+go to the smallest id, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +24,8 @@ from hazecast.runtime import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the table ``labels``, and drop the documents that the network rejects.
 
-    Null and empty texts stay, and so does everything if no document has a label.
+    Null and empty texts stay, and so does everything if no document has a label. Repeated rows
+    stay or go together.
     """
     model = fit_toxicity(docs, queries.read_corpus_table(spark, sf_dir, "labels"))
     return docs.where(toxicity_score(F.col("text"), model) < queries.TOXICITY_THRESHOLD)
@@ -29,7 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later repeats of runs of lines, and the documents of which that leaves nothing.
 
-    Texts that were null or blank to begin with stay.
+    Texts that were null or blank to begin with stay, and repeated rows count as one document.
     """
     removed = private_name("removed")
     shortened = remove_repeated_runs(docs, count_col=removed)
