@@ -5,6 +5,9 @@ plane goes to both sides (Dasgupta and Sinha, "Randomized Partition Trees for Ne
 Search", 2015). A node's plane is a hash of its path, so the forest is never stored or sent: each
 task leads its own rows to their leaves. The chance of missing a pair depends on its angle alone,
 however the other vectors lie.
+
+A vector reaches about a dozen leaves, so it first travels as a sketch of one byte per component.
+Only the vectors whose sketches leave a link possible follow in full and are verified.
 """
 
 import math
@@ -17,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.components import collapse_copies, with_components
-from hazecast.llm.frames import Scratch, slices
+from hazecast.llm.frames import Scratch, broadcast_if_small, slices
 from hazecast.llm.ragged import Ragged, starts_of
-from hazecast.llm.tiles import deal_into_tiles, first_met_here, link_tiles
+from hazecast.llm.tiles import Comparison, deal_into_tiles, first_met_here, link_tiles
 from hazecast.llm.words import mix
 from hazecast.runtime import materialize
 
@@ -83,11 +86,30 @@ class Forest:
             nodes = mix(np.concatenate([nodes[below], nodes[above] + np.uint64(1)]))
         return rows, nodes
 
+    def may_link(self, tile: pa.RecordBatch) -> np.ndarray:
+        """The pairs of a tile whose sketches are close, allowing for the worst rounding."""
+        sketches = Ragged.from_binary(tile["sketch"], np.int8).values.reshape(len(tile), -1)
+        norms = np.linalg.norm(sketches, axis=1, keepdims=True)
+        rounding = math.asin(min(1, math.sqrt(sketches.shape[1]) / 2 / norms.min()))
+        widest = min(math.acos(self.min_cosine) + 2 * rounding, math.pi)
+        return _cosines_reach(sketches / norms, math.cos(widest) - 1e-9)
+
     def linked(self, tile: pa.RecordBatch) -> np.ndarray:
         """The verified pairs of a tile, each only in the first leaf that holds it."""
         units = _unit_rows(Ragged.from_lists(tile["vector"]))
-        close = np.triu(units @ units.T >= self.min_cosine)
-        return first_met_here(tile, close | close.T)
+        return first_met_here(tile, _cosines_reach(units, self.min_cosine))
+
+
+def _cosines_reach(units: np.ndarray, least: float) -> np.ndarray:
+    close = np.triu(units @ units.T >= least)
+    return close | close.T
+
+
+def _sketches(vectors: Ragged) -> pa.Array:
+    """Each vector scaled to a largest component of 127, and rounded to bytes."""
+    values = vectors.values.astype(np.float64)
+    largest = np.maximum.reduceat(np.abs(values), vectors.firsts).repeat(vectors.sizes)
+    return vectors.with_values(np.rint(values / largest * 127).astype(np.int8)).to_binary()
 
 
 def _unit_rows(vectors: Ragged) -> np.ndarray:
@@ -121,22 +143,28 @@ def cosine_groups(
         largest_scope = chosen.groupBy("scope").count().agg(F.max("count")).first()[0]
         depth = forest.depth(largest_scope or 0)
 
-        def find_leaves(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def index(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for rows in slices(batch.value_lengths(), _SLICE_COMPONENTS):
-                    yield forest.leaves(Ragged.from_lists(batch[rows]), depth).to_lists()
+                    part = Ragged.from_lists(batch[rows])
+                    fields = [forest.leaves(part, depth).to_lists(), _sketches(part)]
+                    yield pa.StructArray.from_arrays(fields, ["leaves", "sketch"])
 
         # An id's chosen digest is its smallest. As no join key, it leaves one shuffle to do both.
         distinct = (
             vectors.join(chosen.selectExpr("id", "copies", "digest AS chosen"), "id")
             .where("digest <= chosen")
             .dropDuplicates(["id"])
-            .withColumn("leaves", F.arrow_udf(find_leaves, "array<long>")("vector"))
+            .withColumn("found", F.arrow_udf(index, "leaves array<long>, sketch binary")("vector"))
         )
-        cells = F.transform("leaves", lambda leaf: leaf.bitwiseXOR(F.col("scope"))).alias("cells")
-        placed = scratch.table(distinct.select("id", "copies", "vector", cells), "placed")
-        dealt = deal_into_tiles(placed.withColumn("cell", F.explode("cells")), scratch)
-        links = scratch.table(link_tiles(dealt, forest.linked), "links")
+        cells = F.expr("transform(found.leaves, leaf -> leaf ^ scope) AS cells")
+        placed = distinct.select("id", "copies", "vector", "found.sketch", cells)
+        placed = scratch.table(placed, "placed")
+        near = _compare_in_leaves(placed, ["sketch"], forest.may_link, scratch)
+        suspects = broadcast_if_small(scratch.table(near.select("id").distinct(), "suspects"))
+        placed = scratch.table(placed.join(suspects, "id"), "placed")
+        links = _compare_in_leaves(placed, ["vector", "cells"], forest.linked, scratch)
+        links = scratch.table(links, "links")
         result = with_components(members, links, scratch).select(
             F.col("id").alias(id_col),
             "n_links",
@@ -146,6 +174,13 @@ def cosine_groups(
         return materialize(result, "cosine-groups")
 
 
+def _compare_in_leaves(
+    placed: DataFrame, carried: list[str], compare: Comparison, scratch: Scratch
+) -> DataFrame:
+    rows = placed.select("id", "copies", *carried, F.explode("cells").alias("cell"))
+    return link_tiles(deal_into_tiles(rows, scratch), compare)
+
+
 def _digested(
     embeddings: DataFrame, id_col: str, vector_col: str, scope_col: str | None
 ) -> DataFrame:
