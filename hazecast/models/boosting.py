@@ -60,6 +60,7 @@ def boost(train: DataFrame, forecaster: Forecaster, settings: Boosting) -> Trees
 
 
 def _tasks(blocks: DataFrame) -> int:
+    # Asking a copy leaves ``blocks`` unplanned, so that it can still take up a later cache.
     return max(blocks.select("*").rdd.getNumPartitions(), 1)
 
 
