@@ -1,17 +1,19 @@
 """Replacing personal data by keyed surrogates of the same kind, format, script and gender.
 
 All values of one format stand in a ring, in an order that only the key reveals, and a value is
-replaced by the next in its ring. So across the whole corpus, and without a shuffle or a stored
-table of originals, equal values get equal surrogates, different values different ones, and none
-stands for itself. Within a document a surrogate is also checked against the document's real values
-and other surrogates, and moves on along the ring if it collides with one.
+replaced by the next in its ring. If that collides with a real value or another surrogate, it takes
+a later candidate from elsewhere in the ring.
+
+An address, number or credential means one thing wherever it stands, so such identifiers are checked
+against the whole corpus. Only the few that collide are joined back to the documents, as ranks
+among their candidates. Many people share a name, so names are checked within their document.
 """
 
 import hashlib
 import math
 import string
 import unicodedata
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import chain, islice, zip_longest
 
 import pyarrow as pa
@@ -19,9 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazecast.llm.collisions import displaced_values
 from hazecast.llm.entities import Entity, find_entities, iban_remainder, luhn_remainder
-from hazecast.llm.frames import map_texts, private_name
+from hazecast.llm.frames import BROADCAST_ROWS, Scratch, map_texts, private_name
 from hazecast.llm.person_names import GIVEN_NAMES, SURNAME_ENDINGS
+from hazecast.runtime import materialize
+
+# A kind of entity, and what all the ways of writing one entity of that kind have in common.
+Value = tuple[str, str]
 
 # Symbols that stand in for each other. Keeping vowels apart keeps surrogates pronounceable.
 _ALPHABETS = (
@@ -41,10 +48,13 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _FEISTEL_ROUNDS = 8
 # Longer values go through one ring per part of this length, which keeps the work linear.
 _RING_SYMBOLS = 256
-# A document that holds this many neighbours in a ring has used up the format.
-_MOST_COLLISIONS = 64
+_NAME_KINDS = ("given_name", "surname")
+# A document in which this many candidates of a name are all taken has used up the format.
+_NAME_CANDIDATES = 64
 
+_VALUE = pa.struct([("kind", pa.string()), ("value", pa.string())])
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+_IDENTIFIERS = "array<struct<kind: string, value: string>>"
 _RESULT = "text string, entities array<struct<kind: string, start: int, end: int>>"
 
 
@@ -56,17 +66,54 @@ def replace_entities(
     It covers names, e-mail and IP addresses, phone, card, bank and social security numbers, and
     credentials. ``entities_col`` is added, or replaced, with the ``kind`` of each surrogate and its
     ``start`` and ``end`` in the new text, in code points from 0. A text without entities is
-    unchanged, a null stays null, and both get an empty list. Rows are treated one by one, so
-    repeated rows agree, other columns are kept and no rows give no rows.
+    unchanged, a null stays null, and both get an empty list. Repeated rows agree, other columns are
+    kept and no rows give no rows. ``documents`` is read twice.
+
+    An identifier has one surrogate in all documents, which no other identifier has. It is none of
+    the corpus's real values either, unless those fill over a third of what its format allows.
+    While that is checked, the real identifiers lie in tables in the shared folder.
     """
-    surrogates = Surrogates(key)
-    result = private_name("replaced")
-    replaced = documents.withColumn(result, map_texts(F.col(text_col), surrogates.apply, _RESULT))
+    surrogates, text = Surrogates(key), F.col(text_col)
+    text_hash, ranks, result = map(private_name, ("text_hash", "ranks", "replaced"))
+    displaced = _displaced_by_text(documents.select(text.alias("text")), surrogates)
+    same_text = F.xxhash64(text) == F.col(text_hash)
+    joined = documents.join(displaced.toDF(text_hash, ranks), same_text, "left")
+    replaced = map_texts(text, surrogates.apply, _RESULT, beside=[F.col(ranks)])
     fields = {
-        text_col: F.coalesce(F.col(result)["text"], F.col(text_col)),
+        text_col: F.coalesce(F.col(result)["text"], text),
         entities_col: F.col(result)["entities"],
     }
-    return replaced.withColumns(fields).drop(result)
+    return joined.withColumn(result, replaced).withColumns(fields).drop(text_hash, ranks, result)
+
+
+def _displaced_by_text(texts: DataFrame, surrogates: "Surrogates") -> DataFrame:
+    """The hashes of the texts in which identifiers collide, with the ``ranks`` that they take."""
+    found = map_texts(F.col("text"), _list_identifiers, _IDENTIFIERS)
+    listed = texts.select(F.xxhash64("text").alias("text_hash"), F.posexplode_outer(found))
+    with Scratch() as scratch:
+        mentions = scratch.table(listed.select("text_hash", "pos", "col.*").dropna(), "mentions")
+        displaced = displaced_values(mentions, surrogates.candidates, scratch)
+        ranks = F.map_from_entries(F.collect_set(F.struct("pos", "rank"))).alias("ranks")
+        by_text = mentions.join(displaced, ["kind", "value"]).groupBy("text_hash").agg(ranks)
+        by_text = materialize(by_text, "ranks")
+    entries = by_text.agg(F.sum(F.size("ranks"))).first()[0] or 0
+    return by_text.hint("broadcast" if entries <= BROADCAST_ROWS else "shuffle_hash")
+
+
+def _list_identifiers(texts: pa.Array) -> pa.Array:
+    listed = [[]] * len(texts)
+    for row, entities in find_entities(texts).items():
+        listed[row] = _identifiers(_values(texts[row].as_py(), entities))
+    return pa.array(listed, pa.list_(_VALUE))
+
+
+def _values(text: str, entities: list[Entity]) -> list[Value]:
+    return [(e.kind, _canonical(e.kind, text[e.start : e.end])) for e in entities]
+
+
+def _identifiers(values: list[Value]) -> list[Value]:
+    """The distinct values other than names, in the order of their first mention."""
+    return [(kind, value) for kind, value in dict.fromkeys(values) if kind not in _NAME_KINDS]
 
 
 class Surrogates:
@@ -77,17 +124,28 @@ class Surrogates:
             raise ValueError("Surrogates need a secret key.")
         self._key = hashlib.sha256(key.encode() if isinstance(key, str) else key).digest()
 
-    def apply(self, texts: pa.Array) -> pa.Array:
-        """Each text's new ``text``, which is null if nothing changes, and its ``entities``."""
+    def apply(self, texts: pa.Array, ranks: pa.Array | None = None) -> pa.Array:
+        """Each text's new ``text``, which is null if nothing changes, and its ``entities``.
+
+        A text's ``ranks`` map the numbers of its identifiers to the candidates that they take in
+        place of their first.
+        """
         changed, spans = [None] * len(texts), [[]] * len(texts)
         for row, entities in find_entities(texts).items():
-            changed[row], spans[row] = self._rewrite(texts[row].as_py(), entities)
+            own = {} if ranks is None else dict(ranks[row].as_py() or ())
+            changed[row], spans[row] = self._rewrite(texts[row].as_py(), entities, own)
         fields = pa.array(changed, pa.string()), pa.array(spans, pa.list_(_SPAN))
         return pc.make_struct(*fields, field_names=["text", "entities"])
 
-    def _rewrite(self, text: str, entities: list[Entity]) -> tuple[str, list[tuple]]:
-        values = [(e.kind, _canonical(e.kind, text[e.start : e.end])) for e in entities]
-        chosen = self._choose(set(values))
+    def _rewrite(
+        self, text: str, entities: list[Entity], ranks: Mapping[int, int]
+    ) -> tuple[str, list[tuple]]:
+        values = _values(text, entities)
+        chosen = {
+            value: self._candidate(*value, ranks.get(number, 0))
+            for number, value in enumerate(_identifiers(values))
+        }
+        chosen |= self._choose_names(set(values).difference(chosen))
         parts, spans, position, length = [], [], 0, 0
         for entity, value in zip(entities, values, strict=True):
             surrogate = _written_like(text[entity.start : entity.end], entity.kind, chosen[value])
@@ -97,26 +155,29 @@ class Surrogates:
             spans.append((entity.kind, start, length))
         return "".join([*parts, text[position:]]), spans
 
-    def _choose(self, values: set[tuple[str, str]]) -> dict[tuple[str, str], str]:
-        """A surrogate for each kind and value of a document that is none of its other values.
+    def _choose_names(self, names: set[Value]) -> dict[Value, str]:
+        """A surrogate for each name of a document that is none of its other names.
 
-        Where a kind has too few values for that, each takes the next in its ring. The surrogates
-        are then still distinct, but some are real values of other entities.
+        Where a kind has too few names for that, each takes the next in its ring. The surrogates
+        are then still distinct, but some are the real names of other people.
         """
-        taken, chosen, exhausted = {value for _, value in values}, {}, set()
-        for kind, value in sorted(values):
-            candidates = islice(self._candidates(kind, value), _MOST_COLLISIONS)
+        taken, chosen, exhausted = {name for _, name in names}, {}, set()
+        for kind, name in sorted(names):
+            candidates = islice(self.candidates(kind, name), _NAME_CANDIDATES)
             free = (candidate for candidate in candidates if candidate not in taken)
-            chosen[kind, value] = None if kind in exhausted else next(free, None)
-            if chosen[kind, value] is None:
+            chosen[kind, name] = None if kind in exhausted else next(free, None)
+            if chosen[kind, name] is None:
                 exhausted.add(kind)
-            taken.add(chosen[kind, value])
+            taken.add(chosen[kind, name])
         return {
-            (kind, value): next(self._candidates(kind, value), value) if kind in exhausted else new
-            for (kind, value), new in chosen.items()
+            (kind, name): self._candidate(kind, name, 0) if kind in exhausted else new
+            for (kind, name), new in chosen.items()
         }
 
-    def _candidates(self, kind: str, value: str) -> Iterator[str]:
+    def _candidate(self, kind: str, value: str, rank: int) -> str:
+        return next(islice(self.candidates(kind, value), rank, None), value)
+
+    def candidates(self, kind: str, value: str) -> Iterator[str]:
         """The values that may stand for a canonical ``value``, in their order of preference."""
         match kind:
             case "given_name":
@@ -153,13 +214,18 @@ class Surrogates:
             yield "".join(chain.from_iterable(new or old for new, old in zip(words, parts)))
 
     def _ring(self, kind: str, symbols: Sequence, alphabets: Sequence[Sequence]) -> Iterator[list]:
-        """All other words with one symbol from each alphabet, from the one after ``symbols`` on."""
+        """All other words with one symbol from each alphabet, the one after ``symbols`` first.
+
+        The rest follow from a place of this word's own, so neighbours do not compete for them.
+        """
         number, size = 0, math.prod(map(len, alphabets))
         for symbol, alphabet in zip(symbols, alphabets, strict=True):
             number = number * len(alphabet) + alphabet.index(symbol)
         shuffle = self._permutation(kind, size)
         place = shuffle(number, range(_FEISTEL_ROUNDS))
-        for step in range(1, size):
+        jump = shuffle(place, range(_FEISTEL_ROUNDS))
+        for rank in range(size - 1):
+            step = 2 + (jump + rank) % (size - 2) if rank else 1
             number, word = shuffle((place + step) % size, range(_FEISTEL_ROUNDS)[::-1]), []
             for alphabet in reversed(alphabets):
                 number, index = divmod(number, len(alphabet))
