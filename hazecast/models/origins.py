@@ -29,12 +29,11 @@ from hazecast.models.samples import (
 from hazecast.operators.features import MODEL_FEATURES, derive_features, require_features
 from hazecast.operators.history import recent
 from hazecast.operators.series_sweep import (
-    BATCH_ROWS,
+    PLACE,
     NextStep,
     SeriesColumns,
-    series_starts,
     sweep_series,
-    whole_series,
+    with_margins,
 )
 from hazecast.runtime import materialize, ship_with_tasks
 from hazecast.schema import AQI, HOUR_KEY, SERIES_KEY, VARIABLES, doubles
@@ -103,19 +102,21 @@ class TrainingSet:
 
 
 def _to_origins(swept: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_series(swept, SERIES_KEY):
-        if (labelled := batch.filter(batch[AQI].is_valid())).num_rows:
-            yield from pa.table(_describe(labelled)).to_batches(BATCH_ROWS)
+    # Filled both ways, a series has an AQI in all its rows or in none.
+    labelled = (batch.filter(batch[AQI].is_valid()) for batch in swept)
+    history = max(*CONTEXT_LAGS, CONTEXT_ROWS, WARM_UP_ROWS)
+    for batch, own in with_margins(labelled, before=history, after=MAX_HORIZON):
+        yield _describe(batch)[own]
 
 
 _TO_ORIGINS = NextStep(_to_origins, _ORIGIN_SCHEMA)
 
 
 def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-    aqi, starts = batch[AQI].to_numpy(), series_starts(batch, SERIES_KEY)
-    series = SeriesColumns(starts, len(aqi))
-    train_rows = series.lengths * TRAIN_PERCENT // 100
-    parts = SeriesColumns(np.union1d(starts, starts + train_rows), len(aqi))
+    aqi, row, rows = (batch[name].to_numpy() for name in (AQI, *PLACE))
+    train_rows = rows * TRAIN_PERCENT // 100
+    starts = np.flatnonzero((row == 0) | (row == train_rows))
+    parts = SeriesColumns(np.union1d(0, starts), len(aqi))
 
     lags = [parts.lag(aqi, rows, default=aqi) for rows in CONTEXT_LAGS]
     with np.errstate(all="ignore"):
@@ -127,8 +128,8 @@ def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         {name: batch[name] for name in (*HOUR_KEY, "features")}
         | dict(zip(CONTEXT, map(nan_as_null, (aqi, *lags, *moments))))
         | {
-            "split": pc.if_else(series.earlier_rows < train_rows[series.number], "train", "test"),
-            "is_last": series.later_rows == 0,
+            "split": pc.if_else(row < train_rows, "train", "test"),
+            "is_last": row == rows - 1,
             "labels": pa.ListArray.from_arrays(np.append(0, reach.cumsum()), labels),
         }
     )

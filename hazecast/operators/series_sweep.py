@@ -2,18 +2,22 @@
 
 Spark aggregates a sliding frame anew for every row and column. That is fine for a few columns,
 but the full feature table reads over 1,300 frame cells per row and then fills 194 columns. Here
-Spark still shuffles and sorts, and the arithmetic runs on whole Arrow columns. A task holds one
-batch plus at most one series, which the calendar bounds.
+Spark still shuffles and sorts, and the arithmetic runs on whole Arrow columns. A worker holds a
+bounded number of rows, however long a series is.
+
+Frames and forward fills need only the end of the batch before. A backward fill needs each column's
+first value, which may come last, so Spark sends a long series twice: first as a preview.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
@@ -24,7 +28,10 @@ ship_with_tasks(__name__)
 
 Fill = Literal["none", "forward", "both"]
 
+# The most rows that are returned at once, and the longest series that a worker holds whole.
 BATCH_ROWS = 20_000
+# A row's place in its series, from 0, and the length of that series.
+PLACE = ("series_row", "series_rows")
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,7 @@ class WindowFeature:
 
 @dataclass(frozen=True)
 class NextStep:
-    """More work on the swept batches, still in their order and in the same worker."""
+    """More work on the swept rows and their ``PLACE``, still in order and in the same worker."""
 
     run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
     schema: str
@@ -79,18 +86,29 @@ def sweep_series(
     numeric = [field.name for field in hours.schema if field.dataType == DoubleType()]
     flat = [StructField(field.name, field.dataType) for field in fields if field.name not in pack]
     packed = [StructField("features", BinaryType())] if pack else []
-    flat_names = [field.name for field in flat]
+    flat_names = [*(field.name for field in flat), *(PLACE if then else ())]
+    backward, reach = fill == "both", max([1, *(feature.rows for feature in features)])
 
     def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_series(batches, keys):
-            series = SeriesColumns(series_starts(batch, keys), batch.num_rows)
+        parts, carried = _short_series_whole(batches) if backward else batches, {}
+        for batch, own in with_margins(parts, before=reach):
+            starts = series_starts(batch, [*keys, "preview"])
+            runs = SeriesColumns(starts, len(batch))
             values = dict(zip(numeric, to_matrix(batch["numbers"], len(numeric)).T.copy()))
             with np.errstate(all="ignore"):
-                values |= {f.name: series.evaluate(f, values[f.source]) for f in features}
+                values |= {f.name: runs.evaluate(f, values[f.source]) for f in features}
             if fill != "none":
-                for name in values:
-                    values[name] = series.fill(values[name], backward=fill == "both")
-            kept = np.flatnonzero(batch["kept"].to_numpy(zero_copy_only=False))
+                series = SeriesColumns(series_starts(batch, keys), len(batch))
+                bounds = pairwise([*starts, len(batch)])
+                previews = [slice(*run) for run in bounds if batch["preview"][run[0]].as_py()]
+                for name, column in values.items():
+                    column[: own.start] = carried.get(name, np.nan)
+                    # A preview repeats its first value, which then fills the series' beginning.
+                    for rows in previews:
+                        column[rows] = column[rows][np.isnan(column[rows]).argmin()]
+                    values[name] = series.fill(column, backward)
+                    carried[name] = values[name][-1]
+            kept = own.start + np.flatnonzero(batch["kept"][own].to_numpy(zero_copy_only=False))
             for first in range(0, len(kept), BATCH_ROWS):
                 yield output(batch, values, kept[first : first + BATCH_ROWS])
 
@@ -108,7 +126,12 @@ def sweep_series(
     kept = (F.lit(True) if keep is None else keep.eqNullSafe(True)).alias("kept")
     others = [name for name in hours.columns if name not in numeric]
     rows = hours.repartition(*keys).select(*others, numbers, kept)
-    ordered = rows.sortWithinPartitions(*keys, "datetime")
+    if backward or then:
+        rows = _with_places(rows, keys)
+    if backward:
+        ordered = _with_previews(rows).sortWithinPartitions(*keys, F.desc("preview"), "series_row")
+    else:
+        ordered = rows.sortWithinPartitions(*keys, "datetime").withColumn("preview", F.lit(False))
     if then:
         return ordered.mapInArrow(lambda batches: then.run(sweep(batches)), then.schema)
     return ordered.mapInArrow(sweep, StructType(flat + packed))
@@ -123,19 +146,47 @@ def series_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def whole_series(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Cut a sorted stream of batches anew, so that no series is split between two."""
+def with_margins(
+    batches: Iterable[pa.RecordBatch], before: int, after: int = 0
+) -> Iterator[tuple[pa.RecordBatch, slice]]:
+    """Overlapping batches, each with the range of its own rows. Every row is owned once.
+
+    The ``before`` rows that precede that range and the ``after`` rows that follow come with it.
+    """
+    held, done = [], 0
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        ready = max(len(rows) - after, done)
+        if ready > done:
+            yield rows, slice(done, ready)
+        done = min(ready, before)
+        held = [rows[ready - done :]]
+    if held and len(held[0]) > done:
+        yield held[0], slice(done, len(held[0]))
+
+
+def _with_places(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("datetime")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.row_number().over(in_order) - 1, F.count("*").over(whole)
+    return rows.withColumns(dict(zip(PLACE, place)))
+
+
+def _with_previews(rows: DataFrame) -> DataFrame:
+    passes = F.expr(f"explode(if(series_rows > {BATCH_ROWS}, array(true, false), array(false)))")
+    return rows.withColumn("preview", passes).withColumn("kept", F.expr("kept AND NOT preview"))
+
+
+def _short_series_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a sorted stream of batches anew, so that only a series with a preview is ever split."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        last_start = series_starts(batch, keys)[-1]
-        if last_start:
-            yield pa.concat_batches([*unfinished, batch[:last_start]])
+        row, rows = (batch[name][-1].as_py() for name in PLACE)
+        cut = max(len(batch) - row - 1, 0) if row + 1 < rows <= BATCH_ROWS else len(batch)
+        if cut:
+            yield pa.concat_batches([*unfinished, batch[:cut]])
             unfinished = []
-        unfinished.append(batch[last_start:])
-    if unfinished:
-        yield pa.concat_batches(unfinished)
+        unfinished.append(batch[cut:])
 
 
 class SeriesColumns:

@@ -4,10 +4,13 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hazecast.models.origins import TrainingSet
+from hazecast.operators import series_sweep
 from hazecast.operators.features import (
     AQI_WINDOWS,
     MODEL_FEATURES,
@@ -16,7 +19,7 @@ from hazecast.operators.features import (
     feature_table,
     model_feature_names,
 )
-from hazecast.operators.series_sweep import sweep_series
+from hazecast.operators.series_sweep import sweep_series, with_margins
 from hazecast.operators.windows import fill_nulls, window_features, with_window_features
 from hazecast.runtime import session_setting, small_table
 from hazecast.schema import SERIES_KEY
@@ -119,6 +122,50 @@ def test_a_series_longer_than_any_batch_is_swept_as_one(spark):
     assert set(rows["late"]) == {7}
 
 
+@pytest.mark.parametrize("fill", ["forward", "both"])
+def test_fills_reach_across_the_parts_of_long_series(spark, monkeypatch, fill):
+    gap = [None] * 90
+    readings = [[*gap, 1, 2, *gap, *range(40), *gap], gap, [None, 3], [*gap, 4], [5, *gap], gap[:3]]
+    rows = [
+        {"location": f"place {place}", "datetime": hour(row), "us_aqi": value}
+        for place, values in enumerate(readings)
+        for row, value in enumerate(values)
+    ]
+    hours = small_table(spark, rows, "location string, datetime timestamp, us_aqi double")
+    forward = [by_pandas(values).ffill() for values in readings]
+    expected = pd.concat(frame.bfill() if fill == "both" else frame for frame in forward)
+    monkeypatch.setattr(series_sweep, "BATCH_ROWS", 20)
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "13"):
+        swept = records(sweep_series(hours, AQI_WINDOWS, SERIES_KEY, fill), "location", "datetime")
+    values = pd.DataFrame(swept)[expected.columns]
+    np.testing.assert_allclose(values.astype(float), expected, atol=1e-9)
+
+
+def test_origins_are_the_same_from_whole_series_and_from_parts(spark, monkeypatch, tiny_data):
+    def origins(batch_rows: int) -> pa.Table:
+        monkeypatch.setattr(series_sweep, "BATCH_ROWS", batch_rows)
+        setting = "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)
+        with session_setting(spark, *setting):
+            found = TrainingSet.from_observations(read_hours(spark, tiny_data)).origins.toArrow()
+        return found.sort_by([("location", "ascending"), ("datetime", "ascending")])
+
+    whole = origins(100_000)
+    assert len(whole) > 500 and origins(50).equals(whole)
+
+
+@given(st.lists(st.integers(0, 9), max_size=12), st.integers(0, 12), st.integers(0, 12))
+def test_margins_surround_each_row_once_and_stay_bounded(sizes, before, after):
+    total, owned = sum(sizes), []
+    parts = np.split(np.arange(total), np.cumsum(sizes, dtype=int)[:-1])
+    for batch, own in with_margins((pa.record_batch({"n": n}) for n in parts), before, after):
+        rows = batch["n"].to_pylist()
+        first, last = rows[own][0], rows[own][-1]
+        assert rows == list(range(max(first - before, 0), min(last + after + 1, total)))
+        assert len(rows) <= before + max(sizes) + after
+        owned += rows[own]
+    assert owned == list(range(total))
+
+
 def test_feature_table_has_the_whole_catalogue(spark, tiny_data):
     features = feature_table(read_hours(spark, tiny_data))
     assert len(features.columns) == 198
