@@ -39,6 +39,12 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, 4 * SLICE_BYTES)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles begin with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a narrow, written table for broadcast if its count allows; else joins shuffle it."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
