@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from hazecast.llm import packing, sharding
 from hazecast.llm.byte_bpe import ByteBpe
+from hazecast.llm.collocations import Mining, mine_collocations
 from hazecast.llm.frames import prefer_small_batches
+from hazecast.llm.importance import Draw, HashedNgrams, resample
 from hazecast.llm.jaccard import Similarity, jaccard_groups
 from hazecast.llm.line_dedup import remove_repeated_runs
+from hazecast.llm.main_text import extract_main_text
 from hazecast.llm.piece_lattice import Vocabulary
 from hazecast.llm.piece_sampling import sample_segmentations
 from hazecast.llm.projection_forest import Forest, cosine_groups
@@ -137,6 +140,39 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return cosine_groups(embeddings, Forest(min_cosine=0.98), scope_col="label")
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the table ``benchmark``, and the ``rank`` of the tenth drawn."""
+    documents, target = (read_corpus_table(spark, data_dir, n) for n in ("documents", "benchmark"))
+    features = HashedNgrams(min_words=1, max_words=1, buckets=10_000)
+    drawn = resample(documents, target, features, Draw(percent=10, min_words=20, seed=2024))
+    return drawn.drop("n_words")
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words; an unknown one is 'und'.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words.
+    """
+    language = F.coalesce("lang", F.lit("und"))
+    return mine_collocations(read_corpus_table(spark, data_dir), Mining(), language).selectExpr(
+        "scope AS lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "total_words AS n",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, with its length and the blocks removed."""
+    texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    length = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", length, "repeated_blocks", "marked_blocks")
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 

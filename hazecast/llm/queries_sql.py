@@ -71,3 +71,83 @@ rebuilt AS (
 SELECT doc_id, rebuilt.text, coalesce(removed, 0) AS removed_lines
 FROM documents LEFT JOIN rebuilt USING (doc_id)
 """
+
+_LOWERED = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+IMPORTANCE_SAMPLE = rf"""
+WITH texts AS (
+    SELECT doc_id, text, false AS is_target FROM documents
+    UNION ALL SELECT NULL, text, true FROM benchmark),
+words AS MATERIALIZED (
+    SELECT doc_id, is_target,
+        unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM texts),
+spelt AS (
+    SELECT word, flatten(list_transform(regexp_extract_all(hex(encode(word)), '..'),
+        lambda byte: list_transform(range(8), lambda n: ('0x' || byte)::BIGINT >> n & 1))) AS bits
+    FROM (SELECT DISTINCT word FROM words)),
+hashed AS (
+    SELECT word, xor(4294967295, list_reduce(list_prepend(4294967295, bits),
+        lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384))) % 10000 AS bucket
+    FROM spelt),
+features AS MATERIALIZED (SELECT * FROM words JOIN hashed USING (word)),
+counts AS (
+    SELECT bucket, count(*) FILTER (NOT is_target) AS s, count(*) FILTER (is_target) AS t
+    FROM features GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1)::DOUBLE * (sum(s) OVER () + 10000)
+        / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM counts),
+weighed AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        ('0x' || sha256('2024:' || doc_id)[:8])::BIGINT::DOUBLE AS h
+    FROM documents LEFT JOIN features USING (doc_id) LEFT JOIN gains USING (bucket)
+    GROUP BY doc_id),
+scored AS (
+    SELECT doc_id, n_features, weight,
+        weight + floor(-1000 * ln(-ln((h + 0.5) / 4294967296)))::BIGINT AS score
+    FROM weighed),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank
+    FROM scored WHERE n_features >= 20 QUALIFY rank <= 10 * count(*) OVER () // 100)
+SELECT * FROM scored LEFT JOIN drawn USING (doc_id)
+"""
+
+LANGUAGE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+        unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+worded AS (
+    SELECT lang, row_number() OVER () AS id, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM pieces),
+placed AS (
+    SELECT lang, id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM worded),
+ahead AS (
+    SELECT lang, list_filter([word, lead(word, 1) OVER piece, lead(word, 2) OVER piece],
+        lambda own: own IS NOT NULL) AS words
+    FROM placed WINDOW piece AS (PARTITION BY id ORDER BY place)),
+counts AS MATERIALIZED (
+    SELECT lang, words[:size] AS words, count(*) AS f
+    FROM ahead, range(1, 4) sizes(size) WHERE size <= len(ahead.words) GROUP BY ALL),
+totals AS (SELECT lang, count(*) AS n FROM placed GROUP BY lang),
+candidates AS (SELECT * FROM counts WHERE len(words) >= 2 AND f >= 10),
+within AS (SELECT lang, unnest([words[:-2], words[2:]]) AS words, f AS longer FROM candidates),
+whole AS (
+    SELECT * FROM candidates c ANTI JOIN within w
+        ON c.lang = w.lang AND c.words = w.words AND 100 * longer >= 50 * f),
+cuts AS (
+    SELECT lang, array_to_string(words, ' ') AS phrase, f AS a, k,
+        words[:k] AS head, words[k + 1:] AS rest
+    FROM whole, range(1, 3) places(k) WHERE k < len(words)),
+scored AS (
+    SELECT cuts.lang, phrase, a, l.f AS l, r.f AS r,
+        (1000000::HUGEINT * a * a // (l.f::HUGEINT * r.f))::BIGINT AS score
+    FROM cuts JOIN counts l ON l.lang = cuts.lang AND l.words = head
+    JOIN counts r ON r.lang = cuts.lang AND r.words = rest
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000
+"""

@@ -66,7 +66,7 @@ def groups_by_brute_force(ids: Iterable[int], pairs: Iterable[tuple[int, int]])
 
 def run_corpus_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark"):
             if name in sql:
                 connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
