@@ -112,11 +112,12 @@ def derive_features(
     pack: Sequence[str] = (),
     keep: Column | None = None,
     then: NextStep | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Set the AQI target and add every feature whose input columns are there.
 
     Windows see the values before ``fill``. Calendar features follow ``zone``, by default UTC.
-    ``pack``, ``keep`` and ``then`` shape the result as they do in ``sweep_series``.
+    ``pack``, ``keep``, ``then`` and ``together`` mean what they do in ``sweep_series``.
     """
     available = hours.columns
     of_the_hour = (
@@ -128,8 +129,8 @@ def derive_features(
     windows = [feature for feature in ALL_WINDOWS if feature.source in sources]
     require_features(pack, sources.union(feature.name for feature in windows))
     # Widening the rows after the shuffle keeps the added columns out of it.
-    widened = with_target(hours.repartition(*keys)).withColumns(of_the_hour)
-    return sweep_series(widened, windows, keys, fill, pack, keep, then)
+    widened = with_target(hours.repartition(*together or keys)).withColumns(of_the_hour)
+    return sweep_series(widened, windows, keys, fill, pack, keep, then, together)
 
 
 def feature_table(

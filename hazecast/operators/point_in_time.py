@@ -1,57 +1,150 @@
-"""Window features as they could be known when each row arrived."""
+"""A location's AQI as it could be known when each delivery arrived, kept in Spark's state store.
 
-from collections.abc import Sequence
+A micro-batch loads and writes the state of its own keys only. Every task first reduces its rows to
+one per hour, so a location that receives most deliveries does not send most rows to its key.
+"""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hazecast.functions.clock import MICROS_PER_HOUR, add_hours, utc_date
+from hazecast.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR
 from hazecast.operators.series_sweep import WindowFeature
-from hazecast.schema import HOUR_KEY
+from hazecast.runtime import ship_with_tasks
+from hazecast.schema import AQI, SERIES_KEY, doubles
+
+ship_with_tasks(__name__)
+
+_WEEK = 7 * MICROS_PER_DAY
+_STATE_SCHEMA = "times array<bigint>, arrivals array<bigint>, values array<double>"
+# How many rows' frames are laid out at once.
+_FRAME_ROWS = 256
+
+Update = Callable[[tuple, Iterable[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]
+
+
+class _Hours(NamedTuple):
+    """First deliveries in time order, with times in microseconds and NaN for a missing AQI."""
+
+    times: np.ndarray
+    arrivals: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def load(cls, state: GroupState) -> "_Hours":
+        columns = state.get if state.exists else ([], [], [])
+        return cls(*map(np.array, columns, (np.int64, np.int64, np.float64)))
+
+    def save(self, state: GroupState, first: int = 0) -> None:
+        state.update(tuple(column[first:].tolist() for column in self))
+
+    def with_deliveries(self, batches: Iterable[pd.DataFrame]) -> "_Hours":
+        hours = self
+        for batch in batches:
+            delivered = (batch[name].to_numpy() for name in ("time", "arrival_id", AQI))
+            both = _Hours(*map(np.append, hours, delivered))
+            order = np.lexsort((both.arrivals, both.times))
+            firsts = order[np.unique(both.times[order], return_index=True)[1]]
+            hours = _Hours(*(column[firsts] for column in both))
+        return hours
+
+    def frames(self, rows: np.ndarray, reach: int, depth: int) -> np.ndarray:
+        """``[row, rows back]``: the values that each row saw on arrival, its own first."""
+        age = self.times[rows, None] - self.times[::-1]
+        seen = (age >= 0) & (age <= reach) & (self.arrivals[::-1] <= self.arrivals[rows, None])
+        back = seen.cumsum(axis=1) - 1
+        row, other = np.nonzero(seen & (back < depth))
+        frames = np.full((len(rows), depth), np.nan)
+        frames[row, back[row, other]] = self.values[::-1][other]
+        return frames
+
+
+def latest_on_arrival(deliveries: DataFrame) -> DataFrame:
+    """A stream of the latest hour with an AQI, for each location that a micro-batch delivers.
+
+    The state is that one hour, plus any newer hours whose first delivery had no AQI: a revision
+    of one of those must not count. Older hours can never matter again and are forgotten.
+    """
+
+    def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        hours = _Hours.load(state).with_deliveries(batches)
+        latest = np.flatnonzero(~np.isnan(hours.values))[-1:]
+        hours.save(state, latest.max(initial=0))
+        if len(latest):
+            current = {"datetime": hours.times[latest], AQI: hours.values[latest]}
+            yield pd.DataFrame({"location": key[0]} | current)
+
+    return _with_state(_thinned(deliveries), SERIES_KEY, update, f"{AQI} double")
 
 
 def features_on_arrival(
-    new: DataFrame, history: DataFrame, features: Sequence[WindowFeature], history_hours: int
+    deliveries: DataFrame, features: Sequence[WindowFeature], history_hours: int
 ) -> DataFrame:
-    """Add ``features`` to the ``new`` rows, each over the rows that were there when it arrived.
+    """A stream of each hour's first delivery, with ``features`` of the AQI as known by then.
 
-    Those are its location's rows from either frame that have a lower ``arrival_id`` and lie at
-    most ``history_hours`` before it. A row that came late is therefore missing from the frames of
-    the rows that overtook it, and the result does not depend on which rows are called new.
+    They are taken over its location's rows that have a lower ``arrival_id`` and lie at most
+    ``history_hours`` before it. The state has a key per location and week, with the hours of that
+    week and of the history before it. However late a row is, it touches only its own weeks.
     """
-    sources = list(dict.fromkeys(feature.source for feature in features))
-    columns = [*HOUR_KEY, "arrival_id", *sources]
-    day = utc_date(F.col("datetime"))
-    days = F.sequence(utc_date(add_hours(F.col("datetime"), -history_hours)), day)
-    needed = new.select("location", F.explode(days).alias("day")).distinct()
-    history = history.withColumn("day", day).join(needed, ["location", "day"], "left_semi")
-    rows = new.select(*columns, F.lit(True).alias("is_new")).unionByName(
-        history.select(*columns, F.lit(False).alias("is_new"))
-    )
-    reach = (
-        Window.partitionBy("location")
-        .orderBy(F.unix_micros("datetime"))
-        .rangeBetween(-history_hours * MICROS_PER_HOUR, 0)
-    )
-    recent = F.collect_list(F.struct("arrival_id", *sources)).over(reach)
-    arrived = F.filter("recent", lambda other: other["arrival_id"] <= F.col("arrival_id"))
-    frame = F.slice(F.reverse(arrived), 1, max(feature.rows for feature in features) + 1)
-    return (
-        rows.withColumn("recent", recent)
-        .where("is_new")
-        .select(*columns, F.posexplode(frame).alias("rows_back", "earlier"))
-        .groupBy(*columns)
-        .agg(*(_over_frame(feature).alias(feature.name) for feature in features))
-    )
+    reach, depth = history_hours * MICROS_PER_HOUR, max(feature.rows for feature in features) + 1
+
+    def update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        (location, week), known = key, _Hours.load(state)
+        hours = known.with_deliveries(batches)
+        if len(hours.times) > len(known.times):
+            hours.save(state)
+        new = np.flatnonzero((hours.times >= week) & ~np.isin(hours.times, known.times))
+        for rows in (new[first : first + _FRAME_ROWS] for first in range(0, len(new), _FRAME_ROWS)):
+            frames = hours.frames(rows, reach, depth)
+            with np.errstate(all="ignore"):
+                derived = {feature.name: _over_frames(feature, frames) for feature in features}
+            own = dict(zip(("datetime", "arrival_id", AQI), (column[rows] for column in hours)))
+            yield pd.DataFrame({"location": location} | own | derived)
+
+    weeks = f"explode(sequence(time - pmod(time, {_WEEK}), time + {reach}, {_WEEK}))"
+    by_week = _thinned(deliveries).withColumn("week", F.expr(weeks))
+    columns = f"arrival_id bigint, {doubles([AQI, *(feature.name for feature in features)])}"
+    return _with_state(by_week, [*SERIES_KEY, "week"], update, columns)
 
 
-def _over_frame(feature: WindowFeature) -> Column:
-    lagged = f"max(if(rows_back = {feature.rows}, earlier.{feature.source}, NULL))"
-    in_frame = f"if(rows_back < {feature.rows}, earlier.{feature.source}, NULL)"
-    result = {
-        "lag": lagged,
-        "delta": f"({feature.source} - {lagged}) / {feature.rows}",
-        "rolling_mean": f"avg({in_frame})",
-        "rolling_std": f"stddev_samp({in_frame})",
-    }[feature.kind]
-    return F.expr(f"nanvl({result}, NULL)")
+def _over_frames(feature: WindowFeature, frames: np.ndarray) -> np.ndarray:
+    if feature.kind == "lag":
+        return frames[:, feature.rows]
+    if feature.kind == "delta":
+        return (frames[:, 0] - frames[:, feature.rows]) / feature.rows
+    values = frames[:, : feature.rows]
+    known = ~np.isnan(values)
+    mean = values.sum(axis=1, where=known) / known.sum(axis=1)
+    if feature.kind == "rolling_mean":
+        return mean
+    squares = np.square(values - mean[:, None]).sum(axis=1, where=known)
+    return np.sqrt(squares / np.maximum(known.sum(axis=1) - 1, 0))
+
+
+def _thinned(deliveries: DataFrame) -> DataFrame:
+    """The first delivery of each hour in each Arrow batch. State cannot follow an aggregation."""
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_order = pa.table(batch.sort_by("arrival_id"))
+            hours = in_order.group_by(["location", "time"], use_threads=False)
+            firsts = hours.aggregate([("arrival_id", "first"), (AQI, "first")])
+            yield from firsts.rename_columns(batch.schema.names).to_batches()
+
+    aqi = f"coalesce({AQI}, double('NaN')) AS {AQI}"
+    rows = deliveries.selectExpr("location", "unix_micros(datetime) AS time", "arrival_id", aqi)
+    return rows.mapInArrow(thin, f"location string, time bigint, arrival_id bigint, {AQI} double")
+
+
+def _with_state(rows: DataFrame, keys: Sequence[str], update: Update, columns: str) -> DataFrame:
+    schema = f"location string, datetime bigint, {columns}"
+    updated = rows.groupBy(*keys).applyInPandasWithState(
+        update, schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return updated.withColumn("datetime", F.timestamp_micros("datetime"))

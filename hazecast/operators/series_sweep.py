@@ -73,11 +73,13 @@ def sweep_series(
     pack: Sequence[str] = (),
     keep: Column | None = None,
     then: NextStep | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``features``, then fill the nulls of all double columns within each series of ``keys``.
 
     The double columns named in ``pack`` are returned as the bytes of one vector, ``features``.
-    Rows that fail ``keep`` serve their neighbours' frames and fills but are not returned.
+    Rows that fail ``keep`` serve their neighbours' frames and fills but are not returned. Rows that
+    are partitioned by some of the keys already are not shuffled again if ``together`` names those.
     """
     kinds = dict(hours.dtypes)
     if narrower := {f.source for f in features if kinds[f.source] != "double"}:
@@ -125,7 +127,7 @@ def sweep_series(
     numbers = F.expr(f"array({', '.join(f'`{name}`' for name in numeric)}) AS numbers")
     kept = (F.lit(True) if keep is None else keep.eqNullSafe(True)).alias("kept")
     others = [name for name in hours.columns if name not in numeric]
-    rows = hours.repartition(*keys).select(*others, numbers, kept)
+    rows = hours.repartition(*together or keys).select(*others, numbers, kept)
     if backward or then:
         rows = _with_places(rows, keys)
     if backward:

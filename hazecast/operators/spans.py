@@ -1,10 +1,12 @@
-"""The stretches of time that a batch touches, by which it reads only its part of a history."""
+"""The days and locations that a batch touches, by which it reads only its part of a history."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 from itertools import pairwise
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,53 +19,100 @@ from hazecast.functions.clock import (
     in_span,
     utc_date,
 )
+from hazecast.schema import HOUR_KEY
 
-# From the first instant to the last, both included.
-Span = tuple[datetime, datetime]
+# Locations hash into a fixed number of slots, and a table groups the slots into buckets.
+SLOTS = 256
+BUCKET_COUNTS = tuple(2**power for power in range(SLOTS.bit_length()))
 
 # Beyond this many spans the closest are joined, which reads more and loses nothing.
 _MAX_SPANS = 32
 
 
+class Span(NamedTuple):
+    """From the first instant to the last, both included, for the locations in some ``slots``."""
+
+    since: datetime = DISTANT_PAST
+    until: datetime = DISTANT_FUTURE
+    slots: frozenset[int] = frozenset(range(SLOTS))
+
+
+def location_bucket(buckets: int) -> Column:
+    """A row's bucket, numbered from ``buckets`` on so that tables of any bucket count can mix.
+
+    The hash is that of Spark's shuffles, so a task of rows grouped by location fills few buckets.
+    """
+    return F.expr(f"{buckets} + pmod(hash(location), {buckets})")
+
+
 def time_span(rows: DataFrame, column: str = "datetime") -> Span | None:
     """The first and last instant among the rows, or None if there are none."""
     first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
     return None if first is None else (from_micros(first), from_micros(last))
 
 
-def touched_spans(rows: DataFrame, column: str = "datetime") -> list[Span]:
-    """Spans, in order, that hold all the rows. A very late row adds a span of its own.
+def day_and_slot(column: str = "datetime") -> Column:
+    """A row's UTC day and its location's slot as one number. The calendar bounds their count."""
+    day = F.unix_date(utc_date(F.col(column))).cast("bigint")
+    return day * SLOTS + F.expr(f"pmod(hash(location), {SLOTS})")
 
-    One row per day is collected, which the calendar bounds.
-    """
-    micros = F.unix_micros(column)
-    days = rows.dropna(subset=column).groupBy(utc_date(F.col(column)).alias("day"))
-    bounds = sorted(days.agg(F.min(micros), F.max(micros)).drop("day").collect())
-    gaps = {day: bounds[day][0] - bounds[day - 1][1] for day in range(1, len(bounds))}
+
+def spans_of(cells: Iterable[int]) -> list[Span]:
+    """Spans, in order, that hold these values of ``day_and_slot``. A remote day gets its own."""
+    slots = defaultdict(set)
+    for cell in cells:
+        slots[cell // SLOTS].add(cell % SLOTS)
+    days = sorted(slots)
+    gaps = {place: days[place] - days[place - 1] for place in range(1, len(days))}
     widest = sorted(gaps, key=gaps.get, reverse=True)[: _MAX_SPANS - 1]
-    cuts = sorted({0, len(bounds), *(day for day in widest if gaps[day] > MICROS_PER_DAY)})
-    return [(from_micros(bounds[a][0]), from_micros(bounds[b - 1][1])) for a, b in pairwise(cuts)]
+    cuts = sorted({0, len(days), *(place for place in widest if gaps[place] > 1)})
+    return [
+        Span(
+            from_micros(days[first] * MICROS_PER_DAY),
+            from_micros((days[last - 1] + 1) * MICROS_PER_DAY - 1),
+            frozenset().union(*map(slots.get, days[first:last])),
+        )
+        for first, last in pairwise(cuts)
+    ]
+
+
+def touched_spans(rows: DataFrame, column: str = "datetime") -> list[Span]:
+    """The spans that hold all the rows."""
+    cells = rows.select(day_and_slot(column).alias("cell")).distinct().toArrow()
+    return spans_of(cells["cell"].drop_null().to_pylist())
 
 
 def with_lead(spans: Sequence[Span], hours: int) -> list[Span]:
     """The spans, each beginning that many hours earlier."""
-    return [(since - timedelta(hours=hours), until) for since, until in spans]
+    return [span._replace(since=span.since - timedelta(hours=hours)) for span in spans]
+
+
+def enclosing(spans: Sequence[Span]) -> Span:
+    """The smallest single span that holds all the given ones."""
+    since, until, slots = zip(*spans)
+    return Span(min(since), max(until), frozenset().union(*slots))
 
 
 def in_spans(instant: Column, spans: Sequence[Span]) -> Column:
     """Whether the instant lies in any of the spans, in a form that reaches a Parquet scan."""
-    return reduce(or_, (in_span(instant, *span) for span in spans), F.lit(False))
+    return reduce(or_, (in_span(instant, span.since, span.until) for span in spans), F.lit(False))
+
+
+def folder_in_spans(spans: Sequence[Span]) -> Column:
+    """Whether the partition of a ``month``, given by its first day, and ``bucket`` meets a span."""
 
+    def meets(span: Span) -> str:
+        buckets = {count + slot % count for count in BUCKET_COUNTS for slot in span.slots}
+        tests = [f"bucket IN {tuple(sorted(buckets))}" if len(span.slots) < SLOTS else "true"]
+        if span.since > DISTANT_PAST:
+            tests.append(f"month >= DATE '{span.since.astimezone(UTC):%Y-%m-01}'")
+        if span.until < DISTANT_FUTURE:
+            tests.append(f"month <= DATE '{span.until.astimezone(UTC):%Y-%m-%d}'")
+        return " AND ".join(tests)
 
-def month_in_spans(first_day: Column, spans: Sequence[Span]) -> Column:
-    """Whether the month that begins on ``first_day`` overlaps any of the spans."""
+    return F.expr(" OR ".join(map(meets, spans)) or "false")
 
-    def overlaps(since: datetime, until: datetime) -> Column:
-        result = F.lit(True)
-        if since > DISTANT_PAST:
-            result &= first_day >= since.astimezone(UTC).date().replace(day=1)
-        if until < DISTANT_FUTURE:
-            result &= first_day <= until.astimezone(UTC).date()
-        return result
 
-    return reduce(or_, (overlaps(*span) for span in spans), F.lit(False))
+def keys_during(history: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """The distinct locations and hours that any table has in the spans. Its scan skips the rest."""
+    return history.where(in_spans(F.col("datetime"), spans)).select(*HOUR_KEY).distinct()

@@ -4,9 +4,9 @@ import sys
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -17,8 +17,12 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# Spark gives every stream a session of its own. Isolated, each would start new Python workers and
+# compile all generated code again.
+SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
+
 # For each session and setting that blocks have changed: the caller's value, then theirs.
-_changed_settings: dict[tuple[str, str], list[str]] = {}
+_changed_settings: dict[tuple[str, str], list[str | None]] = {}
 _settings_lock = threading.Lock()
 
 
@@ -29,6 +33,7 @@ def build_session(app_name: str = "hazecast") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SHARED_WORKERS)
         .getOrCreate()
     )
 
@@ -123,7 +128,7 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     """
     setting = spark._jsparkSession.sessionUUID(), key
     with _settings_lock:
-        values = _changed_settings.setdefault(setting, [spark.conf.get(key)])
+        values = _changed_settings.setdefault(setting, [spark.conf.get(key, None)])
         values.append(value)
         spark.conf.set(key, value)
     try:
@@ -131,11 +136,23 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     finally:
         with _settings_lock:
             del values[values.index(value, 1)]
-            spark.conf.set(key, values[-1])
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
             if len(values) == 1:
                 del _changed_settings[setting]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change several SQL settings for the block."""
+    with ExitStack() as changed:
+        for key, value in settings.items():
+            changed.enter_context(session_setting(spark, key, value))
+        yield
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -4,11 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DISTANT_FUTURE, DISTANT_PAST, utc_date
-from hazecast.operators.spans import Span, in_spans, month_in_spans, touched_spans
+from hazecast.operators.spans import (
+    BUCKET_COUNTS,
+    Span,
+    folder_in_spans,
+    in_spans,
+    location_bucket,
+    touched_spans,
+)
 from hazecast.runtime import hadoop_path, parquet_writer, session_setting
 from hazecast.schema import HOUR_KEY
 from hazecast.sources.commits import Commits, Draft, no_rows
@@ -17,6 +24,11 @@ from hazecast.sources.commits import Commits, Draft, no_rows
 # of the earlier commits, all of them or those from a number on that follows after a hyphen.
 _CLEARED = "_cleared"
 _RESTART = "_restart"
+# Followed by the number of rows that the store has with this commit.
+_TOTAL = "_total-"
+
+_FOLDERS = ("commit", "month", "bucket")
+DEFAULT_BUCKETS = 4
 
 # Recent commits are merged once there are this many, and none holds over this share of their bytes.
 MERGE_COMMITS = 8
@@ -36,12 +48,18 @@ def _month(instant: Column) -> Column:
 
 
 class HourlyStore:
-    """Rows live in ``<path>/commit=<n>/month=<first day>/`` and a commit is never changed.
+    """Rows live in ``<path>/commit=<n>/month=<first day>/bucket=<n>/`` and are never changed.
 
-    Commits may hold any subset of the columns of ``schema``; the others read as null.
+    Commits may hold any subset of the columns of ``schema``; the others read as null. This object
+    deals the locations that it writes into ``buckets``, and reads commits of any bucket count.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
+        if buckets not in BUCKET_COUNTS:
+            raise ValueError(f"The number of buckets must be one of {BUCKET_COUNTS}.")
+        self.buckets = buckets
         self.spark = spark
         self.schema = schema
         self.commits = Commits(spark, path)
@@ -52,27 +70,37 @@ class HourlyStore:
 
         The bounds prune month folders and row groups. Later writes do not affect the frame.
         """
-        return self.during([(since, until)])
-
-    def during(self, spans: Sequence[Span]) -> DataFrame:
-        """The rows stored now in any of the spans. No other month is opened."""
-        live = self.live_commits()
-        wanted = in_spans(F.col("datetime"), spans) & month_in_spans(F.col("month"), spans)
-        return self._without_cleared(self._scan(live).where(wanted), live).drop("commit", "month")
-
-    def added_after(self, number: int) -> DataFrame | None:
-        """The rows of the commits after ``number``, with any older rows that those merged.
-
-        None if rows may have been cleared since, so that the store has to be read anew.
+        return self.during([Span(since, until)])
+
+    def during(self, spans: Sequence[Span], as_of: int | None = None) -> DataFrame:
+        """The rows in the spans' times and buckets, now or ``as_of`` a commit. Opens no others."""
+        live = self.live_commits(as_of)
+        wanted = in_spans(F.col("datetime"), spans) & folder_in_spans(spans)
+        return self._without_cleared(self._scan(live).where(wanted), live).drop(*_FOLDERS)
+
+    def size(self) -> int:
+        """The number of rows. Commits carry it forward, so it is only counted after a clearing."""
+        latest = self.commits.latest()
+        for mark in self.commits.marks(latest):
+            if mark.startswith(_TOTAL):
+                return int(mark.removeprefix(_TOTAL))
+        return self.read().count() if latest else 0
+
+    def added_after(self, number: int, as_of: int | None = None) -> DataFrame | None:
+        """The rows that were inserted after commit ``number``, up to now or ``as_of`` a commit.
+
+        None if rows were cleared or commits removed since, so that the store has to be read anew.
         """
-        later = range(number + 1, self.commits.latest() + 1)
-        if any(_CLEARED in self.commits.marks(commit) for commit in later):
+        present = self.commits.numbers()
+        later = range(number + 1, (max(present, default=0) if as_of is None else as_of) + 1)
+        if not set(later) <= set(present) or self._clearing(later):
             return None
-        return self._scan([n for n in self.live_commits() if n > number]).drop("commit", "month")
+        marks = {commit: " ".join(self.commits.marks(commit)) for commit in later}
+        return self._scan([n for n in later if _RESTART not in marks[n]]).drop(*_FOLDERS)
 
-    def live_commits(self) -> list[int]:
+    def live_commits(self, as_of: int | None = None) -> list[int]:
         """The commits that no later one has taken the place of, oldest first."""
-        live, number = [], self.commits.latest()
+        live, number = [], self.commits.latest() if as_of is None else as_of
         while number:
             live.insert(0, number)
             for mark in self.commits.marks(number):
@@ -87,8 +115,8 @@ class HourlyStore:
         """Add those of ``hours``, one row per location and hour, that are not stored yet.
 
         The locations in ``clear`` lose their stored rows first, in the same commit. Only the
-        days of ``hours`` are read from the store. To find those they are evaluated once more,
-        unless ``spanned_by`` is a cheaper frame over the same times.
+        days and buckets of ``hours`` are read from the store. To find those they are evaluated
+        once more, unless ``spanned_by`` is a cheaper frame over the same keys.
         """
         with self.commits.draft() as draft:
             timed = hours if spanned_by is None else spanned_by
@@ -98,11 +126,14 @@ class HourlyStore:
                 cleared.distinct().write.parquet(f"{draft.folder}/{_CLEARED}/locations")
                 kept = kept.join(self._cleared([draft.folder]), "location", "left_anti")
             new = hours.join(kept, list(HOUR_KEY), "left_anti")
-            return self._write(new, draft, even_if_empty=clear is not None)
+            return self._write(self._by_folder(new), draft, rewrites=clear is not None)
 
     def append(self, hours: DataFrame, draft: Draft) -> Insertion:
-        """Add ``hours`` that the caller found to be absent after it opened ``draft``."""
-        return self._write(hours, draft, even_if_empty=False)
+        """Add ``hours`` that the caller found to be absent after it opened ``draft``.
+
+        They are not shuffled again, so they make the fewest files if grouped by location.
+        """
+        return self._write(hours, draft)
 
     def compact(self) -> None:
         """Gather the rows of all commits in one, so that readers list and open less."""
@@ -123,8 +154,7 @@ class HourlyStore:
             while len(recent) >= MERGE_COMMITS and (self._clearing(recent) or self._uneven(recent)):
                 del recent[0]
             if len(recent) >= MERGE_COMMITS:
-                rows = self._scan(recent).drop("commit", "month")
-                self._gather(rows, draft, f"{_RESTART}-{recent[0]}")
+                self._gather(self._scan(recent).drop(*_FOLDERS), draft, f"{_RESTART}-{recent[0]}")
 
     def _clearing(self, numbers: Sequence[int]) -> list[int]:
         return [number for number in numbers if _CLEARED in self.commits.marks(number)]
@@ -138,24 +168,34 @@ class HourlyStore:
 
     def _gather(self, rows: DataFrame, draft: Draft, mark: str) -> None:
         draft.mark(mark)
-        by_day = rows.withColumn("day", utc_date(F.col("datetime")))
-        self._write(by_day.hint("rebalance", "day").drop("day"), draft, even_if_empty=True)
+        draft.mark(f"{_TOTAL}{self.size()}")
+        self._write(self._by_folder(rows), draft, rewrites=True)
+
+    def _folders(self) -> dict[str, Column]:
+        return {"month": _month(F.col("datetime")), "bucket": location_bucket(self.buckets)}
+
+    def _by_folder(self, hours: DataFrame) -> DataFrame:
+        """Bring each folder's rows together. Adaptive execution splits the large folders."""
+        return hours.withColumns(self._folders()).hint("rebalance", "month", "bucket")
 
-    def _write(self, hours: DataFrame, draft: Draft, even_if_empty: bool) -> Insertion:
-        ordered = hours.withColumn("month", _month(F.col("datetime"))).sortWithinPartitions(
-            "month", "datetime"
-        )
+    def _write(self, hours: DataFrame, draft: Draft, rewrites: bool = False) -> Insertion:
+        """Publish ``hours`` if there are any, or if the commit ``rewrites`` what is stored."""
+        foldered, written = hours.withColumns(self._folders()), Observation()
+        counted = foldered.observe(written, F.count("*").alias("rows"))
+        ordered = counted.sortWithinPartitions("month", "bucket", "datetime")
         # Spark's default timestamp encoding has no statistics, so time filters could not skip.
         encoding = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         with session_setting(hours.sparkSession, *encoding):
-            parquet_writer(ordered).mode("append").partitionBy("month").save(draft.folder)
-        count = self.spark.read.schema("location string").parquet(draft.folder).count()
-        if count or even_if_empty:
+            parquet_writer(ordered).mode("append").partitionBy("month", "bucket").save(draft.folder)
+        count = written.get["rows"]
+        if count and not rewrites:
+            draft.mark(f"{_TOTAL}{self.size() + count}")
+        if count or rewrites:
             draft.publish()
-        return Insertion(count, self._scan([draft.number] if count else []).drop("commit", "month"))
+        return Insertion(count, self._scan([draft.number] if count else []).drop(*_FOLDERS))
 
     def _scan(self, numbers: Sequence[int]) -> DataFrame:
-        schema = f"{self.schema}, commit int, month date"
+        schema = f"{self.schema}, commit int, month date, bucket int"
         if not numbers:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.commits.path)

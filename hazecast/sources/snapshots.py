@@ -1,4 +1,4 @@
-"""Tables of current state, such as models or live forecasts, that are replaced as a whole."""
+"""Tables of current state, such as models or live forecasts, in numbered versions."""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from hazecast.runtime import concurrently, parquet_writer
 from hazecast.sources.commits import Commits, no_rows
 
+# Of this many versions of a keyed table, the first is whole and the others hold only changes.
+WHOLE_EVERY = 24
+
 
 def apply_writes(writes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The entries that ``writes`` leave: per key, each field's last non-null value by ``order``.
@@ -84,3 +87,47 @@ class SnapshotTable:
         An entry remembers the ``order`` of its last write, so replayed writes change nothing.
         """
         self.update(lambda old: apply_writes(writes.unionByName(old), keys, order))
+
+
+class KeyedTable:
+    """A Parquet table in which a change writes the rows of its own ``keys`` and no others.
+
+    Readers take each key from the newest version that has it. Every so often a version is whole, so
+    they open a bounded number. A row for which ``live`` is false stands for a removed key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], live: str = "true"
+    ) -> None:
+        self.spark = spark
+        self.schema = schema
+        self.keys = list(keys)
+        self.live = live
+        self.commits = Commits(spark, path)
+
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose key is ``among`` another frame's."""
+        if not (latest := self.commits.latest()):
+            return no_rows(self.spark, self.schema)
+        versions = range(latest - (latest - 1) % WHOLE_EVERY, latest + 1)
+        reader = self.spark.read.schema(f"{self.schema}, commit int")
+        reader = reader.option("basePath", self.commits.path)
+        rows = reader.parquet(*map(self.commits.folder, versions))
+        if among is not None:
+            rows = rows.join(among.select(self.keys), self.keys, "left_semi")
+        return self._newest(rows) if len(versions) > 1 else rows.where(self.live).drop("commit")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows``, which are evaluated once, in the place of those that share their keys."""
+        with self.commits.draft() as draft:
+            if draft.number > 1 and (draft.number - 1) % WHOLE_EVERY == 0:
+                earlier = self.read().withColumn("commit", F.lit(0))
+                rows = self._newest(rows.withColumn("commit", F.lit(1)).unionByName(earlier))
+            parquet_writer(rows).save(draft.folder)
+            draft.publish()
+        # The versions of the period before stay for readers that are under way.
+        self.commits.expire(2 * WHOLE_EVERY)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        ranked = rows.withColumn("newest", F.max("commit").over(Window.partitionBy(self.keys)))
+        return ranked.where("commit = newest").where(self.live).drop("commit", "newest")

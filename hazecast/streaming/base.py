@@ -1,22 +1,22 @@
 """What the streaming jobs share: reading landed files, checkpointing, and replaying archives.
 
 An hour may turn up any time later, and locations lag each other by days, so no watermark could
-expire state without losing rows. The jobs therefore keep their state in tables, of which a
-micro-batch reads only the days that it touches. Every write is idempotent by content, so a
-batch that Spark replays after a failure changes nothing twice.
+expire state without losing rows. The jobs keep it by key in Spark's state store, or in tables of
+which a micro-batch reads only the days and buckets that it touches. Every write is idempotent by
+content, so a batch that Spark replays after a failure changes nothing twice.
 """
 
+import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hazecast.runtime import scratch_folder
+from hazecast.runtime import SHARED_WORKERS, scratch_folder, session_settings
 from hazecast.sources.tables import id_ranges
-
-# How many versions of a table of current state a running job keeps for readers that are under way.
-KEPT_VERSIONS = 10
+from hazecast.streaming.monitor import BatchMonitor
 
 
 class StreamJob(ABC):
@@ -30,14 +30,17 @@ class StreamJob(ABC):
     schema: str
     order: str
     max_batch_bytes: int | None = None
+    # The SQL settings that the stream starts with.
+    sql_settings: Mapping[str, str] = SHARED_WORKERS
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.monitor = BatchMonitor(spark, f"{type(self).__name__}-{uuid.uuid4().hex}")
 
     @abstractmethod
     def process(self, batch: DataFrame) -> None:
-        """Apply one micro-batch to the job's tables."""
+        """Apply one micro-batch of the ``source`` to the job's tables."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -54,13 +57,27 @@ class StreamJob(ABC):
     def start(self, *landings: str, every: str | None = None) -> StreamingQuery:
         """Process new files at the interval ``every``, or without one those there now, and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.source(*landings)
-            .writeStream.foreachBatch(lambda batch, _: self.process(batch))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.source(*landings).writeStream.foreachBatch(self._process_tagged)
+        writer = writer.queryName(self.monitor.name).trigger(**trigger)
+        with session_settings(self.spark, self.sql_settings):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+
+    def run(self, *landings: str, every: str | None = None) -> None:
+        """``start`` the job and wait for its end, with ``monitor`` reporting on every batch."""
+        self.spark.streams.addListener(self.monitor)
+        try:
+            self.start(*landings, every=every).awaitTermination()
+            self.monitor.await_reports()
+        finally:
+            self.spark.streams.removeListener(self.monitor)
+
+    def _process_tagged(self, batch: DataFrame, batch_id: int) -> None:
+        context, tag = self.spark.sparkContext, self.monitor.job_tag(batch_id)
+        context.addJobTag(tag)
+        try:
+            self.process(batch)
+        finally:
+            context.removeJobTag(tag)
 
 
 def replay(job: StreamJob, *tables: DataFrame, batches: int = 2) -> DataFrame:
@@ -76,5 +93,5 @@ def replay(job: StreamJob, *tables: DataFrame, batches: int = 2) -> DataFrame:
     for parts in zip(*slices):
         for part, landing in zip(parts, landings):
             part.write.mode("append").parquet(landing)
-        job.start(*landings).awaitTermination()
+        job.run(*landings)
     return job.result()

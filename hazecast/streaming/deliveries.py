@@ -1,19 +1,26 @@
 """Streaming jobs on delivered observations, of which only an hour's first counts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.aqi import category
 from hazecast.jobs.ingest import HISTORY_HOURS
 from hazecast.operators.dedup import first_deliveries
 from hazecast.operators.features import AQI_WINDOWS
-from hazecast.operators.history import latest_aqi
-from hazecast.operators.point_in_time import features_on_arrival
-from hazecast.operators.spans import touched_spans, with_lead
-from hazecast.schema import AQI, DELIVERY_SCHEMA, HOUR_KEY, MEASURES, doubles
+from hazecast.operators.point_in_time import features_on_arrival, latest_on_arrival
+from hazecast.runtime import SHARED_WORKERS, temporary_table
+from hazecast.schema import AQI, DELIVERY_SCHEMA, HOUR_KEY, MEASURES, SERIES_KEY, doubles
 from hazecast.sources.hourly_store import HourlyStore
-from hazecast.sources.snapshots import SnapshotTable
-from hazecast.streaming.base import KEPT_VERSIONS, StreamJob
-
+from hazecast.sources.snapshots import KeyedTable
+from hazecast.streaming.base import StreamJob
+
+# State that never expires belongs on disk, and a checkpoint should hold a batch's changes only.
+_STATE_ON_DISK = SHARED_WORKERS | {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _AQI_DELIVERY_SCHEMA = f"location string, datetime timestamp, arrival_id bigint, {AQI} double"
 _CURRENT_SCHEMA = "location string, datetime timestamp, current_aqi double, category string"
 
@@ -45,21 +52,19 @@ class AqiFeatures(StreamJob):
 
     schema = _AQI_DELIVERY_SCHEMA
     order = "arrival_id"
+    sql_settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         derived = doubles(feature.name for feature in AQI_WINDOWS)
         self.features = HourlyStore(spark, f"{folder}/features", f"{self.schema}, {derived}")
 
+    def source(self, *landings: str) -> DataFrame:
+        return features_on_arrival(super().source(*landings), AQI_WINDOWS, HISTORY_HOURS)
+
     def process(self, batch: DataFrame) -> None:
-        if not (spans := touched_spans(batch)):
-            return
-        with self.features.commits.draft() as draft:
-            history = self.features.during(with_lead(spans, HISTORY_HOURS))
-            first = first_deliveries(batch, ["arrival_id", AQI])
-            new = first.join(history, list(HOUR_KEY), "left_anti")
-            derived = features_on_arrival(new, history, AQI_WINDOWS, HISTORY_HOURS)
-            self.features.append(derived, draft)
+        with temporary_table(batch, "features") as derived:
+            self.features.insert_new(derived)
         self.features.merge_recent()
 
     def result(self) -> DataFrame:
@@ -67,30 +72,23 @@ class AqiFeatures(StreamJob):
 
 
 class CurrentAqi(StreamJob):
-    """Keeps a table with one row per location: its latest known AQI and the category of that.
-
-    The state is that one hour, plus any newer hours whose first delivery had no AQI: a revision
-    of one of those must not count. Older hours can never matter again and are forgotten.
-    """
+    """Keeps a table with one row per location: its latest known AQI and the category of that."""
 
     schema = _AQI_DELIVERY_SCHEMA
     order = "arrival_id"
+    sql_settings = _STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.state = SnapshotTable(spark, f"{folder}/state", self.schema, KEPT_VERSIONS)
-        self.current = SnapshotTable(spark, f"{folder}/current", _CURRENT_SCHEMA, KEPT_VERSIONS)
+        self.current = KeyedTable(spark, f"{folder}/current", _CURRENT_SCHEMA, SERIES_KEY)
 
-    def process(self, batch: DataFrame) -> None:
-        known_at = F.when(F.col(AQI).isNotNull(), F.col("datetime"))
-        current = F.max(known_at).over(Window.partitionBy("location"))
-        self.state.update(
-            lambda state: first_deliveries(batch.unionByName(state), ["arrival_id", AQI])
-            .withColumn("current", current)
-            .where("current IS NULL OR datetime >= current")
-            .drop("current")
+    def source(self, *landings: str) -> DataFrame:
+        return latest_on_arrival(super().source(*landings)).select(
+            *HOUR_KEY, F.col(AQI).alias("current_aqi"), category(F.col(AQI)).alias("category")
         )
-        self.current.update(lambda _: latest_aqi(self.state.read()))
+
+    def process(self, batch: DataFrame) -> None:
+        self.current.replace(batch)
 
     def result(self) -> DataFrame:
         return self.current.read()

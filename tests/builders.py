@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,3 +87,11 @@ def records(frame: DataFrame, *order: str) -> list[dict]:
 
 def column(frame: DataFrame, name: str, order: str = "datetime") -> list:
     return [record[name] for record in records(frame, order)]
+
+
+def spoil(folder: Path, partitions: str) -> None:
+    """Deliberately corrupt the files of the partitions that match, so that any read fails."""
+    files = list(folder.glob(f"**/{partitions}/**/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"unreadable")

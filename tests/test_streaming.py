@@ -17,12 +17,13 @@ from hazecast.models.trees import LEAF, Boosting, Tree
 from hazecast.runtime import small_table
 from hazecast.schema import LOCATION_SCHEMA, PAYLOAD_SCHEMA, POLL_SCHEMA
 from hazecast.sources.hourly_store import HourlyStore
-from hazecast.streaming.base import replay
+from hazecast.sources.tables import id_ranges
+from hazecast.streaming.base import StreamJob, replay
 from hazecast.streaming.deliveries import AqiFeatures, CurrentAqi, FirstArrivals
 from hazecast.streaming.feeds import FeedJoin
 from hazecast.streaming.polls import ContinuousIngest, LateHours
 from hazecast.streaming.serving import LiveForecasts, RetrainingService
-from tests.builders import body, column, deliveries, hour, payload, poll, records, series
+from tests.builders import body, column, deliveries, hour, payload, poll, records, series, spoil
 
 
 @pytest.fixture
@@ -51,6 +52,13 @@ def locations(spark):
     return small_table(spark, [{"location": "a", "latitude": 1.0}], LOCATION_SCHEMA)
 
 
+def deliver(job: StreamJob, *batches) -> None:
+    """Land each batch in turn, and have the job resume from its checkpoint for it."""
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(f"{job.folder}/landing")
+        job.run(f"{job.folder}/landing")
+
+
 def fail_once(monkeypatch, owner, method: str, after: bool = False) -> None:
     """Make the next call of a method fail, as if the application stopped before or after it."""
     original = getattr(owner, method)
@@ -81,8 +89,7 @@ def test_a_stop_between_writing_and_checkpointing_doubles_nothing(
 @pytest.mark.parametrize("batches", [1, 3])
 def test_features_use_only_what_had_arrived(spark, unruly, tmp_path, batches):
     job = AqiFeatures(spark, str(tmp_path))
-    replay(job, unruly, batches=batches)
-    job.process(unruly)
+    deliver(job, *id_ranges(unruly, "arrival_id", batches), unruly)
     rows = records(job.result(), "datetime")
     assert [row["us_aqi_lag_1h"] for row in rows] == [None, 10, 10, 30, None, 70]
     assert [row["us_aqi_rolling_mean_6h"] for row in rows] == [10, 15, 20, 25, 70, 70]
@@ -90,12 +97,31 @@ def test_features_use_only_what_had_arrived(spark, unruly, tmp_path, batches):
 
 def test_current_aqi_ignores_revisions_and_late_older_hours(spark, unruly, tmp_path):
     job = CurrentAqi(spark, str(tmp_path))
-    for batch in ("arrival_id <= 4", "arrival_id > 4", "arrival_id <= 4", "false"):
-        job.process(unruly.where(batch).select("location", "datetime", "arrival_id", "us_aqi"))
+    deliver(job, *map(unruly.where, ("arrival_id <= 4", "arrival_id > 4", "arrival_id <= 4")))
+    deliver(job, unruly.limit(0))
     assert [list(row.values()) for row in records(job.result())] == [
         ["a", hour(1000), 70, "Moderate"]
     ]
-    assert job.state.read().count() == 2
+    (state,) = spark.read.format("statestore").load(f"{tmp_path}/checkpoint").collect()
+    assert state.value.groupState.arrivals == [3, 4]
+
+
+@pytest.mark.parametrize(("kind", "rows"), [(CurrentAqi, 30), (AqiFeatures, 31)])
+def test_a_batch_writes_only_its_own_locations_even_when_replayed(
+    spark, tmp_path, monkeypatch, kind, rows
+):
+    job = kind(spark, str(tmp_path))
+    deliver(job, deliveries(spark, *((n, f"place {n}", 0, 10) for n in range(30))))
+    fail_once(monkeypatch, job, "process", after=True)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        deliver(job, deliveries(spark, *((n, "place 7", 1, n) for n in range(3000, 39, -1))))
+    resumed = kind(spark, str(tmp_path))
+    resumed.run(f"{tmp_path}/landing")
+    (cost,) = resumed.monitor.costs
+    assert (cost.input_rows, cost.updated_keys, cost.state_keys) == (2961, 1, 30)
+    (written,) = records(spark.read.parquet(str(next(tmp_path.glob("*/commit=2")))))
+    assert written["location"] == "place 7" and 40 in written.values()
+    assert resumed.result().count() == rows
 
 
 def test_a_feed_waits_for_its_partner_with_its_first_answer(spark, tmp_path, monkeypatch):
@@ -125,6 +151,9 @@ def test_a_missed_hour_turns_late_when_a_lagging_poll_picks_it(spark, tmp_path):
         [hour(8), "late", 1, 2],
         [hour(10), "on_time", 1, 0],
     ]
+    assert "Join" not in job.result()._jdf.queryExecution().optimizedPlan().toString()
+    job.process(small_table(spark, polls[:1], POLL_SCHEMA))
+    assert records(job.result(), "datetime") == rows
 
 
 @pytest.mark.parametrize("batches", [1, 2])
@@ -145,6 +174,10 @@ def test_each_poll_sees_only_what_earlier_polls_stored(spark, store, locations,
         (2, 30, 35),
     ]
     assert {row["latitude"] for row in rows} == {1}
+    costs = job.monitor.costs
+    assert [cost.batch_id for cost in costs] == list(range(batches))
+    assert sum(cost.input_rows for cost in costs) == len(polls)
+    assert all(0 < c.spark_jobs <= 5 and 0 < c.processing_seconds < c.seconds for c in costs)
 
 
 @pytest.fixture
@@ -185,14 +218,6 @@ def test_live_forecasts_reach_back_to_the_last_known_aqi(spark, store, locations
     ]
 
 
-def spoil_month(folder, first_day: str) -> None:
-    """Deliberately corrupt a month's files, so that any read of them fails."""
-    files = list(folder.glob(f"**/month={first_day}/*.parquet"))
-    assert files
-    for file in files:
-        file.write_bytes(b"unreadable")
-
-
 def test_a_late_poll_and_a_place_without_an_aqi_open_no_other_month(
     spark, store, locations, models, tmp_path
 ):
@@ -200,7 +225,7 @@ def test_a_late_poll_and_a_place_without_an_aqi_open_no_other_month(
     job = LiveForecasts(spark, f"{tmp_path}/job", store, locations, models)
     job.process(small_table(spark, [poll(1, 3000.2, [3000], "clean")], POLL_SCHEMA))
     store.insert_new(series(spark, "backfilled", at=[1500], us_aqi=[400]))
-    spoil_month(tmp_path, "2024-02-01")
+    spoil(tmp_path, "month=2024-02-01")
     offered = [("dormant", 3001), ("backfilled", 3001), ("unmeasured", 3001), ("clean", 5)]
     polls = [poll(2 + n, 3001.2, [at], place, None) for n, (place, at) in enumerate(offered)]
     job.process(small_table(spark, polls, POLL_SCHEMA))
@@ -212,13 +237,21 @@ def test_a_late_poll_and_a_place_without_an_aqi_open_no_other_month(
     ]
     assert column(store.read(hour(0), hour(5)), "location") == ["dormant", "clean"]
 
+    resumed = LiveForecasts(spark, f"{tmp_path}/job", store, locations, models)
+    resumed.process(small_table(spark, [poll(9, 3002.2, [3002], "dormant", None)], POLL_SCHEMA))
+    for table in (resumed.tails, resumed.forecasts):
+        written = spark.read.parquet(table.commits.folder(3))
+        assert set(column(written, "location", "location")) == {"dormant"}
+    origins = column(resumed.result().where("horizon = 1"), "origin", "location")
+    assert origins == [hour(3001), hour(3000), hour(3002)]
+
 
 @pytest.mark.parametrize("kind", [FirstArrivals, AqiFeatures])
 def test_a_very_late_delivery_is_kept_without_opening_the_months_between(spark, tmp_path, kind):
     job = kind(spark, str(tmp_path))
-    job.process(deliveries(spark, (1, "a", 0, 10), (2, "a", 1000, 20), (3, "a", 3000, 30)))
-    spoil_month(tmp_path, "2024-02-01")
-    job.process(deliveries(spark, (4, "a", 0, 99), (5, "a", 1, 40), (6, "a", 3001, 50)))
+    deliver(job, deliveries(spark, (1, "a", 0, 10), (2, "a", 1000, 20), (3, "a", 3000, 30)))
+    spoil(tmp_path, "month=2024-02-01")
+    deliver(job, deliveries(spark, (4, "a", 0, 99), (5, "a", 1, 40), (6, "a", 3001, 50)))
     written = spark.read.parquet(str(next(tmp_path.glob("*/commit=2"))))
     assert column(written, "us_aqi") == [40, 50]
 
