@@ -1,170 +1,281 @@
-"""Gradient boosting over all locations' samples, as a sequence of Spark aggregations.
+"""Gradient boosting over all locations' samples, with one Spark job for a tree of every band.
 
-The training origins are binned and written once, at 375 bytes each for all bands and samples.
-Each tree level is one job for all bands together: tasks build histograms of their partitions,
-Spark adds them up, and the sums, whose size does not depend on the data, choose the splits.
+The training origins are binned and written once, at 375 bytes each for all bands and samples, and
+stay cached in numbered parts. A tree's levels are stages of its job: the parts build histograms,
+Spark adds them up by band, and the tasks that get the sums choose the splits and send them back to
+the parts. The histograms' size does not depend on the data, and only finished trees are collected.
 """
 
+import hashlib
+import logging
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazecast.models.forecaster import Forecaster, band_labels
+from hazecast.models.progress import Progress
 from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import Boosting, Residuals, Tree, TreeGrower
-from hazecast.runtime import cached, session_setting, ship_with_tasks, temporary_table
+from hazecast.runtime import cached, session_settings, ship_with_tasks, temporary_table
 
 ship_with_tasks(__name__)
 
+log = logging.getLogger(__name__)
+
 Trees = Mapping[str, Sequence[Tree]]
+Batches = Iterator[pa.RecordBatch]
 
-# Tasks re-apply the newest trees in every job. After this many, the residuals alone are written
-# anew, which also bounds what a lost executor has to compute again.
+# Tasks re-apply the newest trees at every level. After this many, the trees are saved and the
+# residuals alone are written anew, which bounds what a lost executor or application costs.
 TREES_PER_REWRITE = 10
-# About how many partial histograms of a band one task, or the application, adds up.
+# About how many partial histograms of a band one task adds up.
 FAN_IN = 16
 
-_ARRAYS = "band string, arrays binary"
+# A band's ``grower`` travels from level to level, beside the ``histograms`` or the ``request`` for
+# them. Bands are numbered in the order of the forecaster's models.
+_MEASURED = "band int, part int, histograms binary, grower binary"
+_ADVANCED = "band int, request binary, grower binary"
 # With small batches, a task sends the next blocks while its worker counts the previous ones.
-_SMALL_BATCHES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+# The parts stay where they are, and all sizes are known. Adaptive execution would only make a job
+# of every stage.
+_FIXED_PARTS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+
+@dataclass
+class _Sum:
+    """The histograms of a band over some blocks of a part, or of a group of parts."""
+
+    band: int
+    part: int
+    histograms: np.ndarray
+    grower: bytes | None
 
 
-def boost(train: DataFrame, forecaster: Forecaster, settings: Boosting) -> Trees:
-    """Fit trees on the ``train`` origins for each band for which ``forecaster`` has a scaler."""
+def boost(
+    train: DataFrame, forecaster: Forecaster, settings: Boosting, progress: Progress | None = None
+) -> Trees:
+    """Fit trees on the ``train`` origins for each band for which ``forecaster`` has a scaler.
+
+    With ``progress``, the trees are saved as they grow. If it has trees of the same samples and
+    settings, one pass restores their residuals, and the result is that of an unbroken run.
+    """
     trees: dict[str, list[Tree]] = {band: [] for band in forecaster.models}
     if not trees:
         return trees
+    spark, samples = train.sparkSession, Observation()
     with (
-        session_setting(train.sparkSession, *_SMALL_BATCHES),
-        temporary_table(_binned(train, forecaster), "binned") as blocks,
-        # Held by block, the inputs stay where they are when new residuals are joined to them.
-        cached(blocks.drop("residuals").repartition(_tasks(blocks), "block")) as inputs,
+        session_settings(spark, _SMALL_BATCHES),
+        temporary_table(_binned(train, forecaster, samples), "binned") as binned,
+        ExitStack() as throughout,
         ExitStack() as held,
     ):
-        for first in range(0, settings.trees, TREES_PER_REWRITE):
-            numbers = range(first, min(first + TREES_PER_REWRITE, settings.trees))
-            grown = _grow(held.enter_context(cached(blocks)), forecaster, numbers, settings)
-            for band in trees:
-                trees[band] += forecaster.from_bins(band, grown[band])
-            if numbers.stop < settings.trees:
+        fingerprint = _fingerprint(samples, forecaster, settings)
+        if progress and (saved := progress.load(fingerprint)):
+            trees = {band: saved[band][: settings.trees] for band in trees}
+        if done := min(map(len, trees.values())):
+            log.info("Resuming after %d of %d trees", done, settings.trees)
+
+        parts = max(binned.rdd.getNumPartitions(), 1)
+        binned = binned.withColumn("block", F.col("block") - samples.get["first_block"])
+        inputs = _hold(_in_parts(binned.drop("residuals"), parts), throughout)
+        blocks = _with_residuals(inputs, binned, parts)
+        pending = {band: list(own) for band, own in trees.items()}
+        for first in range(done, settings.trees, TREES_PER_REWRITE):
+            if first:
                 # The previous residuals are given up once the new ones have been written.
                 with held.pop_all():
-                    rest = temporary_table(_subtracted(blocks, grown), "residuals")
-                    blocks = inputs.join(held.enter_context(rest).hint("shuffle_hash"), "block")
-    return trees
-
-
-def _tasks(blocks: DataFrame) -> int:
-    # Asking a copy leaves ``blocks`` unplanned, so that it can still take up a later cache.
-    return max(blocks.select("*").rdd.getNumPartitions(), 1)
-
-
-def _grow(blocks: DataFrame, forecaster: Forecaster, numbers: range, settings: Boosting) -> Trees:
-    """Grow the trees with these ``numbers`` on the residuals that the earlier ones left."""
-    grown: dict[str, list[Tree]] = {band: [] for band in forecaster.models}
-    tasks = _tasks(blocks)
-    for number in numbers:
-        growers = {
-            band: TreeGrower(number, len(model.scaler.names), settings)
-            for band, model in forecaster.models.items()
-        }
-        while any(grower.wanted for grower in growers.values()):
-            partials = _partial_histograms(blocks, grown, growers)
-            for band, histograms in _total(partials, tasks).items():
-                growers[band].advance(histograms)
-        for band, grower in growers.items():
-            grown[band].append(grower.tree)
-    return grown
-
-
-def _binned(train: DataFrame, forecaster: Forecaster) -> DataFrame:
-    def to_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                    rest = temporary_table(_subtracted(blocks, pending), "residuals")
+                    blocks = _with_residuals(inputs, held.enter_context(rest), parts)
+            blocks, pending = _hold(blocks, held), {band: [] for band in trees}
+            for number in range(first, min(first + TREES_PER_REWRITE, settings.trees)):
+                growers = [
+                    TreeGrower(number, len(model.scaler.names), settings)
+                    for model in forecaster.models.values()
+                ]
+                grown = _grow(blocks, parts, pending, growers, settings.depth)
+                for band, tree in zip(trees, grown, strict=True):
+                    pending[band].append(tree)
+                    trees[band].append(tree)
+            if progress:
+                progress.save(fingerprint, trees)
+    return {band: forecaster.from_bins(band, own) for band, own in trees.items()}
+
+
+def _binned(train: DataFrame, forecaster: Forecaster, samples: Observation) -> DataFrame:
+    """Blocks of binned origins with their labels. ``samples`` observes their checksum."""
+
+    def to_blocks(batches: Batches) -> Batches:
         for origins in batches:
             bins = forecaster.bins(origins)
             residuals = {
                 band: Residuals.of(bins, band_labels(origins, model.band)).values
                 for band, model in forecaster.models.items()
             }
-            yield pa.record_batch({"inputs": [_packed(bins)], "residuals": [_packed(residuals)]})
+            block = {"inputs": [_packed(bins)], "residuals": [_packed(residuals)]}
+            yield pa.record_batch(block | {"checksum": [origins["hash"].to_numpy().sum()]})
 
     labelled = train.where("size(labels) > 0").select("features", *CONTEXT, "labels")
-    blocks = labelled.mapInArrow(to_blocks, "inputs binary, residuals binary")
-    return blocks.withColumn("block", F.monotonically_increasing_id())
+    hashed = labelled.withColumn("hash", F.hash(*labelled.columns))
+    blocks = hashed.mapInArrow(to_blocks, "inputs binary, residuals binary, checksum bigint")
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    totals = F.sum("checksum").alias("checksum"), F.min("block").alias("first_block")
+    return numbered.observe(samples, *totals).drop("checksum")
 
 
-def _subtracted(blocks: DataFrame, trees: Trees) -> DataFrame:
-    def subtract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, bands in _residuals(batches, trees):
-            values = {band: residuals.values for band, residuals in bands.items()}
-            yield pa.record_batch({"block": [block], "residuals": [_packed(values)]})
+def _fingerprint(samples: Observation, forecaster: Forecaster, settings: Boosting) -> str:
+    """Stands for all that trees depend on, which their number is not."""
+    described = f"{samples.get['checksum']} {list(forecaster.models)} {replace(settings, trees=1)}"
+    return hashlib.sha256(described.encode() + forecaster.split_points.tobytes()).hexdigest()
 
-    return blocks.mapInArrow(subtract, "block bigint, residuals binary")
 
+def _in_parts(blocks: DataFrame, parts: int) -> DataFrame:
+    # A block's id holds the number of the task that made it, and its number within that task.
+    part = F.expr(f"int(pmod(shiftright(block, 33) + (block & {2**33 - 1}), {parts}))")
+    return blocks.withColumn("part", part).repartitionById(parts, "part")
 
-def _partial_histograms(
-    blocks: DataFrame, pending: Trees, growers: Mapping[str, TreeGrower]
-) -> DataFrame:
-    asked = {band: (g.tree, g.wanted, g.columns) for band, g in growers.items() if g.wanted}
-    pending = {band: pending[band] for band in asked}
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        partials = (
-            (band, residuals.histograms(*asked[band]))
-            for _, bands in _residuals(batches, pending)
-            for band, residuals in bands.items()
-        )
-        return (_row(*total) for total in _add_up(partials).items())
+def _with_residuals(inputs: DataFrame, residuals: DataFrame, parts: int) -> DataFrame:
+    beside = _in_parts(residuals.select("block", "residuals"), parts)
+    return inputs.join(beside.hint("shuffle_hash"), ["part", "block"])
 
-    return blocks.mapInArrow(measure, _ARRAYS)
 
+def _hold(frame: DataFrame, scope: ExitStack) -> DataFrame:
+    with session_settings(frame.sparkSession, _FIXED_PARTS):
+        return scope.enter_context(cached(frame))
 
-def _total(partials: DataFrame, tasks: int) -> dict[str, np.ndarray]:
-    """Add up the tasks' histograms in as many shuffles as it takes to respect ``FAN_IN``."""
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_row(*total) for total in _add_up(_rows(batches)).items())
-
-    while tasks > FAN_IN:
-        tasks = -(-tasks // FAN_IN)
-        partials = partials.repartition(tasks).mapInArrow(add, _ARRAYS)
-    return _add_up(_rows(partials.toArrow().to_batches()))
 
+def _subtracted(blocks: DataFrame, trees: Trees) -> DataFrame:
+    def subtract(batches: Batches) -> Batches:
+        for block in _rows(batches):
+            values = {band: own.values for band, own in zip(trees, _residuals(block, trees))}
+            yield pa.record_batch({"block": [block["block"]], "residuals": [_packed(values)]})
 
-def _add_up(partials: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
-    totals: dict[str, np.ndarray] = {}
-    for band, histograms in partials:
-        totals[band] = totals[band] + histograms if band in totals else histograms
-    return totals
+    return blocks.mapInArrow(subtract, "block bigint, residuals binary")
 
 
-def _residuals(
-    batches: Iterable[pa.RecordBatch], trees: Trees
-) -> Iterator[tuple[int, dict[str, Residuals]]]:
-    """Each block's number, and for the bands in ``trees`` what those trees leave unexplained."""
-    for batch in batches:
-        for block, *packed in zip(batch["block"], batch["inputs"], batch["residuals"]):
-            bins, values = (pickle.loads(arrays.as_buffer()) for arrays in packed)
-            bands = {band: Residuals(bins, values[band]) for band in trees}
-            for band, residuals in bands.items():
-                for tree in trees[band]:
-                    residuals.subtract(tree)
-            yield block.as_py(), bands
+def _grow(
+    blocks: DataFrame, parts: int, pending: Trees, growers: Sequence[TreeGrower], depth: int
+) -> list[Tree]:
+    """Each band's next tree, on the residuals that the ``pending`` trees leave."""
+
+    def advance(batches: Batches) -> Batches:
+        for total in _added_up(_received(batches)):
+            grower = growers[total.band]
+            if total.grower:
+                grower.restore(pickle.loads(total.grower))
+            grower.advance(total.histograms)
+            row = {"request": [_request(grower)], "grower": [_packed(grower.state())]}
+            yield pa.record_batch({"band": pa.array([total.band], pa.int32())} | row)
+
+    def level(asked: DataFrame) -> DataFrame:
+        measured = _measure(asked, pending, roots)
+        return _total(measured, parts, len(growers)).mapInArrow(advance, _ADVANCED)
+
+    roots = [{"band": band, "request": _request(grower)} for band, grower in enumerate(growers)]
+    advanced = level(blocks)
+    for _ in range(depth - 1):
+        advanced = level(_with_requests(blocks, advanced, parts))
+    requests = advanced.select("band", "request")
+    # Only the planning needs the settings, which the session's other threads see as well.
+    with session_settings(blocks.sparkSession, _FIXED_PARTS):
+        requests._jdf.queryExecution().executedPlan()
+    return [Tree(**pickle.loads(request)[0]) for _, request in sorted(requests.collect())]
+
+
+def _with_requests(blocks: DataFrame, advanced: DataFrame, parts: int) -> DataFrame:
+    """Give every block all bands' ``requests``. The first block also takes the growers along."""
+    growers = f"array(struct(band, grower)) || array_repeat(NULL, {parts - 1})"
+    dealt = advanced.selectExpr(
+        "struct(band, request) AS request", f"posexplode({growers}) AS (part, grower)"
+    )
+    by_part = dealt.repartitionById(parts, "part").groupBy("part")
+    requests = by_part.agg(
+        F.expr("collect_list(request) AS requests"), F.expr("collect_list(grower) AS growers")
+    )
+    return blocks.join(requests.hint("shuffle_hash"), "part").selectExpr(
+        *blocks.columns, "requests", "if(block = 0, growers, array()) AS growers"
+    )
+
+
+def _measure(blocks: DataFrame, pending: Trees, roots: list[dict]) -> DataFrame:
+    """Each part's histograms, for the requests that come with its blocks or else for ``roots``."""
+
+    def of_blocks(batches: Batches) -> Iterator[_Sum]:
+        for block in _rows(batches):
+            residuals = _residuals(block, pending)
+            growers = {own["band"]: own["grower"] for own in block.get("growers", ())}
+            for asked in block.get("requests", roots):
+                band, (tree, leaves, columns) = asked["band"], pickle.loads(asked["request"])
+                histograms = residuals[band].histograms(Tree(**tree), leaves, columns)
+                yield _Sum(band, block["part"], histograms, growers.get(band))
+
+    return blocks.mapInArrow(lambda batches: _passed_on(of_blocks(batches)), _MEASURED)
+
+
+def _total(measured: DataFrame, parts: int, bands: int) -> DataFrame:
+    """Bring each band's histograms to one task, in as many shuffles as ``FAN_IN`` asks for."""
+    while True:
+        parts = -(-parts // FAN_IN)
+        gathered = measured.repartitionById(parts * bands, F.expr(f"part * {bands} + band"))
+        if parts == 1:
+            return gathered
+        measured = gathered.mapInArrow(lambda batches: _passed_on(_received(batches)), _MEASURED)
+
+
+def _added_up(sums: Iterable[_Sum]) -> Iterable[_Sum]:
+    totals: dict[tuple[int, int], _Sum] = {}
+    for own in sums:
+        if (total := totals.setdefault((own.band, own.part), own)) is not own:
+            total.histograms += own.histograms
+            total.grower = total.grower or own.grower
+    return totals.values()
+
+
+def _passed_on(sums: Iterable[_Sum]) -> Batches:
+    """Rows of totals for the next stage. Most cells of a deep node are empty, and are left out."""
+    for total in _added_up(sums):
+        filled = total.histograms.real > 0
+        sparse = filled.shape, np.packbits(filled), total.histograms[filled]
+        keys = [pa.array([number], pa.int32()) for number in (total.band, total.part // FAN_IN)]
+        payloads = [pa.array([payload], pa.binary()) for payload in (_packed(sparse), total.grower)]
+        yield pa.record_batch(keys + payloads, ["band", "part", "histograms", "grower"])
+
+
+def _received(batches: Batches) -> Iterator[_Sum]:
+    for row in _rows(batches):
+        shape, filled, values = pickle.loads(row["histograms"])
+        histograms = np.zeros(shape, complex)
+        histograms[np.unpackbits(filled).view(bool).reshape(shape)] = values
+        yield _Sum(row["band"], row["part"], histograms, row["grower"])
+
+
+def _residuals(block: dict, trees: Trees) -> list[Residuals]:
+    """For each band, what its ``trees`` leave unexplained of the block's residuals."""
+    bins, values = pickle.loads(block["inputs"]), pickle.loads(block["residuals"])
+    bands = [Residuals(bins, values[band]) for band in trees]
+    for residuals, own in zip(bands, trees.values()):
+        for tree in own:
+            residuals.subtract(tree)
+    return bands
+
+
+def _request(grower: TreeGrower) -> bytes:
+    return _packed((vars(grower.tree), grower.wanted, grower.columns))
 
 
 def _packed(arrays: object) -> bytes:
     return pickle.dumps(arrays, protocol=5)
 
 
-def _row(band: str, arrays: object) -> pa.RecordBatch:
-    return pa.record_batch({"band": [band], "arrays": [_packed(arrays)]})
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for band, arrays in zip(batch["band"], batch["arrays"]):
-            yield band.as_py(), pickle.loads(arrays.as_buffer())
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())

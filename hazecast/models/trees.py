@@ -15,6 +15,10 @@ from hazecast.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 LEAF = -1
+TREE_TYPE = (
+    "struct<input: array<int>, threshold: array<double>, left: array<int>, "
+    "value: array<double>, samples: array<double>>"
+)
 
 # An input is split between its training values at these probabilities. They crowd towards both
 # ends, where few samples hold much of the squared error.
@@ -207,7 +211,18 @@ class TreeGrower:
         self._siblings = {}
         for node in sorted(level):
             self._split(node, level[node])
-        self.wanted = list(self._siblings) if self._depth < self._settings.depth else []
+        if self._depth == self._settings.depth:
+            self._siblings = {}
+        self.wanted = list(self._siblings)
+
+    def state(self) -> dict:
+        """How far it has come, in plain values that any process can unpickle."""
+        changing = ("wanted", "_start", "_depth", "_siblings")
+        return {"tree": vars(self.tree)} | {name: getattr(self, name) for name in changing}
+
+    def restore(self, state: dict) -> None:
+        """Go on from the ``state`` of another grower of the same tree."""
+        vars(self).update(state, tree=Tree(**state["tree"]))
 
     def _add_leaf(self, sums: complex) -> int:
         step = self._settings.rate(self._number) * (_mean(sums) - self._start)

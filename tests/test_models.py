@@ -1,8 +1,10 @@
 """Training, publishing, scoring and explaining: held-out accuracy, round trips and laws."""
 
 import logging
+import uuid
 from dataclasses import replace
 from functools import reduce
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,12 +14,14 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.horizons import ALL_HORIZONS, BANDS, SHORT
 from hazecast.jobs.forecast import forecast_latest, forecast_latest_per_location
-from hazecast.jobs.retrain import retrain, retrain_per_location
+from hazecast.jobs.ingest import FEATURE_STORE_SCHEMA
+from hazecast.jobs.retrain import resumable_retrain, retrain, retrain_per_location
 from hazecast.models import boosting
 from hazecast.models.forecaster import MAIN_SCALER, Forecaster, MissingScalerError
 from hazecast.models.mllib import boost_with_mllib, import_trees, sample_vectors
 from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import LOCATION_ENTRY_SCHEMA
+from hazecast.models.progress import Progress
 from hazecast.models.samples import (
     CONTEXT,
     labelled_samples,
@@ -34,6 +38,7 @@ from hazecast.operators import quantiles
 from hazecast.operators.coverage import fill_account
 from hazecast.operators.features import feature_table
 from hazecast.operators.metrics import accuracy_by_band
+from hazecast.sources.hourly_store import HourlyStore
 from hazecast.sources.snapshots import SnapshotTable
 from tests.builders import column, hour, records, series
 from tests.compare import assert_same_rows
@@ -154,6 +159,71 @@ def test_a_short_model_is_the_beginning_of_a_longer_one(training):
     assert_same_trees(*(forecaster.with_trees({"short": trees}) for trees in (short, long[:5])))
 
 
+@pytest.fixture
+def growth(spark, monkeypatch):
+    """Records the Spark ``jobs`` of each tree, and stops the training once it has ``limit``."""
+    grow, context, seen = boosting._grow, spark.sparkContext, SimpleNamespace(jobs=[], limit=None)
+
+    def watched(*arguments):
+        if len(seen.jobs) == seen.limit:
+            seen.limit = None
+            raise RuntimeError("stopped")
+        context.addJobTag(tag := uuid.uuid4().hex)
+        trees = grow(*arguments)
+        context.removeJobTag(tag)
+        seen.jobs.append(len(context._jsc.sc().statusTracker().getJobIdsForTag(tag)))
+        return trees
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    return seen
+
+
+def test_all_levels_of_a_tree_of_every_band_are_one_job(training, growth):
+    trees = boosting.boost(training.origins.where("split = 'train'"), training.forecaster, SETTINGS)
+    assert growth.jobs == [1] * SETTINGS.trees
+    assert {len(tree.input) for own in trees.values() for tree in own} == {15}
+
+
+def test_a_run_stopped_at_tree_20_resumes_there_and_equals_an_unbroken_one(
+    spark, training, growth, tmp_path
+):
+    forecaster, train = short_only(training.forecaster), training.origins.where("split = 'train'")
+    settings, growth.limit = Boosting(trees=22, depth=1), 20
+    with pytest.raises(RuntimeError, match="stopped"):
+        boosting.boost(train, forecaster, settings, Progress(spark, str(tmp_path)))
+    progress = Progress(spark, str(tmp_path))
+    resumed = boosting.boost(train.repartition(2), forecaster, settings, progress)
+    assert len(growth.jobs) == 22
+    unbroken = boosting.boost(train, forecaster, settings)
+    assert_same_trees(*map(forecaster.with_trees, (resumed, unbroken)))
+
+    growth.jobs.clear()
+    boosting.boost(train, forecaster, replace(settings, trees=2), progress)
+    assert not growth.jobs
+    fewer = train.where(F.col("datetime") != hour(100))
+    boosting.boost(fewer, forecaster, replace(settings, trees=1), progress)
+    boosting.boost(fewer, forecaster, replace(settings, trees=1, seed=1), progress)
+    assert len(growth.jobs) == 2
+
+
+def test_a_stopped_retraining_finishes_on_the_rows_that_it_began_with(
+    spark, store, growth, tmp_path, monkeypatch
+):
+    def run():
+        progress = Progress(spark, f"{tmp_path}/progress")
+        return resumable_retrain(history, store, progress, NOW, Boosting(trees=2, depth=1))
+
+    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 1)
+    history, growth.limit = HourlyStore(spark, f"{tmp_path}/store", FEATURE_STORE_SCHEMA), 1
+    history.insert_new(daily_cycle(spark, "a", 100, hours=50))
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    history.insert_new(daily_cycle(spark, "b", 50, hours=50))
+    log = run().training_log.where("band = 'short'").first()
+    assert (len(growth.jobs), log.trees, log.train_size) == (2, 2, 40)
+    assert Progress(spark, f"{tmp_path}/progress").training_rows(history).count() == 100
+
+
 def test_training_survives_losing_all_that_an_executor_holds(spark, hours, training, monkeypatch):
     env = spark._jvm.org.apache.spark.SparkEnv.get()
 
@@ -167,7 +237,7 @@ def test_training_survives_losing_all_that_an_executor_holds(spark, hours, train
         return run
 
     monkeypatch.setattr(quantiles, "_narrow", after_a_loss(quantiles._narrow))
-    monkeypatch.setattr(boosting, "_total", after_a_loss(boosting._total))
+    monkeypatch.setattr(boosting, "_grow", after_a_loss(boosting._grow))
     with trained(training_set(hours), SETTINGS) as other:
         assert_same_trees(other.forecaster, training.forecaster)
 
