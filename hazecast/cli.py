@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.clock import DISTANT_FUTURE, DISTANT_PAST, start_of_day
+from hazecast.jobs.audit import audit_features, source_readings
 from hazecast.jobs.backfill import (
     Archive,
     backfill,
@@ -17,28 +18,39 @@ from hazecast.jobs.backfill import (
     reload_requested,
 )
 from hazecast.jobs.dashboard import publish_history, refresh_dashboard
-from hazecast.jobs.forecast import forecast_latest, forecast_latest_per_location
+from hazecast.jobs.forecast import (
+    forecast_latest,
+    forecast_latest_per_location,
+    publish_forecast_report,
+)
 from hazecast.jobs.ingest import FEATURE_STORE_SCHEMA, run_hourly_ingest
 from hazecast.jobs.load import build_feature_table, import_documents, seed_history
-from hazecast.jobs.retrain import retrain, retrain_per_location, train_and_explain
-from hazecast.models.boosting import boost
+from hazecast.jobs.retrain import (
+    resumable_retrain,
+    retrain,
+    retrain_per_location,
+    train_and_explain,
+)
+from hazecast.jobs.walk_forward import walk_forward
+from hazecast.models.carry import CarriedHistory
 from hazecast.models.mllib import boost_with_mllib
 from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import LOCATION_ENTRY_SCHEMA
+from hazecast.models.progress import Progress
 from hazecast.models.shapley import rank_inputs
 from hazecast.models.store import ModelStore
 from hazecast.models.trees import Boosting
 from hazecast.operators.chunks import default_range, unfetched_chunks
 from hazecast.operators.history import LIVE_SPAN, SHOWN_POLLUTANTS
 from hazecast.runtime import build_session, materialize
-from hazecast.sources.hourly_store import HourlyStore
+from hazecast.sources.hourly_store import DEFAULT_BUCKETS, HourlyStore
 from hazecast.sources.snapshots import SnapshotTable, publish_tables
 from hazecast.sources.tables import read_table
 from hazecast.streaming.base import StreamJob
 from hazecast.streaming.polls import ContinuousIngest
 from hazecast.streaming.serving import RetrainingService
 
-LEARNERS = {"histogram": boost, "mllib": boost_with_mllib}
+LEARNERS = ("histogram", "mllib")
 
 
 def instant(text: str) -> datetime:
@@ -59,6 +71,13 @@ OPTIONS = {
     "end": {"type": date.fromisoformat, "help": "last UTC date"},
     "now": {"type": instant, "help": "the current time; by default the clock's"},
     "since": {"type": instant, "help": "leave out the polls before this time"},
+    "first-run": {"type": instant, "required": True, "help": "time of the first replayed run"},
+    "last-run": {"type": instant, "required": True, "help": "time of the last replayed run"},
+    "settled-days": {
+        "type": int,
+        "default": LIVE_SPAN.days,
+        "help": "days after which hardly any row still arrives; older ones are not read again",
+    },
     "every": {"help": "trigger interval, such as '5 minutes'; without it, catch up and stop"},
     "batch-bytes": {"type": int, "help": "about the most bytes of landed files in a micro-batch"},
     "pollutants": {"nargs": "+", "choices": SHOWN_POLLUTANTS, "help": "whose trends to report"},
@@ -67,7 +86,7 @@ OPTIONS = {
     "stored-features": {"action": "store_true", "help": "do not derive the features afresh"},
     "trees": {"type": int, "default": Boosting.trees, "help": "trees per model"},
     "depth": {"type": int, "default": Boosting.depth, "help": "levels per tree"},
-    "learner": {"choices": list(LEARNERS), "default": "histogram", "help": "how trees are fitted"},
+    "learner": {"choices": LEARNERS, "default": "histogram", "help": "how trees are fitted"},
 }
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -171,9 +190,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     "retrain", "store", "models", "output", "now", "trees", "depth", "learner", "stored-features"
 )
 def _retrain(spark: SparkSession, args: Namespace) -> None:
-    """Retrain and publish the band models, and write their log, forecast and metrics."""
-    data, models = _training_set(spark, args), ModelStore(spark, args.models)
-    report = retrain(data, models, args.now, _settings(args), LEARNERS[args.learner])
+    """Retrain and publish the band models, or finish a stopped run, and write their reports."""
+    models, settings = ModelStore(spark, args.models), _settings(args)
+    if args.learner == "mllib":
+        report = retrain(_training_set(spark, args), models, args.now, settings, boost_with_mllib)
+    else:
+        store, saved = _store(spark, args), Progress(spark, f"{args.models}/_training")
+        report = resumable_retrain(store, models, saved, args.now, settings, args.stored_features)
     publish_tables(vars(report), args.output)
 
 
@@ -185,10 +208,32 @@ def _explain(spark: SparkSession, args: Namespace) -> None:
     publish_tables({"contributions": explained, "importance": rank_inputs(explained)}, args.output)
 
 
-@command("forecast", "store", "models", "output", "now")
+@command("walk-forward", "data", "output", "first-run", "last-run", "trees", "depth")
+def _walk_forward(spark: SparkSession, args: Namespace) -> None:
+    """Replay the twelve-hourly retraining and forecast on what had arrived, and score them."""
+    deliveries = read_table(spark, args.data, "observations")
+    walk_forward(deliveries, args.first_run, args.last_run, args.output, _settings(args))
+
+
+@command("audit", "data", "store", "output")
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Compare the stored features with fresh ones, and list the hours that disagree."""
+    deliveries, polls = (read_table(spark, args.data, n) for n in ("observations", "hourly_polls"))
+    readings = source_readings(deliveries, Archive.read(spark, args.data), polls)
+    audit_features(_store(spark, args).read(), readings, args.output)
+
+
+@command("forecast-report", "store", "models", "output", "now")
+def _forecast_report(spark: SparkSession, args: Namespace) -> None:
+    """Publish the forecast and its summaries from the last five days of features as stored."""
+    models = ModelStore(spark, args.models)
+    publish_forecast_report(_store(spark, args), models, args.now, args.output)
+
+
+@command("forecast", "store", "models", "output", "now", "settled-days")
 def _forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast every location 72 hours ahead with the published models."""
-    forecast = forecast_latest(_store(spark, args).read(), ModelStore(spark, args.models), args.now)
+    forecast = forecast_latest(_carried(spark, args), ModelStore(spark, args.models), args.now)
     publish_tables({"forecast": forecast}, args.output)
 
 
@@ -202,11 +247,11 @@ def _retrain_locations(spark: SparkSession, args: Namespace) -> None:
     publish_tables({"accuracy": accuracy}, args.output)
 
 
-@command("forecast-locations", "store", "models", "output", "now")
+@command("forecast-locations", "store", "models", "output", "now", "settled-days")
 def _forecast_locations(spark: SparkSession, args: Namespace) -> None:
     """Forecast every location 72 hours ahead with its own published models."""
     models = SnapshotTable(spark, args.models, LOCATION_ENTRY_SCHEMA)
-    forecast = forecast_latest_per_location(_store(spark, args).read(), models, args.now)
+    forecast = forecast_latest_per_location(_carried(spark, args), models, args.now)
     publish_tables({"forecast": forecast}, args.output)
 
 
@@ -239,11 +284,15 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(job: StreamJob, args: Namespace) -> None:
     job.max_batch_bytes = args.batch_bytes
-    job.start(args.landing, every=args.every).awaitTermination()
+    job.run(args.landing, every=args.every)
 
 
 def _store(spark: SparkSession, args: Namespace) -> HourlyStore:
-    return HourlyStore(spark, args.store, FEATURE_STORE_SCHEMA)
+    return HourlyStore(spark, args.store, FEATURE_STORE_SCHEMA, args.buckets)
+
+
+def _carried(spark: SparkSession, args: Namespace) -> CarriedHistory:
+    return CarriedHistory(_store(spark, args), timedelta(days=args.settled_days))
 
 
 def _training_set(spark: SparkSession, args: Namespace) -> TrainingSet:
@@ -256,6 +305,8 @@ def _settings(args: Namespace) -> Boosting:
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("hazecast", description="Air-quality jobs on Apache Spark.")
+    buckets = "folders per month into which the feature store deals locations; a power of two"
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help=buckets)
     jobs = parser.add_subparsers(dest="job", required=True)
     for name, (run, options) in COMMANDS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)

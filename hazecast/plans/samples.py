@@ -31,6 +31,7 @@ from hazecast.operators.history import recent
 from hazecast.operators.metrics import accuracy_by_horizon
 from hazecast.operators.windows import fill_nulls
 from hazecast.plans import AS_OF
+from hazecast.plans.store import carried_history
 from hazecast.runtime import materialize, temporary_table
 from hazecast.schema import AQI, HOUR_KEY, POLLUTANTS, VARIABLES
 from hazecast.sources.tables import read_hours
@@ -93,6 +94,11 @@ def scoring_inputs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     )
 
 
+def carried_origins(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Each location's latest filled features and context, from the last days and its carry row."""
+    return carried_history(spark, data_dir, now).live_origins(now)
+
+
 def persistence_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test accuracy of forecasting that nothing changes, which models are judged against."""
     origins = with_labels(_filled_targets(spark, data_dir)).where("split = 'test'")

@@ -7,7 +7,7 @@ _CONTEXT_NAMES = ("ar_now", "ar_lag_6", "ar_lag_12", "ar_mean_25", "ar_std_25")
 _SAMPLE_INPUTS = ", ".join((*_CONTEXT_NAMES, "horizon_ratio"))
 _NAMES = each("'@'", MODEL_FEATURES)
 
-_CONTEXT = """us_aqi AS ar_now, coalesce(lag(us_aqi, 6) OVER series, us_aqi) AS ar_lag_6,
+CONTEXT_COLUMNS = """us_aqi AS ar_now, coalesce(lag(us_aqi, 6) OVER series, us_aqi) AS ar_lag_6,
     coalesce(lag(us_aqi, 12) OVER series, us_aqi) AS ar_lag_12,
     avg(us_aqi) OVER (series ROWS 24 PRECEDING) AS ar_mean_25,
     stddev_pop(us_aqi) OVER (series ROWS 24 PRECEDING) AS ar_std_25"""
@@ -41,7 +41,8 @@ _PREPARED = f"""{_SCALER}, prepared AS (
 
 def _samples(horizons: str) -> str:
     return f"""numbered AS (
-        SELECT location, datetime, split, us_aqi, row_number() OVER series - 1 AS t, {_CONTEXT}
+        SELECT location, datetime, split, us_aqi, row_number() OVER series - 1 AS t,
+               {CONTEXT_COLUMNS}
         FROM parts WINDOW series AS (PARTITION BY location, split ORDER BY datetime)),
     samples AS (
         SELECT origin.*, {BAND} AS band, horizon / 72 AS horizon_ratio, target.us_aqi AS label
@@ -56,7 +57,7 @@ WITH {HOURS} SELECT location, datetime, {_SPLIT}, us_aqi FROM hours WHERE us_aqi
 
 ORIGIN_CONTEXT = f"""
 WITH {HOURS}
-SELECT location, datetime, {_CONTEXT} FROM hours WHERE us_aqi IS NOT NULL
+SELECT location, datetime, {CONTEXT_COLUMNS} FROM hours WHERE us_aqi IS NOT NULL
 WINDOW series AS (PARTITION BY location ORDER BY datetime)"""
 
 SCALER_STATS = f"WITH {_SCALER} SELECT * FROM scaler"
@@ -77,7 +78,7 @@ GROUP BY band, feature"""
 
 SCORING_INPUTS = f"""
 WITH {_SCALER}, latest AS (
-    SELECT location, datetime AS origin, raw, {_CONTEXT}
+    SELECT location, datetime AS origin, raw, {CONTEXT_COLUMNS}
     FROM packed WHERE datetime >= {NOW} - INTERVAL 5 DAY
     WINDOW series AS (PARTITION BY location ORDER BY datetime)
     QUALIFY lead(datetime) OVER series IS NULL),
@@ -94,3 +95,10 @@ WITH {_PARTS}, {_samples("range(1, 73)")}
 SELECT horizon, band, {ACCURACY}
 FROM (SELECT *, ar_now AS prediction FROM samples WHERE split = 'test')
 GROUP BY horizon, band HAVING n >= 2"""
+
+CARRIED_ORIGINS = f"""
+WITH {FEATURE_TABLE}
+SELECT location, datetime AS origin, {CONTEXT_COLUMNS}, [{", ".join(MODEL_FEATURES)}] AS features
+FROM feature_table WHERE datetime >= {NOW} - INTERVAL 5 DAY
+WINDOW series AS (PARTITION BY location ORDER BY datetime)
+QUALIFY lead(datetime) OVER series IS NULL"""

@@ -2,9 +2,10 @@
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.jobs.audit import audit_features, source_readings
 from hazecast.jobs.backfill import Archive
 from hazecast.jobs.ingest import (
     FEATURE_STORE_SCHEMA,
@@ -14,12 +15,14 @@ from hazecast.jobs.ingest import (
     run_hourly_ingest,
 )
 from hazecast.jobs.load import import_documents, load_deliveries, seed_history
+from hazecast.models.carry import CarriedHistory
 from hazecast.operators.coverage import freshness, gaps
 from hazecast.operators.features import feature_table, pack_features
 from hazecast.operators.history import recent
 from hazecast.operators.locations import with_local_time
+from hazecast.operators.spans import day_and_slot, keys_during, spans_of
 from hazecast.plans import AS_OF
-from hazecast.runtime import cached, scratch_folder
+from hazecast.runtime import concurrently, materialize, scratch_folder, temporary_table
 from hazecast.schema import HOUR_KEY, OBSERVATION_SCHEMA
 from hazecast.sources.documents import describe_documents, document_hours
 from hazecast.sources.hourly_store import HourlyStore
@@ -106,6 +109,14 @@ def missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps(read_hours(spark, data_dir, ()))
 
 
+def feature_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features that each job stored lie from those derived afresh from all history."""
+    deliveries, polls = (read_table(spark, data_dir, n) for n in ("observations", "hourly_polls"))
+    readings = source_readings(deliveries, Archive.read(spark, data_dir), polls)
+    stored = filled_feature_store(spark, data_dir).read()
+    return audit_features(stored, readings, scratch_folder(spark, "audit"))["report"]
+
+
 def seeded_store(spark: SparkSession, data_dir: str) -> HourlyStore:
     """A new feature store whose history is the observations."""
     store = HourlyStore(spark, scratch_folder(spark, "store"), FEATURE_STORE_SCHEMA)
@@ -113,21 +124,53 @@ def seeded_store(spark: SparkSession, data_dir: str) -> HourlyStore:
     return store
 
 
-def filled_feature_store(spark: SparkSession, data_dir: str) -> HourlyStore:
+def carried_history(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> CarriedHistory:
+    """A new store of the observations, whose carry rows were last advanced two days before ``now``.
+
+    The deliveries since then, late ones included, were stored afterwards.
+    """
+    deliveries, then = read_table(spark, data_dir, "observations"), now - timedelta(days=2)
+    (last_id,) = deliveries.where(F.col("arrived_at") <= then).agg(F.max("arrival_id")).first()
+    early = F.col("arrival_id") <= (last_id or 0)
+    store = HourlyStore(spark, scratch_folder(spark, "store"), FEATURE_STORE_SCHEMA)
+    history = CarriedHistory(store)
+    seed_history(deliveries.where(early), store)
+    history.advance(then)
+    seed_history(deliveries.where(~early), store)
+    return history
+
+
+def filled_feature_store(
+    spark: SparkSession, data_dir: str, with_archive: bool = True
+) -> HourlyStore:
     """A new store with the feature rows of the observations, then the archive, then the polls.
 
     Each source's features are derived as its own job derives them, from that source alone.
     """
     store = HourlyStore(spark, scratch_folder(spark, "store"), FEATURE_STORE_SCHEMA)
-    archive, polls = Archive.read(spark, data_dir), read_table(spark, data_dir, "hourly_polls")
-    store.insert_new(feature_table(read_hours(spark, data_dir)))
-    with cached(feature_table(archive.observations())) as backfilled:
-        store.insert_new(backfilled)
-    store.insert_new(ingest_polls(polls, archive.locations, seeded_store(spark, data_dir)).rows)
+
+    def load() -> None:
+        with store.commits.draft() as first:
+            store.append(feature_table(read_hours(spark, data_dir)), first)
+        if with_archive:
+            archived = feature_table(Archive.read(spark, data_dir).observations())
+            undelivered = archived.join(read_hours(spark, data_dir, ()), list(HOUR_KEY), "anti")
+            with temporary_table(undelivered, "backfilled") as backfilled:
+                store.insert_new(backfilled)
+
+    def ingest() -> DataFrame:
+        polls, locations = (read_table(spark, data_dir, n) for n in ("hourly_polls", "locations"))
+        return ingest_polls(polls, locations, seeded_store(spark, data_dir)).rows
+
+    _, polled = concurrently(spark, [load, ingest])
+    store.insert_new(polled)
     return store
 
 
 def _offered_hours(spark: SparkSession, data_dir: str, against_stored: str) -> DataFrame:
     picked = picked_hours(read_table(spark, data_dir, "hourly_polls"), (), ())
     offered = picked.groupBy(*HOUR_KEY).agg(F.min("poll_id").alias("poll_id"))
-    return offered.join(read_hours(spark, data_dir, ()), list(HOUR_KEY), against_stored)
+    seen, cells = Observation(), F.collect_set(day_and_slot()).alias("cells")
+    offered = materialize(offered.observe(seen, cells), "offered")
+    stored = keys_during(read_table(spark, data_dir, "observations"), spans_of(seen.get["cells"]))
+    return offered.join(stored, list(HOUR_KEY), against_stored)

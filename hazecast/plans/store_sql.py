@@ -1,11 +1,15 @@
 """DuckDB SQL for the queries in ``store``."""
 
+from hazecast.jobs.audit import AUDITED
+from hazecast.plans.archive_sql import BACKFILL_JOB, RAW_EXPORT_JOB
+from hazecast.plans.features_sql import FEATURE_TABLE_JOB
 from hazecast.plans.shared_sql import (
     DELIVERIES,
     HOURS,
     NOW,
     PACKED,
     each,
+    filled,
     instant,
     json_object,
     unpacked,
@@ -131,3 +135,28 @@ WITH {HOURS}, neighbours AS (
     FROM hours)
 SELECT *, CAST(ceil(epoch(first_after - last_before) / 3600) AS BIGINT) - 1 AS missing
 FROM neighbours WHERE first_after > last_before + INTERVAL 1 HOUR"""
+
+_READINGS = f"location, datetime, {', '.join(VARIABLES)}"
+
+FEATURE_AUDIT_JOB = f"""
+WITH kept AS MATERIALIZED (
+    SELECT source, location, datetime, [us_aqi] || features AS as_stored FROM (
+        SELECT 1 AS turn, 'feature_table_job' AS source, * FROM ({FEATURE_TABLE_JOB})
+        UNION ALL SELECT 2, 'backfill_job', * FROM ({BACKFILL_JOB})
+        UNION ALL SELECT 3, 'hourly_ingest_job', * FROM ({HOURLY_INGEST_JOB}))
+    QUALIFY turn = min(turn) OVER (PARTITION BY location, datetime)),
+readings AS (
+    (WITH {HOURS} SELECT 'feature_table_job' AS source, {_READINGS} FROM hours)
+    UNION ALL SELECT 'backfill_job', {_READINGS} FROM ({RAW_EXPORT_JOB})
+    UNION ALL (WITH {NEW_POLLED_HOURS} SELECT 'hourly_ingest_job', {_READINGS} FROM fresh)),
+taken AS (SELECT * FROM readings SEMI JOIN kept USING (source, location, datetime)),
+cells AS (
+    SELECT source, unnest([{each("'@'", AUDITED)}]) AS feature,
+           unnest(as_stored) AS old, unnest([{", ".join(AUDITED)}]) AS new
+    FROM {filled(with_features("taken"), AUDITED)} JOIN kept USING (source, location, datetime))
+SELECT source, feature, count(*) AS n,
+       count(new) FILTER (old IS NULL) AS stored_missing,
+       count(old) FILTER (new IS NULL) AS fresh_missing,
+       count(*) FILTER (old != new AND abs(old - new) > 1e-5) AS differing,
+       max(if(old = new, 0, abs(old - new))) AS max_difference
+FROM cells GROUP BY source, feature"""

@@ -126,6 +126,14 @@ def test_time_filters_and_projections_reach_the_scan_through_deduplication(spark
     assert re.findall(r"(\w+):", read[1]) == ["arrival_id", "location", "datetime", "us_aqi"]
 
 
+@pytest.mark.parametrize("query", [store.existing_hours, store.new_hours])
+def test_key_lookups_scan_only_the_days_that_are_offered(spark, tiny_data, query):
+    plan = plan_of(query(spark, tiny_data))
+    (pushed,) = re.findall(r"observations.parquet\]\nPushedFilters: (.*)", plan)
+    assert min(re.findall(r"GreaterThanOrEqual\(datetime,([\d-]+)", pushed)) > "2024-03-25"
+    assert "from_json" not in plan
+
+
 @pytest.mark.parametrize(
     ("query", "bodies"),
     [(archive.parse_air_payloads, 1), (store.store_scan, 1), (store.recent_hours, 2)],
