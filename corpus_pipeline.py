@@ -57,12 +57,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put keyed surrogates in the place of personal data and credentials. Every row stays."""
     spans = private_name("spans")
-    replaced = replace_entities(docs, queries.surrogate_key(spark), entities_col=spans)
+    replaced = replace_entities(docs, queries.surrogate_key(docs), entities_col=spans)
     return _recounted(replaced.drop(spans))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids in pieces, each with its ``sequence_id`` and ``offset``."""
+    """Every row's token ids in pieces, each with its ``sequence_id`` and ``offset``.
+
+    A null or empty text is one piece that holds the end mark, and a long one is cut into many. Rows
+    without an id and repeated rows are packed like any others. Of their columns only the id stays.
+    """
     return pack_pieces(queries.document_pieces(docs), queries.SEQUENCE_TOKENS)
 
 

@@ -8,7 +8,7 @@ Each distinct value is one row, however often it is mentioned, and nearly all ar
 import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import islice, pairwise
+from itertools import chain, count, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.frames import SLICE_BYTES, Scratch, map_texts
 
-# Gives what may stand for a kind and a value, in order of preference.
+# Gives what may stand for a kind and a value, in order of preference and without end.
 Candidates = Callable[[str, str], Iterator[str]]
 
-# Each round offers the candidates from one of these ranks up to the next. A value that gets none of
-# them has a format that is used up.
-_ROUNDS = (0, 1, 4, 12, 32)
+# Each round offers the candidates from one of these ranks up to the next, and then this many more.
+_FIRST_RANKS = (0, 1, 4, 12)
+_LATER_RANKS = 32
 # An offer is small but slow to make, so tasks are sized by offers and not by bytes.
 _TASK_OFFERS = 25_000
 _VALUE, _SURROGATE = ["kind", "value"], ["kind", "surrogate"]
@@ -31,18 +31,18 @@ def displaced_values(mentions: DataFrame, candidates: Candidates, scratch: Scrat
     """Each ``kind`` and ``value`` that gets a later candidate than its first, with its ``rank``.
 
     A candidate is taken if it is among the ``mentions`` or was granted to another value. Of
-    competing claims the lowest rank wins, and then the smallest value. A value that finds nothing
-    free keeps its first candidate: being a real value, that was granted to no other.
+    competing claims the lowest rank wins, and then the smallest value. The rounds go on until every
+    value is served.
     """
     waiting = scratch.table(mentions.select(*_VALUE).distinct(), "values")
-    taken, grants, count = waiting.toDF(*_SURROGATE), [], waiting.count()
-    for first, last in pairwise(_ROUNDS):
-        tasks = max(1, math.ceil(count * (last - first) / _TASK_OFFERS))
+    taken, grants, unserved = waiting.toDF(*_SURROGATE), [], waiting.count()
+    for first, last in pairwise(chain(_FIRST_RANKS, count(_LATER_RANKS, _LATER_RANKS))):
+        tasks = max(1, math.ceil(unserved * (last - first) / _TASK_OFFERS))
         offers = _offers(waiting.repartition(tasks, *_VALUE), candidates, first, last)
         claims = _best(offers.join(taken, _SURROGATE, "left_anti"), _VALUE, "surrogate")
         granted = scratch.table(_best(claims, _SURROGATE, "value"), "grants")
         grants.append(granted)
-        if not (count := count - granted.count()):
+        if not (unserved := unserved - granted.count()):
             break
         waiting = scratch.table(waiting.join(granted, _VALUE, "left_anti"), "values")
         taken = taken.union(granted.select(*_SURROGATE))

@@ -42,20 +42,24 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates, or with a warning a public one that suits trials only."""
-    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
-    if not key:
-        message = f"{SURROGATE_KEY_SETTING} is not set, so anyone can undo the surrogates."
-        warnings.warn(message, stacklevel=2)
-    return key or "public trial key"
+def surrogate_key(documents: DataFrame) -> str:
+    """The session's key for surrogates or, with a warning, a digest of all the original texts.
+
+    Only someone who has those, or guesses all their personal data at once, can form that digest.
+    """
+    if key := documents.sparkSession.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    message = f"{SURROGATE_KEY_SETTING} is not set, so the key follows from the corpus."
+    warnings.warn(message, stacklevel=2)
+    sums = (F.sum(F.xxhash64(F.lit(seed), "text").cast("decimal(28, 0)")) for seed in range(2))
+    return " ".join(map(str, documents.agg(*sums).first()))
 
 
 def document_shards(spark: SparkSession, data_dir: str, map_path: str | None = None) -> DataFrame:
     """Each document's ``shard`` among 40 of nearly equal bytes, and its place there as ``slot``.
 
-    A null text has the size and checksum of an empty one. The map is published under ``map_path``;
-    if one is there already, it is rebalanced.
+    Equal texts share a shard unless they exceed a whole one. A null text has the size and checksum
+    of an empty one. The map is published under ``map_path``; one that is there is rebalanced.
     """
     documents = read_corpus_table(spark, data_dir)
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
@@ -63,9 +67,9 @@ def document_shards(spark: SparkSession, data_dir: str, map_path: str | None = N
     records = materialize(records, "records")
     store = sharding.ShardMapStore(spark, map_path or scratch_folder(spark, "shard-map"))
     if current := store.load():
-        version = store.publish(sharding.rebalance(records, current, SHARDS))
+        version = store.publish(sharding.rebalance(records, current, SHARDS, spread_oversized=True))
     else:
-        version = store.publish(sharding.plan_shards(records, SHARDS))
+        version = store.publish(sharding.plan_shards(records, SHARDS, spread_oversized=True))
     return sharding.number_records(sharding.assign_shards(records, store.load(version))).select(
         "doc_id",
         "size",
@@ -81,7 +85,8 @@ def document_shards(spark: SparkSession, data_dir: str, map_path: str | None = N
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with its personal data replaced, and where the surrogates stand."""
-    replaced = replace_entities(read_corpus_table(spark, data_dir), surrogate_key(spark))
+    documents = read_corpus_table(spark, data_dir)
+    replaced = replace_entities(documents, surrogate_key(documents))
     return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
 
 

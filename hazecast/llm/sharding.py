@@ -26,8 +26,8 @@ _STRIPES = 16
 class ShardMap:
     """Slot ``i`` lies in shard ``slot_shards[i]``.
 
-    Records are hashed by their text, so copies share a shard. The copies of the few
-    ``spread_texts`` would fill more than half a shard, and are hashed by their id instead.
+    Records are hashed by their text, so copies share a shard. Only those of ``spread_texts`` are
+    hashed by their id instead.
     """
 
     shards: int
@@ -69,11 +69,15 @@ def measure(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def plan_shards(
-    records: DataFrame, shards: int, slots: int = 4096, id_col: str = "doc_id"
+    records: DataFrame,
+    shards: int,
+    slots: int = 4096,
+    id_col: str = "doc_id",
+    spread_oversized: bool = False,
 ) -> ShardMap:
     """A first map for ``records``. Without any, the slots are dealt out in turn."""
     unplaced = ShardMap(shards, (shards,) * slots, ())
-    return rebalance(records, unplaced, shards, id_col=id_col)
+    return rebalance(records, unplaced, shards, id_col=id_col, spread_oversized=spread_oversized)
 
 
 def rebalance(
@@ -82,17 +86,20 @@ def rebalance(
     shards: int,
     tolerance: float = 0.01,
     id_col: str = "doc_id",
+    spread_oversized: bool = False,
 ) -> ShardMap:
     """Edit a map for grown ``records`` or another number of ``shards``, moving few bytes.
 
     Shards that are more than ``tolerance`` above the mean give up slots until they reach it. Those
     slots, and the slots of shards that no longer exist, go to the lightest shards, largest first.
     Ties go to the shard with the fewest slots and then the smallest number.
+
+    Equal texts stay together. With ``spread_oversized``, those that no shard could hold are parted.
     """
     slots = len(current.slot_shards)
     if not 1 <= shards <= slots <= MAX_SLOTS:
         raise ValueError(f"Expected 1 <= shards <= slots <= {MAX_SLOTS}, not {shards} and {slots}.")
-    spread = _texts_to_spread(records, shards)
+    spread = _oversized_texts(records, shards) if spread_oversized else ()
     totals = dict(records.groupBy(_slot(slots, spread, id_col)).sum("size").collect())
     sizes = [totals.get(slot, 0) for slot in range(slots)]
     return ShardMap(shards, _move_slots(sizes, current.slot_shards, shards, tolerance), spread)
@@ -127,7 +134,10 @@ def number_records(assigned: DataFrame, id_col: str = "doc_id") -> DataFrame:
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one Parquet folder per shard, sorted so that a slot's records can be read alone."""
+    """Write one Parquet folder per shard, sorted so that a slot's records can be read alone.
+
+    Nulls and all other columns are written as they are. A shard without records gets no folder.
+    """
     ordered = assigned.hint("rebalance", "shard").sortWithinPartitions("shard", "virtual_slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -142,13 +152,12 @@ def _slot(slots: int, spread_texts: Sequence[int], id_col: str) -> Column:
     return F.pmod(key, F.lit(slots)).cast("int")
 
 
-def _texts_to_spread(records: DataFrame, shards: int) -> tuple[int, ...]:
-    """The texts with over half a shard's bytes or rows, of which there are under ``4 * shards``."""
-    totals = F.sum("size").alias("size"), F.count("*").alias("rows")
-    size, rows = records.agg(*totals).first()
-    groups = records.groupBy("text_hash").agg(*totals)
-    heavy = (F.col("size") * 2 * shards > size) | (F.col("rows") * 2 * shards > rows)
-    return tuple(sorted(row.text_hash for row in groups.where(heavy).where("rows > 1").collect()))
+def _oversized_texts(records: DataFrame, shards: int) -> tuple[int, ...]:
+    """The texts whose copies exceed a whole shard's bytes, of which there are under ``shards``."""
+    (size,) = records.agg(F.sum("size")).first()
+    groups = records.groupBy("text_hash").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+    oversized = groups.where(F.col("size") * shards > size).where("n > 1")
+    return tuple(sorted(row.text_hash for row in oversized.collect()))
 
 
 def _move_slots(

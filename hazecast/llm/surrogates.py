@@ -2,7 +2,7 @@
 
 All values of one format stand in a ring, in an order that only the key reveals, and a value is
 replaced by the next in its ring. If that collides with a real value or another surrogate, it takes
-a later candidate from elsewhere in the ring.
+a later candidate from elsewhere in the ring, and in a crowded format one that is a symbol wider.
 
 An address, number or credential means one thing wherever it stands, so such identifiers are checked
 against the whole corpus. Only the few that collide are joined back to the documents, as ranks
@@ -49,8 +49,8 @@ _FEISTEL_ROUNDS = 8
 # Longer values go through one ring per part of this length, which keeps the work linear.
 _RING_SYMBOLS = 256
 _NAME_KINDS = ("given_name", "surname")
-# A document in which this many candidates of a name are all taken has used up the format.
-_NAME_CANDIDATES = 64
+# After this many candidates of one format, a value's next ones come from a wider format.
+_FORMAT_CANDIDATES = 32
 
 _VALUE = pa.struct([("kind", pa.string()), ("value", pa.string())])
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -69,9 +69,9 @@ def replace_entities(
     unchanged, a null stays null, and both get an empty list. Repeated rows agree, other columns are
     kept and no rows give no rows. ``documents`` is read twice.
 
-    An identifier has one surrogate in all documents, which no other identifier has. It is none of
-    the corpus's real values either, unless those fill over a third of what its format allows.
-    While that is checked, the real identifiers lie in tables in the shared folder.
+    An identifier has one surrogate in all documents, which no other identifier has. It is never one
+    of the corpus's real values: where those crowd its format, it gets a symbol more. While that is
+    checked, the real identifiers lie in tables in the shared folder.
     """
     surrogates, text = Surrogates(key), F.col(text_col)
     text_hash, ranks, result = map(private_name, ("text_hash", "ranks", "replaced"))
@@ -156,26 +156,15 @@ class Surrogates:
         return "".join([*parts, text[position:]]), spans
 
     def _choose_names(self, names: set[Value]) -> dict[Value, str]:
-        """A surrogate for each name of a document that is none of its other names.
-
-        Where a kind has too few names for that, each takes the next in its ring. The surrogates
-        are then still distinct, but some are the real names of other people.
-        """
-        taken, chosen, exhausted = {name for _, name in names}, {}, set()
-        for kind, name in sorted(names):
-            candidates = islice(self.candidates(kind, name), _NAME_CANDIDATES)
-            free = (candidate for candidate in candidates if candidate not in taken)
-            chosen[kind, name] = None if kind in exhausted else next(free, None)
-            if chosen[kind, name] is None:
-                exhausted.add(kind)
-            taken.add(chosen[kind, name])
-        return {
-            (kind, name): self._candidate(kind, name, 0) if kind in exhausted else new
-            for (kind, name), new in chosen.items()
-        }
+        """A surrogate for each name of a document that is none of its other names."""
+        taken, chosen = {name for _, name in names}, {}
+        for value in sorted(names):
+            chosen[value] = next(name for name in self.candidates(*value) if name not in taken)
+            taken.add(chosen[value])
+        return chosen
 
     def _candidate(self, kind: str, value: str, rank: int) -> str:
-        return next(islice(self.candidates(kind, value), rank, None), value)
+        return next(islice(self.candidates(kind, value), rank, None))
 
     def candidates(self, kind: str, value: str) -> Iterator[str]:
         """The values that may stand for a canonical ``value``, in their order of preference."""
@@ -191,8 +180,10 @@ class Surrogates:
                 yield from (stem + ending for stem in stems)
             case "ipv4":
                 parts = [int(part) for part in value.split(".")]
-                ring = self._ring(kind, parts, [_OCTETS[len(str(part))] for part in parts])
-                yield from (".".join(map(str, parts)) for parts in ring)
+                alike = self._ring(kind, parts, [_OCTETS[len(str(part))] for part in parts])
+                any_width = self._ring(kind, parts, [range(256)] * len(parts))
+                for octets in chain(islice(alike, _FORMAT_CANDIDATES), any_width):
+                    yield ".".join(map(str, octets))
             case "card":
                 # The network's digit stays, and the checksum stays as right or wrong as it was.
                 for account in self._respell(kind, value[1:-1]):
@@ -207,11 +198,13 @@ class Surrogates:
                 yield from self._respell(kind, value)
 
     def _respell(self, kind: str, value: str, known: Sequence[str] = _ALPHABETS) -> Iterator[str]:
-        alphabets = {symbol: _alphabet(symbol, known) for symbol in set(value)}
-        parts = [value[at : at + _RING_SYMBOLS] for at in range(0, len(value), _RING_SYMBOLS)]
-        rings = (self._ring(kind, part, [alphabets[symbol] for symbol in part]) for part in parts)
-        for words in zip_longest(*rings):
-            yield "".join(chain.from_iterable(new or old for new, old in zip(words, parts)))
+        while True:
+            alphabets = {symbol: _alphabet(symbol, known) for symbol in set(value)}
+            parts = [value[at : at + _RING_SYMBOLS] for at in range(0, len(value), _RING_SYMBOLS)]
+            rings = (self._ring(kind, part, list(map(alphabets.get, part))) for part in parts)
+            for words in islice(zip_longest(*rings), _FORMAT_CANDIDATES):
+                yield "".join(chain.from_iterable(new or old for new, old in zip(words, parts)))
+            value = _widened(value)
 
     def _ring(self, kind: str, symbols: Sequence, alphabets: Sequence[Sequence]) -> Iterator[list]:
         """All other words with one symbol from each alphabet, the one after ``symbols`` first.
@@ -265,10 +258,19 @@ def _canonical(kind: str, written: str) -> str:
     return "".join(map(_lower, written))
 
 
+def _widened(value: str) -> str:
+    """``value`` with another digit or letter after its first."""
+    first = next((place for place, symbol in enumerate(value) if symbol.isalnum()), 0)
+    head, rest = value[: first + 1], value[first + 1 :]
+    return head + ("0" if head[-1:].isdigit() else "A" if rest.isupper() else "a") + rest
+
+
 def _written_like(original: str, kind: str, canonical: str) -> str:
     """``canonical`` with the capitals and separators of ``original``."""
     if kind in ("given_name", "ipv4"):
         return canonical.capitalize()
+    for _ in range(sum(map(str.isalnum, canonical)) - sum(map(str.isalnum, original))):
+        original = _widened(original)
     symbols = filter(str.isalnum, canonical)
     return "".join(
         (next(symbols).upper() if old.isupper() else next(symbols)) if old.isalnum() else old

@@ -30,7 +30,8 @@ def is_gapless(rows: pd.DataFrame, position: str) -> bool:
 
 
 def test_shards_are_even_and_only_the_hot_text_is_parted(records):
-    numbered = number_records(assign_shards(records, plan_shards(records, 10)))
+    shard_map = plan_shards(records, 10, spread_oversized=True)
+    numbered = number_records(assign_shards(records, shard_map))
     assert "Python" not in physical_plan(numbered)
     rows = numbered.toPandas()
     sizes = rows.groupby("shard")["size"].sum()
@@ -39,12 +40,25 @@ def test_shards_are_even_and_only_the_hot_text_is_parted(records):
     assert sorted(rows.groupby("text").shard.nunique())[-2:] == [1, 10]
 
 
+def test_by_default_groups_stay_whole_and_the_largest_slot_goes_to_the_lightest_shard(records):
+    rows = assign_shards(records, plan_shards(records, 10, slots=64)).toPandas()
+    slots = rows.text_hash % 64
+    sizes = rows.text.map(lambda text: len(text.encode()) + 16).groupby(slots).sum()
+    loads, shard_of = [0] * 10, {}
+    for slot in sorted(sizes.index, key=lambda slot: -sizes[slot]):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += sizes[slot]
+    assert list(rows.shard) == list(slots.map(shard_of))
+    assert set(rows.groupby("text").shard.nunique()) == {1}
+
+
 @pytest.mark.parametrize(("shards", "least_moved"), [(10, 0), (11, 1 / 11), (8, 2 / 10)])
 def test_rebalancing_moves_hardly_more_than_it_must(spark, records, tmp_path, shards, least_moved):
     store = ShardMapStore(spark, str(tmp_path))
     assert store.load() is None
-    first = plan_shards(records, 10)
-    assert [store.publish(first), store.publish(rebalance(records, first, shards))] == [1, 2]
+    first = plan_shards(records, 10, spread_oversized=True)
+    second = rebalance(records, first, shards, spread_oversized=True)
+    assert [store.publish(first), store.publish(second)] == [1, 2]
     assert store.load(1) == first
     before, after = (assign_shards(records, store.load(v)).toPandas() for v in (1, 2))
     moved = before["size"][before.shard != after.shard].sum() / before["size"].sum()
@@ -82,4 +96,5 @@ def test_query_accounts_for_every_document_and_keeps_its_map(spark, small_data,
     assert list(first.text_crc32) == [zlib.crc32(text.encode()) for text in texts]
     sizes = first.groupby("shard")["size"].sum()
     assert len(sizes) == 40 and sizes.max() < 1.01 * sizes.min() and is_gapless(first, "slot")
+    assert set(first.groupby("text_crc32").shard.nunique()) == {1}
     assert first.shard.equals(second.shard) and set(second.map_version) == {2}
