@@ -53,12 +53,13 @@ class Forest:
             raise ValueError(f"Invalid settings: {self}")
 
     def depth(self, rows: int) -> int:
-        return math.ceil(math.log2(max(rows / self.leaf_rows, 1)))
+        """The levels that so many vectors need, and two for even the fewest."""
+        return math.ceil(math.log2(max(rows / self.leaf_rows, 4)))
 
     def leaves(self, vectors: Ragged, depth: int) -> Ragged:
         """The ids of the leaves that each vector reaches in all trees."""
         seed = mix(np.array([self.seed], np.uint64))
-        roots = mix(seed + np.arange(self.trees if depth else 1, dtype=np.uint64))
+        roots = mix(seed + np.arange(self.trees, dtype=np.uint64))
         owners, leaves = [], []
         for size in np.unique(vectors.sizes):
             chosen = np.flatnonzero(vectors.sizes == size)

@@ -35,8 +35,8 @@ def test_query_finds_every_link_when_one_group_holds_a_third(spark, tmp_path):
     assert_same_rows(queries.embedding_components(spark, str(tmp_path)).toArrow(), expected)
 
 
-@pytest.mark.parametrize("depth", [6, 22])
-def test_recall_at_the_threshold_holds_in_deep_trees(depth):
+@pytest.mark.parametrize("depth", [Forest().depth(1), 6, 22])
+def test_recall_at_the_threshold_holds_at_any_depth(depth):
     random = np.random.default_rng(depth)
     first, across = unit(random.normal(size=(2000, 64))), random.normal(size=(2000, 64))
     across = unit(across - first * (across * first).sum(axis=1, keepdims=True))
