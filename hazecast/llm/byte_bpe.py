@@ -1,7 +1,7 @@
 """Byte-level BPE for whole batches of texts, in which each distinct word is encoded once.
 
 The ids are those that the ``tokenizers`` library gives for the same file, at about eight times
-its speed. The strings of special tokens are ordinary text, so a document cannot inject one.
+its speed.
 """
 
 import json
@@ -25,14 +25,20 @@ _SEPARATOR_ID = 2**32 - 2
 
 
 class ByteBpe:
-    """The tokenizer in a ``tokenizers`` JSON file. It travels with tasks, which need no file."""
+    """The tokenizer in a ``tokenizers`` JSON file. It travels with tasks, which need no file.
 
-    def __init__(self, path: str) -> None:
+    The string of an added token gives its id. Without ``match_added`` it is ordinary text, so that
+    no document can inject one.
+    """
+
+    def __init__(self, path: str, match_added: bool = True) -> None:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         if spec["normalizer"] or not plain.items() <= (spec["pre_tokenizer"] or {}).items():
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-        added, alphabet = {token["id"] for token in spec["added_tokens"]}, _byte_alphabet()
+        added = {token["id"]: token["content"] for token in spec["added_tokens"]}
+        self._added = sorted(added.items(), key=lambda own: -len(own[1])) if match_added else []
+        alphabet = _byte_alphabet()
         ranks = {
             token.translate(alphabet).encode("latin-1"): rank
             for token, rank in spec["model"]["vocab"].items()
@@ -47,6 +53,19 @@ class ByteBpe:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text; a null text has none."""
+        return self._encode_around(texts.fill_null(""), self._added)
+
+    def _encode_around(self, texts: pa.Array, added: list[tuple[int, str]]) -> Ragged:
+        """Encode the parts between the first of the ``added`` tokens, and put its id between."""
+        if not added:
+            return self._encode_plain(texts)
+        (token_id, token), *others = added
+        parts = pc.split_pattern(texts, token)
+        ids, firsts = self._encode_around(parts.flatten(), others), parts.offsets.to_numpy()
+        values = np.insert(ids.values, np.delete(ids.starts, firsts), token_id)
+        return Ragged(values, ids.starts[firsts] + firsts - np.arange(len(firsts)))
+
+    def _encode_plain(self, texts: pa.Array) -> Ragged:
         data = Ragged.from_binary(texts)
         cuts = _cut_words(data)
         words = Ragged(data.values, cuts).to_binary().dictionary_encode()

@@ -30,7 +30,6 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def library_ids():
     library = Tokenizer.from_file(queries.tokenizer_path("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
 
 
@@ -42,6 +41,13 @@ def test_ids_are_those_of_the_tokenizers_library(tokenizer, library_ids, texts):
     assert [ids.tolist() for ids in encoded] == list(map(library_ids, texts))
 
 
+def test_an_added_token_gives_its_id_unless_that_is_turned_off(tokenizer):
+    texts = pa.array(["x <|endoftext|> y"])
+    assert tokenizer.encode(texts).values.tolist() == [87, 220, 50256, 331]
+    literal = ByteBpe(queries.tokenizer_path("byte_bpe_50k.json"), match_added=False)
+    assert 50256 not in literal.encode(texts).values
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe(queries.tokenizer_path("word_bpe_49k.json"))
