@@ -7,9 +7,6 @@ from sentencepiece import SentencePieceProcessor
 
 from hazecast.llm.ragged import Ragged, starts_of
 
-# A stretch without a natural break is broken after this many bytes, and no piece spans the break.
-MAX_STRETCH = 1024
-
 
 class Vocabulary:
     """The pieces of a model with byte fallback. It travels with tasks, which need no file.
@@ -172,12 +169,6 @@ def _stretch_bounds(data: Ragged, byte_pairs: np.ndarray) -> np.ndarray:
     breaks = np.ones(len(data.values) + 1, bool)
     breaks[1:-1] = ~byte_pairs.take(data.values[:-1].astype(np.uint16) << 8 | data.values[1:])
     breaks[data.starts] = True
-    cuts = np.flatnonzero(breaks)
-    for stretch in np.flatnonzero(np.diff(cuts) > MAX_STRETCH):
-        forced = np.arange(cuts[stretch], cuts[stretch + 1], MAX_STRETCH)[1:]
-        for _ in range(3):
-            forced -= data.values[forced] & 0xC0 == 0x80
-        breaks[forced] = True
     return np.flatnonzero(breaks)
 
 

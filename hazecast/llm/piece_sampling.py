@@ -39,7 +39,9 @@ def sample_segmentations(
 
     The result follows from the text, the row's ``key`` and the ``seed`` alone, so repeated rows
     and repeated tasks agree; a null key is a key like any other. A null or empty text has one
-    segmentation, without ids. A long text is segmented in full, in memory that grows with it.
+    segmentation, without ids. A long text is segmented in full, in memory that grows with it, and
+    however long its words are. Noise breaks ties between equally likely segmentations. As a column
+    expression this leaves other columns alone, and no rows give no rows.
     """
     sample = partial(sample_batch, vocabulary=vocabulary, samples=samples)
     return map_texts(text, sample, _SEGMENTATIONS, beside=[F.xxhash64(F.lit(seed), key)])

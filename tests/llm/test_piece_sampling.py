@@ -14,6 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from hazecast.llm import queries
 from hazecast.llm.piece_lattice import Vocabulary
 from hazecast.llm.piece_sampling import decode_pieces, sample_batch, sample_segmentations
+from hazecast.llm.ragged import Ragged
 from tests.llm.corpora import documents, prose, table, with_clashing_columns
 
 
@@ -104,3 +105,20 @@ def test_query_gives_three_distinct_segmentations_of_each_document(spark, tiny_d
     found = queries.sampled_segmentations(spark, tiny_data)
     per_document = found.where("round_trip").groupBy("doc_id").agg(F.count_distinct("ids"))
     assert [count for _, count in per_document.collect()] == [3] * 200
+
+
+def test_a_long_unbroken_stretch_has_the_probabilities_of_a_plain_forward_pass(vocabulary):
+    text, scores = "the" * 1000, {}
+    every_id = np.arange(len(vocabulary.scores))
+    marked = Ragged.from_rows([[vocabulary.byte_ids[0], piece] for piece in every_id], np.int64)
+    for piece, spelling in enumerate(vocabulary.decode(marked).to_pylist()):
+        if piece not in vocabulary.byte_ids:
+            scores[spelling[1:].decode()] = vocabulary.scores[piece]
+    spelt, totals = vocabulary.prefix + text, [0.0]
+    for end in range(1, len(spelt) + 1):
+        starts = [start for start in range(max(end - 20, 0), end) if spelt[start:end] in scores]
+        totals.append(np.logaddexp.reduce([totals[at] + scores[spelt[at:end]] for at in starts]))
+    (samples,) = sampled(vocabulary, [text], 3)
+    for sample in samples:
+        expected = vocabulary.scores[sample["ids"]].sum() - totals[-1]
+        assert sample["log_probability"] == pytest.approx(expected, abs=1e-6)
