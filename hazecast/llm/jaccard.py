@@ -232,7 +232,11 @@ def _sets_of(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> D
 
 
 def _with_cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """Add the shared tokens of the frequency-order ``prefix``, and their anchors as ``cells``."""
+    """Add the shared tokens of the frequency-order ``prefix``, and their anchors as ``cells``.
+
+    A set is ``passive`` if too few of its tokens occur elsewhere to link with one of its own size.
+    It can only be the larger of a pair, so two passive ones, like pages of a template, never link.
+    """
     sized = sets.withColumn("size", F.size("shingles"))
     postings = sized.select("id", "size", F.explode("shingles").alias("token"))
     frequencies = postings.groupBy("token").count().where("count > 1")
@@ -242,10 +246,11 @@ def _with_cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     ranked = join_totals(postings, frequencies, "token").withColumn(
         "rank", F.dense_rank().over(document.orderBy(F.desc("count"), "token"))
     )
+    passive = f"{100 + similarity.percent}L * shared < {2 * similarity.percent}L * size AS passive"
     prefixes = (
-        ranked.withColumn("novelty", 1 - F.max("rank").over(document) / F.col("size"))
+        ranked.withColumn("shared", F.max("rank").over(document))
         .where(f"100L * rank >= {similarity.percent}L * size")
-        .select("id", "token", "novelty")
+        .selectExpr("id", "token", "1 - shared / size AS novelty", passive)
     )
     prefixes = scratch.table(prefixes, "prefixes")
     anchors = prefixes.groupBy("token").agg(
@@ -253,7 +258,7 @@ def _with_cells(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> Da
     )
     placed = (
         join_totals(prefixes, anchors.where("holders > 1"), "token")
-        .groupBy("id")
+        .groupBy("id", "passive")
         .agg(F.collect_set("token").alias("prefix"), F.collect_set("anchor").alias("cells"))
     )
     return sets.join(placed, "id").dropDuplicates(["id"])
@@ -264,7 +269,7 @@ def _weight() -> Column:
 
 
 def _all_links(rows: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    dealt = deal_into_tiles(rows, scratch, _weight())
+    dealt = deal_into_tiles(rows, scratch, _weight(), settled=F.col("passive"))
     links = link_tiles(dealt, lambda t: first_met_here(t, similarity.linked(t)))
     return scratch.table(links, "links")
 
@@ -274,14 +279,15 @@ def _spanning_links(rows: DataFrame, similarity: Similarity, scratch: Scratch) -
 
     First each block of a cell is compared within itself and with the cell's anchor. Documents that
     reach the anchor are connected and need not meet again, so a group of near copies takes linear
-    time. Only the others go on to meet every block of their cell.
+    time. Nor need passive ones meet. The larger of those two groups is settled, and only the others
+    go on to meet every block of their cell.
     """
 
     def link_block(block: pa.RecordBatch) -> dict[str, np.ndarray]:
         ids, cell, blocks = (block[name].to_numpy() for name in ("id", "cell", "blocks"))
         roots = tile_roots(ids, similarity.linked(block))
-        anchored = roots == roots[ids == cell]
-        return {"cell": cell, "blocks": blocks, "id": ids, "root": roots, "anchored": anchored}
+        kinds = {"anchored": roots == roots[ids == cell], "passive": np.array(block["passive"])}
+        return {"cell": cell, "blocks": blocks, "id": ids, "root": roots} | kinds
 
     rows = rows.drop("cells")
     # These blocks meet no others, so smaller ones only save comparisons.
@@ -290,13 +296,19 @@ def _spanning_links(rows: DataFrame, similarity: Similarity, scratch: Scratch) -
     own_blocks = "if(id = cell, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     blocks = rows.join(crowded, "cell", "left").fillna(1, "blocks")
     blocks = blocks.withColumn("block", F.explode(F.expr(own_blocks)))
-    schema = "cell long, blocks long, id long, root long, anchored boolean"
+    schema = "cell long, blocks long, id long, root long, anchored boolean, passive boolean"
     within = scratch.table(map_groups(blocks, ["cell", "block"], link_block, schema), "links")
     links = within.select("id", "root", F.lit(0).alias("links"))
 
-    split = within.where("blocks > 1").select("cell", "id", "anchored")
+    split = within.where("blocks > 1")
     if split.where("NOT anchored").isEmpty():
         return links
-    unsettled = rows.join(broadcast_if_small(split), ["cell", "id"])
-    dealt = deal_into_tiles(unsettled, scratch, _weight(), settled=F.col("anchored"))
+    by_passive = F.expr("count_if(passive) > count_if(anchored) AS by_passive")
+    split = join_totals(split, split.groupBy("cell").agg(by_passive), "cell").selectExpr(
+        "cell", "id", "if(by_passive, passive, anchored) AS settled"
+    )
+    # An anchor has a row from every block of its cell.
+    split = broadcast_if_small(scratch.table(split.distinct(), "split"))
+    members = rows.join(split, ["cell", "id"])
+    dealt = deal_into_tiles(members, scratch, _weight(), settled=F.col("settled"))
     return links.union(scratch.table(link_tiles(dealt, similarity.linked), "links"))

@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from hazecast.llm import frames, queries, queries_sql, tiles
+from hazecast.llm import frames, jaccard, queries, queries_sql, tiles
 from hazecast.llm.jaccard import Similarity, jaccard_groups
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
@@ -115,3 +115,18 @@ def test_no_documents(spark):
 def test_query_agrees_with_its_sql(spark, small_data):
     expected = run_corpus_sql(queries_sql.SHINGLE_COMPONENTS, small_data)
     assert_same_rows(queries.shingle_components(spark, small_data).toArrow(), expected)
+
+
+def test_pages_of_a_template_cost_in_proportion_and_hide_no_link(spark, monkeypatch):
+    dealt, link_tiles = [], jaccard.link_tiles
+    monkeypatch.setattr(tiles, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(
+        jaccard, "link_tiles", lambda rows, by: dealt.append(rows.count()) or link_tiles(rows, by)
+    )
+    for pages in (100, 200):
+        texts = {key: f"{prose(1000, 270)} {prose(key, 30)}" for key in range(pages)}
+        texts |= {900: f"{texts[7]} more", 901: f"{texts[8]} more"}
+        groups = jaccard_groups(documents(spark, texts.items()), Similarity(4, 85))
+        joined = groups.where("doc_id != component_id").select("doc_id", "component_id")
+        assert dict(joined.collect()) == {900: 7, 901: 8}
+    assert 0 < dealt[1] <= 2 * dealt[0]
