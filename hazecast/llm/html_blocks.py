@@ -23,6 +23,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # More digits than any character has, and than Python may be willing to convert.
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+_WITHOUT_DIGITS = str.maketrans("", "", "0123456789")
 
 # HTML's elements by what they do to text. The parts of a layout are containers.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -63,12 +64,17 @@ class Block(NamedTuple):
     """A run of text between block tags. ``runs`` are its parts between inline tags.
 
     ``container`` and ``article`` number the elements around it, the latter 0 if there is none.
-    ``linked`` counts its characters in links, and ``marked`` says that it is declared furniture.
+    It lies in ``depth`` boxes, the outer ``shared`` of them with the block before it. Containers
+    that are written alike have one ``style``. ``linked`` counts its characters in links, and
+    ``marked`` says that it is declared furniture.
     """
 
     runs: list[str]
     tag: str
     container: int
+    style: int
+    depth: int
+    shared: int
     article: int
     in_main: bool
     linked: int
@@ -91,11 +97,17 @@ class _Mark:
     binding: bool = True
 
 
+class _Container(NamedTuple):
+    number: int = 0
+    style: int = 0
+    depth: int = 0
+
+
 class _Element(NamedTuple):
     name: str = "body"
-    # The depth of the nearest block element, which may be this one.
+    # The place among the open elements of the nearest block element, which may be this one.
     block: int = 0
-    container: int = 0
+    container: _Container = _Container()
     article: int = 0
     in_main: bool = False
     in_link: bool = False
@@ -132,7 +144,8 @@ class PageReader:
 
     def blocks(self, html: str) -> list[Block]:
         """The page's blocks in order, without empty ones and with character references decoded."""
-        self._open, self._depths, self._count = [_Element()], defaultdict(list), 0
+        self._open, self._places, self._count = [_Element()], defaultdict(list), 0
+        self._styles, self._shared = {}, 0
         self._runs, self._pending, self._marks = [], [], []
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         for text, _, closing, name, attributes in zip(*[iter(parts + [None] * 4)] * 5):
@@ -157,19 +170,26 @@ class PageReader:
         if self_closed or name in _VOID or name in ("html", "head", "body"):
             return
         _, block, container, article, in_main, in_link, mark = self._open[-1]
-        meaning, depth = self._meaning(name, attributes, bool(article or in_main)), len(self._open)
+        meaning, place = self._meaning(name, attributes, bool(article or in_main)), len(self._open)
         self._count += 1
-        if meaning in ("furniture", "guess"):
-            self._marks.append(mark := _Mark(meaning == "guess", mark))
+        if name in _CONTAINERS:
+            # A section divides a text, but does not box it in.
+            depth = container.depth + (name != "section")
+            written = name, depth, attributes.translate(_WITHOUT_DIGITS)
+            style = self._styles.setdefault(written, self._count)
+            container = _Container(self._count, style, depth)
+        # An article within another is a comment on it.
+        if meaning in ("furniture", "guess") or (name == "article" and self._places[name]):
+            self._marks.append(mark := _Mark(meaning != "furniture", mark))
         if mark:
             mark.holds_title |= name == "h1"
             mark.holds_content |= meaning == "main" or (name == "h1" and article > 0)
-        self._depths[name].append(depth)
+        self._places[name].append(place)
         self._open.append(
             _Element(
                 name,
-                depth if is_block else block,
-                self._count if name in _CONTAINERS else container,
+                place if is_block else block,
+                container,
                 self._count if meaning == "article" and not article else article,
                 in_main or meaning == "main",
                 in_link or (name == "a" and "href" in attributes.lower()),
@@ -180,26 +200,29 @@ class PageReader:
     def _end(self, name: str) -> None:
         if name in _BLOCKS:
             self._break()
-        depths = self._depths[name]
+        places = self._places[name]
         # A stray inline end tag closes no block.
         forceful = name in _BLOCKS or name in _FURNITURE_TAGS
-        if depths and (forceful or depths[-1] > self._open[-1].block):
-            self._close(depths[-1])
+        if places and (forceful or places[-1] > self._open[-1].block):
+            self._close(places[-1])
 
-    def _close(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._depths[self._open.pop().name].pop()
+    def _close(self, place: int) -> None:
+        while len(self._open) > place:
+            self._places[self._open.pop().name].pop()
+        self._shared = min(self._shared, self._open[-1].container.depth)
 
     def _break(self) -> None:
         if self._runs:
             if any(text.strip() for text, _ in self._runs):
-                self._pending.append((self._runs, self._open[self._open[-1].block].name))
+                block = self._open[self._open[-1].block]
+                self._pending.append((self._runs, block.name, self._shared))
+                self._shared = block.container.depth
             self._runs = []
 
     def _settle_marks(self) -> None:
         """Lift the guesses around the main element, a titled article or a title and most text."""
         total = 0
-        for text, element in (run for runs, _ in self._pending for run in runs):
+        for text, element in (run for runs, *_ in self._pending for run in runs):
             size = 0 if element.in_link else len(text.strip())
             total += size
             if element.mark:
@@ -214,12 +237,12 @@ class PageReader:
             mark.binding = not (mark.guess and wraps) or bool(mark.outer and mark.outer.binding)
 
     @staticmethod
-    def _block(runs: list[tuple[str, _Element]], tag: str) -> Block:
+    def _block(runs: list[tuple[str, _Element]], tag: str, shared: int) -> Block:
         """Furniture within a block, such as a button, is left out unless there is nothing else."""
         plain = [run for run in runs if not (run[1].mark and run[1].mark.binding)]
         marked = len(plain) < len(runs) and not any(text.strip() for text, _ in plain)
         runs = runs if marked else plain
         around = runs[0][1]
         linked = sum(len(text.strip()) for text, element in runs if element.in_link)
-        texts = [text for text, _ in runs]
-        return Block(texts, tag, around.container, around.article, around.in_main, linked, marked)
+        texts, layout = [text for text, _ in runs], (*around.container, shared)
+        return Block(texts, tag, *layout, around.article, around.in_main, linked, marked)

@@ -202,14 +202,31 @@ def _declared_content(rated: list[_Rated]) -> tuple[list[_Rated], bool]:
 
 
 def _main_run(content: list[_Rated]) -> list[_Rated]:
-    """The prose of the container that holds the most text of the page's own."""
+    """The prose of the container that holds the most own text. One with a title counts triple."""
     prose, totals = [own for own in content if not own.is_links], Counter()
     for own in prose:
         totals[own.block.container] += own.own_size
-    main = max(totals, key=totals.get, default=None)
+    titled = {own.block.container for own in prose if own.block.tag == "h1"}
+    main = max(totals, key=lambda box: totals[box] * (3 if box in titled else 1), default=None)
     return [own for own in prose if own.block.container == main]
 
 
+def _beside_title(blocks: list[Block], kept: list[_Rated], main: list[_Rated]) -> list[_Rated]:
+    """Those in the smallest box around title and main run, or in a container like the main one."""
+    last = main[-1].place
+    titles = [own.place for own in kept if own.block.tag == "h1" and own.place <= last]
+    if not titles or titles[-1] == last:
+        return kept
+    first = min(titles[-1], main[0].place)
+    depth = min(block.shared for block in blocks[first + 1 : last + 1])
+    while first > 0 and blocks[first].shared >= depth:
+        first -= 1
+    while last + 1 < len(blocks) and blocks[last + 1].shared >= depth:
+        last += 1
+    style = main[0].block.style
+    return [own for own in kept if first <= own.place <= last or own.block.style == style]
+
+
 def _margins(rated: list[_Rated], level: int) -> Iterator[int]:
     """The places in the repeats that begin and end the page."""
     for inwards in (rated, rated[::-1]):
@@ -228,23 +245,25 @@ def _main_text(
     main = _main_run(content)
     # The support of the page's own text: 1, unless its article has copies.
     level = min((own.whole for own in main), default=1)
+    site_wide = max(extraction.site_pages, host_pages * extraction.site_percent / 100)
+    if level >= site_wide and not declared:
+        main, level = [], 1
     if declared:
         core = {own.place for own in content if own.block.article}
     else:
         core = set(range(main[0].place, main[-1].place + 1)) if main else set()
     with_own_text = {own.block.container for own in content if own.most <= level and own.own_size}
     margins = set(_margins(rated, level)).difference(core if declared else ())
-    site_wide = max(extraction.site_pages, host_pages * extraction.site_percent / 100)
 
     def is_template(own: _Rated) -> bool:
-        if own.most <= level:
-            return own.whole >= site_wide and not declared
         amid_own_text = own.place in core or own.block.container in with_own_text
         return own.whole >= site_wide or own.place in margins or not amid_own_text
 
-    repeated = {own.place for own in rated if is_template(own)}
+    repeated = {own.place for own in rated if own.most > level and is_template(own)}
     kept = [own for own in content if own.place not in repeated]
     if extraction.use_markup:
         kept = [own for own in kept if own.place in core or not own.is_links]
+        if main and not declared:
+            kept = _beside_title(blocks, kept, main)
     text = "\n".join(own.block.text for own in kept)
     return text, len(repeated), len(rated) - len(repeated) - len(kept)

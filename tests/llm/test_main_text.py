@@ -146,6 +146,10 @@ def test_markup_removes_what_a_single_page_cannot_show(spark):
         f"<p class=promo>{other}<div hidden>{other}</div>{story}<p style='display: none'>{other}",
         f"<article><h2>Teaser</h2>{other}</article><article>{story}</article><div>{other}</div>",
         f"<h1>{title}</h1><div itemprop=articleBody>{paragraphs(body)}</div><div>{other}</div>",
+        f"<div><div class=b>{other}</div><div class=c>{story}</div><div class=d>{other * 3}",
+        f"<div id=part1><h1>{title}</h1>{body[0]}</div><div>{other}</div><div id=part2>{body[1]}",
+        f"<table><tr><td width=9>{other}<td><section><h1>{title}</h1>{body[0]}</section>{body[1]}",
+        f"<article>{story}<article>{other}</article></article>",
     ]
     hosts = {f"host{number}.example": [page] for number, page in enumerate(layouts)}
     assert extracted(spark, hosts) == {host: ["\n".join(article(1))] for host in hosts}
