@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from hazecast.llm.person_names import GIVEN_NAMES, HONORIFICS, TITLES
+from hazecast.llm.person_names import GIVEN_NAMES, HONORIFICS, PARTICLES, TITLES
 
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
 
@@ -42,6 +42,7 @@ _FORMS = [
         r"(?<![\w+])\+(?:[17]|\d{3}(?=[ .(-])|\d{2})[ .-]?"
         r"(?P<value>(?:\(\d{1,4}\) ?)?\d(?:[ .-]?\d){6,11})(?!\d)",
     ),
+    ("phone", rf"{_NUMBER_START}0(?P<value>[1-9]\d{{0,3}}[ /](?: ?\d){{7,8}}){_NUMBER_END}"),
 ]
 # Only e-mail addresses may be written in any script.
 _PATTERNS = [
@@ -57,17 +58,21 @@ _SIGNS = {
     "ipv6": r":[\da-fA-F]*:",
     "card": r"\d{4}[ -]?\d{4}",
     "ssn": r"\d-\d\d-\d",
-    "phone": r"\+\d|\d{3}[ .-]\d{4}",
+    "phone": r"\+\d|\d{3}[ .-]\d{4}|0\d+[ /]\d",
     "name": "|".join([*(rf"{word}\.? " for word in (*_GIVEN, *TITLES)), *HONORIFICS]),
 }
 
 _NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?\b"
 _ANY_NAME_WORD = regex.compile(rf"\b{_NAME_WORD}")
+_INITIALS = r"(?:\p{Lu}\. ){0,3}"
 _FULL_NAME = regex.compile(
+    r"(?<!\b(?:St\.?|Saint|San|Santa) )"
     rf"\b(?:(?P<title>\L<titles>)\.? ){{0,3}}(?P<given>\L<given> ){{0,3}}"
-    rf"(?(title)|(?(given)|(*FAIL)))(?P<family>{_NAME_WORD})",
+    rf"(?(title)|(?(given)|(*FAIL))){_INITIALS}(?:(?P<family>{_NAME_WORD}) ){{0,2}}"
+    rf"{_INITIALS}(?:\L<particles> ){{0,2}}(?P<family>{_NAME_WORD})",
     titles=TITLES,
     given=_GIVEN,
+    particles=PARTICLES,
 )
 _HONOURED_NAME = regex.compile(rf"(?<!\p{{Han}})\p{{Han}}{{1,4}}?(?={'|'.join(HONORIFICS)})")
 
@@ -137,11 +142,12 @@ def _is_plausible(kind: str, value: str) -> bool:
 def _names(text: str) -> Iterator[Entity]:
     """Every mention of a word that is part of a name somewhere in the text.
 
-    A name is a capitalised word after a title or a known given name.
+    A name is up to three capitalised words after a title or a known given name. Initials and
+    particles may stand between them, and stay as they are.
     """
     kinds = {}
     for match in _FULL_NAME.finditer(text):
-        for word in (*map(str.strip, match.captures("given")), match["family"]):
+        for word in (*map(str.strip, match.captures("given")), *match.captures("family")):
             if word not in TITLES:
                 kinds[word] = "given_name" if word in _GIVEN else "surname"
     for match in _ANY_NAME_WORD.finditer(text) if kinds else ():

@@ -24,6 +24,9 @@ TITLES = """
     Господин Госпожа Κύριος Κυρία
 """.split()
 
+# Words in lower case that begin a surname.
+PARTICLES = "da de del della den der di du la ten ter van von".split()
+
 # Forms of address that follow a Chinese or Japanese name.
 HONORIFICS = "先生 女士 小姐 さん".split()
 

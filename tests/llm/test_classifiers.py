@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hazecast.llm import queries
 from hazecast.llm.fitting import Sample, fit_in_tasks, load_weights, save_weights
 from hazecast.llm.gru import Pass, initial_parameters
+from hazecast.llm.lexicon import look_up
 from hazecast.llm.quality import Ftrl, fit_quality, hashed_features, quality_score
 from hazecast.llm.toxicity import Network, fit_toxicity, score_texts, toxicity_score
 from tests.llm.corpora import documents, prose, table, with_clashing_columns, words
@@ -58,6 +59,32 @@ def test_padding_changes_no_logit():
     assert padded.logits == pytest.approx(exact.logits) and not padded.attention[4:].any()
 
 
+def test_scores_equal_a_plain_forward_pass_over_every_window(toxicity_model):
+    model, logistic = toxicity_model, lambda values: 1 / (1 + np.exp(-values))
+
+    def heads(direction: int, vectors: list) -> np.ndarray:
+        state, outputs = np.zeros(model["recurrent"].shape[-1]), []
+        for vector in vectors:
+            given = model["input"][direction] @ vector + model["gate_bias"][direction, :, 0]
+            given, recalled = np.split(given, 3), np.split(model["recurrent"][direction] @ state, 3)
+            update, reset = (logistic(given[gate] + recalled[gate]) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            outputs.append(model["heads"][direction] @ state)
+        return np.array(outputs)
+
+    def of_window(vectors: list) -> float:
+        scores, evidence = (heads(0, vectors) + heads(1, vectors[::-1])[::-1]).T
+        return logistic(np.average(evidence, weights=np.exp(scores)) + model["bias"][0])
+
+    size, stride = model["windows"]
+    for text in (chatter(1, 5), chatter(2, 300), f"{chatter(3, 260)} zorkhead"):
+        places = look_up(model["keys"], pa.array(text.split()))
+        vectors = [model["embeddings"][own].sum(axis=0) for own in places]
+        starts = [*range(0, len(vectors) - size, stride), max(len(vectors) - size, 0)]
+        expected = max(of_window(vectors[start : start + size]) for start in starts)
+        assert score_texts(pa.array([text]), model) == pytest.approx([expected], abs=1e-5)
+
+
 def test_one_insult_is_found_wherever_it_stands(toxicity_model):
     places = [*range(0, 70), 9_999, 10_000]
     clean = chatter(5, 10_000).split()
