@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from hazecast.llm.frames import private_name, shuffle_partitions
 from hazecast.runtime import materialize, small_table
 
+_FAN_IN = 8
+
 
 def with_global_rank(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Add ``rank``, gapless from 1 in ``order``. The ``rows`` are read twice, and no more after.
@@ -30,10 +32,13 @@ def with_global_rank(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 def top_of_groups(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each group in a total ``order``, with their ``rank`` from 1.
 
-    A group competes in one heat per shuffle partition first, and only the heats' best rows meet.
+    A group starts in a heat or more per shuffle partition. The best rows of ``_FAN_IN`` heats meet
+    in the next, so from then on no heat exceeds ``_FAN_IN * count`` rows.
     """
-    heat = F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession)))
-    for keys in ([group, heat], [group]):
-        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        rows = rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    drawn, heats = F.hash(*rows.columns), [1, _FAN_IN]
+    while heats[-1] < shuffle_partitions(rows.sparkSession):
+        heats.append(heats[-1] * _FAN_IN)
+    for number in reversed(heats):
+        heat = Window.partitionBy(group, F.pmod(drawn, F.lit(number))).orderBy(*order)
+        rows = rows.withColumn("rank", F.row_number().over(heat)).where(F.col("rank") <= count)
     return rows.withColumn("rank", F.col("rank").cast("long"))
