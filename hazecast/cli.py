@@ -88,6 +88,7 @@ OPTIONS = {
     "depth": {"type": int, "default": Boosting.depth, "help": "levels per tree"},
     "learner": {"choices": LEARNERS, "default": "histogram", "help": "how trees are fitted"},
 }
+_TRAINING = ("store", "models", "output", "now", "trees", "depth", "stored-features")
 
 Command = Callable[[SparkSession, Namespace], None]
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
@@ -186,9 +187,7 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     _store(spark, args).compact()
 
 
-@command(
-    "retrain", "store", "models", "output", "now", "trees", "depth", "learner", "stored-features"
-)
+@command("retrain", *_TRAINING, "learner", "settled-days")
 def _retrain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish the band models, or finish a stopped run, and write their reports."""
     models, settings = ModelStore(spark, args.models), _settings(args)
@@ -198,9 +197,10 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
         store, saved = _store(spark, args), Progress(spark, f"{args.models}/_training")
         report = resumable_retrain(store, models, saved, args.now, settings, args.stored_features)
     publish_tables(vars(report), args.output)
+    _carried(spark, args).advance(args.now, args.stored_features)
 
 
-@command("explain", "store", "models", "output", "now", "trees", "depth", "stored-features")
+@command("explain", *_TRAINING)
 def _explain(spark: SparkSession, args: Namespace) -> None:
     """Retrain and publish the band models, and explain each location's short forecast."""
     data, models = _training_set(spark, args), ModelStore(spark, args.models)
@@ -237,14 +237,13 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     publish_tables({"forecast": forecast}, args.output)
 
 
-@command(
-    "retrain-locations", "store", "models", "output", "now", "trees", "depth", "stored-features"
-)
+@command("retrain-locations", *_TRAINING, "settled-days")
 def _retrain_locations(spark: SparkSession, args: Namespace) -> None:
     """Fit and publish models for each location alone, and write their accuracy."""
     models = SnapshotTable(spark, args.models, LOCATION_ENTRY_SCHEMA)
     accuracy = retrain_per_location(_training_set(spark, args), models, args.now, _settings(args))
     publish_tables({"accuracy": accuracy}, args.output)
+    _carried(spark, args).advance(args.now, args.stored_features)
 
 
 @command("forecast-locations", "store", "models", "output", "now", "settled-days")
