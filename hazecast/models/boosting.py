@@ -9,12 +9,15 @@ the parts. The histograms' size does not depend on the data, and only finished t
 import hashlib
 import logging
 import pickle
+import zlib
+from base64 import b64decode, b64encode
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -41,6 +44,8 @@ FAN_IN = 16
 # them. Bands are numbered in the order of the forecaster's models.
 _MEASURED = "band int, part int, histograms binary, grower binary"
 _ADVANCED = "band int, request binary, grower binary"
+# The job property that tells tasks which tree they work on, so that one plan serves many trees.
+_TURN = "hazecast.boosting.turn"
 # With small batches, a task sends the next blocks while its worker counts the previous ones.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 # The parts stay where they are, and all sizes are known. Adaptive execution would only make a job
@@ -89,6 +94,7 @@ def boost(
         binned = binned.withColumn("block", F.col("block") - samples.get["first_block"])
         inputs = _hold(_in_parts(binned.drop("residuals"), parts), throughout)
         blocks = _with_residuals(inputs, binned, parts)
+        widths = [len(model.scaler.names) for model in forecaster.models.values()]
         pending = {band: list(own) for band, own in trees.items()}
         for first in range(done, settings.trees, TREES_PER_REWRITE):
             if first:
@@ -97,13 +103,9 @@ def boost(
                     rest = temporary_table(_subtracted(blocks, pending), "residuals")
                     blocks = _with_residuals(inputs, held.enter_context(rest), parts)
             blocks, pending = _hold(blocks, held), {band: [] for band in trees}
+            plan = _tree_plan(blocks, parts, widths, settings)
             for number in range(first, min(first + TREES_PER_REWRITE, settings.trees)):
-                growers = [
-                    TreeGrower(number, len(model.scaler.names), settings)
-                    for model in forecaster.models.values()
-                ]
-                grown = _grow(blocks, parts, pending, growers, settings.depth)
-                for band, tree in zip(trees, grown, strict=True):
+                for band, tree in zip(trees, _grow(plan, number, pending), strict=True):
                     pending[band].append(tree)
                     trees[band].append(tree)
             if progress:
@@ -163,14 +165,41 @@ def _subtracted(blocks: DataFrame, trees: Trees) -> DataFrame:
     return blocks.mapInArrow(subtract, "block bigint, residuals binary")
 
 
-def _grow(
-    blocks: DataFrame, parts: int, pending: Trees, growers: Sequence[TreeGrower], depth: int
-) -> list[Tree]:
-    """Each band's next tree, on the residuals that the ``pending`` trees leave."""
+def _grow(plan: DataFrame, number: int, pending: Trees) -> list[Tree]:
+    """Each band's tree ``number``, on the residuals that the ``pending`` trees leave."""
+    # A frame of its own has shuffles of its own, rather than the results of the tree before.
+    requests, context = plan.select("band", "request"), plan.sparkSession.sparkContext
+    # Only the planning needs the settings, which the session's other threads see as well.
+    with session_settings(plan.sparkSession, _FIXED_PARTS):
+        requests._jdf.queryExecution().executedPlan()
+    turn = number, {band: list(map(vars, own)) for band, own in pending.items()}
+    context.setLocalProperty(_TURN, b64encode(zlib.compress(_packed(turn))).decode())
+    try:
+        return [Tree(**pickle.loads(request)[0]) for _, request in sorted(requests.collect())]
+    finally:
+        context.setLocalProperty(_TURN, None)
+
+
+def _turn() -> tuple[int, Trees]:
+    """In a task, the arguments of the ``_grow`` that started its job."""
+    packed = zlib.decompress(b64decode(TaskContext.get().getLocalProperty(_TURN)))
+    number, pending = pickle.loads(packed)
+    return number, {band: [Tree(**tree) for tree in own] for band, own in pending.items()}
+
+
+def _tree_plan(blocks: DataFrame, parts: int, widths: list[int], settings: Boosting) -> DataFrame:
+    """All levels of any one tree, for bands with so many inputs. It ends with a row per band."""
+
+    def new_growers() -> list[TreeGrower]:
+        number, _ = _turn()
+        return [TreeGrower(number, width, settings) for width in widths]
+
+    def measure(batches: Batches) -> Batches:
+        return _passed_on(_histograms(batches, _turn()[1], new_growers()))
 
     def advance(batches: Batches) -> Batches:
         for total in _added_up(_received(batches)):
-            grower = growers[total.band]
+            grower = new_growers()[total.band]
             if total.grower:
                 grower.restore(pickle.loads(total.grower))
             grower.advance(total.histograms)
@@ -178,18 +207,13 @@ def _grow(
             yield pa.record_batch({"band": pa.array([total.band], pa.int32())} | row)
 
     def level(asked: DataFrame) -> DataFrame:
-        measured = _measure(asked, pending, roots)
-        return _total(measured, parts, len(growers)).mapInArrow(advance, _ADVANCED)
+        measured = asked.mapInArrow(measure, _MEASURED)
+        return _total(measured, parts, len(widths)).mapInArrow(advance, _ADVANCED)
 
-    roots = [{"band": band, "request": _request(grower)} for band, grower in enumerate(growers)]
     advanced = level(blocks)
-    for _ in range(depth - 1):
+    for _ in range(settings.depth - 1):
         advanced = level(_with_requests(blocks, advanced, parts))
-    requests = advanced.select("band", "request")
-    # Only the planning needs the settings, which the session's other threads see as well.
-    with session_settings(blocks.sparkSession, _FIXED_PARTS):
-        requests._jdf.queryExecution().executedPlan()
-    return [Tree(**pickle.loads(request)[0]) for _, request in sorted(requests.collect())]
+    return advanced
 
 
 def _with_requests(blocks: DataFrame, advanced: DataFrame, parts: int) -> DataFrame:
@@ -207,19 +231,16 @@ def _with_requests(blocks: DataFrame, advanced: DataFrame, parts: int) -> DataFr
     )
 
 
-def _measure(blocks: DataFrame, pending: Trees, roots: list[dict]) -> DataFrame:
-    """Each part's histograms, for the requests that come with its blocks or else for ``roots``."""
-
-    def of_blocks(batches: Batches) -> Iterator[_Sum]:
-        for block in _rows(batches):
-            residuals = _residuals(block, pending)
-            growers = {own["band"]: own["grower"] for own in block.get("growers", ())}
-            for asked in block.get("requests", roots):
-                band, (tree, leaves, columns) = asked["band"], pickle.loads(asked["request"])
-                histograms = residuals[band].histograms(Tree(**tree), leaves, columns)
-                yield _Sum(band, block["part"], histograms, growers.get(band))
-
-    return blocks.mapInArrow(lambda batches: _passed_on(of_blocks(batches)), _MEASURED)
+def _histograms(batches: Batches, pending: Trees, fresh: Sequence[TreeGrower]) -> Iterator[_Sum]:
+    """Those of each block, for the requests that come with it or else for the ``fresh`` roots."""
+    roots = [{"band": band, "request": _request(grower)} for band, grower in enumerate(fresh)]
+    for block in _rows(batches):
+        residuals = _residuals(block, pending)
+        growers = {own["band"]: own["grower"] for own in block.get("growers", ())}
+        for asked in block.get("requests", roots):
+            band, (tree, leaves, columns) = asked["band"], pickle.loads(asked["request"])
+            histograms = residuals[band].histograms(Tree(**tree), leaves, columns)
+            yield _Sum(band, block["part"], histograms, growers.get(band))
 
 
 def _total(measured: DataFrame, parts: int, bands: int) -> DataFrame:
