@@ -32,7 +32,7 @@ from hazecast.llm.words import GOLDEN_GAMMA, mix
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORD_BREAKS = b" \t"
 # A worker adds up the grams of about this much text at a time.
-BUCKET_BYTES = 4 * SLICE_BYTES
+BUCKET_BYTES = 2 * SLICE_BYTES
 # It merges what it has received whenever this many more grams, or parcels, have come.
 MERGE_GRAMS = 1 << 21
 MERGE_PARCELS = 1 << 16
