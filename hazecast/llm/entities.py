@@ -1,17 +1,14 @@
 """Finding personal data and credentials in text."""
 
 import ipaddress
-from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from hazecast.llm.person_names import GIVEN_NAMES, HONORIFICS, PARTICLES, TITLES
-
-_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
+from hazecast.llm.name_spans import NAME_SIGN, find_names, names_in_address
 
 _SECRET_WORDS = "token|secret|passw(?:or)?d|(?:api|access|secret|private)[_-]?key"
 _SECRET_PREFIXES = "AKIA|ASIA|gh[pousr]_|xox[abp]-|sk-|[sr]k_(?:live|test)_"
@@ -59,23 +56,9 @@ _SIGNS = {
     "card": r"\d{4}[ -]?\d{4}",
     "ssn": r"\d-\d\d-\d",
     "phone": r"\+\d|\d{3}[ .-]\d{4}|0\d+[ /]\d",
-    "name": "|".join([*(rf"{word}\.? " for word in (*_GIVEN, *TITLES)), *HONORIFICS]),
+    "name": NAME_SIGN,
 }
 
-_NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?\b"
-_ANY_NAME_WORD = regex.compile(rf"\b{_NAME_WORD}")
-_INITIALS = r"(?:\p{Lu}\. ){0,3}"
-_FULL_NAME = regex.compile(
-    r"(?<!\b(?:St\.?|Saint|San|Santa) )"
-    rf"\b(?:(?P<title>\L<titles>)\.? ){{0,3}}(?P<given>\L<given> ){{0,3}}"
-    rf"(?(title)|(?(given)|(*FAIL))){_INITIALS}(?:(?P<family>{_NAME_WORD}) ){{0,2}}"
-    rf"{_INITIALS}(?:\L<particles> ){{0,2}}(?P<family>{_NAME_WORD})",
-    titles=TITLES,
-    given=_GIVEN,
-    particles=PARTICLES,
-)
-_HONOURED_NAME = regex.compile(rf"(?<!\p{{Han}})\p{{Han}}{{1,4}}?(?={'|'.join(HONORIFICS)})")
-
 
 class Entity(NamedTuple):
     """``text[start:end]`` is a value of this ``kind``."""
@@ -116,11 +99,12 @@ def _entities_of(text: str, kinds: set[str]) -> list[Entity]:
         for match in pattern.finditer(text)
         if _is_plausible(kind, match["value"])
     )
+    names = starmap(Entity, find_names(text) if "name" in kinds else ())
     claimed, entities = bytearray(len(text)), []
-    for entity in chain(structured, _names(text) if "name" in kinds else ()):
+    for entity in chain(structured, names):
         if claimed.find(1, entity.start, entity.end) < 0:
             claimed[entity.start : entity.end] = b"\1" * (entity.end - entity.start)
-            entities.append(entity)
+            entities += _parts(text, entity)
     return sorted(entities)
 
 
@@ -139,19 +123,9 @@ def _is_plausible(kind: str, value: str) -> bool:
     return bool(symbols)
 
 
-def _names(text: str) -> Iterator[Entity]:
-    """Every mention of a word that is part of a name somewhere in the text.
-
-    A name is up to three capitalised words after a title or a known given name. Initials and
-    particles may stand between them, and stay as they are.
-    """
-    kinds = {}
-    for match in _FULL_NAME.finditer(text):
-        for word in (*map(str.strip, match.captures("given")), *match.captures("family")):
-            if word not in TITLES:
-                kinds[word] = "given_name" if word in _GIVEN else "surname"
-    for match in _ANY_NAME_WORD.finditer(text) if kinds else ():
-        if match[0] in kinds:
-            yield Entity(*match.span(), kinds[match[0]])
-    for match in _HONOURED_NAME.finditer(text):
-        yield Entity(*match.span(), "surname")
+def _parts(text: str, entity: Entity) -> list[Entity]:
+    """An address that spells a name is that name and a domain, so their surrogates agree."""
+    if entity.kind == "email" and (names := names_in_address(text, entity.start)):
+        given, family = starmap(Entity, names)
+        return [given, family, Entity(family.end + 1, entity.end, "email")]
+    return [entity]

@@ -1,6 +1,6 @@
-"""Given names, titles and surname endings by which people and their gender are recognised."""
+"""The words and endings by which people and their gender are recognised."""
 
-# Common given names by script and gender. A name is replaced by another from its own list.
+# Common given names by script and gender. Surrogates are drawn from these lists first.
 GIVEN_NAMES = {
     ("Latin", "female"): """
         Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily Emma Hannah Isabel
@@ -18,17 +18,66 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Νικόλαος Πέτρος Χρήστος".split(),
 }
 
-# Forms of address that stand before a name.
-TITLES = """
-    Mr Mrs Ms Miss Sir Dr Prof Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta
-    Господин Госпожа Κύριος Κυρία
-""".split()
+# Endings that mark a given name as female, and those that an invented given name receives.
+FEMALE_ENDINGS = tuple("a ie ine elle ette ise yn eth rid een ko а я α ά η ή".split())
+INVENTED_ENDINGS = {
+    ("Latin", "female"): "a",
+    ("Latin", "male"): "us",
+    ("Cyrillic", "female"): "а",
+    ("Cyrillic", "male"): "ий",
+    ("Greek", "female"): "α",
+    ("Greek", "male"): "ος",
+}
+
+# Forms of address that stand before a name, with the gender that they show.
+TITLES = {
+    **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta".split(), "female"),
+    **dict.fromkeys("Госпожа Κυρία".split(), "female"),
+    **dict.fromkeys("Mr Sir Herr Herrn Monsieur Señor Sr Господин Κύριος".split(), "male"),
+    **dict.fromkeys("Dr Prof Professor Senator".split()),
+}
 
 # Words in lower case that begin a surname.
-PARTICLES = "da de del della den der di du la ten ter van von".split()
+PARTICLES = "da,de,de la,del,della,di,du,ten,ter,van,van den,van der,von,von der".split(",")
 
 # Forms of address that follow a Chinese or Japanese name.
 HONORIFICS = "先生 女士 小姐 さん".split()
 
 # Endings that show the gender of a surname, longest first. A surrogate keeps them.
 SURNAME_ENDINGS = "ская ский ова ева ина ová ska ski ов ев ин ος ου ης".split()
+
+# Other endings that are far commoner in surnames than in ordinary words.
+FAMILY_ENDINGS = "son sen man mann berg stein quist dt ez ov ova enko escu ić wicz etti oğlu".split()
+
+# Words that tend to stand just before a person's name, and just after it.
+BEFORE_PERSON = """
+    dear hello hi thanks regards sincerely signed name named author contact met told asked thanked
+    married says said liebe lieber traf sagte cher chère selon estimado estimada según dijo
+""".split()
+AFTER_PERSON = """
+    said says met wrote writes told asked replied died born who whose sagte sagt schrieb traf dit
+    écrit né née dijo dice escribió nació сказал сказала
+""".split()
+
+# Words that tend to stand before the name of a place or a thing.
+BEFORE_THING = """
+    the a an in at near into der die das im nach le la les à el los las en st saint san santa
+""".split()
+
+# Words that make a span the name of a place, an organisation or a work.
+THING_WORDS = """
+    inc ltd corp company group gmbh bank foundation institute university college school hospital
+    museum church council department ministry court party club union association society airlines
+    street avenue road square park bridge river lake mount island bay valley city county republic
+    kingdom states new north south east west united national international hotel airport station
+    license licence version edition software system systems services act award cup times news press
+    policy rights saint san santa
+""".split()
+
+# Words that are often capitalised beside a name without belonging to it.
+ORDINARY_WORDS = """
+    the an and or but if when while after before then so as of on in at by for from to with is are
+    was it he she we they this that these our my his her yes no please however today yesterday
+    monday tuesday wednesday thursday friday saturday sunday der die das ein eine und mit le la les
+    un une et el los las una
+""".split()

@@ -4,9 +4,9 @@ All values of one format stand in a ring, in an order that only the key reveals,
 replaced by the next in its ring. If that collides with a real value or another surrogate, it takes
 a later candidate from elsewhere in the ring, and in a crowded format one that is a symbol wider.
 
-An address, number or credential means one thing wherever it stands, so such identifiers are checked
-against the whole corpus. Only the few that collide are joined back to the documents, as ranks
-among their candidates. Many people share a name, so names are checked within their document.
+A name, address, number or credential has one surrogate wherever it stands, so all these identifiers
+are checked against the whole corpus. Only those that collide are joined back to the documents, as
+ranks among their candidates.
 """
 
 import hashlib
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hazecast.llm.collisions import displaced_values
 from hazecast.llm.entities import Entity, find_entities, iban_remainder, luhn_remainder
 from hazecast.llm.frames import BROADCAST_ROWS, Scratch, map_texts, private_name
-from hazecast.llm.person_names import GIVEN_NAMES, SURNAME_ENDINGS
+from hazecast.llm.person_names import GIVEN_NAMES, INVENTED_ENDINGS, SURNAME_ENDINGS
 from hazecast.runtime import materialize
 
 # A kind of entity, and what all the ways of writing one entity of that kind have in common.
@@ -42,13 +42,16 @@ _ALPHABETS = (
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχψ",
 )
+_VOWELS = "aeiouаеиоуыэюяйαεηιουω"
 _HEX_ALPHABETS = (string.digits, "abcdef")
 # The numbers that a part of an IPv4 address can be, by its count of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _FEISTEL_ROUNDS = 8
 # Longer values go through one ring per part of this length, which keeps the work linear.
 _RING_SYMBOLS = 256
-_NAME_KINDS = ("given_name", "surname")
+_GIVEN_KINDS = ("female_name", "male_name")
+# A given name is offered this many listed names before invented ones.
+_LISTED_CANDIDATES = 8
 # After this many candidates of one format, a value's next ones come from a wider format.
 _FORMAT_CANDIDATES = 32
 
@@ -103,7 +106,7 @@ def _displaced_by_text(texts: DataFrame, surrogates: "Surrogates") -> DataFrame:
 def _list_identifiers(texts: pa.Array) -> pa.Array:
     listed = [[]] * len(texts)
     for row, entities in find_entities(texts).items():
-        listed[row] = _identifiers(_values(texts[row].as_py(), entities))
+        listed[row] = list(dict.fromkeys(_values(texts[row].as_py(), entities)))
     return pa.array(listed, pa.list_(_VALUE))
 
 
@@ -111,11 +114,6 @@ def _values(text: str, entities: list[Entity]) -> list[Value]:
     return [(e.kind, _canonical(e.kind, text[e.start : e.end])) for e in entities]
 
 
-def _identifiers(values: list[Value]) -> list[Value]:
-    """The distinct values other than names, in the order of their first mention."""
-    return [(kind, value) for kind, value in dict.fromkeys(values) if kind not in _NAME_KINDS]
-
-
 class Surrogates:
     """The surrogates of one key."""
 
@@ -127,25 +125,25 @@ class Surrogates:
     def apply(self, texts: pa.Array, ranks: pa.Array | None = None) -> pa.Array:
         """Each text's new ``text``, which is null if nothing changes, and its ``entities``.
 
-        A text's ``ranks`` map the numbers of its identifiers to the candidates that they take in
-        place of their first.
+        A text's ``ranks`` map its identifiers, numbered by first mention, to the candidates that
+        they take in place of their first. Without ``ranks`` each text is checked on its own.
         """
         changed, spans = [None] * len(texts), [[]] * len(texts)
         for row, entities in find_entities(texts).items():
-            own = {} if ranks is None else dict(ranks[row].as_py() or ())
+            own = None if ranks is None else dict(ranks[row].as_py() or ())
             changed[row], spans[row] = self._rewrite(texts[row].as_py(), entities, own)
         fields = pa.array(changed, pa.string()), pa.array(spans, pa.list_(_SPAN))
         return pc.make_struct(*fields, field_names=["text", "entities"])
 
     def _rewrite(
-        self, text: str, entities: list[Entity], ranks: Mapping[int, int]
+        self, text: str, entities: list[Entity], ranks: Mapping[int, int] | None
     ) -> tuple[str, list[tuple]]:
         values = _values(text, entities)
-        chosen = {
-            value: self._candidate(*value, ranks.get(number, 0))
-            for number, value in enumerate(_identifiers(values))
-        }
-        chosen |= self._choose_names(set(values).difference(chosen))
+        if ranks is None:
+            chosen = self._choose_among(set(values))
+        else:
+            numbered = enumerate(dict.fromkeys(values))
+            chosen = {value: self._candidate(*value, ranks.get(n, 0)) for n, value in numbered}
         parts, spans, position, length = [], [], 0, 0
         for entity, value in zip(entities, values, strict=True):
             surrogate = _written_like(text[entity.start : entity.end], entity.kind, chosen[value])
@@ -155,11 +153,11 @@ class Surrogates:
             spans.append((entity.kind, start, length))
         return "".join([*parts, text[position:]]), spans
 
-    def _choose_names(self, names: set[Value]) -> dict[Value, str]:
-        """A surrogate for each name of a document that is none of its other names."""
-        taken, chosen = {name for _, name in names}, {}
-        for value in sorted(names):
-            chosen[value] = next(name for name in self.candidates(*value) if name not in taken)
+    def _choose_among(self, values: set[Value]) -> dict[Value, str]:
+        """Distinct surrogates for the values of one text, none of which is one of those."""
+        taken, chosen = {written for _, written in values}, {}
+        for value in sorted(values):
+            chosen[value] = next(new for new in self.candidates(*value) if new not in taken)
             taken.add(chosen[value])
         return chosen
 
@@ -169,11 +167,8 @@ class Surrogates:
     def candidates(self, kind: str, value: str) -> Iterator[str]:
         """The values that may stand for a canonical ``value``, in their order of preference."""
         match kind:
-            case "given_name":
-                pools = ([_canonical(kind, name) for name in pool] for pool in GIVEN_NAMES.values())
-                pool = next(pool for pool in pools if value in pool)
-                yield from (name for (name,) in self._ring(kind, [value], [pool]))
-                yield from (stem + value[-2:] for stem in self._respell(kind, value[:-2]))
+            case "female_name" | "male_name":
+                yield from self._given_names(kind, value)
             case "surname":
                 ending = next(end for end in (*SURNAME_ENDINGS, "") if value[2:].endswith(end))
                 stems = self._respell(kind, value.removesuffix(ending))
@@ -197,6 +192,19 @@ class Surrogates:
             case _:
                 yield from self._respell(kind, value)
 
+    def _given_names(self, kind: str, value: str) -> Iterator[str]:
+        """Listed names of the same script and gender, then invented ones with a fitting ending."""
+        style = _script(value[0]).title(), kind.removesuffix("_name")
+
+        def keyed(name: str) -> bytes:
+            return hashlib.blake2s(f"{value} {name}".encode(), key=self._key).digest()
+
+        listed = {_canonical(kind, name) for name in GIVEN_NAMES.get(style, ())} - {value}
+        yield from sorted(listed, key=keyed)[:_LISTED_CANDIDATES]
+        ending = INVENTED_ENDINGS.get(style, "")
+        for stem in self._respell(kind, value[:2] + value[2:].rstrip(_VOWELS)):
+            yield stem + ending
+
     def _respell(self, kind: str, value: str, known: Sequence[str] = _ALPHABETS) -> Iterator[str]:
         while True:
             alphabets = {symbol: _alphabet(symbol, known) for symbol in set(value)}
@@ -249,6 +257,10 @@ def _lower(symbol: str) -> str:
     return symbol.lower()[0]
 
 
+def _script(symbol: str) -> str:
+    return unicodedata.name(symbol, "").partition(" ")[0]
+
+
 def _canonical(kind: str, written: str) -> str:
     """What all the ways of writing one value have in common."""
     if kind == "ipv4":
@@ -262,13 +274,18 @@ def _widened(value: str) -> str:
     """``value`` with another digit or letter after its first."""
     first = next((place for place, symbol in enumerate(value) if symbol.isalnum()), 0)
     head, rest = value[: first + 1], value[first + 1 :]
-    return head + ("0" if head[-1:].isdigit() else "A" if rest.isupper() else "a") + rest
+    added = "0" if head[-1:].isdigit() else "a"
+    if head[-1:].isalpha() and _script(head[-1]) != "LATIN":
+        added = _lower(head[-1])
+    return head + (added.upper()[0] if rest.isupper() else added) + rest
 
 
 def _written_like(original: str, kind: str, canonical: str) -> str:
     """``canonical`` with the capitals and separators of ``original``."""
-    if kind in ("given_name", "ipv4"):
-        return canonical.capitalize()
+    if kind == "ipv4" or (kind in _GIVEN_KINDS and original.islower()):
+        return canonical
+    if kind in _GIVEN_KINDS:
+        return canonical.upper() if original.isupper() else canonical.title()
     for _ in range(sum(map(str.isalnum, canonical)) - sum(map(str.isalnum, original))):
         original = _widened(original)
     symbols = filter(str.isalnum, canonical)
@@ -282,7 +299,7 @@ def _alphabet(symbol: str, known: Sequence[str]) -> str:
     """A known alphabet that holds ``symbol``, or else its neighbours of like script and kind."""
 
     def kind_of(other: str) -> tuple[str, str]:
-        return unicodedata.category(other), unicodedata.name(other, "").partition(" ")[0]
+        return unicodedata.category(other), _script(other)
 
     def keeps_case(other: str) -> bool:
         return other.upper().lower() == other
