@@ -1,7 +1,8 @@
-"""The words and character n-grams that the toxicity network has embeddings for.
+"""Which embeddings make up a word's input to the toxicity network.
 
-With few labels, a network that embeds everything learns its examples by heart. So it embeds only
-the commonest words, which give context, and what occurs notably more often in the marked texts.
+Every word enters through its character trigrams, which are hashed into shared buckets. With few
+labels, a network that gave everything an embedding of its own would learn its examples by heart. So
+those go to the commonest words, and to the words and n-grams that are commoner in marked texts.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,6 @@ from hazecast.llm.words import GOLDEN_GAMMA, hash_strings, split_words
 
 # The lengths of the character n-grams, a word's two boundaries included.
 _GRAM_LENGTHS = range(3, 7)
-_COMMON_WORDS = 200
-_TELLING_KEYS = 4000
 # The likelihood-ratio statistic from which a key is telling. Chance reaches it once in 100,000.
 _LEAST_EVIDENCE = 18.0
 _FILTER_SHIFT = np.uint64(64 - 18)
@@ -35,12 +34,19 @@ def is_word(keys: np.ndarray) -> np.ndarray:
     return (keys & np.uint64(1)).astype(bool)
 
 
-def look_up(keys: np.ndarray, vocabulary: pa.Array) -> Ragged:
-    """For each word, the places in the sorted ``keys`` of itself and its character n-grams."""
+def look_up(keys: np.ndarray, buckets: int, vocabulary: pa.Array) -> Ragged:
+    """For each word, the places of its embeddings. Only the empty word has none.
+
+    The word and its character n-grams have places of their own if they are among the sorted
+    ``keys``. The ``buckets`` of the trigrams follow after those.
+    """
     may_be_key = np.zeros(1 << (64 - int(_FILTER_SHIFT)), bool)
     may_be_key[keys >> _FILTER_SHIFT] = True
     words, places = [], []
-    for owners, hashes in _keys_of(vocabulary):
+    for length, (owners, hashes) in zip((None, *_GRAM_LENGTHS), _keys_of(vocabulary), strict=True):
+        if length == _GRAM_LENGTHS.start:
+            words.append(owners)
+            places.append(len(keys) + (hashes >> np.uint64(32)).view(np.int64) % buckets)
         likely = np.flatnonzero(may_be_key[(hashes >> _FILTER_SHIFT).view(np.int64)])
         place = np.searchsorted(keys, hashes[likely], side="right") - 1
         found = keys[place] == hashes[likely]
@@ -52,7 +58,7 @@ def look_up(keys: np.ndarray, vocabulary: pa.Array) -> Ragged:
 
 
 def choose_keys(
-    codes: Ragged, vocabulary: pa.Array, labels: np.ndarray
+    codes: Ragged, vocabulary: pa.Array, labels: np.ndarray, common_words: int, telling_keys: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys to embed, and the log of how much commoner each is in the marked texts."""
     present = codes.distinct()[0]
@@ -74,9 +80,9 @@ def choose_keys(
         chosen = (evidence >= _LEAST_EVIDENCE) & (lift > 1)
         telling += zip(evidence[chosen], keys[chosen], lift[chosen], strict=True)
 
-    common = vocabulary.take(np.argsort(-held, kind="stable")[:_COMMON_WORDS])
+    common = vocabulary.take(np.argsort(-held, kind="stable")[:common_words])
     lifts = dict.fromkeys(next(_keys_of(common))[1], 0.0)
-    lifts |= {key: lift for _, key, lift in sorted(telling)[-_TELLING_KEYS:]}
+    lifts |= {key: lift for _, key, lift in sorted(telling, reverse=True)[:telling_keys]}
     keys = sorted(lifts)
     return np.array(keys, np.uint64), np.array([lifts[key] for key in keys], np.float32)
 

@@ -26,6 +26,10 @@ _TRAINING_BATCH = 48
 # for it, and letting the common words' embeddings decay, keeps such texts from being memorised.
 _UNEXPLAINED = 0.05
 _CONTEXT_DECAY = 2.0
+# A word adds up several buckets, so each decays faster than a word's own embedding.
+_BUCKET_DECAY = 8.0
+_BUCKET_SPREAD = 0.05
+_EMBEDDED_AT_ONCE = 4096
 
 
 class _Windows(NamedTuple):
@@ -64,6 +68,9 @@ class Network:
     Windows of ``window_words`` start ``stride`` words apart. Words and their characters are each
     embedded in ``embedding_size`` numbers, and each direction has a state of ``units``. Training
     takes ``rounds`` of ``steps`` batches, with a ``rate`` that falls to zero.
+
+    The trigrams of all words share ``buckets`` embeddings. Beside those, the ``common_words`` and
+    up to ``telling_keys`` words and n-grams that mark toxic texts have embeddings of their own.
     """
 
     window_words: int = 128
@@ -74,10 +81,15 @@ class Network:
     steps: int = 100
     rate: float = 0.02
     seed: int = 0
+    buckets: int = 4096
+    common_words: int = 200
+    telling_keys: int = 4000
 
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window_words:
             raise ValueError("The stride must be positive and leave no gap between windows.")
+        if self.buckets < 1:
+            raise ValueError("The trigrams need at least one bucket.")
 
     def fit(self, texts: pa.Array, labels: np.ndarray) -> Weights:
         """Learn from labelled texts in this process."""
@@ -85,16 +97,22 @@ class Network:
         codes, vocabulary = plain_words(texts)
         different = _one_of_each_family(codes, labels)
         codes, labels = codes.take(different), labels[different]
-        keys, lifts = choose_keys(codes, vocabulary, labels)
-        places = look_up(keys, vocabulary)
+        keys, lifts = choose_keys(codes, vocabulary, labels, self.common_words, self.telling_keys)
+        decays = np.append(np.where(lifts, 0, _CONTEXT_DECAY), [_BUCKET_DECAY] * self.buckets)
+        places, lifts = look_up(keys, self.buckets, vocabulary), np.pad(lifts, (0, self.buckets))
         windows = _Windows.over(codes, self.window_words, self.stride)
 
         # Words fill the first half of an input and characters the second. Both start from their
         # lift, so that the first search for the worst windows is not blind.
-        words = is_word(keys)
+        words = np.pad(is_word(keys), (0, self.buckets))
         halves = np.repeat(np.stack([words, ~words], axis=1), self.embedding_size, axis=1)
         parameters = initial_parameters(2 * self.embedding_size, self.units, random)
         parameters["embeddings"] = halves * lifts[:, None] / self.embedding_size
+        # Buckets decay towards random values and not to zero, so unseen words stay distinct.
+        spread = _BUCKET_SPREAD if len(labels) else 0
+        scattered = random.normal(0, spread, (self.buckets, self.embedding_size))
+        parameters["embeddings"][len(keys) :, self.embedding_size :] = scattered
+        resting = parameters["embeddings"].copy()
         word_lifts = _embed(lifts[:, None], places)[codes.values, 0]
         summed = np.append(0, np.cumsum(word_lifts, dtype=np.float64))
         scores = summed[windows.first + windows.size] - summed[windows.first]
@@ -111,7 +129,8 @@ class Network:
                 gradients = _gradients(parameters, places, *batch, labels[windows.text[chosen]])
                 gradients["embeddings"] *= halves
                 optimizer.step(gradients, rate)
-                parameters["embeddings"][lifts == 0] *= 1 - rate * _CONTEXT_DECAY
+                learnt = parameters["embeddings"] - resting
+                parameters["embeddings"] -= np.minimum(rate * decays, 1)[:, None] * learnt
         return {**parameters, "keys": keys, "windows": np.array([self.window_words, self.stride])}
 
 
@@ -148,16 +167,25 @@ def score_texts(texts: pa.Array, model: Weights) -> np.ndarray:
     """``toxicity_score`` for a batch of texts in this process."""
     codes, vocabulary = plain_words(texts)
     windows = _Windows.over(codes, *model["windows"])
-    logits = _logits(model, look_up(model["keys"], vocabulary), codes, windows)
+    logits = _logits(model, embedding_places(model, vocabulary), codes, windows)
     scores = np.zeros(len(texts))
     np.maximum.at(scores, windows.text, sigmoid(logits))
     return scores
 
 
+def embedding_places(model: Weights, vocabulary: pa.Array) -> Ragged:
+    """For each word, the rows of the model's embeddings that add up to its input."""
+    return look_up(model["keys"], len(model["embeddings"]) - len(model["keys"]), vocabulary)
+
+
 def _embed(embeddings: np.ndarray, places: Ragged) -> np.ndarray:
     vectors = np.zeros((len(places), embeddings.shape[1]), embeddings.dtype)
     known = np.flatnonzero(places.sizes)
-    vectors[known] = np.add.reduceat(embeddings[places.values], places.starts[known])
+    for first in range(0, len(known), _EMBEDDED_AT_ONCE):
+        some = known[first : first + _EMBEDDED_AT_ONCE]
+        start, stop = places.starts[some[0]], places.starts[some[-1] + 1]
+        rows = embeddings.take(places.values[start:stop], axis=0)
+        vectors[some] = np.add.reduceat(rows, places.starts[some] - start)
     return vectors
 
 
@@ -175,14 +203,17 @@ def _gradients(
     parameters: Weights, places: Ragged, words: np.ndarray, mask: np.ndarray, labels: np.ndarray
 ) -> dict:
     """The gradients of a batch's mean cross-entropy."""
-    used = places.take(words.ravel())
-    inputs = _embed(parameters["embeddings"], used).reshape(*words.shape, -1)
+    distinct, repeats = np.unique(words.ravel(), return_inverse=True)
+    used = places.take(distinct)
+    inputs = _embed(parameters["embeddings"], used)[repeats].reshape(*words.shape, -1)
     run = Pass(parameters, inputs, mask, training=True)
     shown = sigmoid(run.logits)
     errors = (shown - labels * shown / (_UNEXPLAINED + (1 - _UNEXPLAINED) * shown)) / len(labels)
     gradients, d_inputs = run.gradients(errors.astype(inputs.dtype))
-    gradients["embeddings"] = np.zeros_like(parameters["embeddings"])
-    np.add.at(gradients["embeddings"], used.values, d_inputs.reshape(words.size, -1)[used.owners])
+    rows, sizes = len(parameters["embeddings"]), used.sizes
+    by_word = (np.bincount(repeats, own) for own in d_inputs.reshape(words.size, -1).T)
+    by_row = [np.bincount(used.values, own.repeat(sizes), rows) for own in by_word]
+    gradients["embeddings"] = np.stack(by_row, axis=1).astype(inputs.dtype)
     return gradients
 
 

@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from hazecast.llm import queries
 from hazecast.llm.fitting import Sample, fit_in_tasks, load_weights, save_weights
 from hazecast.llm.gru import Pass, initial_parameters
-from hazecast.llm.lexicon import look_up
 from hazecast.llm.quality import Ftrl, fit_quality, hashed_features, quality_score
-from hazecast.llm.toxicity import Network, fit_toxicity, score_texts, toxicity_score
+from hazecast.llm.toxicity import (
+    Network,
+    embedding_places,
+    fit_toxicity,
+    score_texts,
+    toxicity_score,
+)
 from tests.llm.corpora import documents, prose, table, with_clashing_columns, words
 
 INSULTS = ["zorkhead", "zorkface", "zorkbrain", "zorkmouth"]
@@ -78,7 +83,7 @@ def test_scores_equal_a_plain_forward_pass_over_every_window(toxicity_model):
 
     size, stride = model["windows"]
     for text in (chatter(1, 5), chatter(2, 300), f"{chatter(3, 260)} zorkhead"):
-        places = look_up(model["keys"], pa.array(text.split()))
+        places = embedding_places(model, pa.array(text.split()))
         vectors = [model["embeddings"][own].sum(axis=0) for own in places]
         starts = [*range(0, len(vectors) - size, stride), max(len(vectors) - size, 0)]
         expected = max(of_window(vectors[start : start + size]) for start in starts)
@@ -97,6 +102,28 @@ def test_characters_carry_over_to_an_unseen_insult(toxicity_model):
     assert score_texts(pa.array([f"{chatter(1, 20)} zorkheads"]), toxicity_model)[0] > 0.7
 
 
+def test_every_word_has_an_input_of_its_own(toxicity_model):
+    unseen = pa.array(sorted({*words(77, 500), "qqqq", "ñandú"} - set(VOCABULARY)))
+    places = embedding_places(toxicity_model, unseen)
+    vectors = {toxicity_model["embeddings"][own].sum(axis=0).tobytes() for own in places}
+    assert places.sizes.min() >= 1 and len(vectors) == len(unseen)
+
+
+@pytest.mark.parametrize("common_words", [200, 0])
+def test_word_order_decides_where_no_word_list_can(common_words):
+    """Each toxic text has a clean twin of the very same words."""
+    phrases = ["zorkhead not you are", "you are zorkhead not"]
+    texts = [
+        f"{chatter(seed, 3 + seed % 7)} {phrase} {chatter(5000 + seed, 3 + seed % 5)}"
+        for seed in range(700)
+        for phrase in phrases
+    ]
+    labels = np.arange(len(texts)) % 2
+    model = Network(common_words=common_words).fit(pa.array(texts[:1000]), labels[:1000])
+    predicted = score_texts(pa.array(texts[1000:]), model) >= queries.TOXICITY_THRESHOLD
+    assert (predicted == labels[1000:]).mean() >= 0.95
+
+
 def test_ftrl_follows_the_published_update():
     texts, labels = pa.array(["a b a", "B!! C!!", "c a b", "a a a a"]), np.array([1, 0, 1, 0])
     ftrl = Ftrl(hash_bits=8, epochs=3)
