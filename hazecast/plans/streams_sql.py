@@ -21,6 +21,13 @@ STREAM_CURRENT_AQI = CURRENT_AQI
 
 STREAM_FEED_JOIN = f"WITH {PAIRED_HOURS} SELECT * FROM paired"
 
+STREAM_UNPAIRED_HOURS = f"""
+WITH {PAIRED_HOURS}
+SELECT location, datetime, min(feed) AS feed, min(payload_id) AS payload_id
+FROM (SELECT location, datetime, 'weather' AS feed, payload_id FROM weather
+      UNION ALL SELECT location, datetime, 'air', payload_id FROM air)
+GROUP BY location, datetime HAVING count(DISTINCT feed) = 1"""
+
 STREAM_LATE_ROWS = f"""
 WITH {NEW_POLLED_HOURS}, delays AS (
     SELECT location, datetime, poll_id,

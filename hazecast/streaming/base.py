@@ -18,6 +18,14 @@ from hazecast.runtime import SHARED_WORKERS, scratch_folder, session_settings
 from hazecast.sources.tables import id_ranges
 from hazecast.streaming.monitor import BatchMonitor
 
+# State that never expires belongs on disk, and a checkpoint should hold a batch's changes only.
+STATE_ON_DISK = SHARED_WORKERS | {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job on Parquet files of ``schema`` that land in the order of the id column ``order``.

@@ -8,19 +8,12 @@ from hazecast.jobs.ingest import HISTORY_HOURS
 from hazecast.operators.dedup import first_deliveries
 from hazecast.operators.features import AQI_WINDOWS
 from hazecast.operators.point_in_time import features_on_arrival, latest_on_arrival
-from hazecast.runtime import SHARED_WORKERS, temporary_table
+from hazecast.runtime import temporary_table
 from hazecast.schema import AQI, DELIVERY_SCHEMA, HOUR_KEY, MEASURES, SERIES_KEY, doubles
 from hazecast.sources.hourly_store import HourlyStore
 from hazecast.sources.snapshots import KeyedTable
-from hazecast.streaming.base import StreamJob
-
-# State that never expires belongs on disk, and a checkpoint should hold a batch's changes only.
-_STATE_ON_DISK = SHARED_WORKERS | {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from hazecast.streaming.base import STATE_ON_DISK, StreamJob
+
 _AQI_DELIVERY_SCHEMA = f"location string, datetime timestamp, arrival_id bigint, {AQI} double"
 _CURRENT_SCHEMA = "location string, datetime timestamp, current_aqi double, category string"
 
@@ -52,7 +45,7 @@ class AqiFeatures(StreamJob):
 
     schema = _AQI_DELIVERY_SCHEMA
     order = "arrival_id"
-    sql_settings = _STATE_ON_DISK
+    sql_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -76,7 +69,7 @@ class CurrentAqi(StreamJob):
 
     schema = _AQI_DELIVERY_SCHEMA
     order = "arrival_id"
-    sql_settings = _STATE_ON_DISK
+    sql_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

@@ -1,89 +1,45 @@
 """Pairing the weather and air-quality feeds as their answers land."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hazecast.operators.spans import touched_spans
-from hazecast.runtime import cached
-from hazecast.schema import AIR, HOUR_KEY, PAYLOAD_SCHEMA, VARIABLES, WEATHER, doubles
+from hazecast.operators.pairing import PAIR_COLUMNS, pairs_on_arrival, waiting_halves
+from hazecast.runtime import temporary_table
+from hazecast.schema import AIR, PAYLOAD_SCHEMA, WEATHER
 from hazecast.sources.hourly_store import HourlyStore
-from hazecast.sources.payloads import both_feeds, unpack_payloads
-from hazecast.streaming.base import StreamJob
+from hazecast.sources.payloads import unpack_payloads
+from hazecast.streaming.base import STATE_ON_DISK, StreamJob
 
-_PAIRED_SCHEMA = (
-    "location string, datetime timestamp, weather_payload_id bigint, air_payload_id bigint, "
-    + doubles(VARIABLES)
-)
-_WAITING_SCHEMA = (
-    "location string, datetime timestamp, "
-    f"weather struct<payload_id bigint, position int, {doubles(WEATHER)}>, "
-    f"air struct<payload_id bigint, position int, {doubles(AIR)}>"
-)
+_PAIRED_SCHEMA = f"location string, datetime timestamp, {PAIR_COLUMNS}"
 
 
 class FeedJoin(StreamJob):
     """Appends an hour once both feeds have delivered it, with each feed's first answer.
 
-    The half that comes first waits in a table of its own, for as long as it takes.
+    The half that comes first waits in the state store for as long as it takes, and no longer.
     """
 
     schema = PAYLOAD_SCHEMA
     order = "payload_id"
+    sql_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.paired = HourlyStore(spark, f"{folder}/paired", _PAIRED_SCHEMA)
-        self.waiting = HourlyStore(spark, f"{folder}/waiting", _WAITING_SCHEMA)
 
     def source(self, *landings: str) -> DataFrame:
-        """The payloads that land in the weather folder and in the air folder."""
-        return both_feeds(*map(super().source, landings))
+        """The hours that the payloads in the weather folder and in the air folder complete."""
+        weather, air = map(super().source, landings)
+        return pairs_on_arrival(unpack_payloads(weather, WEATHER), unpack_payloads(air, AIR))
 
     def process(self, batch: DataFrame) -> None:
-        halves = _halves(batch, "weather", WEATHER).unionByName(
-            _halves(batch, "air", AIR), allowMissingColumns=True
-        )
-        with (
-            self.paired.commits.draft() as pairing,
-            self.waiting.commits.draft() as queueing,
-            cached(halves),
-        ):
-            if not (spans := touched_spans(halves)):
-                return
-            earlier = self.waiting.during(spans).withColumn("is_waiting", F.lit(True))
-            # The structs compare by payload and position, so the least is the first answer.
-            unpaired = (
-                halves.unionByName(earlier, allowMissingColumns=True)
-                .groupBy(*HOUR_KEY)
-                .agg(*(F.min(name).alias(name) for name in ("weather", "air", "is_waiting")))
-                .join(self.paired.during(spans), list(HOUR_KEY), "left_anti")
-            )
-            with cached(unpaired):
-                complete = F.expr("weather IS NOT NULL AND air IS NOT NULL")
-                self.paired.append(_flattened(unpaired.where(complete)), pairing)
-                arrived_alone = unpaired.where(~complete & F.col("is_waiting").isNull())
-                self.waiting.append(arrived_alone.drop("is_waiting"), queueing)
+        with temporary_table(batch, "pairs") as pairs:
+            self.paired.insert_new(pairs)
         self.paired.merge_recent()
-        self.waiting.merge_recent()
 
     def result(self) -> DataFrame:
         return self.paired.read()
 
-
-def _halves(batch: DataFrame, feed: str, variables: Sequence[str]) -> DataFrame:
-    entries = unpack_payloads(batch.where(F.col("feed") == feed), variables)
-    return entries.selectExpr(
-        *HOUR_KEY, f"struct(payload_id, position, {', '.join(variables)}) AS {feed}"
-    )
-
-
-def _flattened(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
-        *HOUR_KEY,
-        "weather.payload_id AS weather_payload_id",
-        "air.payload_id AS air_payload_id",
-        *(f"weather.{name}" for name in WEATHER),
-        *(f"air.{name}" for name in AIR),
-    )
+    def waiting(self) -> DataFrame:
+        """The halves without a partner after the last micro-batch, of which there must be one."""
+        state = self.spark.read.format("statestore").load(f"{self.folder}/checkpoint")
+        return waiting_halves(state)

@@ -132,7 +132,7 @@ def test_a_feed_waits_for_its_partner_with_its_first_answer(spark, tmp_path, mon
             small_table(spark, rows, PAYLOAD_SCHEMA).write.mode("append").parquet(landing)
 
     land([payload(1, body([0, 1], rain=[1, 1]))], [payload(1, body([0, 2], dust=[1, 1]))])
-    fail_once(monkeypatch, job.waiting, "append")
+    fail_once(monkeypatch, job, "process", after=True)
     with pytest.raises(StreamingQueryException, match="stopped"):
         job.start(*landings).awaitTermination()
     land([payload(2, body(range(4), rain=[2] * 4))], [payload(2, body(range(3), dust=[2] * 3))])
@@ -140,6 +140,17 @@ def test_a_feed_waits_for_its_partner_with_its_first_answer(spark, tmp_path, mon
     rows = records(job.result(), "datetime")
     assert [(row["rain"], row["dust"]) for row in rows] == [(1, 1), (1, 2), (2, 1)]
 
+    land([payload(3, body(range(4), rain=[3] * 4))], [])
+    job.start(*landings).awaitTermination()
+    assert [list(row.values()) for row in records(job.waiting())] == [["a", hour(3), "weather", 2]]
+    land([], [payload(3, body([3, 3], dust=[None, 4]))])
+    job.start(*landings).awaitTermination()
+    *unchanged, last = records(job.result(), "datetime")
+    assert unchanged == rows and (last["rain"], last["dust"]) == (2, None)
+    state = spark.read.format("statestore").load(f"{job.folder}/checkpoint")
+    kept = state.select("value.groupState.*").collect()
+    assert sum(len(week.paired) for week in kept) == 4 and not any(week.readings for week in kept)
+
 
 def test_a_missed_hour_turns_late_when_a_lagging_poll_picks_it(spark, tmp_path):
     polls = [poll(1, 10.2, range(5, 20)), poll(2, 11.2, [7])]
