@@ -13,6 +13,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.matrices import to_lists
+from hazecast.models.folded import Origins
 from hazecast.models.forecaster import BandModel, Forecaster, band_labels
 from hazecast.models.samples import CONTEXT
 from hazecast.models.trees import Boosting, Tree
@@ -22,7 +23,7 @@ ship_with_tasks(__name__)
 
 
 def boost_with_mllib(
-    train: DataFrame, forecaster: Forecaster, settings: Boosting
+    train: Origins, forecaster: Forecaster, settings: Boosting
 ) -> dict[str, list[Tree]]:
     """Fit trees on the ``train`` origins for each band for which ``forecaster`` has a scaler."""
     spark = train.sparkSession
@@ -42,7 +43,7 @@ def boost_with_mllib(
     }
 
 
-def sample_vectors(origins: DataFrame, forecaster: Forecaster, model: BandModel) -> DataFrame:
+def sample_vectors(origins: Origins, forecaster: Forecaster, model: BandModel) -> DataFrame:
     """The band's samples as MLlib takes them: a ``label`` and a fully scaled vector each."""
 
     def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,5 @@
 """Queries that prepare what the models learn from and score: splits, scalers and samples."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,8 +76,8 @@ def supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's own scaler over the 192 inputs of its training samples."""
     data = TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES))
-    with temporary_table(data.origins.where("split = 'train'"), "train") as origins:
-        models = fit_scalers(replace(data, origins=origins), OriginCounts.of(origins)).models
+    with data.held() as written:
+        models = fit_scalers(written, OriginCounts.of(written.folded)).models
     table = scaler_table(spark, {band: model.scaler for band, model in models.items()})
     return table.drop("position").withColumnRenamed("scope", "band")
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazecast.jobs.audit import audit_features
+from hazecast.models.origins import TrainingSet
 from hazecast.operators import series_sweep
-from hazecast.operators.features import feature_table
+from hazecast.operators.features import MODEL_FEATURES, feature_table
 from hazecast.runtime import hadoop_path, materialize, session_setting, write_compact
-from hazecast.schema import VARIABLES
+from hazecast.schema import HOUR_KEY, VARIABLES
 from tests.builders import hour, records, series
 from tests.test_plans import plan_of
 
@@ -97,3 +98,32 @@ def test_the_audit_finds_single_cells_without_shuffling_feature_rows(
     assert list(report.values()) == [(ROWS, 0, 0, 0, 0)] * 185
     assert [list(row.values()) for row in records(found["hours"])] == [["a", hour(1000), "load", 2]]
     assert writes and not any(shuffles_feature_rows(write.plan) for write in writes)
+
+
+def assert_origins_have(data: TrainingSet, features) -> None:
+    found, expected = (records(rows, *HOUR_KEY) for rows in (data.origins, features))
+    assert [row["datetime"] for row in found] == [row["datetime"] for row in expected]
+    np.testing.assert_array_equal(
+        [np.frombuffer(row["features"]) for row in found],
+        np.array([[row[name] for name in MODEL_FEATURES] for row in expected], float),
+    )
+    assert sum(row["split"] == "train" for row in found) == ROWS * 4 // 5
+
+
+@pytest.mark.parametrize("batch_rows", [400, 20_000])
+def test_stored_features_reach_training_unchanged_in_parcels(features, monkeypatch, batch_rows):
+    monkeypatch.setattr(series_sweep, "BATCH_ROWS", batch_rows)
+    data = TrainingSet.from_stored_features(features)
+    assert not shuffles_feature_rows(plan_of(data.origins))
+    assert_origins_have(data, features)
+
+
+def test_written_origins_are_small_and_unfold_exactly(hours, writes, monkeypatch):
+    gaps = {
+        name: F.when(F.col("datetime").between(hour(first), hour(last)), F.col(name))
+        for name, first, last in [("dust", 1400, 1450), ("cloud_cover", 3, 40), ("rain", 1, 0)]
+    }
+    monkeypatch.setattr(series_sweep, "BATCH_ROWS", 400)
+    data = TrainingSet.from_observations(hours.withColumns(gaps)).write()
+    assert writes[0].size < 300 * ROWS
+    assert_origins_have(data, feature_table(data.source))
