@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from hazecast.jobs.audit import audit_features
 from hazecast.models.origins import TrainingSet
+from hazecast.models.training import trained
+from hazecast.models.trees import Boosting
 from hazecast.operators import series_sweep
 from hazecast.operators.features import MODEL_FEATURES, feature_table
 from hazecast.runtime import hadoop_path, materialize, session_setting, write_compact
@@ -20,6 +22,7 @@ from tests.test_plans import plan_of
 
 LENGTHS = {"a": 1500, "b": 100}
 ROWS = sum(LENGTHS.values())
+STUMP = Boosting(trees=1, depth=1)
 
 
 def shuffles_feature_rows(plan: str) -> bool:
@@ -127,3 +130,9 @@ def test_written_origins_are_small_and_unfold_exactly(hours, writes, monkeypatch
     data = TrainingSet.from_observations(hours.withColumns(gaps)).write()
     assert writes[0].size < 300 * ROWS
     assert_origins_have(data, feature_table(data.source))
+
+
+def test_a_training_writes_a_fraction_of_its_inputs(hours, writes):
+    with trained(TrainingSet.from_observations(hours), STUMP) as training:
+        assert len(training.forecaster.models) == 3
+    assert sum(write.size for write in writes) < 400 * ROWS
