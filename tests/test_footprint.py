@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazecast.jobs.audit import audit_features
+from hazecast.models import boosting
 from hazecast.models.origins import TrainingSet
 from hazecast.models.training import trained
 from hazecast.models.trees import Boosting
@@ -136,3 +137,21 @@ def test_a_training_writes_a_fraction_of_its_inputs(hours, writes):
     with trained(TrainingSet.from_observations(hours), STUMP) as training:
         assert len(training.forecaster.models) == 3
     assert sum(write.size for write in writes) < 400 * ROWS
+
+
+def test_a_finished_tree_leaves_no_shuffle_files_or_shared_properties(spark, hours, monkeypatch):
+    grow, context, grown = boosting._grow, spark.sparkContext, []
+
+    def watched(plan, number, pending):
+        before, shared = shuffle_files(spark), context._jsc.sc().getLocalProperties()
+        shared.setProperty(boosting._TURN, "of another thread")
+        grown.append(grow(plan, number, pending))
+        assert shared.getProperty(boosting._TURN) == "of another thread"
+        # The first tree also deals out the blocks, which stay.
+        if number:
+            assert_no_more_shuffle_files(spark, before)
+        return grown[-1]
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    with trained(TrainingSet.from_observations(hours, ["dust"]), Boosting(trees=2, depth=1)):
+        assert len(grown) == 2
