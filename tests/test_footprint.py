@@ -14,7 +14,7 @@ from hazecast.models import boosting
 from hazecast.models.origins import TrainingSet
 from hazecast.models.training import trained
 from hazecast.models.trees import Boosting
-from hazecast.operators import series_sweep
+from hazecast.operators import quantiles, series_sweep
 from hazecast.operators.features import MODEL_FEATURES, feature_table
 from hazecast.runtime import hadoop_path, materialize, session_setting, write_compact
 from hazecast.schema import HOUR_KEY, VARIABLES
@@ -155,3 +155,19 @@ def test_a_finished_tree_leaves_no_shuffle_files_or_shared_properties(spark, hou
     monkeypatch.setattr(boosting, "_grow", watched)
     with trained(TrainingSet.from_observations(hours, ["dust"]), Boosting(trees=2, depth=1)):
         assert len(grown) == 2
+
+
+@pytest.mark.parametrize("sortable", [1, 60, 100_000])
+def test_counting_by_bits_gives_the_histograms_of_a_sort(sortable):
+    random = np.random.default_rng(3)
+    odd = np.repeat([np.nan, -np.nan, np.inf, -np.inf, 0.0, -0.0, 5e-324], 50)
+    values = random.permutation([*random.normal(size=9000), *1000 + random.random(3000), *odd])
+    weights = random.integers(0, 4, (2, len(values))).astype(float)
+    search = quantiles._Search.over_everything(2, np.linspace(0, 1, 21))
+    while len(search.lows):
+        tally, lookup = quantiles._Tally(search), np.zeros(2**19, np.intp)
+        for rows in np.array_split(np.arange(len(values)), 5):
+            tally.add(values[rows], weights[:, rows], lookup)
+        expected = search.histogram(values, weights)
+        np.testing.assert_array_equal(tally.histogram(), expected)
+        search = search.narrow(expected, np.array([[0], [0.001]]), sortable)
