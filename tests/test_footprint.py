@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hazecast.jobs.audit import audit_features
 from hazecast.models import boosting
 from hazecast.models.origins import TrainingSet
+from hazecast.models.per_location import fit_per_location
 from hazecast.models.training import trained
 from hazecast.models.trees import Boosting
 from hazecast.operators import quantiles, series_sweep
@@ -171,3 +172,11 @@ def test_counting_by_bits_gives_the_histograms_of_a_sort(sortable):
         expected = search.histogram(values, weights)
         np.testing.assert_array_equal(tally.histogram(), expected)
         search = search.narrow(expected, np.array([[0], [0.001]]), sortable)
+
+
+def test_each_location_is_fitted_whole_without_shuffling_feature_rows(hours, monkeypatch):
+    monkeypatch.setattr(series_sweep, "BATCH_ROWS", 400)
+    entries = fit_per_location(TrainingSet.from_observations(hours), hour(0), STUMP)
+    assert not shuffles_feature_rows(plan_of(entries))
+    logs = entries.where("band = 'short'").select("location", "training_log.train_size").collect()
+    assert sorted(map(tuple, logs)) == [("a", 1200), ("b", 80)]
