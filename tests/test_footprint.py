@@ -17,13 +17,15 @@ from hazecast.models.training import trained
 from hazecast.models.trees import Boosting
 from hazecast.operators import quantiles, series_sweep
 from hazecast.operators.features import MODEL_FEATURES, feature_table
-from hazecast.runtime import hadoop_path, materialize, session_setting, write_compact
-from hazecast.schema import HOUR_KEY, VARIABLES
+from hazecast.plans import models
+from hazecast.runtime import hadoop_path, materialize, session_setting, small_table, write_compact
+from hazecast.schema import HOUR_KEY, LOCATION_SCHEMA, VARIABLES
 from tests.builders import hour, records, series
 from tests.test_plans import plan_of
 
 LENGTHS = {"a": 1500, "b": 100}
 ROWS = sum(LENGTHS.values())
+LAST = hour(LENGTHS["a"] - 1)
 STUMP = Boosting(trees=1, depth=1)
 
 
@@ -64,6 +66,17 @@ def features(hours):
     return materialize(feature_table(hours).repartition(3), "features")
 
 
+@pytest.fixture(scope="module")
+def data(spark, hours, tmp_path_factory) -> str:
+    """A folder of tables in which each of the hours is delivered once."""
+    folder = tmp_path_factory.mktemp("tables")
+    arrival = {"arrival_id": F.monotonically_increasing_id(), "arrived_at": F.col("datetime")}
+    hours.withColumns(arrival).write.parquet(f"{folder}/observations.parquet")
+    zones = [{"location": "a", "timezone": "Asia/Kathmandu"}]
+    small_table(spark, zones, LOCATION_SCHEMA).write.parquet(f"{folder}/locations.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def writes(spark, monkeypatch):
     """Records the ``path``, ``plan`` and ``size`` of every table that is saved."""
@@ -180,3 +193,9 @@ def test_each_location_is_fitted_whole_without_shuffling_feature_rows(hours, mon
     assert not shuffles_feature_rows(plan_of(entries))
     logs = entries.where("band = 'short'").select("location", "training_log.train_size").collect()
     assert sorted(map(tuple, logs)) == [("a", 1200), ("b", 80)]
+
+
+def test_forecasts_from_own_models_write_no_feature_rows(spark, data, writes):
+    forecast = models.per_location_forecast(spark, data, STUMP, hour(1500))
+    assert [(row["location"], row["origin"]) for row in records(forecast)] == [("a", LAST)] * 72
+    assert sum(write.size for write in writes) < 400 * ROWS
