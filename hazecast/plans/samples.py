@@ -49,22 +49,25 @@ def origin_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and write the main scaler: each feature's exact median and interquartile range."""
-    with temporary_table(_training_part(_split_features(spark, data_dir)), "train") as train:
-        scaler = fit_main_scaler(train, MODEL_FEATURES)
+    with _training_set(spark, data_dir).held() as data:
+        scaler = fit_main_scaler(data.folded.of_split("train"), MODEL_FEATURES)
     written = materialize(scaler_table(spark, {MAIN_SCALER: scaler}).coalesce(1), "scaler")
     return written.drop("scope", "position")
 
 
 def approx_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main scaler with quartiles that may be a thousandth of the ranks off."""
-    with temporary_table(_training_part(_split_features(spark, data_dir)), "train") as train:
-        return estimate_main_scaler(train, MODEL_FEATURES)
+    with _training_set(spark, data_dir).held() as data:
+        return estimate_main_scaler(data.folded.of_split("train"), MODEL_FEATURES)
 
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix: every row's features, scaled by statistics of the training part."""
-    features = materialize(_split_features(spark, data_dir), "features")
-    return scale_features(features, fit_main_scaler(_training_part(features), MODEL_FEATURES))
+    data = _training_set(spark, data_dir).write()
+    with data.held():
+        scaler = fit_main_scaler(data.folded.of_split("train"), MODEL_FEATURES)
+    features = data.folded.select(*HOUR_KEY, "split", "ar_now", "features")
+    return scale_features(features, scaler).withColumnRenamed("ar_now", AQI)
 
 
 def supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +78,8 @@ def supervised_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's own scaler over the 192 inputs of its training samples."""
-    data = TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES))
-    with data.held() as written:
-        models = fit_scalers(written, OriginCounts.of(written.folded)).models
+    with _training_set(spark, data_dir).held() as data:
+        models = fit_scalers(data, OriginCounts.of(data.folded)).models
     table = scaler_table(spark, {band: model.scaler for band, model in models.items()})
     return table.drop("position").withColumnRenamed("scope", "band")
 
@@ -105,6 +107,11 @@ def persistence_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy_by_horizon(samples.withColumn("prediction", F.col("ar_now")))
 
 
+def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    """The feature table's rows, split by time."""
+    return TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES))
+
+
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     # The feature table keeps or drops a location whole, so the narrow rows can be split first.
     hours = with_split(read_hours(spark, data_dir, VARIABLES)).drop("position")

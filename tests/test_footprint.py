@@ -17,7 +17,7 @@ from hazecast.models.training import trained
 from hazecast.models.trees import Boosting
 from hazecast.operators import quantiles, series_sweep
 from hazecast.operators.features import MODEL_FEATURES, feature_table
-from hazecast.plans import models
+from hazecast.plans import models, samples
 from hazecast.runtime import hadoop_path, materialize, session_setting, small_table, write_compact
 from hazecast.schema import HOUR_KEY, LOCATION_SCHEMA, VARIABLES
 from tests.builders import hour, records, series
@@ -199,3 +199,8 @@ def test_forecasts_from_own_models_write_no_feature_rows(spark, data, writes):
     forecast = models.per_location_forecast(spark, data, STUMP, hour(1500))
     assert [(row["location"], row["origin"]) for row in records(forecast)] == [("a", LAST)] * 72
     assert sum(write.size for write in writes) < 400 * ROWS
+
+
+def test_the_training_matrix_is_scaled_without_being_written_first(spark, data, writes):
+    assert samples.prepare_training(spark, data).count() == ROWS
+    assert sum(write.size for write in writes) < 300 * ROWS
