@@ -10,17 +10,19 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazecast.jobs.audit import audit_features
+from hazecast.jobs.backfill import Archive, backfill
 from hazecast.models import boosting
 from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import fit_per_location
 from hazecast.models.training import trained
 from hazecast.models.trees import Boosting
 from hazecast.operators import quantiles, series_sweep
-from hazecast.operators.features import MODEL_FEATURES, feature_table
+from hazecast.operators.features import FEATURE_SCHEMA, MODEL_FEATURES, feature_table
 from hazecast.plans import models, samples
 from hazecast.runtime import hadoop_path, materialize, session_setting, small_table, write_compact
-from hazecast.schema import HOUR_KEY, LOCATION_SCHEMA, VARIABLES
-from tests.builders import hour, records, series
+from hazecast.schema import HOUR_KEY, LOCATION_SCHEMA, PAYLOAD_SCHEMA, VARIABLES
+from hazecast.sources.hourly_store import HourlyStore
+from tests.builders import body, column, hour, payload, records, series
 from tests.test_plans import plan_of
 
 LENGTHS = {"a": 1500, "b": 100}
@@ -204,3 +206,32 @@ def test_forecasts_from_own_models_write_no_feature_rows(spark, data, writes):
 def test_the_training_matrix_is_scaled_without_being_written_first(spark, data, writes):
     assert samples.prepare_training(spark, data).count() == ROWS
     assert sum(write.size for write in writes) < 300 * ROWS
+
+
+@pytest.fixture
+def archive(spark):
+    """Three hours of a location with an AQI, and of one without any."""
+    weather = [payload(n, body(range(3), rain=[1, 2, 3]), name) for n, name in enumerate("ab")]
+    air = [payload(0, body(range(3), us_aqi=[10, 20, 30])), payload(1, body(range(3)), "b")]
+    feeds = (small_table(spark, rows, PAYLOAD_SCHEMA) for rows in (weather, air))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield Archive(*feeds, small_table(spark, [], LOCATION_SCHEMA))
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    store = HourlyStore(spark, f"{tmp_path}/store", FEATURE_SCHEMA)
+    store.insert_new(series(spark, at=[1, 9], us_aqi=[1, 2]).union(series(spark, "b", us_aqi=[3])))
+    return store
+
+
+@pytest.mark.parametrize(
+    ("clear_first", "expected"), [(False, [1, 2, 3, 10, 30]), (True, [3, 10, 20, 30])]
+)
+def test_a_backfill_shuffles_no_feature_rows(
+    archive, store, writes, tmp_path, clear_first, expected
+):
+    report = backfill(archive, store, f"{tmp_path}/backup", clear_first)
+    assert column(store.read().select("us_aqi"), "us_aqi", "us_aqi") == expected
+    assert (report.fetched, report.total) == (3, len(expected))
+    assert writes and not any(shuffles_feature_rows(write.plan) for write in writes)
