@@ -235,3 +235,9 @@ def test_a_backfill_shuffles_no_feature_rows(
     assert column(store.read().select("us_aqi"), "us_aqi", "us_aqi") == expected
     assert (report.fetched, report.total) == (3, len(expected))
     assert writes and not any(shuffles_feature_rows(write.plan) for write in writes)
+
+
+def test_frames_of_more_rows_than_a_byte_counts_are_exact():
+    columns = series_sweep.SeriesColumns(np.array([0]), 600)
+    for rows in (255, 256, 300):
+        assert columns.rolling(np.arange(600.0), rows)[-1] == 599 - (rows - 1) / 2
