@@ -1,10 +1,12 @@
-"""What the jobs on wide feature rows shuffle, write and leave on disk."""
+"""What the jobs on wide feature rows shuffle, write and hold in memory."""
 
 import re
 import time
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -49,6 +51,16 @@ def assert_no_more_shuffle_files(spark, before: set[str]) -> None:
         time.sleep(0.1)
 
 
+def peak_bytes(results) -> int:
+    """The most that Python and NumPy allocate at once while the results are made."""
+    tracemalloc.start()
+    try:
+        assert list(results)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def hours(spark):
     """Random walks with one decimal, made up for the test."""
@@ -241,3 +253,10 @@ def test_frames_of_more_rows_than_a_byte_counts_are_exact():
     columns = series_sweep.SeriesColumns(np.array([0]), 600)
     for rows in (255, 256, 300):
         assert columns.rolling(np.arange(600.0), rows)[-1] == 599 - (rows - 1) / 2
+
+
+def test_partial_histograms_are_added_up_without_a_copy_of_them_all():
+    search = quantiles._Search.over_everything(1, quantiles.QUARTILES)
+    partial = quantiles._rows({0: search.histogram(np.arange(5000.0), np.ones((1, 5000)))})
+    batch = pa.concat_batches([partial] * 256)
+    assert peak_bytes(quantiles._totals([batch], {0: search})) < batch.nbytes / 4
