@@ -260,3 +260,10 @@ def test_partial_histograms_are_added_up_without_a_copy_of_them_all():
     partial = quantiles._rows({0: search.histogram(np.arange(5000.0), np.ones((1, 5000)))})
     batch = pa.concat_batches([partial] * 256)
     assert peak_bytes(quantiles._totals([batch], {0: search})) < batch.nbytes / 4
+
+
+@pytest.mark.parametrize(
+    ("origins", "blocks", "parts"), [(500, 2, 2), (11_000_000, 400, 12), (13_000_000, 500, 24)]
+)
+def test_boosting_gives_every_core_equally_many_parts(origins, blocks, parts):
+    assert boosting._part_count(origins, blocks, cores=12) == parts
