@@ -7,12 +7,14 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazecast.jobs.audit import audit_features
 from hazecast.jobs.backfill import Archive, backfill
+from hazecast.jobs.load import build_feature_table
 from hazecast.models import boosting
 from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import fit_per_location
@@ -24,6 +26,7 @@ from hazecast.plans import models, samples
 from hazecast.runtime import hadoop_path, materialize, session_setting, small_table, write_compact
 from hazecast.schema import HOUR_KEY, LOCATION_SCHEMA, PAYLOAD_SCHEMA, VARIABLES
 from hazecast.sources.hourly_store import HourlyStore
+from hazecast.sources.tables import read_table
 from tests.builders import body, column, hour, payload, records, series
 from tests.test_plans import plan_of
 
@@ -267,3 +270,10 @@ def test_partial_histograms_are_added_up_without_a_copy_of_them_all():
 )
 def test_boosting_gives_every_core_equally_many_parts(origins, blocks, parts):
     assert boosting._part_count(origins, blocks, cores=12) == parts
+
+
+def test_the_feature_table_is_written_compactly(spark, data, tmp_path):
+    deliveries, zones = (read_table(spark, data, name) for name in ("observations", "locations"))
+    assert build_feature_table(deliveries, f"{tmp_path}/table", zones).count() == ROWS
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.glob("table/*.parquet")]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"}
