@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hazecast.jobs.audit import audit_features
-from hazecast.jobs.backfill import Archive, backfill
+from hazecast.jobs.backfill import Archive, backfill, reload_requested
 from hazecast.jobs.load import build_feature_table
 from hazecast.models import boosting
 from hazecast.models.origins import TrainingSet
@@ -277,3 +277,14 @@ def test_the_feature_table_is_written_compactly(spark, data, tmp_path):
     assert build_feature_table(deliveries, f"{tmp_path}/table", zones).count() == ROWS
     groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.glob("table/*.parquet")]
     assert {group.column(0).compression for group in groups} == {"ZSTD"}
+
+
+def test_a_reload_neither_caches_nor_shuffles_feature_rows(spark, archive, store, writes):
+    requests = spark.sql("SELECT explode(array('a', 'b')) AS location, true AS clear_first")
+    report = records(reload_requested(archive, requests, store), "location")
+    assert [list(row.values()) for row in report] == [
+        ["a", 2, 3, 0, 3, 10, 30],
+        ["b", 0, 0, 0, 1, 3, 3],
+    ]
+    plans = "".join(write.plan for write in writes)
+    assert plans and "InMemoryTableScan" not in plans and not shuffles_feature_rows(plans)
