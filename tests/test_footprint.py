@@ -288,3 +288,9 @@ def test_a_reload_neither_caches_nor_shuffles_feature_rows(spark, archive, store
     ]
     plans = "".join(write.plan for write in writes)
     assert plans and "InMemoryTableScan" not in plans and not shuffles_feature_rows(plans)
+
+
+def test_the_learning_curve_is_measured_in_the_worker_that_unfolds(spark, data, writes):
+    assert models.boosting_curve(spark, data, STUMP).count() == 3
+    assert len(re.findall(r"\) MapInArrow", writes[-1].plan)) == 1
+    assert sum(write.size for write in writes) < 400 * ROWS
