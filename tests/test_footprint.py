@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from hazecast.functions.matrices import to_fields
 from hazecast.jobs.audit import audit_features
 from hazecast.jobs.backfill import Archive, backfill, reload_requested
 from hazecast.jobs.load import build_feature_table
-from hazecast.models import boosting
+from hazecast.models import boosting, carry
 from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import fit_per_location
 from hazecast.models.training import trained
@@ -294,3 +295,10 @@ def test_the_learning_curve_is_measured_in_the_worker_that_unfolds(spark, data,
     assert models.boosting_curve(spark, data, STUMP).count() == 3
     assert len(re.findall(r"\) MapInArrow", writes[-1].plan)) == 1
     assert sum(write.size for write in writes) < 400 * ROWS
+
+
+def test_last_known_values_are_found_one_column_at_a_time():
+    values = np.ones((len(carry.CARRIED), 5000))
+    keys = {"location": ["a"] * 5000, "datetime": list(map(hour, range(5000)))}
+    batch = pa.record_batch(keys | {"features": to_fields(values)})
+    assert peak_bytes(carry._known_in_batches([batch])) < values.nbytes / 10
