@@ -11,7 +11,6 @@ from hazecast.models.origins import OriginCounts, TrainingSet
 from hazecast.models.samples import (
     CONTEXT,
     labelled_samples,
-    live_origins,
     with_context,
     with_horizons,
     with_labels,
@@ -25,13 +24,12 @@ from hazecast.models.scaling import (
     scaler_table,
 )
 from hazecast.operators.aqi import with_target
-from hazecast.operators.features import MODEL_FEATURES, feature_table
-from hazecast.operators.history import recent
+from hazecast.operators.features import MODEL_FEATURES
 from hazecast.operators.metrics import accuracy_by_horizon
 from hazecast.operators.windows import fill_nulls
 from hazecast.plans import AS_OF
 from hazecast.plans.store import carried_history
-from hazecast.runtime import materialize, temporary_table
+from hazecast.runtime import materialize
 from hazecast.schema import AQI, HOUR_KEY, POLLUTANTS, VARIABLES
 from hazecast.sources.tables import read_hours
 
@@ -86,9 +84,9 @@ def band_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_inputs(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The inputs of a live forecast: each location's latest row, paired with all 72 horizons."""
-    with temporary_table(_split_features(spark, data_dir), "features") as features:
-        scaler = fit_main_scaler(_training_part(features), MODEL_FEATURES)
-        origins = live_origins(recent(features, now))
+    with _training_set(spark, data_dir).held() as data:
+        scaler = fit_main_scaler(data.folded.of_split("train"), MODEL_FEATURES)
+        origins = data.live_origins(now)
         origins = materialize(scale_features(origins, scaler, missing=0.0), "origins")
     return with_horizons(origins, ALL_HORIZONS).select(
         "location", "horizon", "origin", "band", *CONTEXT, "horizon_ratio", "features"
@@ -112,16 +110,6 @@ def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES))
 
 
-def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The feature table keeps or drops a location whole, so the narrow rows can be split first.
-    hours = with_split(read_hours(spark, data_dir, VARIABLES)).drop("position")
-    return feature_table(hours, pack=MODEL_FEATURES).select(*HOUR_KEY, "split", AQI, "features")
-
-
-def _training_part(features: DataFrame) -> DataFrame:
-    return features.where("split = 'train'").select("features")
-
-
 def _filled_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table's rows and AQI, without its features."""
     targets = with_target(read_hours(spark, data_dir, (AQI, *POLLUTANTS))).select(*HOUR_KEY, AQI)

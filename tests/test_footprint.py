@@ -302,3 +302,8 @@ def test_last_known_values_are_found_one_column_at_a_time():
     keys = {"location": ["a"] * 5000, "datetime": list(map(hour, range(5000)))}
     batch = pa.record_batch(keys | {"features": to_fields(values)})
     assert peak_bytes(carry._known_in_batches([batch])) < values.nbytes / 10
+
+
+def test_scoring_inputs_write_only_the_latest_feature_rows(spark, data, writes):
+    assert column(samples.scoring_inputs(spark, data, LAST), "origin", "horizon") == [LAST] * 72
+    assert sum(write.size for write in writes) < 300 * ROWS
