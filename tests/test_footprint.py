@@ -55,6 +55,19 @@ def assert_no_more_shuffle_files(spark, before: set[str]) -> None:
         time.sleep(0.1)
 
 
+def shuffled_bytes(frame) -> int:
+    """What the shuffles of a frame write while it is collected."""
+    with session_setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        frame.collect()
+    pending, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleBytesWritten").value()
+        pending += [node.children().apply(n) for n in range(node.children().size())]
+    return total
+
+
 def peak_bytes(results) -> int:
     """The most that Python and NumPy allocate at once while the results are made."""
     tracemalloc.start()
@@ -307,3 +320,14 @@ def test_last_known_values_are_found_one_column_at_a_time():
 def test_scoring_inputs_write_only_the_latest_feature_rows(spark, data, writes):
     assert column(samples.scoring_inputs(spark, data, LAST), "origin", "horizon") == [LAST] * 72
     assert sum(write.size for write in writes) < 300 * ROWS
+
+
+@pytest.mark.parametrize(("batch_rows", "moves"), [(20_000, False), (400, True)])
+def test_written_series_are_only_shuffled_if_they_span_blocks(
+    hours, monkeypatch, batch_rows, moves
+):
+    monkeypatch.setattr(series_sweep, "BATCH_ROWS", batch_rows)
+    entries = fit_per_location(TrainingSet.from_observations(hours).write(), hour(0), STUMP)
+    logs = entries.where("band = 'short'").select("location", "training_log.train_size")
+    assert (shuffled_bytes(logs) > 0) == moves
+    assert sorted(map(tuple, logs.collect())) == [("a", 1200), ("b", 80)]
