@@ -23,6 +23,7 @@ from hazecast.models.training import trained
 from hazecast.models.trees import Boosting
 from hazecast.operators import quantiles, series_sweep
 from hazecast.operators.features import FEATURE_SCHEMA, MODEL_FEATURES, feature_table
+from hazecast.operators.windows import last_rows
 from hazecast.plans import models, samples
 from hazecast.runtime import hadoop_path, materialize, session_setting, small_table, write_compact
 from hazecast.schema import HOUR_KEY, LOCATION_SCHEMA, PAYLOAD_SCHEMA, VARIABLES
@@ -331,3 +332,24 @@ def test_written_series_are_only_shuffled_if_they_span_blocks(
     logs = entries.where("band = 'short'").select("location", "training_log.train_size")
     assert (shuffled_bytes(logs) > 0) == moves
     assert sorted(map(tuple, logs.collect())) == [("a", 1200), ("b", 80)]
+
+
+def test_advancing_the_carry_scans_the_history_once_and_keeps_raw_tails(
+    spark, hours, writes, tmp_path, monkeypatch
+):
+    # The last 24 rows of the longer series then fall into two batches.
+    monkeypatch.setattr(series_sweep, "BATCH_ROWS", 90)
+    raw = hours.withColumn("us_aqi", F.when(F.col("datetime") < LAST, F.col("us_aqi")))
+    store = HourlyStore(spark, f"{tmp_path}/store", FEATURE_SCHEMA)
+    store.insert_new(raw)
+    carried = carry.CarriedHistory(store).advance(hour(2000))
+    assert len(re.findall(r"\) Scan parquet", writes[-1].plan)) == 1
+    tails = carried.selectExpr("location", "inline(tail)")
+    expected = last_rows(raw, carry.TAIL_ROWS).select(tails.columns)
+    assert records(tails, *HOUR_KEY) == records(expected, *HOUR_KEY)
+
+
+def test_the_scheduled_forecast_picks_first_deliveries_only_to_store_them(spark, data, writes):
+    assert column(models.carried_forecast_job(spark, data, STUMP, LAST), "origin") == [LAST] * 72
+    reading = [write.path for write in writes if "observations.parquet" in write.plan]
+    assert reading and all("/store-" in path for path in reading)
