@@ -353,3 +353,23 @@ def test_the_scheduled_forecast_picks_first_deliveries_only_to_store_them(spark,
     assert column(models.carried_forecast_job(spark, data, STUMP, LAST), "origin") == [LAST] * 72
     reading = [write.path for write in writes if "observations.parquet" in write.plan]
     assert reading and all("/store-" in path for path in reading)
+
+
+def test_workers_get_a_few_blocks_at_a_time_while_origins_are_held(spark, hours):
+    blocks = spark.range(0, 30, numPartitions=1).selectExpr("repeat('x', 1000000) AS sources")
+    with TrainingSet.from_observations(hours, ["dust"]).held():
+        sizes = blocks.mapInArrow(
+            lambda batches: (pa.record_batch({"blocks": [len(own)]}) for own in batches),
+            "blocks bigint",
+        )
+        total, most = sizes.agg(F.sum("blocks"), F.max("blocks")).first()
+    assert total == 30 and most <= 5
+
+
+def test_a_task_sends_its_histograms_one_column_at_a_time():
+    values = np.random.default_rng(9).normal(size=(20, 1000))
+    batch = pa.record_batch({"features": to_fields(values)})
+    rows = SimpleNamespace(mapInArrow=lambda work, schema: list(work([batch])))
+    searches = dict.fromkeys(range(20), quantiles._Search.over_everything(1, quantiles.QUARTILES))
+    sent = quantiles._count(rows, {"features": 20}, [lambda own: np.ones(len(own))], searches)
+    assert [own["column"].to_pylist() for own in sent] == [[number] for number in searches]
