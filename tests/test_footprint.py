@@ -20,7 +20,7 @@ from hazecast.models import boosting, carry
 from hazecast.models.origins import TrainingSet
 from hazecast.models.per_location import fit_per_location
 from hazecast.models.training import trained
-from hazecast.models.trees import Boosting
+from hazecast.models.trees import Boosting, Residuals, Tree
 from hazecast.operators import quantiles, series_sweep
 from hazecast.operators.features import FEATURE_SCHEMA, MODEL_FEATURES, feature_table
 from hazecast.operators.windows import last_rows
@@ -373,3 +373,30 @@ def test_a_task_sends_its_histograms_one_column_at_a_time():
     searches = dict.fromkeys(range(20), quantiles._Search.over_everything(1, quantiles.QUARTILES))
     sent = quantiles._count(rows, {"features": 20}, [lambda own: np.ones(len(own))], searches)
     assert [own["column"].to_pylist() for own in sent] == [[number] for number in searches]
+
+
+@pytest.mark.parametrize("count", [500, 10_000])
+def test_earlier_trees_are_only_applied_to_the_origins_that_are_counted(monkeypatch, count):
+    random = np.random.default_rng(11)
+    bins, labels = random.integers(0, 128, (9, count), np.uint8), random.normal(size=(count, 4))
+    labels[::7, 2:] = np.nan
+    earlier = Tree([1, -1, -1], [60, 0, 0], [1, -1, -1], [0, 0.5, -2], [0, 0, 0])
+    growing = Tree([0, -1, -1], [31, 0, 0], [1, -1, -1], [0, 0, 0], [0, 0, 0])
+    leaves, routed = earlier.leaves, []
+
+    def watched(*arguments):
+        for leaf, origins, span in leaves(*arguments):
+            routed.extend(origins)
+            yield leaf, origins, span
+
+    monkeypatch.setattr(earlier, "leaves", watched)
+    residuals, columns = Residuals.of(bins, labels), np.arange(1, 10)
+    once = residuals.histograms(growing, [1], columns, [earlier])
+    assert sorted(routed) == list(np.flatnonzero(bins[0] <= 31))
+    twice = residuals.histograms(growing, [1], columns, [earlier], once)
+
+    origin, horizon = np.nonzero(~np.isnan(labels) & (bins[0] <= 31)[:, None])
+    rest = labels[origin, horizon] - np.where(bins[1, origin] <= 60, 0.5, -2)
+    for found, cells in zip(twice[0], [*bins[1:, origin], horizon], strict=True):
+        np.testing.assert_array_equal(found.real, 2 * np.bincount(cells, minlength=128))
+        np.testing.assert_allclose(found.imag, 2 * np.bincount(cells, rest, 128), atol=1e-9)
