@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hazecast.functions.matrices import to_fields
+from hazecast.functions.matrices import to_fields, to_matrix
 from hazecast.jobs.audit import audit_features
 from hazecast.jobs.backfill import Archive, backfill, reload_requested
 from hazecast.jobs.load import build_feature_table
@@ -400,3 +400,36 @@ def test_earlier_trees_are_only_applied_to_the_origins_that_are_counted(monkeypa
     for found, cells in zip(twice[0], [*bins[1:, origin], horizon], strict=True):
         np.testing.assert_array_equal(found.real, 2 * np.bincount(cells, minlength=128))
         np.testing.assert_allclose(found.imag, 2 * np.bincount(cells, rest, 128), atol=1e-9)
+
+
+@pytest.mark.parametrize("batch_rows", [400, 20_000])
+def test_only_the_stretches_with_wanted_origins_are_unfolded(hours, monkeypatch, batch_rows):
+    known = [("dust", 1400, 1450), ("cloud_cover", 3, 40), ("uv_index", 90, 1190), ("rain", 1, 0)]
+    gaps = {
+        name: F.when(F.col("datetime").between(hour(first), hour(last)), F.col(name))
+        for name, first, last in known
+    }
+    monkeypatch.setattr(series_sweep, "BATCH_ROWS", batch_rows)
+    folded = TrainingSet.from_observations(hours.withColumns(gaps)).folded
+    blocks = folded.blocks.toArrow().to_batches()
+    evaluate, evaluated = series_sweep.SeriesColumns.evaluate, []
+
+    def counted(columns, *arguments):
+        evaluated.append(columns.lengths.sum())
+        return evaluate(columns, *arguments)
+
+    def unfolded(origins) -> tuple[pa.RecordBatch, int]:
+        evaluated.clear()
+        batches = origins.folding.unfold(blocks, list(origins.columns), origins.conditions)
+        return pa.concat_batches(list(batches)), sum(evaluated)
+
+    monkeypatch.setattr(series_sweep.SeriesColumns, "evaluate", counted)
+    everything, all_cells = unfolded(folded)
+    parts = folded.of_split("train"), folded.of_split("test"), folded.last()
+    for part, share in zip(parts, (0.9, 0.35, 0)):
+        found, cells = unfolded(part)
+        expected = everything.filter(part.conditions[0](everything))
+        np.testing.assert_array_equal(
+            *(to_matrix(own["features"], len(MODEL_FEATURES)) for own in (found, expected))
+        )
+        assert cells <= share * all_cells
