@@ -433,3 +433,15 @@ def test_only_the_stretches_with_wanted_origins_are_unfolded(hours, monkeypatch,
             *(to_matrix(own["features"], len(MODEL_FEATURES)) for own in (found, expected))
         )
         assert cells <= share * all_cells
+
+
+@pytest.mark.parametrize("leaves", [0, 4])
+def test_tree_histograms_travel_exactly_in_ten_bytes_a_cell(leaves):
+    random = np.random.default_rng(5)
+    counts = random.integers(0, 1000, (leaves, 150, 128))
+    counts[:, 0, 0] = 2**40
+    histograms = counts + 1j * counts * random.normal(size=counts.shape)
+    (sent,) = boosting._passed_on([boosting._Sum(0, 0, histograms, None)])
+    (received,) = boosting._received([sent])
+    np.testing.assert_array_equal(received.histograms, histograms)
+    assert sent.nbytes < 10 * counts.size + 1000
