@@ -107,7 +107,7 @@ def persistence_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     """The feature table's rows, split by time."""
-    return TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES))
+    return TrainingSet.from_observations(read_hours(spark, data_dir, VARIABLES, by_location=True))
 
 
 def _filled_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,14 @@ from hazecast import runtime
 from hazecast.jobs.load import delivered_hours
 from hazecast.operators import dedup
 from hazecast.operators.features import feature_table
-from hazecast.plans import features
+from hazecast.plans import features, samples
 from hazecast.runtime import session_setting, session_settings, write_in_small_tasks
 from hazecast.schema import AQI, HOUR_KEY, MEASURES
 from hazecast.sources.tables import read_table
 from tests.builders import deliveries, records
 from tests.test_plans import plan_of
 
-QUERIES = [features.feature_table_job]
+QUERIES = [features.feature_table_job, samples.band_scaler_stats, samples.prepare_training]
 
 
 @pytest.fixture(scope="module")
